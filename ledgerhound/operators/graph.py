@@ -1,0 +1,115 @@
+"""The ledger as a graph of accounts: distances from alerts, connected groups and spreading risk.
+
+Each algorithm first reduces the transfers to distinct links. Every iteration is stored, so plans
+stay short and a lost executor costs at most one step.
+"""
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerhound.functions.numbers import or_zero
+from ledgerhound.operators.accounts import distinct_accounts, mark_listed
+from ledgerhound.operators.joins import SkewedRows, lookup, union_all
+from ledgerhound.operators.ledger import to_legs
+from ledgerhound.workspace import materialize
+
+_MAX_OPEN_LEVELS = 16
+
+
+def _links(ledger: DataFrame) -> DataFrame:
+    """``acct`` and ``peer`` of each transfer between two different accounts, with repeats."""
+    return ledger.where("from_acct <> to_acct").selectExpr("from_acct AS acct", "to_acct AS peer")
+
+
+def hops_from_alerts(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The fewest ``hops`` downstream from an alerted account, and the lowest such ``source_acct``.
+
+    A breadth-first search from all alerted accounts at once, until nothing new is reached.
+    """
+    frontier = materialize(distinct_accounts(alerts).selectExpr("acct", "0 AS hops", "acct AS source_acct"))
+    levels = [frontier]
+    with SkewedRows(materialize(_links(ledger).distinct()), "acct") as links:
+        while not frontier.isEmpty():
+            reached = (
+                links.join(frontier)
+                .groupBy(F.col("peer").alias("acct"))
+                .agg((F.min("hops") + 1).alias("hops"), F.min("source_acct").alias("source_acct"))
+            )
+            frontier = materialize(reached.join(union_all(levels), "acct", "left_anti"))
+            levels.append(frontier)
+            if len(levels) > _MAX_OPEN_LEVELS:
+                levels = [materialize(union_all(levels))]
+    return union_all(levels)
+
+
+def connected_components(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Each ledger account's ``component``, named by its lowest id, with its size and alerted accounts."""
+    accounts = mark_listed(distinct_accounts(to_legs(ledger)), alerts, "is_alerted")
+    members = materialize(
+        accounts.join(_contract(_links(ledger)), "acct", "left").withColumn("group", F.coalesce("group", "acct"))
+    )
+    groups = members.groupBy("group").agg(
+        F.min("acct").alias("component"),
+        F.count("*").alias("component_size"),
+        F.count_if("is_alerted").alias("alerted_count"),
+    )
+    return lookup(members, groups, "group").drop("group", "is_alerted")
+
+
+def _contract(links: DataFrame) -> DataFrame:
+    """Map each linked ``acct`` to a ``group`` that names some member of its component.
+
+    Randomised contraction (Boegeholz et al., "In-database connected component analysis", 2020): all
+    accounts that pick the same first neighbour in a fresh random order merge. The graph shrinks by
+    a constant factor each time, so even a long chain takes a logarithmic number of steps.
+    """
+    merges = []
+    links = materialize(_undirected(links))
+    for step in count():
+        ends = links.union(links.select("peer", "acct"))
+        own, other = (F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("id")) for end in ("acct", "peer"))
+        merge = materialize(ends.groupBy("acct").agg(F.min(F.least(own, other))["id"].alias("group")))
+        merges.append(merge)
+        # Rename one end, swap the ends, and rename the other.
+        for _ in range(2):
+            links = lookup(links, merge, "acct").selectExpr("peer AS acct", "group AS peer")
+        links = materialize(_undirected(links))
+        if links.isEmpty():
+            break
+    groups = merges.pop()
+    for merge in reversed(merges):
+        later = lookup(merge, groups.toDF("group", "final"), "group", "left")
+        groups = later.select("acct", F.coalesce("final", "group").alias("group"))
+    return groups
+
+
+def _undirected(links: DataFrame) -> DataFrame:
+    return links.where("acct <> peer").selectExpr("least(acct, peer) AS acct", "greatest(acct, peer) AS peer").distinct()
+
+
+def propagate_risk(ledger: DataFrame, alerts: DataFrame, steps: int = 20, passed_on: float = 0.85) -> DataFrame:
+    """Each ledger account's ``risk``: PageRank personalised to the alerted accounts.
+
+    They start with a total risk of 1. In each step every account hands the share ``passed_on`` to
+    its payees, by number of transfers, and all that is not handed on returns to the alerted accounts.
+    """
+    accounts = materialize(mark_listed(distinct_accounts(to_legs(ledger)), alerts, "is_alerted"))
+    sources = accounts.where("is_alerted")
+    source_count = max(sources.count(), 1)
+    pairs = materialize(_links(ledger).groupBy("acct", "peer").agg(F.count("*").alias("transfers")))
+    senders = pairs.groupBy("acct").agg(F.sum("transfers").alias("sent"))
+    share = passed_on * F.col("transfers") / F.col("sent")
+    shares = materialize(lookup(pairs, senders, "acct").select("acct", "peer", share.alias("share")))
+
+    # An account may have two rows: what it was paid and what returned to it.
+    held = sources.select("acct", F.lit(1 / source_count).alias("risk"))
+    with SkewedRows(shares, "acct") as links:
+        for _ in range(steps):
+            paid = materialize(
+                links.join(held).groupBy(F.col("peer").alias("acct")).agg(F.expr("sum(risk * share) AS risk"))
+            )
+            returned = paid.select((1 - or_zero(F.sum("risk"))) / source_count).scalar()
+            held = paid.union(sources.select("acct", returned))
+    return union_all([held, accounts]).groupBy("acct").agg(or_zero(F.sum("risk")).alias("risk"))

@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 # Spark's own cast is more lenient: it accepts '12d', 'NaN', hexadecimal floats and tabs.
 NUMERIC_TEXT = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 NUMERIC_LIMIT = 1e12
+# Most values are a few digits, which need no floating-point parser and no check of the limit.
+_PLAIN_DIGITS = r"\A[0-9]{1,12}+\z"
 
 
 def number(column: str) -> Column:
     """The value of a numeric text as a double; null for any other text."""
     text = F.col(column)
-    value = F.when(text.rlike(NUMERIC_TEXT), text.try_cast("double"))
+    value = text.try_cast("double")
+    is_numeric = text.rlike(NUMERIC_TEXT) & (F.abs(value) < NUMERIC_LIMIT)
     # Adding zero turns -0.0 into 0.0.
-    return F.when(F.abs(value) < NUMERIC_LIMIT, value + 0.0)
+    return F.when(text.rlike(_PLAIN_DIGITS), text.try_cast("long").cast("double")).when(is_numeric, value + 0.0)
 
 
 def whole_number(column: str) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from ledgerhound.models.cart import Limits
 from ledgerhound.models.parts import PART_SCHEMA, ROW_SCHEMA, VOTE_SCALE, Grower, bootstrap_copies, vote
-from ledgerhound.operators.joins import cogroup_in_tiles, lookup, union_all
+from ledgerhound.operators.joins import cogroup_in_tiles, lookup, stored_bytes, union_all
 from ledgerhound.operators.sampling import balanced_draws, balancing_weights
 from ledgerhound.operators.split import ClassCounts, feature_vector
 from ledgerhound.rules import DEFAULT_SEED
@@ -36,7 +36,9 @@ from ledgerhound.workspace import materialize
 GROVE_DRAWS = 2_000_000
 MIN_GROVES = 8
 TILE_ROWS = 20_000
-MAX_BROADCAST_BYTES = 64 << 20
+# One bit for each of a grove's balanced samples says whether it holds a row.
+MAX_BAGS = 63
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,7 @@ class Forest:
         grower = Grower(groves, weights, self.sample == "bootstrap", limits, self.task_rows, self.seed)
 
         rows = self._assign_to_groves(train, counts, groves)
-        held = self._bound(rows) if counts.total > self.task_rows else rows.withColumn("stands_for", F.lit(1.0))
+        held = self._bound(rows) if counts.total > self.task_rows else rows
         groups = held.repartitionById(groves, "grove").groupBy("grove")
         levels = []
         while True:
@@ -91,28 +93,41 @@ class Forest:
             groups = self._bound(rows).groupBy("part")
 
     def _count_groves(self, counts: ClassCounts) -> int:
-        drawn = 2 * min(counts) if self.sample == "balanced" else counts.total
-        return min(self.trees, MIN_GROVES * math.ceil(self.trees * drawn / (MIN_GROVES * GROVE_DRAWS)))
+        trees_per_grove = GROVE_DRAWS / counts.total
+        if self.sample == "balanced":
+            # These trees draw different rows, which have to fit a task together.
+            trees_per_grove = min(self.task_rows / (2 * min(counts)), MAX_BAGS)
+        return min(self.trees, MIN_GROVES * math.ceil(self.trees / trees_per_grove / MIN_GROVES))
 
     def _assign_to_groves(self, train: DataFrame, counts: ClassCounts, groves: int) -> DataFrame:
         """Copy each row to the groves that have a tree which may draw it."""
         if self.sample == "balanced":
             draws, ranked = balanced_draws(train, counts, self.trees, self.seed)
-            tree = F.col("bag") - 1
-            drawn = draws.groupBy("label", "rank", (tree % groves).alias("grove")).agg(F.collect_list(tree).alias("bags"))
+            drawn = draws.groupBy("label", "rank", F.expr(f"(bag - 1) % {groves} AS grove")).agg(
+                F.expr(f"bit_or(shiftleft(1L, int((bag - 1) div {groves}))) AS bags")
+            )
             rows = drawn.join(ranked, ["label", "rank"]).drop("rank")
         else:
             rows = train.withColumn("grove", F.explode(F.sequence(F.lit(0), F.lit(groves - 1))))
         return rows.withColumns({"part": F.col("grove").cast("string"), "depth": F.lit(0)}).drop("acct")
 
     def _bound(self, rows: DataFrame) -> DataFrame:
-        """The rows that choose each part's splits: all if they fit a task, else a sample of each class."""
-        size = F.col("count")
+        """The rows that choose each part's splits: all if they fit a task, else a sample of each class.
+
+        A sample always holds a class's lowest and highest fingerprint, so it can be split whenever
+        the whole part can, even if nearly all of its rows are copies of one another.
+        """
+        fingerprint = F.shiftleft(F.shiftright(F.xxhash64("features"), 24), 24) + F.shiftrightunsigned("key", 40)
+        size = F.col("class_rows")
         is_too_large = F.sum(size).over(Window.partitionBy("part")) > self.task_rows
-        stands_for = F.when(is_too_large, F.greatest(size / (self.task_rows / 2), F.lit(1.0))).otherwise(1.0)
-        classes = rows.groupBy("part", "label").count().select("part", "label", stands_for.alias("stands_for"))
-        chance = F.shiftrightunsigned(F.xxhash64("key", "part"), 11) / 2.0**53
-        return lookup(rows, classes, ["part", "label"]).where(chance * F.col("stands_for") < 1)
+        classes = (
+            rows.groupBy("part", "label")
+            .agg(F.count("*").alias("class_rows"), F.min(fingerprint).alias("low"), F.max(fingerprint).alias("high"))
+            .withColumn("rate", F.when(is_too_large, self.task_rows / 2 / size).otherwise(1.0))
+        )
+        is_drawn = F.shiftrightunsigned(F.xxhash64("key", "part"), 11) / 2.0**53 < F.col("rate")
+        held = lookup(rows, classes, ["part", "label"]).where(is_drawn | fingerprint.isin(F.col("low"), F.col("high")))
+        return held.drop("low", "high", "rate")
 
     def _class_weights(self, train: DataFrame, counts: ClassCounts) -> np.ndarray:
         """The weight of a negative and of a positive row in each tree."""
@@ -172,10 +187,9 @@ class ForestModel:
 
     @cached_property
     def _broadcast_groves(self) -> Broadcast | None:
-        groves = self.levels[0].drop("gains")
-        if groves.agg(F.sum(F.length("nodes"))).first()[0] > self.max_broadcast_bytes:
+        if stored_bytes(self.levels[0]) > self.max_broadcast_bytes:
             return None
-        return self.spark.sparkContext.broadcast(groves.toArrow().to_pylist())
+        return self.spark.sparkContext.broadcast(self.levels[0].drop("gains").toArrow().to_pylist())
 
     def importances(self, names: Sequence[str]) -> dict[str, float]:
         """Each feature's share of the impurity decrease, normalised per tree and then averaged."""

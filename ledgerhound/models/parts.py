@@ -45,42 +45,46 @@ class Grower:
     seed: int
 
     def grow_part(self, rows: pa.Table) -> pa.Table:
-        """Grow a part to its final leaves or, if ``rows`` are only a sample, to open leaves."""
+        """Grow a part to its final leaves or, if ``rows`` are fewer than their ``class_rows``, to open ones."""
         name = rows["part"][0].as_py()
-        trees = self._trees_of(name)
-        stands_for = np.ones(2)
-        stands_for[rows["label"].to_numpy()] = rows["stands_for"].to_numpy()
+        trees, limits, stands_for = self._trees_of(name), self.limits, np.ones(2)
+        if "class_rows" in rows.column_names:
+            labels = rows["label"].to_numpy()
+            stands_for[labels] = rows["class_rows"].to_numpy() / np.bincount(labels)[labels]
         is_sample = bool(stands_for.max() > 1)
-        limits = self.limits
         if is_sample:
+            # Stop where a node's real rows fit a task with ease, or the sample gets too thin.
             limits = limits._replace(min_split_rows=max(self.task_rows // int(2 * stands_for.max()), 32))
 
-        codes = sortable(as_matrix(rows["features"]))
         random = np.random.default_rng([self.seed, *name.encode()])
+        roots, nodes, gains = self._grow_trees(rows, trees, self.class_weights[trees] * stands_for, limits, random)
+        # A lone root that could not be split is final: its class weights already stand for all rows.
+        is_open = is_sample and len(nodes) > 1
+        if is_open:
+            nodes["feature"][nodes["feature"] == LEAF] = OPEN
+        part = {"part": name, "trees": trees, "roots": roots, "nodes": nodes.tobytes(), "gains": gains}
+        return pa.Table.from_pylist([part | {"is_open": is_open}])
+
+    def _grow_trees(
+        self, rows: pa.Table, trees: list[int], weights: np.ndarray, limits: Limits, random: np.random.Generator
+    ) -> tuple[list[int], np.ndarray, np.ndarray]:
+        """The places of the roots, the nodes, and the gains per tree and feature."""
+        codes, labels = sortable(as_matrix(rows["features"])), rows["label"].to_numpy().astype(bool)
         samples = self._draw(rows, trees)
-        labels = rows["label"].to_numpy().astype(np.uint8)
         batch_size = 1 + _BATCH_DRAWS // (1 + len(samples[0][0]))
         roots, batches, gains = [], [], []
         for first in range(0, len(trees), batch_size):
-            batch = slice(first, first + batch_size)
-            row, copies = map(np.concatenate, zip(*samples[batch]))
-            node = np.arange(len(trees[batch])).repeat([len(drawn) for drawn, _ in samples[batch]])
-            draws = Draws(row, node, copies * (1 - labels[row]), copies * labels[row])
-            weights = self.class_weights[trees[batch]] * stands_for
-            nodes, gain = grow(codes, draws, weights, rows["depth"][0].as_py(), limits, random)
+            batch = samples[first : first + batch_size]
+            row, copies = map(np.concatenate, zip(*batch))
+            node = np.arange(len(batch)).repeat([len(drawn) for drawn, _ in batch])
+            draws = Draws(row, node, copies * ~labels[row], copies * labels[row])
+            nodes, gain = grow(codes, draws, weights[first : first + batch_size], rows["depth"][0].as_py(), limits, random)
             offset = sum(map(len, batches))
             nodes["left"] += offset
-            roots.extend(range(offset, offset + len(weights)))
+            roots.extend(range(offset, offset + len(batch)))
             batches.append(nodes)
             gains.append(gain.ravel())
-
-        nodes = np.concatenate(batches)
-        # A lone root that a sample of both classes could not split has nothing left to learn.
-        is_open = is_sample and len(nodes) > 1
-        if is_open:
-            nodes["feature"][nodes["feature"] == LEAF] = OPEN
-        part = {"part": name, "trees": trees, "roots": roots, "nodes": nodes.tobytes()}
-        return pa.Table.from_pylist([{**part, "gains": np.concatenate(gains), "is_open": is_open}])
+        return roots, np.concatenate(batches), np.concatenate(gains)
 
     def pass_down(self, rows: pa.Table, parts: pa.Table) -> pa.Table:
         """Assign training rows, once for each tree that drew them, to the parts below an open part."""
@@ -103,9 +107,8 @@ class Grower:
             every = (bootstrap_copies(keys, tree) for tree in trees)
             return [(np.flatnonzero(copies), copies[copies > 0]) for copies in every]
         if "bags" in rows.column_names:
-            bags = rows["bags"].combine_chunks()
-            owner, bag = pc.list_parent_indices(bags).to_numpy(), bags.flatten().to_numpy()
-            drawn = [owner[bag == tree] for tree in trees]
+            bags = rows["bags"].to_numpy()
+            drawn = [np.flatnonzero(bags >> place & 1) for place in range(len(trees))]
         else:
             drawn = [np.arange(len(rows))] * len(trees)
         return [(row, np.ones(len(row), np.uint8)) for row in drawn]

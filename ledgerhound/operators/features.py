@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.numbers import finite_or_zero, or_zero, ratio
-from ledgerhound.functions.sides import RECV, SEND
+from ledgerhound.functions.sides import RECV, SEND, SIDES
 from ledgerhound.operators import measures
 from ledgerhound.operators.channels import count_channels
 from ledgerhound.operators.counterparties import between_accounts, summarize_counterparties, total_pairs
@@ -134,8 +134,8 @@ def profile_accounts(
 ) -> DataFrame:
     """The 36 directly aggregated features and the type of each account; null where undefined.
 
-    Everything that adds up shares one aggregation. Counterparties and channels need their own
-    distinct step, and arrive partitioned by account, so joining them needs no further shuffle.
+    Everything that adds up shares one aggregation. Counterparties and the few unusual channels need a
+    distinct step of their own, and arrive partitioned by account, so the joins add no shuffle.
     """
     key = [*by, "acct"]
     legs = to_legs(flag_transfers(transfers, rules))
@@ -147,10 +147,17 @@ def profile_accounts(
         *measures.category_counts(),
         *measures.activity_dates(),
         *measures.size_counts(),
+        *measures.usual_channel_counts(rules),
         measures.lowest_type(rules),
     )
     counterparties = summarize_counterparties(total_pairs(between_accounts(transfers), by), by=by)
-    return activity.join(counterparties, key, "left").join(count_channels(legs, by), key, "left")
+    unusual_channels = count_channels(legs.where(~F.col("channel_type").isin(*rules.channel_codes)), by)
+    channels = {
+        f"channel_diversity_{side}": or_zero(f"channel_diversity_{side}") + F.col(f"usual_channels_{side}")
+        for side in SIDES
+    }
+    profile = activity.join(counterparties, key, "left").join(unusual_channels, key, "left").withColumns(channels)
+    return profile.drop(*(f"usual_channels_{side}" for side in SIDES))
 
 
 def flow_ratios() -> dict[str, Column]:

@@ -20,10 +20,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size that the planner derives for ``table`` from the files behind it."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the files behind ``table`` put it under ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    """Whether ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return stored_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 class SkewedRows:
@@ -51,9 +55,12 @@ class SkewedRows:
         if self._sharded is not None:
             self._sharded.unpersist()
 
-    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Join on the key; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
-        if fits_broadcast(table):
+    def join(self, table: DataFrame, how: str = "inner", no_larger_than: DataFrame | None = None) -> DataFrame:
+        """Join on the key; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+        A table that is not stored yet can be measured by a stored one that it is ``no_larger_than``.
+        """
+        if fits_broadcast(table if no_larger_than is None else no_larger_than):
             return self._rows.join(F.broadcast(table), self._key, how)
         if self._sharded is None:
             self._shard()

@@ -61,6 +61,13 @@ def prepare_accounts(inputs: Inputs, preset: Preset) -> PreparedAccounts:
     return PreparedAccounts(materialize(accounts), feature_names(table))
 
 
+def train_and_store(inputs: Inputs, preset: Preset, model_path: str) -> PreparedAccounts:
+    """Fit the preset's forest on all its training accounts and store it with its feature names."""
+    prepared = prepare_accounts(inputs, preset)
+    preset.classifier.fit(prepared.train).save(model_path, prepared.feature_names)
+    return prepared
+
+
 def training_labels(inputs: Inputs) -> DataFrame:
     """A stored table of the main job's training accounts and their labels, without building features."""
     accounts = profile_membership(inputs).fillna({"acct_type": DEFAULT_RULES.home_bank})

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerhound.graph.components import connected_components
+from ledgerhound.graph.distance import hops_from_alerts
+from ledgerhound.graph.risk import propagate_risk
 from ledgerhound.operators.alerts import activity_around_alerts, measure_exposure
-from ledgerhound.operators.graph import connected_components, hops_from_alerts, propagate_risk
 from ledgerhound.operators.ledger import parse_transfers, type_transfers
 from ledgerhound.queries import sql
 from ledgerhound.sources.tables import ALERTS, LEDGER, read_table

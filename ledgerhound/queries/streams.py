@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound.operators.quality import daily_control_totals
 from ledgerhound.plans.presets import BASIC
-from ledgerhound.plans.training import prepare_accounts
+from ledgerhound.plans.training import train_and_store
 from ledgerhound.queries import sql
 from ledgerhound.queries.features import behaviour_features_sql
 from ledgerhound.sources.tables import ALERTS, LEDGER, WATCHLIST, read_inputs, read_table
@@ -71,6 +71,5 @@ SELECT acct, side, peer, alert_day, txn_date, txn_amt FROM legs JOIN {sql.ALERT_
 def stream_watchlist_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Store the starter forest, then rescore watched accounts with it whenever their transfers arrive."""
     inputs, model_path = read_inputs(spark, folder), scratch_path(spark, "model")
-    prepared = prepare_accounts(inputs, BASIC)
-    BASIC.classifier.fit(prepared.train).save(model_path, prepared.feature_names)
+    train_and_store(inputs, BASIC, model_path)
     return jobs.rescore_watchlist(_arrivals(spark, folder), inputs.watchlist, model_path, _new_sink(spark)).finish()

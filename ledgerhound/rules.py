@@ -12,6 +12,8 @@ class LedgerRules:
     unreadable_type_code: int = 99
     home_currency: str = "TWD"
     self_transfer_marker: str = "Y"
+    # The usual channels, at most 62. Any other text is a channel too, but is slower to count.
+    channel_codes: tuple[str, ...] = ("01", "02", "03", "04", "05", "06", "07", "99", "UNK")
     first_night_hour: int = 22
     last_night_hour: int = 6
     # Days are plain numbers; those whose remainder by 7 is at least this are weekend days.

@@ -13,7 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Iterative jobs cycle through more generated classes than the default cache holds.
+    # Iterative jobs repeat their stages, so let them reuse generated, already optimised classes.
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 

@@ -1,5 +1,6 @@
 """Building small inputs, and comparing results with DuckDB's."""
 
+import csv
 import math
 import os
 from pathlib import Path
@@ -8,7 +9,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound.sources.tables import LEDGER_COLUMNS, SCHEMAS
 
@@ -30,6 +31,15 @@ def arrow_table(name: str, rows) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
+def training_rows(spark: SparkSession, labels, features=None) -> DataFrame:
+    """Accounts named by their zero-padded row numbers."""
+    columns = {"acct": pa.array([f"{row:05}" for row in range(len(labels))], pa.string())}
+    columns["label"] = pa.array(np.asarray(labels, np.int32))
+    if features is not None:
+        columns["features"] = pa.array(np.asarray(features, float).tolist(), pa.list_(pa.float64()))
+    return spark.createDataFrame(pa.table(columns))
+
+
 def write_tables(folder: Path, **tables) -> str:
     """Write all five tables into a folder; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -38,6 +48,12 @@ def write_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def write_csv(path: Path, rows, line_end: str = "\n", encoding: str = "utf-8") -> str:
+    with open(path, "w", newline="", encoding=encoding) as file:
+        csv.writer(file, lineterminator=line_end).writerows(rows)
+    return str(path)
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:

@@ -10,13 +10,15 @@ OPPOSITE = {SEND: RECV, RECV: SEND}
 
 
 def on_side(side: str, value: Column | str) -> Column:
-    """``value`` on the legs of one side, and null, which aggregates skip, on the others."""
-    return F.when(F.col("side") == side, F.col(value) if isinstance(value, str) else value)
+    """A column, or its name, on the legs of one side; null, which aggregates skip, on the others."""
+    if isinstance(value, str):
+        return F.expr(f"CASE WHEN side = '{side}' THEN `{value}` END")
+    return F.when(F.col("side") == side, value)
 
 
-def count_legs(side: str) -> Column:
-    """The number of legs of one side."""
-    return F.count_if(F.col("side") == side)
+def count_legs(side: str, flag: str = "true") -> Column:
+    """The number of legs of one side on which the boolean column ``flag`` is true."""
+    return F.expr(f"count_if(side = '{side}' AND {flag})")
 
 
 def counts_per_side(name: str, condition: Column | str) -> list[Column]:

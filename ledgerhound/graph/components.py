@@ -26,7 +26,7 @@ _CHUNK_BATCHES = 64
 def connected_components(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     """Each ledger account's ``component``, named by its lowest id, with its size and alerted accounts."""
     linked = _contract(ledger.selectExpr("from_acct AS acct", "to_acct AS peer"))
-    accounts = mark_listed(distinct_accounts(to_legs(ledger)), alerts, "is_alerted")
+    accounts = mark_listed(distinct_accounts(to_legs(ledger)), is_alerted=alerts)
     members = materialize(accounts.join(linked, "acct", "left").withColumn("group", F.coalesce("group", "acct")))
     groups = members.groupBy("group").agg(
         F.min("acct").alias("component"),

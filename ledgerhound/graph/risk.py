@@ -29,7 +29,7 @@ def propagate_risk(ledger: DataFrame, alerts: DataFrame, steps: int = 20, passed
     pairs = materialize(ledger.groupBy(*PAIR).agg(F.count("*").alias("transfers")))
     to_others = on_side(SEND, F.when(F.col("peer") != F.col("acct"), F.col("transfers")))
     accounts = materialize(
-        mark_listed(to_legs(pairs).groupBy("acct").agg(F.sum(to_others).alias("sent")), alerts, "is_alerted")
+        mark_listed(to_legs(pairs).groupBy("acct").agg(F.sum(to_others).alias("sent")), is_alerted=alerts)
         .withColumn("id", F.monotonically_increasing_id())
         .withColumn("returns", F.when(F.col("sent") > 0, 1 - passed_on).otherwise(1.0))
     )

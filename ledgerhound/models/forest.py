@@ -23,11 +23,10 @@ from pyspark.sql.types import StructType
 
 from ledgerhound.models.cart import Limits
 from ledgerhound.models.parts import PART_SCHEMA, ROW_SCHEMA, VOTE_SCALE, Grower, bootstrap_copies, vote
-from ledgerhound.operators.joins import cogroup_in_tiles, lookup, stored_bytes, union_all
+from ledgerhound.operators.joins import cogroup_in_tiles, lookup, stored_bytes, tasks_for_heavy_work, union_all
 from ledgerhound.operators.sampling import balanced_draws, balancing_weights
 from ledgerhound.operators.split import ClassCounts, feature_vector
 from ledgerhound.rules import DEFAULT_SEED
-from ledgerhound.session import shuffle_partitions
 from ledgerhound.sources.files import Location
 from ledgerhound.sources.versioned import VersionedFolder
 from ledgerhound.workspace import materialize
@@ -182,7 +181,7 @@ class ForestModel:
             for batch in batches:
                 yield from vote(pa.table(batch), groves.value).to_batches()
 
-        spread = rows.repartition(shuffle_partitions(self.spark), "id.acct")
+        spread = rows.repartition(tasks_for_heavy_work(rows), "id.acct")
         return spread.mapInArrow(vote_on_batches, _vote_schema(rows))
 
     @cached_property

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.sides import RECV, SEND
-from ledgerhound.operators.joins import lookup, union_all
+from ledgerhound.operators.joins import union_all, with_group_aggregates
 from ledgerhound.operators.ledger import to_legs
 from ledgerhound.operators.measures import lowest_type
 from ledgerhound.rules import DEFAULT_RULES, LedgerRules
@@ -16,10 +16,11 @@ def distinct_accounts(listed: DataFrame) -> DataFrame:
     return listed.select("acct").where("acct IS NOT NULL").distinct()
 
 
-def mark_listed(accounts: DataFrame, listed: DataFrame, name: str) -> DataFrame:
-    """Add the boolean ``name`` to a table of accounts: whether the account occurs in ``listed``."""
-    members = distinct_accounts(listed).withColumn(name, F.lit(True))
-    return accounts.join(members, "acct", "left").withColumn(name, F.col(name).isNotNull())
+def mark_listed(accounts: DataFrame, **lists: DataFrame) -> DataFrame:
+    """Add a boolean for each named list to a table with one row per account: whether it is listed."""
+    entries = union_all(listed.selectExpr("acct", f"true AS {name}") for name, listed in lists.items())
+    members = entries.groupBy("acct").agg(*(F.max(name).alias(name) for name in lists))
+    return accounts.join(members, "acct", "left").fillna(False, list(lists))
 
 
 def profile_membership(inputs: Inputs, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
@@ -61,9 +62,8 @@ def list_type_texts(ledger: DataFrame) -> DataFrame:
         .groupBy("acct", F.col("own_type").alias("type_text"))
         .agg(F.count("*").alias("occurrences"))
     )
-    # Counting the column, not the rows, lets both uses of the texts share one scan and shuffle.
-    per_account = texts.groupBy("acct").agg(F.count_if(F.col("occurrences") > 0).alias("types_seen"))
-    return lookup(texts, per_account, "acct")
+    # Counting a column, not the rows, keeps both uses of the texts alike, so they share one shuffle.
+    return with_group_aggregates(texts, ["acct"], F.count_if(F.col("occurrences") > 0).alias("types_seen"))
 
 
 def check_watchlist(inputs: Inputs, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:

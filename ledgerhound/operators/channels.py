@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.sides import SIDES, on_side
-from ledgerhound.operators.joins import lookup
+from ledgerhound.operators.joins import with_group_aggregates
 
 
 def count_channels(legs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -20,8 +20,8 @@ def break_down_channels(legs: DataFrame) -> DataFrame:
     owner = ["acct", "side"]
     used = legs.where("channel_type IS NOT NULL").groupBy(*owner, "channel_type").agg(F.count("*").alias("txn_count"))
     main = F.min(F.struct(-F.col("txn_count"), "channel_type"))["channel_type"]
-    sides = used.groupBy(*owner).agg(F.sum("txn_count").alias("side_count"), main.alias("main_channel"))
-    return lookup(used, sides, owner).select(
+    totalled = with_group_aggregates(used, owner, F.sum("txn_count").alias("side_count"), main.alias("main_channel"))
+    return totalled.select(
         *used.columns,
         (F.col("txn_count") / F.col("side_count")).alias("txn_share"),
         (F.col("channel_type") == F.col("main_channel")).alias("is_main"),

@@ -107,7 +107,8 @@ def behaviour_features(
     """The table of :func:`balanced_features` from typed transfers, separately for each value of ``by``.
 
     Accounts in ``listed`` get a row even without transfers. Gaps are filled after the ratios are
-    derived, so an account that never receives has flow ratios of 0.
+    derived, so an account that never receives has flow ratios of 0. To compute some accounts only,
+    pass their transfers with the whole ledger's ``ledger_mean`` and the ``side`` that they are on.
     """
     profile = profile_accounts(transfers, listed, rules, by)
     derived = profile.withColumns(flow_ratios() | sending_rhythm() | sending_shares())
@@ -150,7 +151,8 @@ def profile_accounts(
         *measures.usual_channel_counts(rules),
         measures.lowest_type(rules),
     )
-    counterparties = summarize_counterparties(total_pairs(between_accounts(transfers), by), by=by)
+    pairs = total_pairs(between_accounts(transfers), [*by, "side"] if "side" in transfers.columns else by)
+    counterparties = summarize_counterparties(pairs, by=by)
     unusual_channels = count_channels(legs.where(~F.col("channel_type").isin(*rules.channel_codes)), by)
     channels = {
         f"channel_diversity_{side}": or_zero(f"channel_diversity_{side}") + F.col(f"usual_channels_{side}")
@@ -187,18 +189,10 @@ def sending_shares() -> dict[str, Column]:
 
 
 def clean_features(table: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Make each named feature present and finite: absent columns, nulls, NaN and infinities become 0."""
-    types = dict(table.dtypes)
-
-    def cleaned(name: str) -> Column:
-        if name not in types:
-            return F.lit(0.0)
-        if types[name] in ("int", "bigint"):
-            return or_zero(name)
-        return finite_or_zero(F.col(name).cast("double"))
-
-    return table.withColumns({name: cleaned(name) for name in names})
+    """Make each named feature a finite double: absent columns, nulls, NaN and infinities become 0."""
+    present = {name: finite_or_zero(F.col(name).cast("double")) for name in names if name in table.columns}
+    return table.withColumns(dict.fromkeys(names, F.lit(0.0)) | present)
 
 
 def _in_feature_order(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return clean_features(table.select(*by, "acct", *BEHAVIOUR_FEATURES, "acct_type"), BEHAVIOUR_FEATURES)
+    return table.selectExpr(*by, "acct", *BEHAVIOUR_FEATURES, "acct_type").fillna(0)

@@ -6,13 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from ledgerhound.session import shuffle_partitions
+from ledgerhound.session import shuffle_partitions, task_count
 from ledgerhound.workspace import materialize
 
 # Bounds both the number of hot keys and the shards of each, and so the rows added by salting.
 MAX_SHARDS = 2_000
 # A stream's hot keys cannot be known in advance, so all of its keys get this many shards.
 STREAM_SHARDS = 16
+_HEAVY_TASK_BYTES = 4 << 20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -30,6 +31,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return stored_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def tasks_for_heavy_work(table: DataFrame) -> int:
+    """The tasks for work that costs far more than reading ``table``, which Spark would run in too few."""
+    return task_count(table.sparkSession, stored_bytes(table) // _HEAVY_TASK_BYTES)
+
+
 class SkewedRows:
     """Rows with hot keys, to be joined with tables that have about one row per key.
 
@@ -90,7 +96,17 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
 
     A table that is derived from large files may still be small, so it is stored and measured first.
     """
-    return SkewedRows(rows, key).join(table if fits_broadcast(table) else materialize(table), how)
+    return SkewedRows(rows, key).join(_stored_unless_small(table), how)
+
+
+def with_group_aggregates(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, without gathering a group in one task."""
+    rows = _stored_unless_small(rows)
+    return lookup(rows, rows.groupBy(*key).agg(*aggregates), key)
+
+
+def _stored_unless_small(table: DataFrame) -> DataFrame:
+    return table if fits_broadcast(table) else materialize(table)
 
 
 def cogroup_in_tiles(
@@ -102,19 +118,18 @@ def cogroup_in_tiles(
     is dropped. Both inputs are read twice and must be free of repeated rows.
     """
     sides = union_all([left.select(key, F.lit(1).alias("_left")), right.select(key, F.lit(1).alias("_right"))])
-    grid = (
+    grid = _stored_unless_small(
         sides.groupBy(key)
         .agg(F.ceil(F.count("_left") / left_rows).alias("_left"), F.ceil(F.count("_right") / right_rows).alias("_right"))
         .where("_left > 0 AND _right > 0")
     )
+    tasks = max(tasks_for_heavy_work(left), tasks_for_heavy_work(right))
 
     def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
         placed = lookup(rows, grid, key).withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         # New column identities let both sides derive from the same table.
         copied = copied.toDF(*copied.columns)
-        # A fixed number of tasks: tiles are costly for their size, so they must not be coalesced.
-        tile = [key, "_left", "_right"]
-        return copied.repartition(shuffle_partitions(rows.sparkSession), *tile).groupBy(*tile)
+        return copied.repartition(tasks, key, "_left", "_right").groupBy(key, "_left", "_right")
 
     return tiled(left, "_left", "_right").cogroup(tiled(right, "_right", "_left"))

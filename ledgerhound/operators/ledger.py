@@ -65,11 +65,11 @@ def flag_transfers(transfers: DataFrame, rules: LedgerRules = DEFAULT_RULES) ->
     )
 
 
-def to_legs(transfers: DataFrame, side: str | None = None) -> DataFrame:
-    """Restate each row for its sender and for its receiver in one pass, or for one ``side`` only.
+def to_legs(transfers: DataFrame) -> DataFrame:
+    """Restate each row once for its sender and once for its receiver, in one pass.
 
     Adds ``side``, ``acct`` and ``peer``, and ``own_type`` and ``peer_type`` if the rows have types.
-    A side without an account has no leg.
+    Rows that bring a ``side`` get only that leg. A side without an account has no leg.
     """
     sent = F.col("side") == SEND
 
@@ -80,5 +80,6 @@ def to_legs(transfers: DataFrame, side: str | None = None) -> DataFrame:
     columns = mirrored("acct", "peer", "from_acct", "to_acct")
     if "from_acct_type" in transfers.columns:
         columns |= mirrored("own_type", "peer_type", "from_acct_type", "to_acct_type")
-    sides = transfers.withColumn("side", F.lit(side) if side else F.explode(F.lit(list(SIDES))))
-    return sides.withColumns(columns).where(F.col("acct").isNotNull())
+    if "side" not in transfers.columns:
+        transfers = transfers.withColumn("side", F.explode(F.lit(list(SIDES))))
+    return transfers.withColumns(columns).where(F.col("acct").isNotNull())

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.clock import is_night, is_valid_time
-from ledgerhound.functions.money import money_deviation, money_mean, money_sum
+from ledgerhound.functions.money import money_deviation, money_sum
 from ledgerhound.functions.numbers import or_zero, whole_number
 from ledgerhound.functions.sides import RECV, SEND, SIDES, count_legs, counts_per_side, on_side
 from ledgerhound.rules import DEFAULT_RULES, LedgerRules
@@ -21,13 +21,14 @@ from ledgerhound.rules import DEFAULT_RULES, LedgerRules
 def amount_stats(side: str) -> list[Column]:
     """Total, mean, sample deviation, extremes and number of one side's non-null amounts."""
     amount = on_side(side, "txn_amt")
+    total, count = money_sum(amount), F.count(amount)
     return [
-        money_sum(amount).alias(f"total_{side}_amt"),
-        money_mean(amount).alias(f"avg_{side}_amt"),
+        total.alias(f"total_{side}_amt"),
+        F.try_divide(total, count).alias(f"avg_{side}_amt"),
         money_deviation(amount).alias(f"std_{side}_amt"),
         F.max(amount).alias(f"max_{side}_amt"),
         F.min(amount).alias(f"min_{side}_amt"),
-        F.count(amount).alias(f"{side}_count"),
+        count.alias(f"{side}_count"),
     ]
 
 
@@ -39,11 +40,11 @@ def volume(side: str) -> list[Column]:
 
 def activity_dates() -> list[Column]:
     """The first and last active day per side; null for an unused side."""
-    return [
-        extreme(on_side(side, "txn_date")).alias(f"{name}_{side}_date")
-        for side in SIDES
-        for name, extreme in (("first", F.min), ("last", F.max))
-    ]
+    dates = []
+    for side in SIDES:
+        day = on_side(side, "txn_date")
+        dates += [F.min(day).alias(f"first_{side}_date"), F.max(day).alias(f"last_{side}_date")]
+    return dates
 
 
 def timing_counts() -> list[Column]:
@@ -61,10 +62,10 @@ def strict_night_counts(rules: LedgerRules = DEFAULT_RULES) -> list[Column]:
 def category_counts() -> list[Column]:
     """Self, cross-bank and foreign-currency transfers per side. The counterparty's bank decides."""
     return [
-        F.count_if(on_side(SEND, "is_self")).alias("self_txn_count"),
-        F.count_if(on_side(RECV, "is_self")).alias("self_txn_recv_count"),
-        F.count_if(on_side(SEND, "to_other_bank")).alias("cross_bank_send_count"),
-        F.count_if(on_side(RECV, "from_other_bank")).alias("cross_bank_recv_count"),
+        count_legs(SEND, "is_self").alias("self_txn_count"),
+        count_legs(RECV, "is_self").alias("self_txn_recv_count"),
+        count_legs(SEND, "to_other_bank").alias("cross_bank_send_count"),
+        count_legs(RECV, "from_other_bank").alias("cross_bank_recv_count"),
         *counts_per_side("foreign", "is_foreign"),
     ]
 

@@ -4,13 +4,20 @@ Every draw is a hash of the seed and an id, so a retried task or a rerun draws t
 The functions read their input more than once; pass a stored table.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound.operators.ranking import shuffled_ranks
 from ledgerhound.operators.split import ClassCounts, count_classes, per_label
 from ledgerhound.rules import DEFAULT_SEED
-from ledgerhound.session import shuffle_partitions
+from ledgerhound.session import task_count
+
+_DRAWS_PER_TASK = 1_000_000
+
+
+def numbered_draws(spark: SparkSession, count: int) -> DataFrame:
+    """The ``id`` of each of ``count`` draws, from 0, spread over the cluster."""
+    return spark.range(0, count, numPartitions=task_count(spark, count / _DRAWS_PER_TASK))
 
 
 def balancing_weights(counts: ClassCounts) -> tuple[float, float]:
@@ -60,7 +67,6 @@ def balanced_draws(labelled: DataFrame, counts: ClassCounts, bags: int, seed: in
     cuts into one arc per slot. The slot draws one rank from its arc. So no account is drawn twice,
     all have the same chance, and the work follows the size of the samples, not of the larger class.
     """
-    spark = labelled.sparkSession
     slots = min(counts)
     size = per_label(*counts).cast("long")
     bag, place = F.col("bag"), F.col("slot") - 1
@@ -69,7 +75,7 @@ def balanced_draws(labelled: DataFrame, counts: ClassCounts, bags: int, seed: in
     within_arc = F.pmod(F.xxhash64(F.lit(seed), bag, place), arc + (place < longer_arcs).cast("long"))
     turn = F.pmod(F.xxhash64(F.lit(seed), bag), size)
     draws = (
-        spark.range(0, bags * slots, numPartitions=shuffle_partitions(spark))
+        numbered_draws(labelled.sparkSession, bags * slots)
         .selectExpr(f"int(id % {bags}) + 1 AS bag", f"id div {bags} + 1 AS slot", "explode(array(0, 1)) AS label")
         .withColumn("rank", (arc_start + within_arc + turn) % size)
     )

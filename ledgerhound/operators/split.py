@@ -46,7 +46,7 @@ def feature_names(table: DataFrame) -> list[str]:
 
 def feature_vector(names: Sequence[str]) -> Column:
     """The named columns as the array ``features``."""
-    return F.array(*names).cast("array<double>").alias("features")
+    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in names)}) AS features")
 
 
 def assign_splits(accounts: DataFrame, train_type: str | None) -> DataFrame:
@@ -64,7 +64,7 @@ def split_accounts(
     table: DataFrame, alerts: DataFrame, watchlist: DataFrame, train_type: str | None = DEFAULT_RULES.home_bank
 ) -> DataFrame:
     """Give each account of a feature table its ``split``, ``label`` and ``features`` vector."""
-    marked = mark_listed(mark_listed(table, watchlist, "is_watched"), alerts, "is_alerted")
+    marked = mark_listed(table, is_watched=watchlist, is_alerted=alerts)
     return assign_splits(marked, train_type).select("acct", "split", "label", feature_vector(feature_names(table)))
 
 

@@ -7,7 +7,7 @@ from ledgerhound.functions.numbers import whole_number
 from ledgerhound.operators.accounts import distinct_accounts
 from ledgerhound.operators.joins import lookup
 from ledgerhound.sources.versioned import KeyedTable
-from ledgerhound.workspace import materialize
+from ledgerhound.workspace import materialize, scratch_scope
 
 
 class AlertRegister:
@@ -25,6 +25,7 @@ class AlertRegister:
         """The current register. An account with no readable date has null days and a count of 0."""
         return self.table.read()
 
+    @scratch_scope()
     def merge(self, alerts: DataFrame) -> None:
         """Insert the batch's new accounts and update its known ones."""
         dated = alerts.where("acct IS NOT NULL").select("acct", whole_number("alert_date").alias("day"))

@@ -1,6 +1,7 @@
 """What each account does: amounts, timing, categories, channels and bursts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerhound.functions.clock import clock_time
 from ledgerhound.functions.sides import RECV, SEND, count_legs
@@ -23,6 +24,11 @@ def _per_account_sql(columns: str, legs: str = "legs") -> str:
     return f"WITH {sql.LEDGER_VIEWS} SELECT acct, {columns} FROM {legs} GROUP BY acct"
 
 
+def _amount_stats(spark: SparkSession, folder: str, side: str) -> DataFrame:
+    legs = to_legs(typed_ledger(spark, folder).withColumn("side", F.lit(side)))
+    return legs.groupBy("acct").agg(*measures.amount_stats(side))
+
+
 def _amount_stats_sql(side: str) -> str:
     columns = f"""
         {sql.total("txn_amt")} AS total_{side}_amt, total_{side}_amt / count(*) AS avg_{side}_amt,
@@ -33,7 +39,7 @@ def _amount_stats_sql(side: str) -> str:
 
 def send_amount_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Total, mean, spread, extremes and number of the amounts that each account sends."""
-    return to_legs(typed_ledger(spark, folder), SEND).groupBy("acct").agg(*measures.amount_stats(SEND))
+    return _amount_stats(spark, folder, SEND)
 
 
 SEND_AMOUNT_STATS_SQL = _amount_stats_sql(SEND)
@@ -41,7 +47,7 @@ SEND_AMOUNT_STATS_SQL = _amount_stats_sql(SEND)
 
 def recv_amount_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Total, mean, spread, extremes and number of the amounts that each account receives."""
-    return to_legs(typed_ledger(spark, folder), RECV).groupBy("acct").agg(*measures.amount_stats(RECV))
+    return _amount_stats(spark, folder, RECV)
 
 
 RECV_AMOUNT_STATS_SQL = _amount_stats_sql(RECV)

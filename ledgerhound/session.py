@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -30,6 +31,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, full_tasks: float) -> int:
+    """The tasks for work that would fill ``full_tasks``: one per core, or up to a shuffle's number."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(min(full_tasks, shuffle_partitions(spark))))
+
+
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import uuid
 from collections.abc import Iterable
 from contextlib import closing
 
@@ -28,13 +29,6 @@ class Location:
         """Create an empty file, with its parent folders."""
         self._system.create(self._path, False).close()
 
-    def make_temporary_folder(self) -> None:
-        """Create a folder that did not exist before and is removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self._system.mkdirs(self._path)
-        self._system.deleteOnExit(self._path)
-
     def read(self, max_bytes: int = 1 << 20) -> bytes:
         """The start of a file."""
         with closing(self._system.open(self._path)) as stream:
@@ -48,3 +42,16 @@ class Location:
             for part in followed_by:
                 with closing(part._system.open(part._path)) as source:
                     copy(source, target, 1 << 20, False)
+
+
+class TemporaryFolder(Location):
+    """A newly made folder with a unique name, which is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, name: str):
+        super().__init__(spark, f"{parent}/{name}-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -21,7 +21,7 @@ CHANGES = "changes"
 
 
 class Version(NamedTuple):
-    """A ``FULL`` version supersedes all earlier ones; a ``CHANGES`` version adds to them."""
+    """A ``FULL`` version supersedes all up to its number; a ``CHANGES`` version adds to them."""
 
     number: int
     kind: str
@@ -87,7 +87,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None, notes: Mapping | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, FULL, version, notes)
+        self._write(rows, FULL, self._checked(version), notes)
 
     def upsert(
         self,
@@ -104,27 +104,27 @@ class KeyedTable:
             return
         version = version or versions[-1].number + 1
         changes = rows.withColumns({"_removed": removed, "_version": F.lit(version).cast("long")})
+        self._write(changes, CHANGES, self._checked(version), notes)
         if len(versions) > self.max_changes:
-            self.replace(self._merge(versions, changes), version, notes)
-        else:
-            self._write(changes, CHANGES, version, notes)
+            self._write(self.read(), FULL, version, notes)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._merge(self.folder.current() or [self.folder.newest()])
-
-    def _merge(self, versions: list[Version], changes: DataFrame | None = None) -> DataFrame:
-        base = self._read(versions[:1])
-        if len(versions) > 1:
-            stored = self._read(versions[1:])
-            changes = stored if changes is None else stored.unionByName(changes)
-        if changes is None:
+        full, *later = self.folder.current() or [self.folder.newest()]
+        base = self._read([full])
+        if not later:
             return base
+        changes = self._read(later)
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
         newest = changes.withColumn("_age", age).where("_age = 1 AND NOT _removed")
         unchanged = base.join(changes.select(*self.key), self.key, "left_anti")
         return newest.select(*base.columns).unionByName(unchanged)
 
+    def _checked(self, version: int | None) -> int | None:
+        if version is not None and version <= self.version:
+            raise ValueError(f"Cannot write version {version}: {self.folder.path} is already at version {self.version}")
+        return version
+
     def _read(self, versions: list[Version]) -> DataFrame:
         schema = StructType.fromJson(self._description(versions[-1])["schema"])
         return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
@@ -133,8 +133,6 @@ class KeyedTable:
         return json.loads(Location(self.spark, f"{version.path}/_table.json").read())
 
     def _write(self, rows: DataFrame, kind: str, version: int | None, notes: Mapping | None) -> None:
-        if version is not None and version <= self.version:
-            raise ValueError(f"{self.folder.path} is already at version {self.version}, not before {version}")
         description = {"schema": rows.schema.jsonValue(), "notes": dict(notes or {})}
         with self.folder.new_version(kind, version) as path:
             rows.write.parquet(path)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerhound.sources.tables import LEDGER, SCHEMAS
 from ledgerhound.sources.versioned import KeyedTable
+from ledgerhound.workspace import scratch_scope
 
 
 def read_ledger_stream(spark: SparkSession, path: str, files_per_batch: int = 1_000) -> DataFrame:
@@ -53,6 +54,7 @@ class Sink:
         """Keep one current row per key of a streaming aggregation, passing changed rows through ``finish``."""
         spark, path = aggregates.sparkSession, f"{self.folder}/table"
 
+        @scratch_scope()
         def store(changed: DataFrame, batch_id: int) -> None:
             table = KeyedTable(changed.sparkSession, path, key)
             if table.version == batch_id + 1:

@@ -6,11 +6,15 @@ read only the columns they need.
 """
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhound.sources.files import Location
+from ledgerhound.sources.files import TemporaryFolder
+
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,10 +30,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """Make a new, empty folder in the shared folder. It is removed when the application ends."""
-    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
-    Location(spark, path).make_temporary_folder()
-    return path
+    """Make a new, empty folder in the shared folder. It lasts as long as the scope or the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark), name)
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made in this block when it ends, so that a long-lived job does not pile them up."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

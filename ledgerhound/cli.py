@@ -10,7 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound import queries
-from ledgerhound.models.forest import Forest, StoredForest
+from ledgerhound.models.forest import Forest
+from ledgerhound.models.forest_model import StoredForest
 from ledgerhound.plans.alert_register import AlertRegister
 from ledgerhound.plans.feature_store import FeatureStore, store_features
 from ledgerhound.plans.prediction import predict_from_csv
@@ -125,7 +126,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerhound", description="Find risky accounts in a ledger of transfers.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
-        options = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        name, summary = command.__name__.replace("_", "-"), command.__doc__
+        options = commands.add_parser(name, help=summary, description=summary)
         options.set_defaults(command=command)
         for parameter in list(inspect.signature(command).parameters.values())[1:]:
             if parameter.default is parameter.empty:

@@ -43,7 +43,8 @@ def _contract(links: DataFrame) -> DataFrame:
     while not merges or not links.isEmpty():
         ordered = links.withColumns({f"{end}_place": F.xxhash64(F.lit(len(merges)), end) for end in ("acct", "peer")})
         choices = ordered.mapInArrow(_connect_chunks, "acct string, place long, group string")
-        merges.append(materialize(choices.groupBy("acct").agg(F.min(F.struct("place", "group"))["group"].alias("group"))))
+        first_choice = F.min(F.struct("place", "group"))["group"]
+        merges.append(materialize(choices.groupBy("acct").agg(first_choice.alias("group"))))
         # Rename one end, swap the ends, and rename the other.
         for _ in range(2):
             links = lookup(links, merges[-1], "acct").selectExpr("peer AS acct", "group AS peer")
@@ -56,7 +57,8 @@ def _contract(links: DataFrame) -> DataFrame:
 
 
 def _undirected(links: DataFrame) -> DataFrame:
-    return links.where("acct <> peer").selectExpr("least(acct, peer) AS acct", "greatest(acct, peer) AS peer").distinct()
+    ends = "least(acct, peer) AS acct", "greatest(acct, peer) AS peer"
+    return links.where("acct <> peer").selectExpr(*ends).distinct()
 
 
 def _connect_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

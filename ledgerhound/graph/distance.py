@@ -20,7 +20,7 @@ def hops_from_alerts(
     ``prune_every`` hops the links into reached accounts are dropped. A long, thin tail would still
     cost a job per hop, so once at most ``task_links`` remain, one task follows them to the end.
     """
-    links = materialize(ledger.where("from_acct <> to_acct").selectExpr("from_acct AS acct", "to_acct AS peer").distinct())
+    links = materialize(ledger.selectExpr("from_acct AS acct", "to_acct AS peer").where("acct <> peer").distinct())
     reached = frontier = materialize(distinct_accounts(alerts).selectExpr("acct", "0 AS hops", "acct AS source_acct"))
     while True:
         with SkewedRows(links, "acct") as by_sender:
@@ -51,7 +51,8 @@ def _search_rest(links: pa.Table) -> pa.Table:
     found = {}
     while frontier:
         hops += 1
-        offers = sorted((source, peer) for acct, source in frontier.items() for peer in payees[acct] if peer not in found)
-        frontier = {peer: source for source, peer in reversed(offers)}
+        offers = [(source, peer) for acct, source in frontier.items() for peer in payees[acct] if peer not in found]
+        # The lowest source comes last, and so stays.
+        frontier = {peer: source for source, peer in sorted(offers, reverse=True)}
         found |= {acct: {"acct": acct, "hops": hops, "source_acct": source} for acct, source in frontier.items()}
     return pa.Table.from_pylist(list(found.values()), links.select(["acct", "hops", "source_acct"]).schema)

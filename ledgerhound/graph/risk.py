@@ -50,12 +50,9 @@ def _weigh_links(pairs: DataFrame, accounts: DataFrame, passed_on: float) -> Dat
     targets = accounts.selectExpr("acct AS to_acct", "id AS target", "returns", "is_alerted")
     payments = lookup(lookup(pairs.where("from_acct <> to_acct"), senders, "from_acct"), targets, "to_acct")
     sources = targets.where("is_alerted")
-    direct = union_all(
-        [
-            payments.select("id", "target", "returns", (passed_on * F.col("transfers") / F.col("sent")).alias("share")),
-            sources.select(F.lit(_POOL).alias("id"), "target", "returns", F.lit(1 / max(sources.count(), 1)).alias("share")),
-        ]
-    )
+    paid = payments.withColumn("share", passed_on * F.col("transfers") / F.col("sent"))
+    dealt_out = sources.withColumns({"id": F.lit(_POOL), "share": F.lit(1 / max(sources.count(), 1))})
+    direct = union_all([paid, dealt_out])
     # What arrives at a target also tells the pool how much that target will return.
     both = direct.selectExpr("id", f"stack(2, target, share, {_POOL}L, share * returns) AS (target, share)")
     return materialize(both.groupBy("id", "target").agg(F.sum("share").alias("share")))

@@ -7,37 +7,34 @@ Where a part has more rows than a task may hold, its splits are chosen on a samp
 rows are passed down to smaller parts, until they fit. The model is the table of parts.
 """
 
-import json
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from contextlib import nullcontext
 from dataclasses import dataclass
-from functools import cached_property
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerhound.models.cart import Limits
-from ledgerhound.models.parts import PART_SCHEMA, ROW_SCHEMA, VOTE_SCALE, Grower, bootstrap_copies, vote
-from ledgerhound.operators.joins import cogroup_in_tiles, lookup, stored_bytes, tasks_for_heavy_work, union_all
+from ledgerhound.models.forest_model import ForestModel
+from ledgerhound.models.parts import PART_SCHEMA, ROW_SCHEMA, TILE_ROWS, Grower, bootstrap_copies
+from ledgerhound.operators.joins import cogroup_in_tiles, lookup
 from ledgerhound.operators.sampling import balanced_draws, balancing_weights
-from ledgerhound.operators.split import ClassCounts, feature_vector
+from ledgerhound.operators.split import ClassCounts
 from ledgerhound.rules import DEFAULT_SEED
-from ledgerhound.sources.files import Location
-from ledgerhound.sources.versioned import VersionedFolder
-from ledgerhound.workspace import materialize
+from ledgerhound.workspace import materialize, materialized
 
+TASK_ROWS = 1_000_000
 # Trees share a grove, and so one copy of the rows, until they draw this many rows in all.
-GROVE_DRAWS = 2_000_000
-MIN_GROVES = 8
-TILE_ROWS = 20_000
+_GROVE_DRAWS = 6_000_000
+_MIN_GROVES = 8
 # One bit for each of a grove's balanced samples says whether it holds a row.
-MAX_BAGS = 63
-MAX_BROADCAST_BYTES = 32 << 20
+_MAX_BAGS = 63
+# However large the training set, a wave may draw this many times its rows.
+_WAVE_COPIES = 8
 
 
 @dataclass(frozen=True)
@@ -48,7 +45,9 @@ class Forest:
     one with the larger class cut to the size of the smaller (Chen, Liaw and Breiman, 2004).
     ``class_weight`` gives both classes equal weight, ``overall`` or in each tree's own sample.
     Each split considers the square root of the number of features, or ``all_features``.
-    A task holds at most about ``task_rows`` training rows.
+
+    A task holds at most about ``task_rows`` rows. On a larger training set the trees are grown in
+    waves of about ``wave_draws`` drawn rows, which bounds the scratch space in use at any time.
     """
 
     trees: int = 100
@@ -58,14 +57,15 @@ class Forest:
     max_depth: int | None = None
     min_leaf_rows: int = 1
     seed: int = DEFAULT_SEED
-    task_rows: int = 500_000
+    task_rows: int = TASK_ROWS
+    wave_draws: int = 100_000_000
 
-    def fit(self, train: DataFrame) -> "ForestModel":
+    def fit(self, train: DataFrame) -> ForestModel:
         """Grow the forest on a stored table. The result does not depend on row order or partitioning."""
         *sizes, width = train.selectExpr("count_if(label = 0)", "count_if(label = 1)", "max(size(features))").first()
         counts = ClassCounts(*sizes)
         if not min(counts):
-            return ForestModel(train.sparkSession, self.trees, (), constant=float(counts.positives > 0))
+            return ForestModel(train.sparkSession, self.trees, [], constant=float(counts.positives > 0))
 
         train = train.select(
             "acct",
@@ -77,26 +77,32 @@ class Forest:
         limits = Limits(width if self.all_features else math.isqrt(width), depth, self.min_leaf_rows)
         groves, weights = self._count_groves(counts), self._class_weights(train, counts)
         grower = Grower(groves, weights, self.sample == "bootstrap", limits, self.task_rows, self.seed)
-
         rows = self._assign_to_groves(train, counts, groves)
-        held = self._bound(rows) if counts.total > self.task_rows else rows
-        groups = held.repartitionById(groves, "grove").groupBy("grove")
-        levels = []
-        while True:
-            levels.append(materialize(groups.applyInArrow(lambda group: grower.grow_part(group), PART_SCHEMA)))
-            open_parts = levels[-1].where("is_open")
-            if counts.total <= self.task_rows or open_parts.isEmpty():
-                return ForestModel(train.sparkSession, self.trees, tuple(levels))
-            tiles = cogroup_in_tiles(rows, open_parts, "part", TILE_ROWS, 1)
-            rows = materialize(tiles.applyInArrow(lambda tile, part: grower.pass_down(tile, part), ROW_SCHEMA))
-            groups = self._bound(rows).groupBy("part")
+
+        if counts.total <= self.task_rows:
+            waves = [[_grow_level(rows, grower)]]
+        else:
+            waves = list(self._grow_in_waves(rows, counts, grower))
+        return ForestModel(train.sparkSession, self.trees, waves)
+
+    def _grow_in_waves(self, rows: DataFrame, counts: ClassCounts, grower: Grower) -> Iterator[list[DataFrame]]:
+        draws_per_wave = max(self.wave_draws, _WAVE_COPIES * counts.total)
+        size = max(1, grower.groves * draws_per_wave // (self.trees * self._draws_per_tree(counts)))
+        # A wave's rows are read several times. Balanced samples cost more to draw again than to store.
+        prepared = materialized if self.sample == "balanced" else nullcontext
+        for first in range(0, grower.groves, size):
+            with prepared(rows.where(F.col("grove").between(first, first + size - 1))) as wave:
+                yield _grow_in_levels(wave, grower)
+
+    def _draws_per_tree(self, counts: ClassCounts) -> int:
+        return 2 * min(counts) if self.sample == "balanced" else counts.total
 
     def _count_groves(self, counts: ClassCounts) -> int:
-        trees_per_grove = GROVE_DRAWS / counts.total
+        trees_per_grove = _GROVE_DRAWS / self._draws_per_tree(counts)
         if self.sample == "balanced":
             # These trees draw different rows, which have to fit a task together.
-            trees_per_grove = min(self.task_rows / (2 * min(counts)), MAX_BAGS)
-        return min(self.trees, MIN_GROVES * math.ceil(self.trees / trees_per_grove / MIN_GROVES))
+            trees_per_grove = min(self.task_rows / self._draws_per_tree(counts), _MAX_BAGS)
+        return min(self.trees, _MIN_GROVES * math.ceil(self.trees / trees_per_grove / _MIN_GROVES))
 
     def _assign_to_groves(self, train: DataFrame, counts: ClassCounts, groves: int) -> DataFrame:
         """Copy each row to the groves that have a tree which may draw it."""
@@ -110,24 +116,6 @@ class Forest:
             rows = train.withColumn("grove", F.explode(F.sequence(F.lit(0), F.lit(groves - 1))))
         return rows.withColumns({"part": F.col("grove").cast("string"), "depth": F.lit(0)}).drop("acct")
 
-    def _bound(self, rows: DataFrame) -> DataFrame:
-        """The rows that choose each part's splits: all if they fit a task, else a sample of each class.
-
-        A sample always holds a class's lowest and highest fingerprint, so it can be split whenever
-        the whole part can, even if nearly all of its rows are copies of one another.
-        """
-        fingerprint = F.shiftleft(F.shiftright(F.xxhash64("features"), 24), 24) + F.shiftrightunsigned("key", 40)
-        size = F.col("class_rows")
-        is_too_large = F.sum(size).over(Window.partitionBy("part")) > self.task_rows
-        classes = (
-            rows.groupBy("part", "label")
-            .agg(F.count("*").alias("class_rows"), F.min(fingerprint).alias("low"), F.max(fingerprint).alias("high"))
-            .withColumn("rate", F.when(is_too_large, self.task_rows / 2 / size).otherwise(1.0))
-        )
-        is_drawn = F.shiftrightunsigned(F.xxhash64("key", "part"), 11) / 2.0**53 < F.col("rate")
-        held = lookup(rows, classes, ["part", "label"]).where(is_drawn | fingerprint.isin(F.col("low"), F.col("high")))
-        return held.drop("low", "high", "rate")
-
     def _class_weights(self, train: DataFrame, counts: ClassCounts) -> np.ndarray:
         """The weight of a negative and of a positive row in each tree."""
         if self.class_weight == "none" or self.sample == "balanced":
@@ -147,102 +135,40 @@ class Forest:
         return np.array([balancing_weights(ClassCounts(*sizes)) for _, *sizes in totals])
 
 
-@dataclass(frozen=True)
-class ForestModel:
-    """One table of parts for each level; or none, and a ``constant`` score, if a class was missing."""
-
-    spark: SparkSession
-    trees: int
-    levels: tuple[DataFrame, ...]
-    constant: float = 0.0
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Replace ``features`` by ``score``. Equal features give exactly equal scores."""
-        carried = rows.drop("features")
-        if not self.levels:
-            return carried.withColumn("score", F.lit(self.constant))
-        pending = rows.select(F.struct(*carried.columns).alias("id"), F.col("features").cast("array<float>"))
-        votes = [self._vote_in_groves(pending)]
-        for parts in self.levels[1:]:
-            votes[-1] = materialize(votes[-1])
-            votes.append(_vote_in_tiles(votes[-1].where("part IS NOT NULL"), parts))
-        totals = union_all(votes).groupBy("id").agg((F.sum("votes") / (self.trees * VOTE_SCALE)).alias("score"))
-        return totals.select("id.*", "score")
-
-    def _vote_in_groves(self, rows: DataFrame) -> DataFrame:
-        """Send the groves to the rows if they are small, and otherwise the rows to the groves."""
-        groves = self._broadcast_groves
-        if groves is None:
-            names = F.sequence(F.lit(0), F.lit(self.levels[0].count() - 1)).cast("array<string>")
-            return _vote_in_tiles(materialize(rows).withColumn("part", F.explode(names)), self.levels[0])
-
-        def vote_on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from vote(pa.table(batch), groves.value).to_batches()
-
-        spread = rows.repartition(tasks_for_heavy_work(rows), "id.acct")
-        return spread.mapInArrow(vote_on_batches, _vote_schema(rows))
-
-    @cached_property
-    def _broadcast_groves(self) -> Broadcast | None:
-        if stored_bytes(self.levels[0]) > self.max_broadcast_bytes:
-            return None
-        return self.spark.sparkContext.broadcast(self.levels[0].drop("gains").toArrow().to_pylist())
-
-    def importances(self, names: Sequence[str]) -> dict[str, float]:
-        """Each feature's share of the impurity decrease, normalised per tree and then averaged."""
-        if not self.levels:
-            return dict.fromkeys(names, 0.0)
-        gains = (
-            union_all(self.levels)
-            .select("trees", F.posexplode("gains").alias("place", "gain"))
-            .where("gain > 0")
-            .groupBy(F.expr(f"trees[int(place div {len(names)})] AS tree"), F.expr(f"place % {len(names)} AS feature"))
-            .agg(F.sum("gain").alias("gain"))
-            .withColumn("share", F.col("gain") / F.sum("gain").over(Window.partitionBy("tree")))
-        )
-        shares = dict(gains.groupBy("feature").sum("share").collect())
-        total = math.fsum(shares.values()) or 1.0
-        return {name: shares.get(position, 0.0) / total for position, name in enumerate(names)}
-
-    def save(self, path: str, feature_names: Sequence[str]) -> None:
-        """Store the model with its features' names in order. It supersedes an earlier one at ``path``."""
-        description = {
-            "features": list(feature_names),
-            "trees": self.trees,
-            "levels": len(self.levels),
-            "constant": self.constant,
-        }
-        with VersionedFolder(self.spark, path).new_version() as folder:
-            for number, parts in enumerate(self.levels):
-                parts.write.parquet(f"{folder}/level-{number}")
-            Location(self.spark, f"{folder}/model.json").write(json.dumps(description).encode())
-
-
-@dataclass(frozen=True)
-class StoredForest:
-    """A saved model, which picks its own inputs from a feature table."""
-
-    model: ForestModel
-    feature_names: tuple[str, ...]
+def _grow_level(rows: DataFrame, grower: Grower) -> DataFrame:
+    """Grow and store the parts that ``rows`` belong to. Groves are few, so each gets its own task."""
+    if "grove" in rows.columns:
+        groups = rows.repartitionById(grower.groves, "grove").groupBy("grove")
+    else:
+        groups = rows.groupBy("part")
+    return materialize(groups.applyInArrow(lambda group: grower.grow_part(group), PART_SCHEMA))
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "StoredForest":
-        folder = VersionedFolder(spark, path).newest().path
-        saved = json.loads(Location(spark, f"{folder}/model.json").read())
-        levels = tuple(spark.read.schema(PART_SCHEMA).parquet(f"{folder}/level-{n}") for n in range(saved["levels"]))
-        return cls(ForestModel(spark, saved["trees"], levels, saved["constant"]), tuple(saved["features"]))
 
-    def score_table(self, table: DataFrame, keep: Sequence[str] = ("acct",)) -> DataFrame:
-        """The columns ``keep`` and the ``score`` of each account, whatever the table's column order."""
-        return self.model.score(table.select(*keep, feature_vector(self.feature_names)))
+def _grow_in_levels(rows: DataFrame, grower: Grower) -> list[DataFrame]:
+    """Grow the parts of ``rows``, and then, level by level, all that continue their open leaves."""
+    parts = _grow_level(_within_task_limit(rows, grower.task_rows), grower)
+    open_parts = parts.where("is_open")
+    if open_parts.isEmpty():
+        return [parts]
+    tiles = cogroup_in_tiles(rows, open_parts, "part", TILE_ROWS, 1)
+    with materialized(tiles.applyInArrow(lambda tile, part: grower.pass_down(tile, part), ROW_SCHEMA)) as lower_rows:
+        return [parts, *_grow_in_levels(lower_rows, grower)]
 
 
-def _vote_in_tiles(rows: DataFrame, parts: DataFrame) -> DataFrame:
-    tiles = cogroup_in_tiles(rows, parts.drop("gains"), "part", TILE_ROWS, 1)
-    return tiles.applyInArrow(lambda tile, part: vote(tile, part.to_pylist()), _vote_schema(rows))
+def _within_task_limit(rows: DataFrame, task_rows: int) -> DataFrame:
+    """The rows that choose each part's splits: all if they fit a task, else a sample of each class.
 
-
-def _vote_schema(rows: DataFrame) -> StructType:
-    return rows.select("id", "features").schema.toNullable().add("part", "string").add("votes", "long")
+    A sample always holds a class's lowest and highest fingerprint, so it can be split whenever the
+    whole part can, even if nearly all of its rows are copies of one another.
+    """
+    fingerprint = F.shiftleft(F.shiftright(F.xxhash64("features"), 24), 24) + F.shiftrightunsigned("key", 40)
+    size = F.col("class_rows")
+    is_too_large = F.sum(size).over(Window.partitionBy("part")) > task_rows
+    classes = (
+        rows.groupBy("part", "label")
+        .agg(F.count("*").alias("class_rows"), F.min(fingerprint).alias("low"), F.max(fingerprint).alias("high"))
+        .withColumn("rate", F.when(is_too_large, task_rows / 2 / size).otherwise(1.0))
+    )
+    is_drawn = F.shiftrightunsigned(F.xxhash64("key", "part"), 11) / 2.0**53 < F.col("rate")
+    held = lookup(rows, classes, ["part", "label"]).where(is_drawn | fingerprint.isin(F.col("low"), F.col("high")))
+    return held.drop("low", "high", "rate")

@@ -14,8 +14,10 @@ import pyarrow.compute as pc
 from ledgerhound.functions.vectors import as_matrix
 from ledgerhound.models.cart import LEAF, MAX_COPIES, NODE, OPEN, Draws, Limits, descend, grow, sortable
 
-PART_SCHEMA = "part string, trees array<bigint>, roots array<bigint>, nodes binary, gains array<double>, is_open boolean"
+PART_SCHEMA = "part string, trees array<long>, roots array<long>, nodes binary, gains array<double>, is_open boolean"
 ROW_SCHEMA = "part string, depth int, key bigint, label int, features array<float>"
+# Rows meet a part in tiles of this size.
+TILE_ROWS = 50_000
 # Leaf shares are added as integers of this scale, which makes a score independent of their order.
 VOTE_SCALE = 2**44
 
@@ -58,8 +60,8 @@ class Grower:
 
         random = np.random.default_rng([self.seed, *name.encode()])
         roots, nodes, gains = self._grow_trees(rows, trees, self.class_weights[trees] * stands_for, limits, random)
-        # A lone root that could not be split is final: its class weights already stand for all rows.
-        is_open = is_sample and len(nodes) > 1
+        # A lower part that could not be split is final: its class weights already stand for all rows.
+        is_open = is_sample and (_is_grove(name) or len(nodes) > 1)
         if is_open:
             nodes["feature"][nodes["feature"] == LEAF] = OPEN
         part = {"part": name, "trees": trees, "roots": roots, "nodes": nodes.tobytes(), "gains": gains}
@@ -70,7 +72,7 @@ class Grower:
     ) -> tuple[list[int], np.ndarray, np.ndarray]:
         """The places of the roots, the nodes, and the gains per tree and feature."""
         codes, labels = sortable(as_matrix(rows["features"])), rows["label"].to_numpy().astype(bool)
-        samples = self._draw(rows, trees)
+        samples, depth = self._draw(rows, trees), rows["depth"][0].as_py()
         batch_size = 1 + _BATCH_DRAWS // (1 + len(samples[0][0]))
         roots, batches, gains = [], [], []
         for first in range(0, len(trees), batch_size):
@@ -78,7 +80,7 @@ class Grower:
             row, copies = map(np.concatenate, zip(*batch))
             node = np.arange(len(batch)).repeat([len(drawn) for drawn, _ in batch])
             draws = Draws(row, node, copies * ~labels[row], copies * labels[row])
-            nodes, gain = grow(codes, draws, weights[first : first + batch_size], rows["depth"][0].as_py(), limits, random)
+            nodes, gain = grow(codes, draws, weights[first : first + batch_size], depth, limits, random)
             offset = sum(map(len, batches))
             nodes["left"] += offset
             roots.extend(range(offset, offset + len(batch)))
@@ -97,8 +99,8 @@ class Grower:
         return moved.add_column(0, "depth", [nodes["depth"][leaves]]).add_column(0, "part", _below(part, place, leaves))
 
     def _trees_of(self, name: str) -> list[int]:
-        first, _, path = name.partition("/")
-        return [int(first)] if path else list(range(int(first), len(self.class_weights), self.groves))
+        first = int(name.partition("/")[0])
+        return list(range(first, len(self.class_weights), self.groves)) if _is_grove(name) else [first]
 
     def _draw(self, rows: pa.Table, trees: list[int]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each tree, the rows that it trains on and their numbers of copies."""
@@ -135,7 +137,11 @@ def vote(rows: pa.Table, parts: list[dict]) -> pa.Table:
     return pa.concat_tables([settled, *onward], promote_options="default")
 
 
+def _is_grove(name: str) -> bool:
+    return "/" not in name
+
+
 def _below(part: dict, place: np.ndarray, leaves: np.ndarray) -> pa.Array:
     """The names of the parts that continue ``leaves``, which belong to the part's trees at ``place``."""
-    stems = [part["part"]] if "/" in part["part"] else [str(tree) for tree in part["trees"]]
+    stems = [str(tree) for tree in part["trees"]] if _is_grove(part["part"]) else [part["part"]]
     return pc.binary_join_element_wise(pa.array(stems).take(place), pa.array(leaves).cast(pa.string()), "/")

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhound.functions.numbers import or_zero
 from ledgerhound.functions.sides import SIDES, on_side
 from ledgerhound.operators.joins import with_group_aggregates
+from ledgerhound.rules import DEFAULT_RULES, LedgerRules
 
 
 def count_channels(legs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -15,6 +17,18 @@ def count_channels(legs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return legs.select(*by, "acct", "side", "channel_type").distinct().groupBy(*by, "acct").agg(*counts)
 
 
+def channel_bit(rules: LedgerRules = DEFAULT_RULES) -> Column:
+    """A bit of its own for each of the usual channels; 0 for any other channel."""
+    place = F.array_position(F.lit(list(rules.channel_codes)), F.col("channel_type")).cast("int")
+    return F.shiftright(F.call_function("shiftleft", F.lit(1).cast("long"), place), 1)
+
+
+def usual_channel_counts() -> list[Column]:
+    """How many usual channels each side uses, from the legs' ``channel_bit``, with no distinct step."""
+    bits = {side: F.bit_or(on_side(side, "channel_bit")) for side in SIDES}
+    return [or_zero(F.bit_count(bits[side])).alias(f"usual_channels_{side}") for side in SIDES]
+
+
 def break_down_channels(legs: DataFrame) -> DataFrame:
     """Each channel's count and share per account and side, marking the most used (lowest on a tie)."""
     owner = ["acct", "side"]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.money import money_sum
+from ledgerhound.functions.numbers import or_zero
 from ledgerhound.functions.sides import OPPOSITE, SIDES, on_side
 from ledgerhound.operators.joins import union_all
 from ledgerhound.operators.ledger import to_legs
@@ -21,7 +22,7 @@ def between_accounts(transfers: DataFrame) -> DataFrame:
 def total_pairs(transfers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``txn_count`` and ``total_amt`` for each directed pair. A null id forms pairs like any other."""
     return transfers.groupBy(*by, *PAIR).agg(
-        F.count("*").alias("txn_count"), money_sum(F.col("txn_amt")).alias("total_amt")
+        F.count("*").alias("txn_count"), or_zero(money_sum(F.col("txn_amt"))).alias("total_amt")
     )
 
 

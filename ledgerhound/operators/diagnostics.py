@@ -15,15 +15,13 @@ DECIMALS = 6
 def separate_classes(labelled: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each feature's class means and its AUC when it is used as the only score."""
     compared = _compare(labelled, F.col("label") == 1, names)
-    return compared.select("feature", F.col("mean_a").alias("mean_positive"), F.col("mean_b").alias("mean_negative"), "auc")
+    return compared.selectExpr("feature", "mean_a AS mean_positive", "mean_b AS mean_negative", "auc")
 
 
 def measure_shift(accounts: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each feature's means and Kolmogorov-Smirnov distance between training and watched accounts."""
     compared = _compare(accounts.where(F.col("split") != OTHER), F.col("split") == TRAIN, names)
-    return compared.select(
-        "feature", F.col("mean_a").alias("train_mean"), F.col("mean_b").alias("watch_mean"), "ks_distance"
-    )
+    return compared.selectExpr("feature", "mean_a AS train_mean", "mean_b AS watch_mean", "ks_distance")
 
 
 def _compare(rows: DataFrame, in_group_a: Column, names: Sequence[str]) -> DataFrame:

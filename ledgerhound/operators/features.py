@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerhound.functions.numbers import finite_or_zero, or_zero, ratio
 from ledgerhound.functions.sides import RECV, SEND, SIDES
 from ledgerhound.operators import measures
-from ledgerhound.operators.channels import count_channels
+from ledgerhound.operators.channels import channel_bit, count_channels, usual_channel_counts
 from ledgerhound.operators.counterparties import between_accounts, summarize_counterparties, total_pairs
 from ledgerhound.operators.joins import union_all
 from ledgerhound.operators.ledger import flag_transfers, to_legs, type_transfers
@@ -139,7 +139,7 @@ def profile_accounts(
     distinct step of their own, and arrive partitioned by account, so the joins add no shuffle.
     """
     key = [*by, "acct"]
-    legs = to_legs(flag_transfers(transfers, rules))
+    legs = to_legs(flag_transfers(transfers, rules).withColumn("channel_bit", channel_bit(rules)))
     mentions = legs if listed is None else union_all([legs, listed])
     activity = mentions.groupBy(*key).agg(
         *measures.amount_stats(SEND),
@@ -148,7 +148,7 @@ def profile_accounts(
         *measures.category_counts(),
         *measures.activity_dates(),
         *measures.size_counts(),
-        *measures.usual_channel_counts(rules),
+        *usual_channel_counts(),
         measures.lowest_type(rules),
     )
     pairs = total_pairs(between_accounts(transfers), [*by, "side"] if "side" in transfers.columns else by)

@@ -118,11 +118,8 @@ def cogroup_in_tiles(
     is dropped. Both inputs are read twice and must be free of repeated rows.
     """
     sides = union_all([left.select(key, F.lit(1).alias("_left")), right.select(key, F.lit(1).alias("_right"))])
-    grid = _stored_unless_small(
-        sides.groupBy(key)
-        .agg(F.ceil(F.count("_left") / left_rows).alias("_left"), F.ceil(F.count("_right") / right_rows).alias("_right"))
-        .where("_left > 0 AND _right > 0")
-    )
+    cuts = [F.ceil(F.count(side) / rows).alias(side) for side, rows in (("_left", left_rows), ("_right", right_rows))]
+    grid = _stored_unless_small(sides.groupBy(key).agg(*cuts).where("_left > 0 AND _right > 0"))
     tasks = max(tasks_for_heavy_work(left), tasks_for_heavy_work(right))
 
     def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:

@@ -75,13 +75,6 @@ def size_counts() -> list[Column]:
     return counts_per_side("large", "is_large") + counts_per_side("small", "is_small")
 
 
-def usual_channel_counts(rules: LedgerRules = DEFAULT_RULES) -> list[Column]:
-    """How many of the usual channels each side uses. One bit for each takes the place of a distinct step."""
-    place = F.array_position(F.lit(list(rules.channel_codes)), F.col("channel_type")).cast("int")
-    bit = F.shiftright(F.call_function("shiftleft", F.lit(1).cast("long"), place), 1)
-    return [or_zero(F.bit_count(F.bit_or(on_side(side, bit)))).alias(f"usual_channels_{side}") for side in SIDES]
-
-
 def lowest_type(rules: LedgerRules = DEFAULT_RULES) -> Column:
     """``acct_type``: the lowest code that the account appears under; null if it has none."""
     code = F.coalesce(whole_number("own_type"), F.lit(rules.unreadable_type_code))

@@ -5,11 +5,19 @@ from pyspark.sql import functions as F
 
 from ledgerhound.functions.money import money_sum
 from ledgerhound.functions.numbers import number, or_zero
+from ledgerhound.operators.joins import union_all
 from ledgerhound.sources.tables import LEDGER_COLUMNS
 
 NUMERIC_COLUMNS = ("txn_amt", "txn_date", "txn_time", "from_acct_type", "to_acct_type")
 
 
+def count_rows(**tables: DataFrame) -> DataFrame:
+    """The ``row_count`` of each named table."""
+    return union_all(
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()
+    )
+
+
 def count_coercions(ledger: DataFrame) -> DataFrame:
     """Per numeric column of the text ledger, count the values that typing replaces or truncates."""
     parsed = ledger.withColumns({f"{name}_value": number(name) for name in NUMERIC_COLUMNS})

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from ledgerhound.models import Classifier
-from ledgerhound.models.composite import Oversampled
+from ledgerhound.models.composite import Oversampled, ShallowForest
 from ledgerhound.models.forest import Forest
 from ledgerhound.operators.features import balanced_features, basic_features, smote_features
 from ledgerhound.operators.predictions import MOST_PROBABLE_CLASS, Cut
@@ -36,7 +36,7 @@ DECISION_TREE = Preset(basic_features, Forest(trees=1, sample="all", all_feature
 
 SMOTE = Preset(
     smote_features,
-    Oversampled(Forest(trees=300, class_weight="overall", max_depth=10, min_leaf_rows=10)),
+    Oversampled(ShallowForest(trees=300, max_depth=10, min_leaf_rows=10)),
     Cut(0.2),
     top_features=15,
 )

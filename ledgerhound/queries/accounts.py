@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound.operators.accounts import check_watchlist, list_type_texts, profile_membership, resolve_types
+from ledgerhound.operators.quality import count_rows
 from ledgerhound.queries import sql
 from ledgerhound.sources.tables import LEDGER, read_inputs, read_table
 
@@ -20,6 +21,20 @@ SELECT acct, acct IN (SELECT acct FROM legs WHERE side = 'send') AS is_sender,
 FROM {sql.KNOWN_ACCOUNTS}"""
 
 
+def table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of each input, and the known accounts, which is the rows of the main feature table."""
+    inputs = read_inputs(spark, folder)
+    return count_rows(**inputs._asdict(), accounts=profile_membership(inputs))
+
+
+TABLE_COUNTS_SQL = f"""
+WITH {sql.LEDGER_VIEWS}
+SELECT 'ledger' AS table_name, count(*) AS row_count FROM acct_transaction
+UNION ALL SELECT 'alerts', count(*) FROM acct_alert
+UNION ALL SELECT 'watchlist', count(*) FROM acct_predict
+UNION ALL SELECT 'accounts', count(*) FROM {sql.KNOWN_ACCOUNTS}"""
+
+
 def resolve_account_type(spark: SparkSession, folder: str) -> DataFrame:
     """One bank type per account, from conflicting, malformed or missing codes."""
     return resolve_types(read_inputs(spark, folder))

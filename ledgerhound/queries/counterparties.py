@@ -48,7 +48,8 @@ def top_counterparties(spark: SparkSession, folder: str) -> DataFrame:
 
 TOP_COUNTERPARTIES_SQL = f"""
 WITH {sql.LEDGER_VIEWS}
-SELECT acct, side, row_number() OVER (PARTITION BY acct, side ORDER BY round(total_amt, 2) DESC, peer)::INT AS peer_rank,
+SELECT acct, side,
+       row_number() OVER (PARTITION BY acct, side ORDER BY round(total_amt, 2) DESC, peer)::INT AS peer_rank,
        peer, total_amt
 FROM (SELECT acct, side, peer, {sql.total("txn_amt")} AS total_amt FROM legs WHERE peer IS NOT NULL GROUP BY ALL)
 QUALIFY peer_rank <= 3"""

@@ -41,7 +41,7 @@ def _side_sql(side: str, peers: str, self_count: str) -> str:
 ) USING (acct) LEFT JOIN (
     SELECT acct, CASE WHEN sum(amt) > 0 THEN list_sum(max(amt, 3))::DOUBLE / sum(amt)::DOUBLE END
                  AS top3_{side}_concentration
-    FROM (SELECT acct, sum(txn_amt::DECIMAL(30, 6)) AS amt FROM (SELECT * REPLACE (coalesce(txn_amt, 0) AS txn_amt) FROM legs)
+    FROM (SELECT acct, sum(coalesce(txn_amt, 0)::DECIMAL(30, 6)) AS amt FROM legs
           WHERE side = '{side}' AND peer IS NOT NULL GROUP BY acct, peer)
     GROUP BY acct
 ) USING (acct)"""

@@ -50,7 +50,8 @@ typed AS (
     UNION ALL
     SELECT to_acct, 'recv', from_acct, to_acct_type, from_acct_type, * FROM flagged WHERE to_acct IS NOT NULL
 ), types AS (
-    SELECT acct, printf('%02d', min(coalesce({whole_number("own_type")}, 99)) FILTER (own_type IS NOT NULL)) AS acct_type
+    SELECT acct, printf('%02d', min(coalesce({whole_number("own_type")}, 99)) FILTER (own_type IS NOT NULL))
+           AS acct_type
     FROM legs GROUP BY acct
 )"""
 

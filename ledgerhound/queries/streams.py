@@ -65,7 +65,8 @@ def stream_alert_contacts(spark: SparkSession, folder: str) -> DataFrame:
 
 ALERT_CONTACTS_SQL = f"""
 WITH {sql.LEDGER_VIEWS}
-SELECT acct, side, peer, alert_day, txn_date, txn_amt FROM legs JOIN {sql.ALERT_DAYS} USING (acct) WHERE day >= alert_day"""
+SELECT acct, side, peer, alert_day, txn_date, txn_amt
+FROM legs JOIN {sql.ALERT_DAYS} USING (acct) WHERE day >= alert_day"""
 
 
 def stream_watchlist_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -175,7 +175,8 @@ def watchlist_feature_shift(spark: SparkSession, folder: str) -> DataFrame:
 WATCHLIST_FEATURE_SHIFT_SQL = f"""
 WITH shares AS (
     SELECT *, count(*) FILTER (split = 'train') OVER up_to / nullif(count(*) FILTER (split = 'train') OVER whole, 0)
-            - count(*) FILTER (split = 'score') OVER up_to / nullif(count(*) FILTER (split = 'score') OVER whole, 0) AS gap
+            - count(*) FILTER (split = 'score') OVER up_to / nullif(count(*) FILTER (split = 'score') OVER whole, 0)
+           AS gap
     FROM ({_cells_sql(BALANCED_FEATURES_SQL)})
     WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY round(value, 6))
 )

@@ -12,7 +12,7 @@ class LedgerRules:
     unreadable_type_code: int = 99
     home_currency: str = "TWD"
     self_transfer_marker: str = "Y"
-    # The usual channels, at most 62. Any other text is a channel too, but is slower to count.
+    # The usual channels. Any other text is a channel too, but is slower to count.
     channel_codes: tuple[str, ...] = ("01", "02", "03", "04", "05", "06", "07", "99", "UNK")
     first_night_hour: int = 22
     last_night_hour: int = 6
@@ -23,6 +23,10 @@ class LedgerRules:
     small_divisor: float = 10.0
     small_floor: float | None = 1e-9
 
+    def __post_init__(self) -> None:
+        if not 1 <= len(self.channel_codes) <= 62:
+            raise ValueError("channel_codes must name between 1 and 62 channels")
+
 
 DEFAULT_RULES = LedgerRules()
 DEFAULT_SEED = 42

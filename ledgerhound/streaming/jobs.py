@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerhound.functions.clock import is_night
 from ledgerhound.functions.sides import RECV, SEND, on_side
-from ledgerhound.models.forest import StoredForest
+from ledgerhound.models.forest_model import StoredForest
 from ledgerhound.operators.accounts import distinct_accounts
 from ledgerhound.operators.alerts import alert_notices
 from ledgerhound.operators.counterparties import PAIR, between_accounts, degrees
@@ -56,7 +56,9 @@ def _drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
 
-def monitor_watchlist(ledger: DataFrame, watchlist: DataFrame, sink: Sink, rules: LedgerRules = DEFAULT_RULES) -> StreamJob:
+def monitor_watchlist(
+    ledger: DataFrame, watchlist: DataFrame, sink: Sink, rules: LedgerRules = DEFAULT_RULES
+) -> StreamJob:
     """Keep each watched account's volume and night sends per day, corrected as late rows arrive."""
     night_sends = F.count_if(on_side(SEND, is_night(F.col("txn_time"), rules))).alias("night_send_count")
     legs = _watched_legs(type_transfers(ledger), watchlist)

@@ -2,7 +2,7 @@
 
 They are written as Parquet tables below the shared folder named by ``spark.checkpoint.dir``.
 Besides cutting the lineage, a written table tells the planner its true size and lets later steps
-read only the columns they need.
+read only the columns they need. Only folders that were made here are ever removed.
 """
 
 import tempfile
@@ -38,7 +38,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Free the scratch folders made in this block when it ends, so that a long-lived job does not pile them up."""
+    """Free all scratch folders made in this block at its end, so that a long-lived job piles none up."""
     made = []
     token = _made_in_scope.set(made)
     try:
@@ -51,7 +51,19 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return a frame that reads the stored result."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a large table that is needed only until the block ends."""
+    folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession), "step")
+    try:
+        yield _store(rows, folder.path)
+    finally:
+        folder.remove()
+
+
+def _store(rows: DataFrame, empty_folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(empty_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)

@@ -11,13 +11,14 @@ AMOUNTS = [
     *("10", "10", "25.50", "0.1", "0.2", "-0.3", "0", "-0", "-40", "900", "1234.56", " 50 ", "+3.50", ".5", "5."),
     *("2E-2", "007", "1e12", "1e999", "1,200", "12d", "0x1F", "NaN", "inf", "５０", "7\n", "\t7", ".", "", None),
 ]
-DAYS = [*map(str, (1, 5, 6, 7, 29, 30, 31, 60, 61, 90, 91, 120, 220, 223, 224, 229, 230)), "-1", "-2.5", "17.75", "?", None]
+DAYS = [*"1 5 6 7 29 30 31 60 61 90 91 120 220 223 224 229 230 -1 -2.5 17.75 ?".split(), None]
 TIMES = [
     *("0", "65959", "70000", "80000", "80001", "215959", "220000", "233000", "235959", "240000", "127500", "120060"),
     *("-1", "-0.5", "3000.9", "09:30:00", " 6:59:59 ", "24:00:00", "1:2:3", "--:--", None),
 ]
 
 HEADER = ",".join(LEDGER_COLUMNS)
+QUOTED_HEADER = ",".join(f'"{name}"' for name in LEDGER_COLUMNS)
 
 
 def line(sender: str, receiver: str, amount: str = "10", day: str = "121") -> str:
@@ -41,6 +42,7 @@ TABLES = {
         (None,) * 10,
         (None,) * 10,
         *(transfer("cancels", payee, amount) for payee, amount in zip("abcd", ("0.1", "0.2", "-0.3", "0"))),
+        *(transfer("refunds", payee, amount) for payee, amount in zip("abcd", ("100", "?", "-10", "-20"))),
         transfer("a", "owes-one", "-1"),
         transfer("owes-one", "a"),
         *[transfer("steady", "only-receives", "0.1")] * 7,
@@ -63,14 +65,14 @@ TABLES = {
         (1, "resent.csv", 121, f"{HEADER}\n{line('a', 'gone-again', '90000')}\n{line('only-alerted', 'b')}\n"),
         (2, "spoiled.csv", 121, f"{HEADER}\n{line('c', 'gone-too')}"),
         (3, "marked.csv", 122, f"\ufeff\r\n{HEADER}\r\n\r\n{line('new', 'a')}\r\n{line('new', 'a')}\r\n \r\nb,01\r\n"),
-        (4, "quoted.csv", None, f'memo,"{HEADER.replace(",", '","')}"\n"x, ""y""","""",01,"NA",,"","5,0"\nm,a"b\n"m\n"m"x,a'),
+        (4, "quoted.csv", None, f'memo,{QUOTED_HEADER}\n"x, ""y""","""",01,"NA",,"","5,0"\nm,a"b\n"m\n"m"x,a'),
         (5, "long.csv", 123, f"{HEADER}\n{line('a', 'b')},\n{line('d', 'None', 'n/a', '122.9')}\n,,,,,,,,,"),
         (6, "null.csv", 123, None),
         (7, "blank.csv", 123, "\n\r\n"),
         (8, "header-only.csv", 123, HEADER),
         (9, "twice.csv", 123, f"{HEADER},txn_amt\n{line('a', 'b')},1"),
         (10, "spaced.csv", 123, f" {HEADER}\n{line('a', 'b')}"),
-        (2**35, "resent.csv", 124, f"{','.join(reversed(LEDGER_COLUMNS))}\n{','.join(reversed(transfer('b', 'later')))}"),
+        (2**35, "resent.csv", 124, "\n".join(",".join(row[::-1]) for row in (LEDGER_COLUMNS, transfer("b", "later")))),
         (2**36, "spoiled.csv", 124, f'"{HEADER}\n{line("c", "never")}'),
     ],
 }

@@ -99,7 +99,8 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def _column_types(table: pa.Table) -> list[tuple]:
-    return [(field.name, getattr(field.type, "value_type", field.type), field.type.num_fields) for field in table.schema]
+    """Names and types, ignoring what a list calls its elements."""
+    return [(field.name, [field.type.value_type] if field.type.num_fields else field.type) for field in table.schema]
 
 
 def _tuples(table: pa.Table) -> list[tuple]:

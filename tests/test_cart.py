@@ -41,8 +41,8 @@ def test_every_node_takes_the_best_allowed_split(seed, min_leaf_rows, max_depth)
         left = rows & (values[:, node["feature"]] <= node["threshold"])
         remaining = impurity(left) + impurity(rows & ~left)
         assert remaining == approx(min(impurity(other) + impurity(rows & ~other) for other in allowed))
-        below = [check(nodes[node["left"] + side], part, mass, depth + 1) for side, part in enumerate((left, rows & ~left))]
-        return impurity(rows) - remaining + sum(below)
+        children = zip(nodes[node["left"] :], (left, rows & ~left))
+        return impurity(rows) - remaining + sum(check(child, part, mass, depth + 1) for child, part in children)
 
     for tree in range(3):
         mass = copies[tree] * weights[tree, labels.astype(int)]

@@ -11,7 +11,10 @@ from ledgerhound.sources.results import read_result, write_result
 from ledgerhound.sources.tables import LEDGER_COLUMNS
 from tests.support import transfer, write_csv
 
-ONE_LINE_VALUES = ["007", " padded ", "a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"', "#1", "重送", "Null", " NA", " "]
+ONE_LINE_VALUES = [
+    *("007", " padded ", " ", " NA", "Null", "#1", "重送"),
+    *("a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"'),
+]
 MULTILINE_VALUES = ["two\nlines", "windows\r\nbreak", "lone\rreturn", "\n", 'quote"\n"break']
 
 

@@ -33,7 +33,8 @@ def test_the_degree_of_a_large_hub(spark):
 
 def test_quantiles(spark, folder):
     statement = f"""WITH {sql.LEDGER_VIEWS}
-        SELECT coalesce(currency_type, 'UNK'), list(amount ORDER BY amount) FROM typed WHERE amount IS NOT NULL GROUP BY 1"""
+        SELECT coalesce(currency_type, 'UNK'), list(amount ORDER BY amount)
+        FROM typed WHERE amount IS NOT NULL GROUP BY 1"""
     exact = dict(sql_rows(statement, folder))
     rows = sorted(estimates.approx_amount_quantiles(spark, folder).collect())
     assert [row[:3] for row in rows] == [(name, pct, len(exact[name])) for name in sorted(exact) for pct in PERCENTILES]

@@ -104,8 +104,8 @@ def test_cleaning_adds_absent_features_and_removes_non_finite_values(spark):
 def test_features_ignore_row_order_and_partitioning(spark):
     inputs = read_inputs(spark, data_folder("sf0.001"))
     shuffled = inputs._replace(ledger=inputs.ledger.repartition(5, "txn_time"))
-    first, second = (by_account(balanced_features(each).drop("std_send_amt", "std_recv_amt")) for each in (inputs, shuffled))
-    assert first == second
+    first, second = (balanced_features(each).drop("std_send_amt", "std_recv_amt") for each in (inputs, shuffled))
+    assert by_account(first) == by_account(second)
 
 
 def test_later_transfers_do_not_change_a_snapshot(table):

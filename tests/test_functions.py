@@ -22,7 +22,7 @@ def assert_gives(spark, expression, cases: dict):
 
 def test_numeric_texts(spark):
     numeric = {"007": 7, "+3.50": 3.5, ".5": 0.5, "5.": 5, "2E-2": 0.02, " -4 ": -4, "999999999999": 1e12 - 1}
-    others = ["", " ", "1,200", "12d", "0x1F", "NaN", "inf", "12:30:00", "５", "1e12", "1000000000000", "5\n", "\t5", None]
+    others = [*"1,200 12d 0x1F NaN inf 12:30:00 ５ 1e12 1000000000000".split(), "", " ", "5\n", "\t5", None]
     assert_gives(spark, number("x"), numeric | {"0000000000000001": 1} | dict.fromkeys(others))
 
 

@@ -14,7 +14,8 @@ def scored(spark):
 
 def test_the_lowest_of_the_best_thresholds_wins(scored):
     rows = sorted(sweep_thresholds(scored).collect())
-    assert [row.f1 for row in rows] == approx([0.6] * 2 + [2 / 3] * 2 + [6 / 7] * 4 + [2 / 3] * 3 + [0.8] + [0.5] * 6 + [0])
+    expected = [0.6] * 2 + [2 / 3] * 2 + [6 / 7] * 4 + [2 / 3] * 3 + [0.8] + [0.5] * 6 + [0]
+    assert [row.f1 for row in rows] == approx(expected)
     assert [row[:6] for row in rows if row.is_best] == [(5, 0.25, 3, 1, 0, 4)]
 
 

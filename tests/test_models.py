@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from ledgerhound.models.cart import NODE
-from ledgerhound.models.composite import Ensemble
-from ledgerhound.models.forest import Forest, StoredForest
-from ledgerhound.models.mllib import MllibClassifier
+from ledgerhound.models.composite import Ensemble, ShallowForest
+from ledgerhound.models.forest import Forest
+from ledgerhound.models.forest_model import StoredForest
+from ledgerhound.models.mllib import MllibClassifier, MllibModel
 from ledgerhound.operators.sampling import undersample
 from ledgerhound.workspace import materialize
 from tests.support import auc, training_rows
@@ -46,7 +47,7 @@ def auc_of(model, rows) -> float:
 @pytest.mark.parametrize("settings", [{"sample": "balanced"}, {"class_weight": "per_tree"}], ids=str)
 def test_forests_learn_the_signal(train, unseen, settings, task_rows):
     model = Forest(trees=24, task_rows=task_rows, **settings).fit(train)
-    assert (len(model.levels) > 1) == (task_rows == 300)
+    assert (len(model.waves[0]) > 1) == (task_rows == 300)
     assert auc_of(model, unseen) > 0.98
     importances = model.importances(NAMES)
     assert sum(importances.values()) == approx(1)
@@ -61,9 +62,25 @@ def test_a_tree_grown_in_parts_still_fits_every_training_row(spark):
     assert scores(replace(ONE_TREE, task_rows=500).fit(rows), rows) == approx([0.25] * 600 + list(labels[600:] * 1.0))
 
 
+def test_waves_change_no_score_and_can_be_stored(spark, train, unseen, tmp_path):
+    forest = Forest(trees=10, task_rows=1_400)
+    in_waves = replace(forest, wave_draws=1).fit(train)
+    assert len(in_waves.waves) == 2
+    in_waves.save(str(tmp_path), NAMES)
+    assert scores(StoredForest.load(spark, str(tmp_path)).model, unseen) == scores(forest.fit(train), unseen)
+
+
+def test_a_shallow_forest_agrees_with_the_one_that_mllib_grows_on_large_inputs(train, unseen):
+    forest = ShallowForest(40, max_depth=6, min_leaf_rows=5)
+    own, from_mllib = forest.fit(train), replace(forest, task_rows=1).fit(train)
+    assert isinstance(from_mllib, MllibModel) and not isinstance(own, MllibModel)
+    assert np.corrcoef(scores(own, unseen), scores(from_mllib, unseen))[0, 1] > 0.97
+    assert own.importances(NAMES) == approx(from_mllib.importances(NAMES), abs=0.06)
+
+
 def test_depth_is_limited_across_parts(train):
     model = Forest(trees=3, max_depth=4, task_rows=1_000).fit(train)
-    parts = [row.nodes for level in model.levels for row in level.collect()]
+    parts = [row.nodes for level in model.waves[0] for row in level.collect()]
     assert max(np.frombuffer(nodes, NODE)["depth"].max() for nodes in parts) == 4
 
 
@@ -77,7 +94,11 @@ def test_a_balanced_tree_trains_on_its_published_sample(spark):
 
 @pytest.mark.parametrize(
     "settings, expected",
-    [({"sample": "all"}, 0.1), ({"sample": "all", "class_weight": "overall"}, 0.5), ({"class_weight": "per_tree"}, 0.5)],
+    [
+        ({"sample": "all"}, 0.1),
+        ({"sample": "all", "class_weight": "overall"}, 0.5),
+        ({"class_weight": "per_tree"}, 0.5),
+    ],
 )
 def test_class_weights_decide_the_score_of_inseparable_rows(spark, settings, expected):
     rows = training_rows(spark, [1] * 20 + [0] * 180, np.zeros((200, 2)))

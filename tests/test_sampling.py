@@ -18,10 +18,9 @@ from tests.support import sql_rows, training_rows
 def test_quotas_follow_the_largest_remainder(negatives, positives):
     total = negatives + positives
     places = (total + 4) // 5
-    (for_negatives, rest_negative), (for_positives, rest_positive) = (divmod(places * n, total) for n in (negatives, positives))
-    spare = places - for_negatives - for_positives
-    expected = (for_negatives, for_positives + spare) if rest_positive >= rest_negative else (for_negatives + spare, for_positives)
-    assert holdout_quotas(ClassCounts(negatives, positives)) == expected
+    quotas = [places * size // total for size in (negatives, positives)]
+    quotas[places * positives % total >= places * negatives % total] += places - sum(quotas)
+    assert list(holdout_quotas(ClassCounts(negatives, positives))) == quotas
 
 
 def test_positives_win_a_tie_for_the_last_place():

@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerhound.models.forest import StoredForest
+from ledgerhound.models.forest_model import StoredForest
 from ledgerhound.operators.features import AMOUNT_FEATURES, basic_features
 from ledgerhound.plans.presets import BASIC
 from ledgerhound.plans.training import train_and_store

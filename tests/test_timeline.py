@@ -9,8 +9,8 @@ from tests.support import transfer
 
 
 def test_rolling_activity(table):
-    generator = random.Random(3)
-    rows = [(*generator.choices("abcd", k=2), generator.randint(1, 9), generator.randint(-120, 120)) for _ in range(600)]
+    draw = random.Random(3)
+    rows = [(*draw.choices("abcd", k=2), draw.randint(1, 9), draw.randint(-120, 120)) for _ in range(600)]
     expected = []
     for acct, day in {(end, day) for *ends, _, day in rows for end in ends}:
         recent = [row for row in rows if day - 2 <= row[3] <= day]
@@ -22,8 +22,8 @@ def test_rolling_activity(table):
 
 
 def test_pass_through(table):
-    generator = random.Random(4)
-    rows = [(*generator.sample("abcd", 2), 1_800 * generator.randint(-400, 400) + generator.randint(0, 1)) for _ in range(700)]
+    draw = random.Random(4)
+    rows = [(*draw.sample("abcd", 2), 1_800 * draw.randint(-400, 400) + draw.randint(0, 1)) for _ in range(700)]
 
     def stamped(sender, receiver, moment):
         day, second = divmod(moment, 86_400)

@@ -129,6 +129,7 @@ def build_parser() -> argparse.ArgumentParser:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
         options = commands.add_parser(name, help=summary, description=summary)
         options.set_defaults(command=command)
+        options.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         for parameter in list(inspect.signature(command).parameters.values())[1:]:
             if parameter.default is parameter.empty:
                 options.add_argument(parameter.name)
@@ -141,7 +142,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ledgerhound").setLevel(logging.INFO)
+    settings = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
     try:
-        arguments.pop("command")(SparkSession.getActiveSession() or build_session(), **arguments)
+        arguments.pop("command")(build_session(settings=settings), **arguments)
     except InputError as error:
         raise SystemExit(f"error: {error}") from error

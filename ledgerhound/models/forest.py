@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerhound.functions.chance import uniform
 from ledgerhound.models.cart import Limits
 from ledgerhound.models.forest_model import ForestModel
 from ledgerhound.models.parts import PART_SCHEMA, ROW_SCHEMA, TILE_ROWS, Grower, bootstrap_copies
@@ -169,6 +170,6 @@ def _within_task_limit(rows: DataFrame, task_rows: int) -> DataFrame:
         .agg(F.count("*").alias("class_rows"), F.min(fingerprint).alias("low"), F.max(fingerprint).alias("high"))
         .withColumn("rate", F.when(is_too_large, task_rows / 2 / size).otherwise(1.0))
     )
-    is_drawn = F.shiftrightunsigned(F.xxhash64("key", "part"), 11) / 2.0**53 < F.col("rate")
+    is_drawn = uniform("key", "part") < F.col("rate")
     held = lookup(rows, classes, ["part", "label"]).where(is_drawn | fingerprint.isin(F.col("low"), F.col("high")))
     return held.drop("low", "high", "rate")

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from ledgerhound.session import shuffle_partitions, task_count
+from ledgerhound.session import for_summary, shuffle_partitions, task_count
 from ledgerhound.workspace import materialize
 
 # Bounds both the number of hot keys and the shards of each, and so the rows added by salting.
@@ -81,7 +81,7 @@ class SkewedRows:
         else:
             shards = min(tasks, MAX_SHARDS)
             key_hash = F.xxhash64(*self._key)
-            (hot_keys,) = rows.select(key_hash.alias("key")).freqItems(["key"], 1 / shards).first()
+            (hot_keys,) = for_summary(rows.select(key_hash.alias("key"))).freqItems(["key"], 1 / shards).first()
             self._shard_count = F.when(key_hash.isin(hot_keys), shards).otherwise(1)
         # The input partition is a salt that a retried task repeats and that separates equal rows.
         rows = rows.withColumn("_shard", F.spark_partition_id() % self._shard_count)

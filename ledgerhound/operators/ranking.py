@@ -6,6 +6,7 @@ a window runs within each bucket, and a small table of bucket totals supplies wh
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,24 +48,26 @@ def shuffled_ranks(rows: DataFrame, key: str, seed: int | str, by: Sequence[str]
     return counted.select(*rows.columns, (F.col("running_rows") - 1).alias("rank"))
 
 
+def _with_offsets(rows: DataFrame, values: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
+    """Add ``before_<name>``, the sum over the group's lower ``_bucket`` values, and ``total_<name>``.
+
+    A group has at most eight buckets per shuffle partition, whatever the number of rows.
+    """
+    key = [*by, "_bucket"]
+    sums = rows.groupBy(*key).agg(*(F.sum(value).alias(name) for name, value in values.items())).toArrow()
+    sums = sums.sort_by("_bucket")
+    frame = sums.drop_columns("_bucket").to_pandas()
+    groups = frame.groupby(list(by) or (lambda _: 0))
+    offsets = sums.select(key)
+    for name in values:
+        offsets = offsets.append_column(f"before_{name}", pa.array(groups[name].cumsum() - frame[name]))
+        offsets = offsets.append_column(f"total_{name}", pa.array(groups[name].transform("sum")))
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), key)
+
+
 def _accumulate(
     rows: DataFrame, order: Sequence[Column | str], values: Mapping[str, Column], by: Sequence[str]
 ) -> DataFrame:
-    bucket = [*by, "_bucket"]
-    buckets = Window.partitionBy(*by).orderBy("_bucket")
-    all_buckets = buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        rows.groupBy(*bucket)
-        .agg(*(F.sum(value).alias(name) for name, value in values.items()))
-        .select(
-            *bucket,
-            *((F.sum(name).over(buckets) - F.col(name)).alias(f"running_{name}") for name in values),
-            *(F.sum(name).over(all_buckets).alias(f"total_{name}") for name in values),
-        )
-    )
-    so_far = Window.partitionBy(*bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        f"running_{name}": F.col(f"running_{name}") + F.sum(value).over(so_far) for name, value in values.items()
-    }
-    # Each group has at most eight buckets per shuffle partition, whatever the number of rows.
-    return rows.join(F.broadcast(offsets), bucket).withColumns(running).drop("_bucket")
+    so_far = Window.partitionBy(*by, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = {f"running_{name}": F.col(f"before_{name}") + F.sum(value).over(so_far) for name, value in values.items()}
+    return _with_offsets(rows, values, by).withColumns(running).drop("_bucket", *(f"before_{name}" for name in values))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerhound.functions.sides import OPPOSITE, RECV, SEND, SIDES, on_side
 from ledgerhound.operators.joins import union_all
 from ledgerhound.operators.ledger import to_legs
+from ledgerhound.session import for_summary
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 UNKNOWN_CURRENCY = "UNK"
@@ -33,7 +34,8 @@ def estimate_amount_quantiles(
     amounts = F.percentile_approx("txn_amt", [percentile / 100 for percentile in percentiles], accuracy)
     by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "amounts")
     return (
-        parsed.groupBy(F.coalesce("currency_type", F.lit(UNKNOWN_CURRENCY)).alias("currency_type"))
+        for_summary(parsed)
+        .groupBy(F.coalesce("currency_type", F.lit(UNKNOWN_CURRENCY)).alias("currency_type"))
         .agg(F.count("txn_amt").alias("txn_count"), amounts.alias("amounts"))
         .select("currency_type", "txn_count", F.explode(by_percentile).alias("pct", "amount"))
         .select("currency_type", "pct", "txn_count", "amount")
@@ -47,8 +49,7 @@ def find_busiest_accounts(ledger: DataFrame, min_share: float = 0.002) -> DataFr
     counts only them. Neither pass shuffles the ledger.
     """
     candidates = union_all(
-        ledger.select(F.col(column).alias("acct"))
-        .where("acct IS NOT NULL")
+        for_summary(ledger.select(F.col(column).alias("acct")).where("acct IS NOT NULL"))
         .freqItems(["acct"], min_share / 2)
         .select(F.lit(side).alias("side"), F.explode("acct_freqItems").alias("acct"), F.lit(True).alias("is_candidate"))
         for side, column in ((SEND, "from_acct"), (RECV, "to_acct"))

@@ -1,11 +1,13 @@
 """A Spark session with the settings that suit these jobs."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -18,6 +20,7 @@ SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+_settings_lock = threading.RLock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -26,6 +29,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a short block, those of the settings that the session leaves unset."""
+    with _settings_lock:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -36,6 +53,11 @@ def task_count(spark: SparkSession, full_tasks: float) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(min(full_tasks, shuffle_partitions(spark))))
 
 
+def for_summary(rows: DataFrame) -> DataFrame:
+    """Read ``rows`` in no more tasks than a shuffle has, because one task merges all their summaries."""
+    return rows.coalesce(task_count(rows.sparkSession, math.inf))
+
+
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

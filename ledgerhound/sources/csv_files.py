@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound.sources.files import Location
@@ -58,10 +58,13 @@ def _line_options(spark: SparkSession, path: str) -> dict:
 
 def _numbered(records: DataFrame, values: list[Column], name: str) -> DataFrame:
     """Number records without sorting them: within a file split, their scan ids are consecutive."""
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split")
-    scanned = materialize(records.select(split, F.monotonically_increasing_id().alias(name), *values))
-    rows_so_far = F.sum(F.count("*")).over(Window.orderBy("_split"))
-    shifts = scanned.groupBy("_split").agg((rows_so_far - F.max(name)).alias("_shift"))
-    # There is one shift for each file split.
-    shifted = scanned.join(F.broadcast(shifts), "_split").withColumn(name, F.col(name) + F.col("_shift"))
-    return shifted.drop("_split", "_shift")
+    split = ["file_path", "file_block_start"]
+    place = [*(f"_metadata.{field}" for field in split), F.monotonically_increasing_id().alias(name)]
+    scanned = materialize(records.select(*place, *values))
+    # One row for each file split, which is no more than planning the scan took.
+    splits = scanned.groupBy(*split).agg(F.count("*").alias("rows"), F.max(name).alias("last_id")).toArrow()
+    splits = splits.sort_by([(field, "ascending") for field in split])
+    shift = splits["rows"].to_numpy().cumsum() - splits["last_id"].to_numpy()
+    shifts = records.sparkSession.createDataFrame(splits.select(split).append_column("_shift", [shift]))
+    shifted = scanned.join(F.broadcast(shifts), split).withColumn(name, F.col(name) + F.col("_shift"))
+    return shifted.drop(*split, "_shift")

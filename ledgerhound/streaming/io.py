@@ -6,10 +6,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ledgerhound.session import default_settings
 from ledgerhound.sources.tables import LEDGER, SCHEMAS
 from ledgerhound.sources.versioned import KeyedTable
 from ledgerhound.workspace import scratch_scope
 
+# The state grows with the accounts and never expires, so it must not live on the executors' heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_ledger_stream(spark: SparkSession, path: str, files_per_batch: int = 1_000) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or one file, by the ledger's declared schema."""
@@ -67,7 +77,8 @@ class Sink:
             table = KeyedTable(spark, path, key)
             return table.read() if table.version else finish(spark.createDataFrame([], aggregates.schema))
 
-        return StreamJob(self._writer(aggregates).outputMode("update").foreachBatch(store).start(), read)
+        with default_settings(spark, _STATE_ON_DISK):
+            return StreamJob(self._writer(aggregates).outputMode("update").foreachBatch(store).start(), read)
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", f"{self.folder}/progress")

@@ -13,6 +13,8 @@ NODE = np.dtype([("feature", "<i4"), ("threshold", "<f4"), ("left", "<i4"), ("de
 LEAF = -1
 OPEN = -2
 MAX_COPIES = 15
+# Widens a byte of negative and positive copies so that one running sum counts both classes.
+_BOTH_COUNTS = np.arange(256) >> 4 << 32 | np.arange(256) & MAX_COPIES
 
 
 class Limits(NamedTuple):
@@ -100,40 +102,48 @@ def _best_splits(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Which nodes their candidates can split and, for those, the best feature, threshold and gain."""
     # One integer holds a draw's node, value and copies, so one plain sort orders every node's rows.
-    keys = codes.take(draws.row * codes.shape[1] + candidates.T.take(draws.node, axis=1)).astype(np.int64)
-    keys <<= 8
+    values = codes.take(draws.row * codes.shape[1] + candidates.T.take(draws.node, axis=1))
+    keys = np.left_shift(values, 8, dtype=np.int64)
     keys |= draws.node << 40 | draws.negatives << 4 | draws.positives
     keys.sort(axis=1)
+    copies = keys.astype(np.uint8)
+    keys >>= 8
 
     sizes = np.bincount(draws.node)
-    ends = sizes.cumsum()
-    starts = ends - sizes
-
-    def weight_so_far(copies: np.ndarray, class_weight: np.ndarray) -> np.ndarray:
-        copies[:, starts[1:]] -= np.add.reduceat(copies[0], starts)[:-1]
-        return copies.cumsum(axis=1) * class_weight.repeat(sizes)
-
-    left_positive = weight_so_far(keys & MAX_COPIES, weights[:, 1])
-    left = left_positive + weight_so_far(keys >> 4 & MAX_COPIES, weights[:, 0])
-    positive, whole = left_positive[0, ends - 1], left[0, ends - 1]
-    with np.errstate(invalid="ignore"):
-        purity = left_positive**2 / left + (positive.repeat(sizes) - left_positive) ** 2 / (whole.repeat(sizes) - left)
-
-    keys >>= 8
-    place = np.arange(len(draws.row))
-    smaller_side = np.minimum(place + 1 - starts.repeat(sizes), ends.repeat(sizes) - place - 1)
-    np.copyto(purity[:, :-1], -1, where=keys[:, :-1] == keys[:, 1:])
-    purity[:, smaller_side < min_leaf_rows] = -1
-
-    best_of_each = np.maximum.reduceat(purity, starts, axis=1)
-    choice, best = best_of_each.argmax(axis=0), best_of_each.max(axis=0)
-    peaks = np.flatnonzero(purity[choice.repeat(sizes), place] == best.repeat(sizes))
-    found = best >= 0
-    choice, cut = choice[found], peaks[peaks.searchsorted(starts[found])]
-    below, above = _value_of(keys[choice, cut]), _value_of(keys[choice, cut + 1])
+    cuts = _promising_cuts(keys, copies > MAX_COPIES, sizes, min_leaf_rows)
+    node = keys.take(cuts) >> 32
+    so_far = _BOTH_COUNTS.take(copies).cumsum(axis=1)
+    at_node_ends = np.append(0, so_far[0, sizes.cumsum() - 1])
+    at_cuts, cut_weights = so_far.take(cuts), weights.take(node, axis=0)
+    remaining = _impurity(at_cuts - at_node_ends[node], cut_weights)
+    remaining += _impurity(at_node_ends[node + 1] - at_cuts, cut_weights)
+
+    least = np.full(len(sizes), np.inf)
+    np.minimum.at(least, node, remaining)
+    found, is_best = least < np.inf, remaining == least[node]
+    cut = cuts[is_best][np.unique(node[is_best], return_index=True)[1]]
+    below, above = _value_of(keys.take(cut)), _value_of(keys.take(cut + 1))
     middle = below / 2 + above / 2
-    gain = 2 * np.maximum(best - positive**2 / whole, 0)[found]
-    return found, candidates[found, choice], np.where((below <= middle) & (middle < above), middle, below), gain
+    threshold = np.where((below <= middle) & (middle < above), middle, below)
+    gain = np.maximum(_impurity(np.diff(at_node_ends), weights) - least, 0)
+    return found, candidates[found, cut // keys.shape[1]], threshold, gain[found]
+
+
+def _promising_cuts(values: np.ndarray, is_negative: np.ndarray, sizes: np.ndarray, min_leaf_rows: int) -> np.ndarray:
+    """The flat places in the sorted ``values`` after which a node's best split can lie."""
+    place = np.arange(values.shape[1]) - (sizes.cumsum() - sizes).repeat(sizes)
+    allowed = np.zeros(values.shape, bool)
+    np.not_equal(values[:, :-1], values[:, 1:], out=allowed[:, :-1])
+    allowed &= np.minimum(place + 1, sizes.repeat(sizes) - place - 1) >= min_leaf_rows
+    # Between two rows of one class, moving the cut one way or the other is never worse.
+    allowed[:, 1:-1] &= ~(allowed[:, :-2] & allowed[:, 2:] & (is_negative[:, 1:-1] == is_negative[:, 2:]))
+    return np.flatnonzero(allowed)
+
+
+def _impurity(both_counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The Gini impurity of non-empty sets of rows, times their weight."""
+    negative, positive = (both_counts >> 32) * weights[:, 0], (both_counts & 0xFFFFFFFF) * weights[:, 1]
+    return 2 * negative * positive / (negative + positive)
 
 
 def descend(nodes: np.ndarray, values: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:

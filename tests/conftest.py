@@ -14,6 +14,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "3g",
+        "spark.buffer.pageSize": "1m",
+        "spark.shuffle.sort.bypassMergeThreshold": "0",
+        "spark.sql.ui.explainMode": "simple",
         # On tiny inputs the optimising compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }

@@ -11,7 +11,7 @@ import math
 from collections.abc import Iterator
 from contextlib import nullcontext
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, get_args
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,9 @@ from ledgerhound.operators.split import ClassCounts
 from ledgerhound.rules import DEFAULT_SEED
 from ledgerhound.workspace import materialize, materialized
 
+Sample = Literal["bootstrap", "balanced", "all"]
+ClassWeight = Literal["none", "overall", "per_tree"]
+
 TASK_ROWS = 1_000_000
 # Trees share a grove, and so one copy of the rows, until they draw this many rows in all.
 _GROVE_DRAWS = 6_000_000
@@ -52,8 +55,8 @@ class Forest:
     """
 
     trees: int = 100
-    sample: Literal["bootstrap", "balanced", "all"] = "bootstrap"
-    class_weight: Literal["none", "overall", "per_tree"] = "none"
+    sample: Sample = "bootstrap"
+    class_weight: ClassWeight = "none"
     all_features: bool = False
     max_depth: int | None = None
     min_leaf_rows: int = 1
@@ -61,6 +64,11 @@ class Forest:
     task_rows: int = TASK_ROWS
     wave_draws: int = 100_000_000
 
+    def __post_init__(self) -> None:
+        for value, choices in ((self.sample, get_args(Sample)), (self.class_weight, get_args(ClassWeight))):
+            if value not in choices:
+                raise ValueError(f"{value!r} is not one of {choices}")
+
     def fit(self, train: DataFrame) -> ForestModel:
         """Grow the forest on a stored table. The result does not depend on row order or partitioning."""
         *sizes, width = train.selectExpr("count_if(label = 0)", "count_if(label = 1)", "max(size(features))").first()

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerhound.models.parts import PART_SCHEMA, TILE_ROWS, VOTE_SCALE, vote
-from ledgerhound.operators.joins import cogroup_in_tiles, stored_bytes, tasks_for_heavy_work, union_all
+from ledgerhound.operators.joins import cogroup_in_tiles, union_all
 from ledgerhound.operators.split import feature_vector
+from ledgerhound.parallelism import stored_bytes, tasks_for_heavy_work
 from ledgerhound.sources.files import Location
 from ledgerhound.sources.versioned import VersionedFolder
 from ledgerhound.workspace import materialize, materialized

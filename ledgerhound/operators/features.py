@@ -79,7 +79,7 @@ BEHAVIOUR_FEATURES = (
 
 def basic_features(inputs: Inputs, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """The eight amount features of every ledger account, from one scan and one shuffle."""
-    legs = to_legs(type_transfers(inputs.ledger, skip_unreadable_amounts=True))
+    legs = to_legs(type_transfers(inputs.ledger, rules, skip_unreadable_amounts=True))
     return amount_features(legs, acct_type=measures.lowest_type(rules))
 
 
@@ -95,7 +95,7 @@ def balanced_features(inputs: Inputs, rules: LedgerRules = DEFAULT_RULES) -> Dat
 
     Unreadable amounts count as 0, and an account that never shows a type is a home-bank account.
     """
-    return behaviour_features(type_transfers(inputs.ledger), inputs.listed_accounts(), rules)
+    return behaviour_features(type_transfers(inputs.ledger, rules), inputs.listed_accounts(), rules)
 
 
 def behaviour_features(
@@ -121,7 +121,7 @@ def smote_features(inputs: Inputs, rules: LedgerRules = DEFAULT_RULES) -> DataFr
     Unreadable amounts are skipped, small amounts have no floor, the span counts both of its end
     days, and gaps are filled with 0 before the ratios are derived.
     """
-    transfers = type_transfers(inputs.ledger, skip_unreadable_amounts=True)
+    transfers = type_transfers(inputs.ledger, rules, skip_unreadable_amounts=True)
     profile = profile_accounts(transfers, rules=replace(rules, small_floor=None))
     filled = profile.fillna(0, ["total_send_amt", "total_recv_amt", "first_send_date", "last_send_date"])
     return _in_feature_order(filled.withColumns(flow_ratios() | sending_rhythm(extra_days=1) | sending_shares()))

@@ -6,14 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from ledgerhound.session import for_summary, shuffle_partitions, task_count
+from ledgerhound.parallelism import for_summary, shuffle_partitions, stored_bytes, tasks_for_heavy_work
 from ledgerhound.workspace import materialize
 
 # Bounds both the number of hot keys and the shards of each, and so the rows added by salting.
 MAX_SHARDS = 2_000
 # A stream's hot keys cannot be known in advance, so all of its keys get this many shards.
 STREAM_SHARDS = 16
-_HEAVY_TASK_BYTES = 4 << 20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -21,21 +20,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def stored_bytes(table: DataFrame) -> int:
-    """The size that the planner derives for ``table`` from the files behind it."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     return stored_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def tasks_for_heavy_work(table: DataFrame) -> int:
-    """The tasks for work that costs far more than reading ``table``, which Spark would run in too few."""
-    return task_count(table.sparkSession, stored_bytes(table) // _HEAVY_TASK_BYTES)
-
-
 class SkewedRows:
     """Rows with hot keys, to be joined with tables that have about one row per key.
 

@@ -3,27 +3,28 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhound.functions.clock import hour_of_day, is_night, is_weekend
+from ledgerhound.functions.clock import clock_time, hour_of_day, is_night, is_weekend
 from ledgerhound.functions.money import money_mean
 from ledgerhound.functions.numbers import number, or_zero, whole_number
 from ledgerhound.functions.sides import SEND, SIDES
 from ledgerhound.rules import DEFAULT_RULES, LedgerRules
 
 
-def parse_transfers(ledger: DataFrame) -> DataFrame:
+def parse_transfers(ledger: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """Read amount, day and time as numbers, leaving null where a text is not numeric."""
-    return ledger.withColumns(
-        {"txn_amt": number("txn_amt"), "txn_date": whole_number("txn_date"), "txn_time": whole_number("txn_time")}
-    )
+    time = clock_time("txn_time") if rules.times_with_colons else whole_number("txn_time")
+    return ledger.withColumns({"txn_amt": number("txn_amt"), "txn_date": whole_number("txn_date"), "txn_time": time})
 
 
-def type_transfers(ledger: DataFrame, skip_unreadable_amounts: bool = False) -> DataFrame:
+def type_transfers(
+    ledger: DataFrame, rules: LedgerRules = DEFAULT_RULES, skip_unreadable_amounts: bool = False
+) -> DataFrame:
     """Read amount, day and time as numbers, with 0 where a text is not numeric.
 
     With ``skip_unreadable_amounts`` such amounts stay null, so that statistics leave them out.
     """
     zeroed = ["txn_date", "txn_time"] + ([] if skip_unreadable_amounts else ["txn_amt"])
-    return parse_transfers(ledger).withColumns({name: or_zero(name) for name in zeroed})
+    return parse_transfers(ledger, rules).withColumns({name: or_zero(name) for name in zeroed})
 
 
 def with_ledger_mean(transfers: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerhound.session import shuffle_partitions
+from ledgerhound.parallelism import shuffle_partitions
 from ledgerhound.workspace import materialize
 
 

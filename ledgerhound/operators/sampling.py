@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerhound.operators.ranking import shuffled_ranks
 from ledgerhound.operators.split import ClassCounts, count_classes, per_label
+from ledgerhound.parallelism import task_count
 from ledgerhound.rules import DEFAULT_SEED
-from ledgerhound.session import task_count
 
 _DRAWS_PER_TASK = 1_000_000
 

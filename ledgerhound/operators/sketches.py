@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerhound.functions.sides import OPPOSITE, RECV, SEND, SIDES, on_side
 from ledgerhound.operators.joins import union_all
 from ledgerhound.operators.ledger import to_legs
-from ledgerhound.session import for_summary
+from ledgerhound.parallelism import for_summary
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 UNKNOWN_CURRENCY = "UNK"

@@ -45,8 +45,9 @@ def feature_names(table: DataFrame) -> list[str]:
 
 
 def feature_vector(names: Sequence[str]) -> Column:
-    """The named columns as the array ``features``."""
-    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in names)}) AS features")
+    """The named columns as the array ``features``, with 0 for any value that is null or not finite."""
+    values = (f"if(abs(double(`{name}`)) < double('inf'), double(`{name}`), 0)" for name in names)
+    return F.expr(f"array({', '.join(values)}) AS features")
 
 
 def assign_splits(accounts: DataFrame, train_type: str | None) -> DataFrame:

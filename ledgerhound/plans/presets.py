@@ -18,7 +18,7 @@ from ledgerhound.sources.tables import Inputs
 class Preset:
     """Everything that distinguishes one prediction job from another.
 
-    ``features`` returns one row per account, with ``acct``, ``acct_type`` and finite numeric columns.
+    ``features`` returns one row per account, with ``acct``, ``acct_type`` and any numeric columns.
     Only accounts of ``train_type`` are trained on, unless that is None. Without a ``cut`` the
     threshold is tuned on held-out accounts. A forest's ``top_features`` are listed in the report.
     """

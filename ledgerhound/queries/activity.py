@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhound.functions.clock import clock_time
 from ledgerhound.functions.sides import RECV, SEND, count_legs
 from ledgerhound.operators import measures
 from ledgerhound.operators.channels import break_down_channels, count_channels
@@ -13,6 +12,7 @@ from ledgerhound.operators.ledger import flag_transfers, parse_transfers, to_leg
 from ledgerhound.operators.timeline import count_pass_through, rolling_activity
 from ledgerhound.queries import sql
 from ledgerhound.queries.ledger import typed_ledger
+from ledgerhound.rules import LedgerRules
 from ledgerhound.sources.tables import LEDGER, RATES, read_table
 
 
@@ -65,7 +65,7 @@ NIGHT_WEEKEND_COUNTS_SQL = _per_account_sql(
 
 def night_counts_clock_text(spark: SparkSession, folder: str) -> DataFrame:
     """Night transfers when times may be written with colons, with invalid times counted apart."""
-    timed = read_table(spark, folder, LEDGER).withColumn("txn_time", clock_time("txn_time"))
+    timed = parse_transfers(read_table(spark, folder, LEDGER), LedgerRules(times_with_colons=True))
     return to_legs(timed).groupBy("acct").agg(*measures.strict_night_counts())
 
 

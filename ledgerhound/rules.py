@@ -14,6 +14,8 @@ class LedgerRules:
     self_transfer_marker: str = "Y"
     # The usual channels. Any other text is a channel too, but is slower to count.
     channel_codes: tuple[str, ...] = ("01", "02", "03", "04", "05", "06", "07", "99", "UNK")
+    # Whether a time such as 09:30:00 is read. If not it is 0, like any unreadable one, and so night.
+    times_with_colons: bool = False
     first_night_hour: int = 22
     last_night_hour: int = 6
     # Days are plain numbers; those whose remainder by 7 is at least this are weekend days.

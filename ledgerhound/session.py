@@ -1,13 +1,10 @@
 """A Spark session with the settings that suit these jobs."""
 
-import math
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -41,29 +38,3 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
         finally:
             for key in unset:
                 spark.conf.unset(key)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def task_count(spark: SparkSession, full_tasks: float) -> int:
-    """The tasks for work that would fill ``full_tasks``: one per core, or up to a shuffle's number."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(min(full_tasks, shuffle_partitions(spark))))
-
-
-def for_summary(rows: DataFrame) -> DataFrame:
-    """Read ``rows`` in no more tasks than a shuffle has, because one task merges all their summaries."""
-    return rows.coalesce(task_count(rows.sparkSession, math.inf))
-
-
-def concurrently(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
-    """Run independent Spark actions side by side and return their results in order.
-
-    One action's stages then fill the executors that another leaves idle. All stay in the caller's
-    job group, so they can be cancelled together.
-    """
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]

@@ -61,7 +61,7 @@ def monitor_watchlist(
 ) -> StreamJob:
     """Keep each watched account's volume and night sends per day, corrected as late rows arrive."""
     night_sends = F.count_if(on_side(SEND, is_night(F.col("txn_time"), rules))).alias("night_send_count")
-    legs = _watched_legs(type_transfers(ledger), watchlist)
+    legs = _watched_legs(type_transfers(ledger, rules), watchlist)
     key = ["acct", "txn_date"]
     return sink.upsert(legs.groupBy(*key).agg(*volume(SEND), *volume(RECV), night_sends), key)
 

@@ -12,7 +12,7 @@ from ledgerhound.operators.features import (
     clean_features,
     smote_features,
 )
-from ledgerhound.operators.split import snapshot_accounts, split_accounts
+from ledgerhound.operators.split import feature_vector, snapshot_accounts, split_accounts
 from ledgerhound.rules import LedgerRules
 from ledgerhound.sources.tables import ALERTS, LEDGER, WATCHLIST, Inputs, read_inputs
 from ledgerhound.workspace import materialize
@@ -90,6 +90,10 @@ def test_rules_can_be_changed(inputs):
     assert row.channel_diversity_send == 3
 
 
+def test_a_time_with_colons_need_not_count_as_night(inputs):
+    assert by_account(balanced_features(inputs, LedgerRules(times_with_colons=True)))["F"].night_send_count == 0
+
+
 def test_only_home_bank_accounts_off_the_watchlist_get_a_label(inputs, balanced):
     rows = by_account(split_accounts(balanced, inputs.alerts, inputs.watchlist))
     assert {acct: row.label for acct, row in rows.items() if row.label is not None} == {"B": 1, "D": 0, "G": 0, "Y": 1}
@@ -99,6 +103,7 @@ def test_only_home_bank_accounts_off_the_watchlist_get_a_label(inputs, balanced)
 def test_cleaning_adds_absent_features_and_removes_non_finite_values(spark):
     dirty = spark.createDataFrame([("a", math.inf, None)], "acct string, ratio double, count long")
     assert clean_features(dirty, ["ratio", "count", "absent"]).collect() == [("a", 0.0, 0, 0.0)]
+    assert dirty.select(feature_vector(["ratio", "count"])).first().features == [0, 0]
 
 
 def test_features_ignore_row_order_and_partitioning(spark):

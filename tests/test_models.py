@@ -78,6 +78,11 @@ def test_a_shallow_forest_agrees_with_the_one_that_mllib_grows_on_large_inputs(t
     assert own.importances(NAMES) == approx(from_mllib.importances(NAMES), abs=0.06)
 
 
+def test_a_misspelt_setting_is_refused():
+    with pytest.raises(ValueError, match="'balance' is not one of"):
+        Forest(sample="balance")
+
+
 def test_depth_is_limited_across_parts(train):
     model = Forest(trees=3, max_depth=4, task_rows=1_000).fit(train)
     parts = [row.nodes for level in model.waves[0] for row in level.collect()]

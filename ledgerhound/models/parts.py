@@ -1,7 +1,8 @@
 """What a task does with one part of a forest: grow it, or pass rows through it.
 
-A first-level part is a grove, the tops of every so-manyth tree, and is named by its first tree.
-Any other part continues one open leaf of one tree and is named ``<tree>/<leaf>[/<leaf>...]``.
+A first-level part is a grove: several trees, from their roots, that share one copy of the rows.
+Grove ``g`` of ``n`` holds the trees ``g``, ``g + n``, ``g + 2n`` and so on, and is named ``g``. Any
+other part continues one open leaf of one tree and is named ``<tree>/<leaf>[/<leaf>...]``.
 """
 
 import math

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # The whole heap of a local run, whose tasks would starve on the default. spark-submit sets its own.
+    "spark.driver.memory": "4g",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression makes wide plans slow to build.

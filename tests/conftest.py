@@ -13,7 +13,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "3g",
         "spark.buffer.pageSize": "1m",
         "spark.shuffle.sort.bypassMergeThreshold": "0",
         "spark.sql.ui.explainMode": "simple",

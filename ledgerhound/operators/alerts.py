@@ -44,11 +44,11 @@ def activity_around_alerts(parsed: DataFrame, alerts: DataFrame) -> DataFrame:
     return days.join(activity, "acct", "left").fillna(0)
 
 
-def alert_notices(parsed: DataFrame, alerts: DataFrame) -> DataFrame:
-    """One notice for each side of a transfer whose account was under alert on the transfer's day."""
+def alert_notices(parsed: DataFrame, days: DataFrame) -> DataFrame:
+    """One notice for each side of a transfer made on or after that account's day in :func:`alert_days`."""
     legs = to_legs(parsed).select("acct", "side", "peer", "txn_date", "txn_amt")
     return (
-        lookup(legs, alert_days(alerts), "acct")
+        lookup(legs, days, "acct")
         .where("txn_date >= alert_day")
         .select("acct", "side", "peer", "alert_day", "txn_date", or_zero("txn_amt").alias("txn_amt"))
     )

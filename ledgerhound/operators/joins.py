@@ -11,8 +11,6 @@ from ledgerhound.workspace import materialize
 
 # Bounds both the number of hot keys and the shards of each, and so the rows added by salting.
 MAX_SHARDS = 2_000
-# A stream's hot keys cannot be known in advance, so all of its keys get this many shards.
-STREAM_SHARDS = 16
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -65,13 +63,9 @@ class SkewedRows:
     def _shard(self) -> None:
         rows = self._rows
         tasks = shuffle_partitions(rows.sparkSession)
-        if rows.isStreaming:
-            self._shard_count = F.lit(min(tasks, STREAM_SHARDS))
-        else:
-            shards = min(tasks, MAX_SHARDS)
-            key_hash = F.xxhash64(*self._key)
-            (hot_keys,) = for_summary(rows.select(key_hash.alias("key"))).freqItems(["key"], 1 / shards).first()
-            self._shard_count = F.when(key_hash.isin(hot_keys), shards).otherwise(1)
+        shards, key_hash = min(tasks, MAX_SHARDS), F.xxhash64(*self._key)
+        (hot_keys,) = for_summary(rows.select(key_hash.alias("key"))).freqItems(["key"], 1 / shards).first()
+        self._shard_count = F.when(key_hash.isin(hot_keys), shards).otherwise(1)
         # The input partition is a salt that a retried task repeats and that separates equal rows.
         rows = rows.withColumn("_shard", F.spark_partition_id() % self._shard_count)
         if self._reused:

@@ -8,9 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerhound.session import default_settings
 from ledgerhound.sources.tables import LEDGER, SCHEMAS
-from ledgerhound.sources.versioned import KeyedTable
+from ledgerhound.sources.versioned import CHANGES, KeyedTable, VersionedFolder
 from ledgerhound.workspace import scratch_scope
 
+BatchStep = Callable[[DataFrame], DataFrame]
+
 # The state grows with the accounts and never expires, so it must not live on the executors' heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -58,23 +60,37 @@ class Sink:
         query = self._writer(rows).format("parquet").start(path)
         return StreamJob(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
-    def upsert(
-        self, aggregates: DataFrame, key: Sequence[str], finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> StreamJob:
+    def append_each(self, rows: DataFrame, step: BatchStep) -> StreamJob:
+        """Append what ``step`` makes of each micro-batch, as one version of a table per batch."""
+        spark = rows.sparkSession
+        table = VersionedFolder(spark, f"{self.folder}/table")
+
+        @scratch_scope()
+        def store(batch: DataFrame, batch_id: int) -> None:
+            if not _is_replayed(table, batch_id):
+                with table.new_version(CHANGES, batch_id + 1) as path:
+                    step(batch).write.parquet(path)
+
+        def read() -> DataFrame:
+            paths = [version.path for version in table.current()]
+            return spark.read.parquet(*paths) if paths else step(spark.createDataFrame([], rows.schema))
+
+        return StreamJob(self._writer(rows).foreachBatch(store).start(), read)
+
+    def upsert(self, aggregates: DataFrame, key: Sequence[str], finish: BatchStep = lambda rows: rows) -> StreamJob:
         """Keep one current row per key of a streaming aggregation, passing changed rows through ``finish``."""
-        spark, path = aggregates.sparkSession, f"{self.folder}/table"
+        spark = aggregates.sparkSession
+        table = KeyedTable(spark, f"{self.folder}/table", key)
 
         @scratch_scope()
         def store(changed: DataFrame, batch_id: int) -> None:
-            table = KeyedTable(changed.sparkSession, path, key)
-            if table.version == batch_id + 1:
-                # The job stopped after storing this batch. It must still run, to rebuild its state.
+            if _is_replayed(table.folder, batch_id):
+                # The batch must still run, to rebuild its state.
                 changed.write.format("noop").mode("append").save()
             else:
                 table.upsert(finish(changed), version=batch_id + 1)
 
         def read() -> DataFrame:
-            table = KeyedTable(spark, path, key)
             return table.read() if table.version else finish(spark.createDataFrame([], aggregates.schema))
 
         with default_settings(spark, _STATE_ON_DISK):
@@ -83,3 +99,11 @@ class Sink:
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", f"{self.folder}/progress")
         return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
+
+
+def _is_replayed(table: VersionedFolder, batch_id: int) -> bool:
+    """Whether the job stopped after it had stored this batch but before it could record that."""
+    stored_batches = table.last_number()
+    if stored_batches > batch_id + 1:
+        raise RuntimeError(f"{table.path} is ahead of the job's recorded progress; start again in a new folder")
+    return stored_batches == batch_id + 1

@@ -10,15 +10,15 @@ from ledgerhound.functions.clock import is_night
 from ledgerhound.functions.sides import RECV, SEND, on_side
 from ledgerhound.models.forest_model import StoredForest
 from ledgerhound.operators.accounts import distinct_accounts
-from ledgerhound.operators.alerts import alert_notices
+from ledgerhound.operators.alerts import alert_days, alert_notices
 from ledgerhound.operators.counterparties import PAIR, between_accounts, degrees
 from ledgerhound.operators.features import BEHAVIOUR_FEATURES, amount_features
-from ledgerhound.operators.joins import lookup, union_all
+from ledgerhound.operators.joins import fits_broadcast, union_all
 from ledgerhound.operators.ledger import parse_transfers, to_legs, type_transfers
 from ledgerhound.operators.measures import activity_dates, amount_stats, volume
 from ledgerhound.operators.predictions import MOST_PROBABLE_CLASS, Cut
 from ledgerhound.rules import DEFAULT_RULES, LedgerRules
-from ledgerhound.streaming.io import Sink, StreamJob
+from ledgerhound.streaming.io import BatchStep, Sink, StreamJob
 from ledgerhound.workspace import materialize
 
 
@@ -28,8 +28,12 @@ def ingest_ledger(ledger: DataFrame, sink: Sink) -> StreamJob:
 
 
 def notify_alert_contacts(ledger: DataFrame, alerts: DataFrame, sink: Sink) -> StreamJob:
-    """Append a notice for every transfer that involves an account already under alert."""
-    return sink.append(alert_notices(parse_transfers(ledger), alerts))
+    """Append a notice for every transfer that involves an account already under alert.
+
+    The join runs per micro-batch, where the batch's hot accounts can be found and spread.
+    """
+    days = materialize(alert_days(alerts))
+    return sink.append_each(ledger, lambda batch: alert_notices(parse_transfers(batch), days))
 
 
 def track_account_features(ledger: DataFrame, sink: Sink) -> StreamJob:
@@ -61,9 +65,9 @@ def monitor_watchlist(
 ) -> StreamJob:
     """Keep each watched account's volume and night sends per day, corrected as late rows arrive."""
     night_sends = F.count_if(on_side(SEND, is_night(F.col("txn_time"), rules))).alias("night_send_count")
-    legs = _watched_legs(type_transfers(ledger, rules), watchlist)
+    legs, keep_watched = _narrow_to_watchlist(to_legs(type_transfers(ledger, rules)), watchlist)
     key = ["acct", "txn_date"]
-    return sink.upsert(legs.groupBy(*key).agg(*volume(SEND), *volume(RECV), night_sends), key)
+    return sink.upsert(legs.groupBy(*key).agg(*volume(SEND), *volume(RECV), night_sends), key, keep_watched)
 
 
 def rescore_watchlist(
@@ -71,13 +75,22 @@ def rescore_watchlist(
 ) -> StreamJob:
     """Score a watched account again, with a stored model of the amount features, whenever it is active."""
     model = StoredForest.load(ledger.sparkSession, model_path)
-    features = amount_features(_watched_legs(type_transfers(ledger, skip_unreadable_amounts=True), watchlist))
+    legs, keep_watched = _narrow_to_watchlist(to_legs(type_transfers(ledger, skip_unreadable_amounts=True)), watchlist)
 
     def rescore(changed: DataFrame) -> DataFrame:
-        return model.score_table(materialize(changed), keep=changed.columns).withColumn("label", cut.decide())
+        scored = model.score_table(materialize(keep_watched(changed)), keep=changed.columns)
+        return scored.withColumn("label", cut.decide())
 
-    return sink.upsert(features, ["acct"], rescore)
+    return sink.upsert(amount_features(legs), ["acct"], rescore)
 
 
-def _watched_legs(transfers: DataFrame, watchlist: DataFrame) -> DataFrame:
-    return lookup(to_legs(transfers), distinct_accounts(watchlist), "acct", "left_semi")
+def _narrow_to_watchlist(legs: DataFrame, watchlist: DataFrame) -> tuple[DataFrame, BatchStep]:
+    """The legs to aggregate, and the step that leaves only watched accounts among the aggregates.
+
+    A small watchlist filters the legs. A large one needs a shuffle, in which a hub's legs would fill
+    one task, so it is joined after the aggregation instead.
+    """
+    watched = materialize(distinct_accounts(watchlist))
+    if fits_broadcast(watched):
+        return legs.join(F.broadcast(watched), "acct", "left_semi"), lambda changed: changed
+    return legs, lambda changed: changed.join(watched, "acct", "left_semi")

@@ -52,6 +52,10 @@ def test_daily_activity(run_with_a_stop, inputs, folders):
     assert_matches_sql(result, streams.WATCHLIST_DAILY_ACTIVITY_SQL, folders["awkward"])
 
 
+def test_daily_activity_of_a_watchlist_too_large_to_broadcast(run_with_a_stop, inputs, folders, without_broadcast):
+    test_daily_activity(run_with_a_stop, inputs, folders)
+
+
 def test_alert_contacts(run_with_a_stop, inputs, folders):
     result = run_with_a_stop(lambda ledger, sink: jobs.notify_alert_contacts(ledger, inputs.alerts, sink))
     assert_matches_sql(result, streams.ALERT_CONTACTS_SQL, folders["awkward"])
@@ -67,8 +71,12 @@ def test_scores_equal_those_of_one_batch(spark, run_with_a_stop, inputs, tmp_pat
     assert_same_table(result.toArrow(), expected.withColumn("label", BASIC.cut.decide()).toArrow())
 
 
-@pytest.mark.parametrize("start", [jobs.ingest_ledger, jobs.track_account_features])
-def test_the_table_is_empty_until_something_arrives(spark, tmp_path, start):
+def test_a_table_is_empty_until_something_arrives(spark, inputs, tmp_path):
     (tmp_path / "arrivals").mkdir()
-    job = start(read_ledger_stream(spark, str(tmp_path / "arrivals")), Sink(str(tmp_path / "store")))
-    assert job.finish().collect() == []
+    ledger = read_ledger_stream(spark, f"{tmp_path}/arrivals")
+    started = [
+        jobs.ingest_ledger(ledger, Sink(f"{tmp_path}/ledger")),
+        jobs.track_account_features(ledger, Sink(f"{tmp_path}/features")),
+        jobs.notify_alert_contacts(ledger, inputs.alerts, Sink(f"{tmp_path}/notices")),
+    ]
+    assert [job.finish().collect() for job in started] == [[], [], []]

@@ -3,9 +3,11 @@
 Several trees grow together, level by level, so that numpy always works on long arrays.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+from numpy.random import Generator
 
 # Rows above the threshold go to the node after ``left``. ``share`` is the positives' weight share.
 NODE = np.dtype([("feature", "<i4"), ("threshold", "<f4"), ("left", "<i4"), ("depth", "<i4"), ("share", "<f8")])
@@ -52,7 +54,7 @@ def _value_of(codes: np.ndarray) -> np.ndarray:
 
 
 def grow(
-    codes: np.ndarray, draws: Draws, weights: np.ndarray, depth: int, limits: Limits, random: np.random.Generator
+    codes: np.ndarray, draws: Draws, weights: np.ndarray, depth: int, limits: Limits, random: Generator
 ) -> tuple[np.ndarray, np.ndarray]:
     """Grow one tree per row of class ``weights`` from ``depth`` down, on :func:`sortable` features.
 
@@ -72,18 +74,9 @@ def grow(
         wanted = (negative > 0) & (positive > 0) & (np.bincount(draws.node, minlength=size) >= needed_rows)
         wanted &= level["depth"] < limits.max_depth
 
-        # A node whose candidate features cannot split it goes on to the next ones.
-        order = random.permuted(np.broadcast_to(np.arange(width), (np.count_nonzero(wanted), width)), axis=1)
-        while order.size:
-            nodes = np.flatnonzero(wanted)
-            candidates = order[:, : limits.split_features]
-            found, feature, threshold, gain = _best_splits(
-                codes, draws.within(wanted), candidates, weights[tree[nodes]], limits.min_leaf_rows
-            )
-            nodes = nodes[found]
-            level["feature"][nodes], level["threshold"][nodes], wanted[nodes] = feature, threshold, False
+        for nodes, feature, threshold, gain in _find_splits(codes, draws, wanted, weights[tree], limits, random):
+            level["feature"][nodes], level["threshold"][nodes] = feature, threshold
             np.add.at(gains, (tree[nodes], feature), gain)
-            order = order[~found, limits.split_features :]
 
         split = level["feature"] >= 0
         node_count += size
@@ -97,6 +90,20 @@ def grow(
     return np.concatenate(levels), gains
 
 
+def _find_splits(
+    codes: np.ndarray, draws: Draws, wanted: np.ndarray, weights: np.ndarray, limits: Limits, random: Generator
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Nodes with their feature, threshold and gain. One that its candidates cannot split tries the next."""
+    width, waiting = codes.shape[1], wanted.copy()
+    order = random.permuted(np.broadcast_to(np.arange(width), (np.count_nonzero(waiting), width)), axis=1)
+    while order.size:
+        nodes, candidates = np.flatnonzero(waiting), order[:, : limits.split_features]
+        found, *splits = _best_splits(codes, draws.within(waiting), candidates, weights[nodes], limits.min_leaf_rows)
+        yield nodes[found], *splits
+        waiting[nodes[found]] = False
+        order = order[~found, limits.split_features :]
+
+
 def _best_splits(
     codes: np.ndarray, draws: Draws, candidates: np.ndarray, weights: np.ndarray, min_leaf_rows: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

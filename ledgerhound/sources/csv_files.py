@@ -16,7 +16,7 @@ DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignor
 
 
 class InputError(ValueError):
-    """An input file or one of its columns is absent."""
+    """A mistake in what a job was given, such as an absent file or column."""
 
 
 def unless_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:

@@ -13,10 +13,11 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # The rest only cuts the fixed cost of the thousands of tiny jobs that the tests run.
+        "spark.default.parallelism": "2",
         "spark.buffer.pageSize": "1m",
         "spark.shuffle.sort.bypassMergeThreshold": "0",
         "spark.sql.ui.explainMode": "simple",
-        # On tiny inputs the optimising compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[*]", settings)

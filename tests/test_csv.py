@@ -62,6 +62,8 @@ def test_loading_stores_and_describes_three_tables(spark, tmp_path):
     assert len(described) == 13
     assert described["acct_transaction", "from_acct"] == (4, 2, 1)
     assert described["acct_alert", "alert_date"] == (0, 0, 0)
+    with pytest.raises(InputError, match="already holds a load"):
+        load_csv_inputs(spark, str(tmp_path), str(tmp_path / "tables"))
 
 
 @pytest.mark.parametrize("name", ["result.csv", "result"])

@@ -71,6 +71,14 @@ def test_scores_equal_those_of_one_batch(spark, run_with_a_stop, inputs, tmp_pat
     assert_same_table(result.toArrow(), expected.withColumn("label", BASIC.cut.decide()).toArrow())
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, folders, tmp_path):
+    settings = spark.conf.getAll
+    ledger = read_ledger_stream(spark, f"{folders['awkward']}/{LEDGER}.parquet")
+    jobs.track_account_features(ledger, Sink(str(tmp_path))).finish()
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress/offsets/0").read_text()
+    assert spark.conf.getAll == settings
+
+
 def test_a_table_is_empty_until_something_arrives(spark, inputs, tmp_path):
     (tmp_path / "arrivals").mkdir()
     ledger = read_ledger_stream(spark, f"{tmp_path}/arrivals")

@@ -25,7 +25,7 @@ _CHUNK_BATCHES = 64
 
 def connected_components(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     """Each ledger account's ``component``, named by its lowest id, with its size and alerted accounts."""
-    linked = _contract(ledger.selectExpr("from_acct AS acct", "to_acct AS peer"))
+    linked = connected_groups(ledger.select("from_acct", "to_acct"), "acct")
     accounts = mark_listed(distinct_accounts(to_legs(ledger)), is_alerted=alerts)
     members = materialize(accounts.join(linked, "acct", "left").withColumn("group", F.coalesce("group", "acct")))
     groups = members.groupBy("group").agg(
@@ -36,13 +36,13 @@ def connected_components(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     return lookup(members, groups, "group").drop("group", "is_alerted")
 
 
-def _contract(links: DataFrame) -> DataFrame:
-    """Map each linked ``acct`` to a ``group``, the id of some member of its component."""
-    merges = []
-    links = materialize(_undirected(links))
+def connected_groups(links: DataFrame, name: str) -> DataFrame:
+    """Map each id in two columns of ``links``, as ``name``, to a ``group``: some member of its component."""
+    merges, id_type = [], links.dtypes[0][1]
+    links = materialize(_undirected(links.toDF("acct", "peer")))
     while not merges or not links.isEmpty():
         ordered = links.withColumns({f"{end}_place": F.xxhash64(F.lit(len(merges)), end) for end in ("acct", "peer")})
-        choices = ordered.mapInArrow(_connect_chunks, "acct string, place long, group string")
+        choices = ordered.mapInArrow(_connect_chunks, f"acct {id_type}, place long, group {id_type}")
         first_choice = F.min(F.struct("place", "group"))["group"]
         merges.append(materialize(choices.groupBy("acct").agg(first_choice.alias("group"))))
         # Rename one end, swap the ends, and rename the other.
@@ -53,7 +53,7 @@ def _contract(links: DataFrame) -> DataFrame:
     for merge in reversed(merges):
         later = lookup(merge, groups.toDF("group", "final"), "group", "left")
         groups = later.select("acct", F.coalesce("final", "group").alias("group"))
-    return groups
+    return groups.toDF(name, "group")
 
 
 def _undirected(links: DataFrame) -> DataFrame:

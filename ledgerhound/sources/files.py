@@ -16,6 +16,10 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute path with its file system's scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -29,10 +33,10 @@ class Location:
         """Create an empty file, with its parent folders."""
         self._system.create(self._path, False).close()
 
-    def read(self, max_bytes: int = 1 << 20) -> bytes:
-        """The start of a file."""
+    def read(self) -> bytes:
+        """The whole content of a file."""
         with closing(self._system.open(self._path)) as stream:
-            return bytes(stream.readNBytes(max_bytes))
+            return bytes(stream.readAllBytes())
 
     def write(self, content: bytes, followed_by: Iterable["Location"] = ()) -> None:
         """Set the file's content to ``content`` and then the bytes of the files ``followed_by``."""

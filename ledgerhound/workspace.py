@@ -6,7 +6,7 @@ read only the columns they need. Only folders that were made here are ever remov
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -25,15 +25,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerhound-"))
+    context.setCheckpointDir(TemporaryFolder(spark, tempfile.gettempdir(), "ledgerhound").path)
     return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """Make a new, empty folder in the shared folder. It lasts as long as the scope or the application."""
-    folder = TemporaryFolder(spark, shared_folder(spark), name)
-    _made_in_scope.get([]).append(folder)
-    return folder.path
+    return _scratch_folder(spark, name).path
 
 
 @contextmanager
@@ -64,6 +62,25 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+def run_in_steps(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Give each step the stored result of the one before. A step's input and scratch are freed when it ends."""
+    spark, previous = rows.sparkSession, None
+    for step in steps:
+        folder = _scratch_folder(spark, "step")
+        with scratch_scope():
+            rows = _store(step(rows), folder.path)
+        if previous:
+            previous.remove()
+        previous = folder
+    return rows
+
+
+def _scratch_folder(spark: SparkSession, name: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_folder(spark), name)
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
 def _store(rows: DataFrame, empty_folder: str) -> DataFrame:
     rows.write.mode("append").parquet(empty_folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)

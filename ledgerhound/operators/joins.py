@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from ledgerhound.parallelism import for_summary, shuffle_partitions, stored_bytes, tasks_for_heavy_work
 from ledgerhound.workspace import materialize
@@ -52,7 +53,12 @@ class SkewedRows:
         """Join on the key; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
         A table that is not stored yet can be measured by a stored one that it is ``no_larger_than``.
+        Each key column must have the same type on both sides, or be whole numbers on both.
         """
+        for name in self._key:
+            kinds = self._rows.schema[name].dataType, table.schema[name].dataType
+            if kinds[0] != kinds[1] and not all(isinstance(kind, IntegralType) for kind in kinds):
+                raise TypeError(f"The key {name} is {' against '.join(kind.simpleString() for kind in kinds)}")
         if fits_broadcast(table if no_larger_than is None else no_larger_than):
             return self._rows.join(F.broadcast(table), self._key, how)
         if self._sharded is None:
@@ -63,7 +69,9 @@ class SkewedRows:
     def _shard(self) -> None:
         rows = self._rows
         tasks = shuffle_partitions(rows.sparkSession)
-        shards, key_hash = min(tasks, MAX_SHARDS), F.xxhash64(*self._key)
+        # A hash depends on the type, so the table's keys are hashed as the rows' type too.
+        key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in self._key))
+        shards = min(tasks, MAX_SHARDS)
         (hot_keys,) = for_summary(rows.select(key_hash.alias("key"))).freqItems(["key"], 1 / shards).first()
         self._shard_count = F.when(key_hash.isin(hot_keys), shards).otherwise(1)
         # The input partition is a salt that a retried task repeats and that separates equal rows.

@@ -24,6 +24,20 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, without_broadcast, how
     assert Counter(lookup(skewed, table, "key", how).select(*plain.columns).collect()) == Counter(plain.collect())
 
 
+@pytest.mark.parametrize("row_type, table_type", [("int", "bigint"), ("bigint", "int")])
+def test_keys_of_different_widths_match_whether_broadcast_or_salted(spark, skewed, request, row_type, table_type):
+    rows = skewed.withColumn("key", F.col("key").cast(row_type))
+    table = spark.range(-1, 500).select(F.col("id").cast(table_type).alias("key"))
+    broadcast = Counter(lookup(rows, table, "key").collect())
+    request.getfixturevalue("without_broadcast")
+    assert Counter(lookup(rows, table, "key").collect()) == broadcast and broadcast.total() == 5_600
+
+
+def test_keys_of_unlike_types_are_refused(spark, skewed):
+    with pytest.raises(TypeError, match="key is bigint against string"):
+        lookup(skewed, spark.range(9).selectExpr("string(id) AS key"), "key")
+
+
 def test_a_hot_key_is_spread_over_tasks(spark, skewed, without_broadcast, uncoalesced):
     joined = lookup(skewed, spark.range(-1, 500).toDF("key"), "key").withColumn("task", F.spark_partition_id())
     assert len({row.task for row in joined.collect() if row.key == -1}) >= 4

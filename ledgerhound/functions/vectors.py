@@ -4,7 +4,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_DISTANCES_AT_ONCE = 4_000_000
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One matrix row for each of a non-empty column's equally long lists."""
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+
+
+def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The place of each point's nearest centre, worked out for a bounded number of points at a time."""
+    norms, chunks = (centres**2).sum(axis=1), 1 + len(points) * len(centres) // _DISTANCES_AT_ONCE
+    return np.concatenate([(norms - 2 * chunk @ centres.T).argmin(axis=1) for chunk in np.array_split(points, chunks)])
+
+
+def k_means(points: np.ndarray, count: int, rounds: int) -> np.ndarray:
+    """At most ``count`` centres by Lloyd's algorithm, started from the first of the points."""
+    centres = points[:count].copy()
+    for _ in range(rounds):
+        cell = nearest_centres(points, centres)
+        members = np.bincount(cell, minlength=len(centres))
+        sums = np.column_stack([np.bincount(cell, column, len(centres)) for column in points.T])
+        centres[members > 0] = sums[members > 0] / members[members > 0, None]
+    return centres

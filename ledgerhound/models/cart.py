@@ -20,12 +20,11 @@ _BOTH_COUNTS = np.arange(256) >> 4 << 32 | np.arange(256) & MAX_COPIES
 
 
 class Limits(NamedTuple):
-    """How far trees grow. Nodes below the roots need ``min_split_rows`` rows to be split."""
+    """How far trees grow."""
 
     split_features: int
     max_depth: float
     min_leaf_rows: int
-    min_split_rows: int = 2
 
 
 class Draws(NamedTuple):
@@ -53,6 +52,12 @@ def _value_of(codes: np.ndarray) -> np.ndarray:
     return np.where(bits >> 31, bits ^ np.uint32(1 << 31), ~bits).view(np.float32)
 
 
+def threshold_between(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """The middle of two 32-bit floats, or the lower one if nothing lies between them."""
+    middle = below / 2 + above / 2
+    return np.where((below <= middle) & (middle < above), middle, below)
+
+
 def grow(
     codes: np.ndarray, draws: Draws, weights: np.ndarray, depth: int, limits: Limits, random: Generator
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -70,8 +75,7 @@ def grow(
         level = np.zeros(size, NODE)
         level["feature"], level["depth"] = LEAF, depth + len(levels)
         level["share"] = positive / np.where(positive > 0, positive + negative, 1)
-        needed_rows = max(2 * limits.min_leaf_rows, limits.min_split_rows if levels else 0)
-        wanted = (negative > 0) & (positive > 0) & (np.bincount(draws.node, minlength=size) >= needed_rows)
+        wanted = (negative > 0) & (positive > 0) & (np.bincount(draws.node, minlength=size) >= 2 * limits.min_leaf_rows)
         wanted &= level["depth"] < limits.max_depth
 
         for nodes, feature, threshold, gain in _find_splits(codes, draws, wanted, weights[tree], limits, random):
@@ -129,9 +133,7 @@ def _best_splits(
     np.minimum.at(least, node, remaining)
     found, is_best = least < np.inf, remaining == least[node]
     cut = cuts[is_best][np.unique(node[is_best], return_index=True)[1]]
-    below, above = _value_of(keys.take(cut)), _value_of(keys.take(cut + 1))
-    middle = below / 2 + above / 2
-    threshold = np.where((below <= middle) & (middle < above), middle, below)
+    threshold = threshold_between(_value_of(keys.take(cut)), _value_of(keys.take(cut + 1)))
     gain = np.maximum(_impurity(np.diff(at_node_ends), weights) - least, 0)
     return found, candidates[found, cut // keys.shape[1]], threshold, gain[found]
 

@@ -1,68 +1,57 @@
-"""Random forests whose training rows and trees may both be larger than any one machine.
+"""Random forests of unpruned trees, each with its own sample and class weights, which MLlib cannot grow.
 
-MLlib's forest stops at depth 30, cannot give each tree its own sample or class weights, and holds
-the whole model in one process. This one is grown in parts (Gieseke and Igel, "Training big random
-forests with little resources", 2018). Spark groups the rows by part, and a task grows the part.
-Where a part has more rows than a task may hold, its splits are chosen on a sample, and then all its
-rows are passed down to smaller parts, until they fit. The model is the table of parts.
+Spark draws the samples and groups their rows by grove, a few trees that share one copy of their
+rows, and a task grows each grove. The model is the table of groves, so it need not fit one machine.
 """
 
 import math
-from collections.abc import Iterator
-from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import Literal, get_args
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhound.functions.chance import uniform
 from ledgerhound.models.cart import Limits
 from ledgerhound.models.forest_model import ForestModel
-from ledgerhound.models.parts import PART_SCHEMA, ROW_SCHEMA, TILE_ROWS, Grower, bootstrap_copies
-from ledgerhound.operators.joins import cogroup_in_tiles, lookup
-from ledgerhound.operators.sampling import balanced_draws, balancing_weights
-from ledgerhound.operators.split import ClassCounts
+from ledgerhound.models.parts import PART_SCHEMA, Grower
+from ledgerhound.operators.ranking import shuffled_ranks
+from ledgerhound.operators.sampling import balanced_draws
+from ledgerhound.operators.split import ClassCounts, per_label
 from ledgerhound.rules import DEFAULT_SEED
-from ledgerhound.workspace import materialize, materialized
+from ledgerhound.workspace import materialize
 
-Sample = Literal["bootstrap", "balanced", "all"]
-ClassWeight = Literal["none", "overall", "per_tree"]
+Sample = Literal["bootstrap", "balanced"]
+ClassWeight = Literal["none", "per_tree"]
 
-TASK_ROWS = 1_000_000
-# Trees share a grove, and so one copy of the rows, until they draw this many rows in all.
+# Trees share a grove until they draw this many rows in all.
 _GROVE_DRAWS = 6_000_000
 _MIN_GROVES = 8
 # One bit for each of a grove's balanced samples says whether it holds a row.
 _MAX_BAGS = 63
-# However large the training set, a wave may draw this many times its rows.
-_WAVE_COPIES = 8
 
 
 @dataclass(frozen=True)
 class Forest:
     """A forest of Gini trees; the score is the mean of their leaves' positive shares.
 
-    ``sample`` is what each tree trains on: a ``bootstrap`` sample, ``all`` rows, or a ``balanced``
-    one with the larger class cut to the size of the smaller (Chen, Liaw and Breiman, 2004).
-    ``class_weight`` gives both classes equal weight, ``overall`` or in each tree's own sample.
-    Each split considers the square root of the number of features, or ``all_features``.
+    ``sample`` is what each tree trains on: a ``bootstrap`` sample, or a ``balanced`` one with the
+    larger class cut to the size of the smaller (Chen, Liaw and Breiman, 2004). ``class_weight`` can
+    give both classes equal weight in each tree's sample. A split considers the square root of the
+    number of features.
 
-    A task holds at most about ``task_rows`` rows. On a larger training set the trees are grown in
-    waves of about ``wave_draws`` drawn rows, which bounds the scratch space in use at any time.
+    ``max_rows`` bounds the labelled rows of a grove, and so of a tree and of a task. It applies before
+    any row is copied, so a fit moves at most ``max_rows`` rows per grove however many there are. On
+    a larger training set the groves take turns through it, the rarer class gets up to half of the
+    places, and each class is weighted back to its true share.
     """
 
     trees: int = 100
     sample: Sample = "bootstrap"
     class_weight: ClassWeight = "none"
-    all_features: bool = False
     max_depth: int | None = None
     min_leaf_rows: int = 1
     seed: int = DEFAULT_SEED
-    task_rows: int = TASK_ROWS
-    wave_draws: int = 100_000_000
+    max_rows: int = 500_000
 
     def __post_init__(self) -> None:
         for value, choices in ((self.sample, get_args(Sample)), (self.class_weight, get_args(ClassWeight))):
@@ -76,108 +65,44 @@ class Forest:
         if not min(counts):
             return ForestModel(train.sparkSession, self.trees, [], constant=float(counts.positives > 0))
 
-        train = train.select(
-            "acct",
-            F.xxhash64(F.lit(self.seed), "acct").alias("key"),
-            F.col("label").cast("int"),
-            F.col("features").cast("array<float>"),
-        )
-        depth = math.inf if self.max_depth is None else self.max_depth
-        limits = Limits(width if self.all_features else math.isqrt(width), depth, self.min_leaf_rows)
-        groves, weights = self._count_groves(counts), self._class_weights(train, counts)
-        grower = Grower(groves, weights, self.sample == "bootstrap", limits, self.task_rows, self.seed)
-        rows = self._assign_to_groves(train, counts, groves)
-
-        if counts.total <= self.task_rows:
-            waves = [[_grow_level(rows, grower)]]
-        else:
-            waves = list(self._grow_in_waves(rows, counts, grower))
-        return ForestModel(train.sparkSession, self.trees, waves)
-
-    def _grow_in_waves(self, rows: DataFrame, counts: ClassCounts, grower: Grower) -> Iterator[list[DataFrame]]:
-        draws_per_wave = max(self.wave_draws, _WAVE_COPIES * counts.total)
-        size = max(1, grower.groves * draws_per_wave // (self.trees * self._draws_per_tree(counts)))
-        # A wave's rows are read several times. Balanced samples cost more to draw again than to store.
-        prepared = materialized if self.sample == "balanced" else nullcontext
-        for first in range(0, grower.groves, size):
-            with prepared(rows.where(F.col("grove").between(first, first + size - 1))) as wave:
-                yield _grow_in_levels(wave, grower)
-
-    def _draws_per_tree(self, counts: ClassCounts) -> int:
-        return 2 * min(counts) if self.sample == "balanced" else counts.total
-
-    def _count_groves(self, counts: ClassCounts) -> int:
-        trees_per_grove = _GROVE_DRAWS / self._draws_per_tree(counts)
-        if self.sample == "balanced":
-            # These trees draw different rows, which have to fit a task together.
-            trees_per_grove = min(self.task_rows / self._draws_per_tree(counts), _MAX_BAGS)
-        return min(self.trees, _MIN_GROVES * math.ceil(self.trees / trees_per_grove / _MIN_GROVES))
-
-    def _assign_to_groves(self, train: DataFrame, counts: ClassCounts, groves: int) -> DataFrame:
-        """Copy each row to the groves that have a tree which may draw it."""
+        groves, is_bootstrap = self._count_groves(counts), self.sample == "bootstrap"
+        keeps_shares = is_bootstrap and self.class_weight == "none"
+        weights = tuple(size / quota for size, quota in zip(counts, self._quotas(counts))) if keeps_shares else None
+        limits = Limits(math.isqrt(width), math.inf if self.max_depth is None else self.max_depth, self.min_leaf_rows)
+        grower = Grower(self.trees, groves, is_bootstrap, weights, limits, self.seed)
+        groups = self.assign_to_groves(train, counts).repartitionById(groves, "grove").groupBy("grove")
+        parts = materialize(groups.applyInArrow(lambda rows: grower.grow_grove(rows), PART_SCHEMA))
+        return ForestModel(train.sparkSession, self.trees, [parts])
+
+    def assign_to_groves(self, train: DataFrame, counts: ClassCounts) -> DataFrame:
+        """A row for each ``grove`` that has a tree which may draw an account."""
+        groves, quotas = self._count_groves(counts), self._quotas(counts)
+        train = train.select("acct", F.col("label").cast("int"), F.col("features").cast("array<float>"))
         if self.sample == "balanced":
-            draws, ranked = balanced_draws(train, counts, self.trees, self.seed)
+            draws, ranked = balanced_draws(train, counts, self.trees, self.seed, min(quotas))
             drawn = draws.groupBy("label", "rank", F.expr(f"(bag - 1) % {groves} AS grove")).agg(
                 F.expr(f"bit_or(shiftleft(1L, int((bag - 1) div {groves}))) AS bags")
             )
-            rows = drawn.join(ranked, ["label", "rank"]).drop("rank")
-        else:
-            rows = train.withColumn("grove", F.explode(F.sequence(F.lit(0), F.lit(groves - 1))))
-        return rows.withColumns({"part": F.col("grove").cast("string"), "depth": F.lit(0)}).drop("acct")
-
-    def _class_weights(self, train: DataFrame, counts: ClassCounts) -> np.ndarray:
-        """The weight of a negative and of a positive row in each tree."""
-        if self.class_weight == "none" or self.sample == "balanced":
-            return np.ones((self.trees, 2))
-        if self.class_weight == "overall" or self.sample == "all":
-            return np.tile(balancing_weights(counts), (self.trees, 1))
-        trees = range(self.trees)
-
-        def count_draws(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                keys, labels = batch["key"].to_numpy(), batch["label"].to_numpy()
-                drawn = np.array([np.bincount(labels, bootstrap_copies(keys, tree), 2) for tree in trees])
-                yield pa.record_batch({"tree": list(trees), "negatives": drawn[:, 0], "positives": drawn[:, 1]})
-
-        drawn = train.select("key", "label").mapInArrow(count_draws, "tree long, negatives double, positives double")
-        totals = sorted(drawn.groupBy("tree").sum("negatives", "positives").collect())
-        return np.array([balancing_weights(ClassCounts(*sizes)) for _, *sizes in totals])
-
-
-def _grow_level(rows: DataFrame, grower: Grower) -> DataFrame:
-    """Grow and store the parts that ``rows`` belong to. Groves are few, so each gets its own task."""
-    if "grove" in rows.columns:
-        groups = rows.repartitionById(grower.groves, "grove").groupBy("grove")
-    else:
-        groups = rows.groupBy("part")
-    return materialize(groups.applyInArrow(lambda group: grower.grow_part(group), PART_SCHEMA))
-
-
-def _grow_in_levels(rows: DataFrame, grower: Grower) -> list[DataFrame]:
-    """Grow the parts of ``rows``, and then, level by level, all that continue their open leaves."""
-    parts = _grow_level(_within_task_limit(rows, grower.task_rows), grower)
-    open_parts = parts.where("is_open")
-    if open_parts.isEmpty():
-        return [parts]
-    tiles = cogroup_in_tiles(rows, open_parts, "part", TILE_ROWS, 1)
-    with materialized(tiles.applyInArrow(lambda tile, part: grower.pass_down(tile, part), ROW_SCHEMA)) as lower_rows:
-        return [parts, *_grow_in_levels(lower_rows, grower)]
-
-
-def _within_task_limit(rows: DataFrame, task_rows: int) -> DataFrame:
-    """The rows that choose each part's splits: all if they fit a task, else a sample of each class.
-
-    A sample always holds a class's lowest and highest fingerprint, so it can be split whenever the
-    whole part can, even if nearly all of its rows are copies of one another.
-    """
-    fingerprint = F.shiftleft(F.shiftright(F.xxhash64("features"), 24), 24) + F.shiftrightunsigned("key", 40)
-    size = F.col("class_rows")
-    is_too_large = F.sum(size).over(Window.partitionBy("part")) > task_rows
-    classes = (
-        rows.groupBy("part", "label")
-        .agg(F.count("*").alias("class_rows"), F.min(fingerprint).alias("low"), F.max(fingerprint).alias("high"))
-        .withColumn("rate", F.when(is_too_large, task_rows / 2 / size).otherwise(1.0))
-    )
-    is_drawn = uniform("key", "part") < F.col("rate")
-    held = lookup(rows, classes, ["part", "label"]).where(is_drawn | fingerprint.isin(F.col("low"), F.col("high")))
-    return held.drop("low", "high", "rate")
+            return drawn.join(ranked, ["label", "rank"]).drop("rank", "acct")
+        # The groves take their quotas one after another from laps around each class's shuffled ranks.
+        size, quota = per_label(*counts).cast("long"), per_label(*quotas).cast("long")
+        ranked = shuffled_ranks(train, "acct", f"groves {self.seed}", by=["label"]).where(F.col("rank") < groves * quota)
+        laps = ranked.withColumn("place", F.explode(F.sequence("rank", groves * quota - 1, size)))
+        grove, key = F.floor(F.col("place") / quota).cast("int"), F.xxhash64(F.lit(self.seed), "acct")
+        return laps.select(grove.alias("grove"), key.alias("key"), "label", "features")
+
+    def _quotas(self, counts: ClassCounts) -> ClassCounts:
+        """The rows of each class that a tree draws from."""
+        rarer = min(*counts, self.max_rows // 2)
+        if self.sample == "balanced":
+            return ClassCounts(rarer, rarer)
+        commoner = min(max(counts), self.max_rows - rarer)
+        return ClassCounts(commoner, rarer) if counts.positives <= counts.negatives else ClassCounts(rarer, commoner)
+
+    def _count_groves(self, counts: ClassCounts) -> int:
+        draws_per_tree = self._quotas(counts).total
+        trees_per_grove = _GROVE_DRAWS / draws_per_tree
+        if self.sample == "balanced":
+            # These trees draw different rows, which have to fit the bound together.
+            trees_per_grove = min(self.max_rows // draws_per_tree, _MAX_BAGS)
+        return min(self.trees, _MIN_GROVES * math.ceil(self.trees / trees_per_grove / _MIN_GROVES))

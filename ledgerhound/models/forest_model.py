@@ -23,52 +23,49 @@ from ledgerhound.workspace import materialize, materialized
 
 @dataclass(frozen=True)
 class ForestModel:
-    """For each wave of trees, one table of parts per level; or none, and a ``constant`` score."""
+    """One table of parts for each level; or none, and a ``constant`` score."""
 
     spark: SparkSession
     trees: int
-    waves: Sequence[Sequence[DataFrame]]
+    levels: Sequence[DataFrame]
     constant: float = 0.0
     max_broadcast_bytes: int = 32 << 20
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by ``score``. Equal features give exactly equal scores."""
         carried = rows.drop("features")
-        if not self.waves:
+        if not self.levels:
             return carried.withColumn("score", F.lit(self.constant))
         rows = rows.select(F.struct(*carried.columns).alias("id"), F.col("features").cast("array<float>"))
-        if len(self.waves) > 1 or self._broadcast_groves is None:
-            rows = materialize(rows)
-        votes = (_follow(self._vote_in_groves(rows, wave), levels[1:]) for wave, levels in enumerate(self.waves))
-        return _add_votes(*votes).select("id.*", (F.col("votes") / (self.trees * VOTE_SCALE)).alias("score"))
-
-    def _vote_in_groves(self, rows: DataFrame, wave: int) -> DataFrame:
-        """Send the groves to the rows if they are small, and otherwise the rows to the groves."""
-        groves = self._broadcast_groves
-        if groves is None:
-            # There is at most one grove for each tree.
-            names = [name for (name,) in self.waves[wave][0].select("part").collect()]
-            return _vote_in_tiles(rows.withColumn("part", F.explode(F.lit(names))), self.waves[wave][0])
+        votes = _add_votes(_follow(self._vote_in_first_level(rows), self.levels[1:]))
+        return votes.select("id.*", (F.col("votes") / (self.trees * VOTE_SCALE)).alias("score"))
+
+    def _vote_in_first_level(self, rows: DataFrame) -> DataFrame:
+        """Send the parts to the rows if they are small, and otherwise the rows to the parts."""
+        parts = self._broadcast_parts
+        if parts is None:
+            # There is at most one such part for each tree.
+            names = F.lit([name for (name,) in self.levels[0].select("part").collect()]).cast("array<long>")
+            return _vote_in_tiles(materialize(rows).withColumn("part", F.explode(names)), self.levels[0])
 
         def vote_on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from vote(pa.table(batch), groves.value[wave]).to_batches()
+                yield from vote(pa.table(batch), parts.value).to_batches()
 
         return rows.repartition(tasks_for_heavy_work(rows), "id.acct").mapInArrow(vote_on_batches, _vote_schema(rows))
 
     @cached_property
-    def _broadcast_groves(self) -> Broadcast | None:
-        groves = [levels[0] for levels in self.waves]
-        if sum(map(stored_bytes, groves)) > self.max_broadcast_bytes:
+    def _broadcast_parts(self) -> Broadcast | None:
+        if stored_bytes(self.levels[0]) > self.max_broadcast_bytes:
             return None
-        return self.spark.sparkContext.broadcast([parts.drop("gains").toArrow().to_pylist() for parts in groves])
+        return self.spark.sparkContext.broadcast(self.levels[0].drop("gains").toArrow().to_pylist())
 
     def importances(self, names: Sequence[str]) -> dict[str, float]:
         """Each feature's share of the impurity decrease, normalised per tree and then averaged."""
-        if not self.waves:
+        if not self.levels:
             return dict.fromkeys(names, 0.0)
         gains = (
-            union_all(parts for levels in self.waves for parts in levels)
+            union_all(self.levels)
             .select("trees", F.posexplode("gains").alias("place", "gain"))
             .where("gain > 0")
             .groupBy(F.expr(f"trees[int(place div {len(names)})] AS tree"), F.expr(f"place % {len(names)} AS feature"))
@@ -81,12 +78,11 @@ class ForestModel:
 
     def save(self, path: str, feature_names: Sequence[str]) -> None:
         """Store the model with its features' names in order. It supersedes an earlier one at ``path``."""
-        tables = [[f"wave-{wave}/level-{n}" for n in range(len(levels))] for wave, levels in enumerate(self.waves)]
+        tables = [f"level-{level}" for level in range(len(self.levels))]
         saved = {"features": list(feature_names), "trees": self.trees, "tables": tables, "constant": self.constant}
         with VersionedFolder(self.spark, path).new_version() as folder:
-            for names, levels in zip(tables, self.waves):
-                for name, parts in zip(names, levels):
-                    parts.write.parquet(f"{folder}/{name}")
+            for name, parts in zip(tables, self.levels):
+                parts.write.parquet(f"{folder}/{name}")
             Location(self.spark, f"{folder}/model.json").write(json.dumps(saved).encode())
 
 
@@ -103,8 +99,8 @@ class StoredForest:
         folder = VersionedFolder(spark, path).newest().path
         saved = json.loads(Location(spark, f"{folder}/model.json").read())
         reader = spark.read.schema(PART_SCHEMA)
-        waves = [[reader.parquet(f"{folder}/{name}") for name in names] for names in saved["tables"]]
-        return cls(ForestModel(spark, saved["trees"], waves, saved["constant"]), tuple(saved["features"]))
+        levels = [reader.parquet(f"{folder}/{name}") for name in saved["tables"]]
+        return cls(ForestModel(spark, saved["trees"], levels, saved["constant"]), tuple(saved["features"]))
 
     def score_table(self, table: DataFrame, keep: Sequence[str] = ("acct",)) -> DataFrame:
         """The columns ``keep`` and the ``score`` of each account, whatever the table's column order."""
@@ -130,4 +126,4 @@ def _vote_in_tiles(rows: DataFrame, parts: DataFrame) -> DataFrame:
 
 
 def _vote_schema(rows: DataFrame) -> StructType:
-    return rows.select("id", "features").schema.toNullable().add("part", "string").add("votes", "long")
+    return rows.select("id", "features").schema.toNullable().add("part", "long").add("votes", "long")

@@ -1,8 +1,8 @@
-"""What a task does with one part of a forest: grow it, or pass rows through it.
+"""What a task does with one part of a model: grow it, or pass rows through it.
 
-A first-level part is a grove: several trees, from their roots, that share one copy of the rows.
-Grove ``g`` of ``n`` holds the trees ``g``, ``g + n``, ``g + 2n`` and so on, and is named ``g``. Any
-other part continues one open leaf of one tree and is named ``<tree>/<leaf>[/<leaf>...]``.
+A forest's parts are groves: grove ``g`` of ``n`` holds the trees ``g``, ``g + n``, ``g + 2n`` and so
+on. A single tree's first part is its crown, and each further part continues one open leaf of the
+crown and is named by that leaf's number.
 """
 
 import math
@@ -10,13 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from ledgerhound.functions.vectors import as_matrix
-from ledgerhound.models.cart import LEAF, MAX_COPIES, NODE, OPEN, Draws, Limits, descend, grow, sortable
+from ledgerhound.models.cart import MAX_COPIES, NODE, OPEN, Draws, Limits, descend, grow, sortable
 
-PART_SCHEMA = "part string, trees array<long>, roots array<long>, nodes binary, gains array<double>, is_open boolean"
-ROW_SCHEMA = "part string, depth int, key bigint, label int, features array<float>"
+PART_SCHEMA = "part long, trees array<long>, roots array<long>, nodes binary, gains array<double>"
 # Rows meet a part in tiles of this size.
 TILE_ROWS = 50_000
 # Leaf shares are added as integers of this scale, which makes a score independent of their order.
@@ -36,44 +34,35 @@ def bootstrap_copies(keys: np.ndarray, tree: int) -> np.ndarray:
     return _POISSON_CDF.searchsorted((state ^ state >> 31) / 2.0**64).astype(np.uint8)
 
 
+def as_part(name: int, trees: list[int], roots: list[int], nodes: np.ndarray, gains: np.ndarray) -> pa.Table:
+    """A part as a table of one row."""
+    return pa.Table.from_pylist([{"part": name, "trees": trees, "roots": roots, "nodes": nodes.tobytes(), "gains": gains}])
+
+
 @dataclass(frozen=True)
 class Grower:
-    """The settings that all tasks of one fit share. ``class_weights`` has a row for each tree."""
+    """The settings that all tasks of one fit share. Without ``class_weights`` each tree balances its own sample."""
 
+    trees: int
     groves: int
-    class_weights: np.ndarray
     bootstrap: bool
+    class_weights: tuple[float, float] | None
     limits: Limits
-    task_rows: int
     seed: int
 
-    def grow_part(self, rows: pa.Table) -> pa.Table:
-        """Grow a part to its final leaves or, if ``rows`` are fewer than their ``class_rows``, to open ones."""
-        name = rows["part"][0].as_py()
-        trees, limits, stands_for = self._trees_of(name), self.limits, np.ones(2)
-        if "class_rows" in rows.column_names:
-            labels = rows["label"].to_numpy()
-            stands_for[labels] = rows["class_rows"].to_numpy() / np.bincount(labels)[labels]
-        is_sample = bool(stands_for.max() > 1)
-        if is_sample:
-            # Stop where a node's real rows fit a task with ease, or the sample gets too thin.
-            limits = limits._replace(min_split_rows=max(self.task_rows // int(2 * stands_for.max()), 32))
-
-        random = np.random.default_rng([self.seed, *name.encode()])
-        roots, nodes, gains = self._grow_trees(rows, trees, self.class_weights[trees] * stands_for, limits, random)
-        # A lower part that could not be split is final: its class weights already stand for all rows.
-        is_open = is_sample and (_is_grove(name) or len(nodes) > 1)
-        if is_open:
-            nodes["feature"][nodes["feature"] == LEAF] = OPEN
-        part = {"part": name, "trees": trees, "roots": roots, "nodes": nodes.tobytes(), "gains": gains}
-        return pa.Table.from_pylist([part | {"is_open": is_open}])
-
-    def _grow_trees(
-        self, rows: pa.Table, trees: list[int], weights: np.ndarray, limits: Limits, random: np.random.Generator
-    ) -> tuple[list[int], np.ndarray, np.ndarray]:
-        """The places of the roots, the nodes, and the gains per tree and feature."""
+    def grow_grove(self, rows: pa.Table) -> pa.Table:
+        """Grow the trees of the ``grove`` that the rows belong to."""
+        grove = rows["grove"][0].as_py()
+        return self._grow(rows, grove, list(range(grove, self.trees, self.groves)), depth=0)
+
+    def grow_subtree(self, rows: pa.Table) -> pa.Table:
+        """Continue the only tree from the ``node``, at ``depth``, that the rows have reached."""
+        return self._grow(rows, rows["node"][0].as_py(), [0], rows["depth"][0].as_py())
+
+    def _grow(self, rows: pa.Table, name: int, trees: list[int], depth: int) -> pa.Table:
         codes, labels = sortable(as_matrix(rows["features"])), rows["label"].to_numpy().astype(bool)
-        samples, depth = self._draw(rows, trees), rows["depth"][0].as_py()
+        samples, random = self._draw(rows, trees), np.random.default_rng([self.seed, name])
+        weights = np.array([self.class_weights or _balance(labels[row], copies) for row, copies in samples])
         batch_size = 1 + _BATCH_DRAWS // (1 + len(samples[0][0]))
         roots, batches, gains = [], [], []
         for first in range(0, len(trees), batch_size):
@@ -81,27 +70,13 @@ class Grower:
             row, copies = map(np.concatenate, zip(*batch))
             node = np.arange(len(batch)).repeat([len(drawn) for drawn, _ in batch])
             draws = Draws(row, node, copies * ~labels[row], copies * labels[row])
-            nodes, gain = grow(codes, draws, weights[first : first + batch_size], depth, limits, random)
+            nodes, gain = grow(codes, draws, weights[first : first + batch_size], depth, self.limits, random)
             offset = sum(map(len, batches))
             nodes["left"] += offset
             roots.extend(range(offset, offset + len(batch)))
             batches.append(nodes)
             gains.append(gain.ravel())
-        return roots, np.concatenate(batches), np.concatenate(gains)
-
-    def pass_down(self, rows: pa.Table, parts: pa.Table) -> pa.Table:
-        """Assign training rows, once for each tree that drew them, to the parts below an open part."""
-        (part,) = parts.to_pylist()
-        drawn = [row for row, _ in self._draw(rows, part["trees"])]
-        row, place = np.concatenate(drawn), np.arange(len(drawn)).repeat(list(map(len, drawn)))
-        nodes = np.frombuffer(part["nodes"], NODE)
-        leaves = descend(nodes, as_matrix(rows["features"]), row, np.take(part["roots"], place))
-        moved = rows.select(["key", "label", "features"]).take(row)
-        return moved.add_column(0, "depth", [nodes["depth"][leaves]]).add_column(0, "part", _below(part, place, leaves))
-
-    def _trees_of(self, name: str) -> list[int]:
-        first = int(name.partition("/")[0])
-        return list(range(first, len(self.class_weights), self.groves)) if _is_grove(name) else [first]
+        return as_part(name, trees, roots, np.concatenate(batches), np.concatenate(gains))
 
     def _draw(self, rows: pa.Table, trees: list[int]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each tree, the rows that it trains on and their numbers of copies."""
@@ -117,6 +92,10 @@ class Grower:
         return [(row, np.ones(len(row), np.uint8)) for row in drawn]
 
 
+def _balance(labels: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    return 1 / np.maximum(np.bincount(labels, copies, 2), 1)
+
+
 def vote(rows: pa.Table, parts: list[dict]) -> pa.Table:
     """Pass rows of ``id`` and ``features`` through all trees of some parts.
 
@@ -128,21 +107,11 @@ def vote(rows: pa.Table, parts: list[dict]) -> pa.Table:
     for part in parts:
         nodes = np.frombuffer(part["nodes"], NODE)
         place, row = np.divmod(np.arange(len(part["trees"]) * count), count)
-        leaves = descend(nodes, values, row, np.take(part["roots"], place))
-        if part["is_open"]:
-            onward.append(rows.select(["id", "features"]).take(row).append_column("part", _below(part, place, leaves)))
-        else:
-            votes += np.rint(nodes["share"] * VOTE_SCALE).astype(np.int64)[leaves].reshape(-1, count).sum(axis=0)
-    features, part = pa.nulls(count, rows["features"].type), pa.nulls(count, pa.string())
+        leaves, is_open = descend(nodes, values, row, np.take(part["roots"], place)), nodes["feature"] == OPEN
+        votes += np.rint(nodes["share"] * ~is_open * VOTE_SCALE).astype(np.int64)[leaves].reshape(-1, count).sum(axis=0)
+        if is_open.any():
+            goes_on = is_open[leaves]
+            onward.append(rows.select(["id", "features"]).take(row[goes_on]).append_column("part", [leaves[goes_on]]))
+    features, part = pa.nulls(count, rows["features"].type), pa.nulls(count, pa.int64())
     settled = pa.table({"id": rows["id"], "features": features, "part": part, "votes": votes})
     return pa.concat_tables([settled, *onward], promote_options="default")
-
-
-def _is_grove(name: str) -> bool:
-    return "/" not in name
-
-
-def _below(part: dict, place: np.ndarray, leaves: np.ndarray) -> pa.Array:
-    """The names of the parts that continue ``leaves``, which belong to the part's trees at ``place``."""
-    stems = [str(tree) for tree in part["trees"]] if _is_grove(part["part"]) else [part["part"]]
-    return pc.binary_join_element_wise(pa.array(stems).take(place), pa.array(leaves).cast(pa.string()), "/")

@@ -56,18 +56,20 @@ def assign_folds(labelled: DataFrame, folds: int = 5, seed: int = DEFAULT_SEED)
 
 def undersample(labelled: DataFrame, bags: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw ``bags`` samples, each with the whole smaller class and as many of the larger one."""
-    draws, ranked = balanced_draws(labelled, count_classes(labelled), bags, seed)
+    counts = count_classes(labelled)
+    draws, ranked = balanced_draws(labelled, counts, bags, seed, min(counts))
     return draws.join(ranked, ["label", "rank"]).select("bag", "label", "slot", *labelled.drop("label").columns)
 
 
-def balanced_draws(labelled: DataFrame, counts: ClassCounts, bags: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    """The draws ``(bag, label, slot, rank)`` of balanced samples, and the accounts with their ``rank``.
+def balanced_draws(
+    labelled: DataFrame, counts: ClassCounts, bags: int, seed: int, slots: int
+) -> tuple[DataFrame, DataFrame]:
+    """The draws ``(bag, label, slot, rank)`` of ``slots`` accounts per class, and the accounts with their ``rank``.
 
     A class's shuffled ranks are laid on a circle, which each bag turns by its own random amount and
     cuts into one arc per slot. The slot draws one rank from its arc. So no account is drawn twice,
     all have the same chance, and the work follows the size of the samples, not of the larger class.
     """
-    slots = min(counts)
     size = per_label(*counts).cast("long")
     bag, place = F.col("bag"), F.col("slot") - 1
     arc, longer_arcs = (per_label(*part) for part in zip(*(divmod(count, max(slots, 1)) for count in counts)))

@@ -1,25 +1,24 @@
 """Two jobs beyond the presets, which also show how to bring your own features and classifiers."""
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
 from pyspark.sql import DataFrame
 
 from ledgerhound.models.composite import Ensemble
-from ledgerhound.models.forest import Forest
 from ledgerhound.models.mllib import MllibClassifier
 from ledgerhound.operators.features import balanced_features, clean_features
 from ledgerhound.operators.ledger import parse_transfers
 from ledgerhound.operators.predictions import MOST_PROBABLE_CLASS
 from ledgerhound.operators.timeline import count_pass_through
 from ledgerhound.plans.presets import BALANCED, Preset
-from ledgerhound.rules import DEFAULT_SEED
+from ledgerhound.rules import DEFAULT_RULES, DEFAULT_SEED, LedgerRules
 from ledgerhound.sources.tables import Inputs
 
 
-def relay_features(inputs: Inputs) -> DataFrame:
+def relay_features(inputs: Inputs, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """The behaviour features, plus how often and how much an account passes on within the hour."""
     added = ["rapid_count", "rapid_amt"]
-    relayed = count_pass_through(parse_transfers(inputs.ledger)).select("acct", *added)
-    return clean_features(balanced_features(inputs).join(relayed, "acct", "left"), added)
+    relayed = count_pass_through(parse_transfers(inputs.ledger, rules)).select("acct", *added)
+    return clean_features(balanced_features(inputs, rules).join(relayed, "acct", "left"), added)
 
 
 def boosted_trees() -> MllibClassifier:
@@ -34,6 +33,6 @@ def relay_preset() -> Preset:
 
 def ensemble_preset() -> Preset:
     """The mean of the balanced forest, boosted trees and one class-weighted tree."""
-    tree = Forest(trees=1, sample="all", class_weight="overall", all_features=True, max_depth=6, min_leaf_rows=10)
-    members = {"forest": BALANCED.classifier, "boosted": boosted_trees(), "tree": tree}
+    tree = DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=10, weightCol="weight", seed=DEFAULT_SEED)
+    members = {"forest": BALANCED.classifier, "boosted": boosted_trees(), "tree": MllibClassifier(tree)}
     return Preset(balanced_features, Ensemble(members), MOST_PROBABLE_CLASS)

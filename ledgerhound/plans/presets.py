@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from ledgerhound.models import Classifier
 from ledgerhound.models.composite import Oversampled, ShallowForest
 from ledgerhound.models.forest import Forest
+from ledgerhound.models.tree import DecisionTree
 from ledgerhound.operators.features import balanced_features, basic_features, smote_features
 from ledgerhound.operators.predictions import MOST_PROBABLE_CLASS, Cut
 from ledgerhound.rules import DEFAULT_RULES
@@ -32,7 +33,7 @@ class Preset:
 
 BASIC = Preset(basic_features, Forest(trees=100), MOST_PROBABLE_CLASS, train_type=None)
 
-DECISION_TREE = Preset(basic_features, Forest(trees=1, sample="all", all_features=True), MOST_PROBABLE_CLASS)
+DECISION_TREE = Preset(basic_features, DecisionTree(), MOST_PROBABLE_CLASS)
 
 SMOTE = Preset(
     smote_features,

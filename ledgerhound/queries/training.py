@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerhound.operators.diagnostics import measure_shift, separate_classes
 from ledgerhound.operators.features import BEHAVIOUR_FEATURES
-from ledgerhound.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
+from ledgerhound.operators.neighbours import nearest_neighbours
 from ledgerhound.operators.oversampling import oversample
 from ledgerhound.operators.sampling import hold_out, undersample, weigh_classes
 from ledgerhound.operators.scaling import Scaler
@@ -140,7 +140,7 @@ QUALIFY neighbour_rank <= 5"""
 
 def approx_minority_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Five near alerted accounts for each, from a search that skips the less promising cells."""
-    return nearest_neighbours(_scaled_training_set(spark, folder).where("label = 1"), reach=APPROXIMATE_REACH)
+    return nearest_neighbours(_scaled_training_set(spark, folder).where("label = 1"), exact=False)
 
 
 def smote_oversample(spark: SparkSession, folder: str) -> DataFrame:

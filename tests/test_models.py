@@ -6,17 +6,19 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 from pytest import approx
 
-from ledgerhound.models.cart import NODE
+from ledgerhound.models.cart import NODE, Limits
 from ledgerhound.models.composite import Ensemble, ShallowForest
 from ledgerhound.models.forest import Forest
 from ledgerhound.models.forest_model import StoredForest
 from ledgerhound.models.mllib import MllibClassifier, MllibModel
+from ledgerhound.models.parts import Grower
+from ledgerhound.models.tree import DecisionTree
 from ledgerhound.operators.sampling import undersample
+from ledgerhound.operators.split import count_classes
 from ledgerhound.workspace import materialize
 from tests.support import auc, training_rows
 
 NAMES = ["x", "y", "noise", "constant"]
-ONE_TREE = Forest(trees=1, sample="all", all_features=True)
 
 
 def ring(seed: int, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,39 +45,54 @@ def auc_of(model, rows) -> float:
     return auc(*zip(*model.score(rows).select("label", "score").collect()))
 
 
-@pytest.mark.parametrize("task_rows", [10_000, 300], ids=["in one part", "in several levels"])
-@pytest.mark.parametrize("settings", [{"sample": "balanced"}, {"class_weight": "per_tree"}], ids=str)
-def test_forests_learn_the_signal(train, unseen, settings, task_rows):
-    model = Forest(trees=24, task_rows=task_rows, **settings).fit(train)
-    assert (len(model.waves[0]) > 1) == (task_rows == 300)
+def assert_learned_the_ring(model, unseen) -> None:
     assert auc_of(model, unseen) > 0.98
     importances = model.importances(NAMES)
     assert sum(importances.values()) == approx(1)
     assert min(importances["x"], importances["y"]) > 3 * importances["noise"] > importances["constant"] == 0
 
 
-def test_a_tree_grown_in_parts_still_fits_every_training_row(spark):
-    random = np.random.default_rng(3)
-    points = np.vstack([np.zeros((600, 3)), random.normal(size=(1_200, 3))])
-    labels = np.concatenate([np.arange(600) < 150, random.random(1_200) < 0.3])
-    rows = materialize(training_rows(spark, labels, points))
-    assert scores(replace(ONE_TREE, task_rows=500).fit(rows), rows) == approx([0.25] * 600 + list(labels[600:] * 1.0))
+@pytest.mark.parametrize("max_rows", [10_000, 300], ids=["within the bound", "beyond the bound"])
+@pytest.mark.parametrize("settings", [{"sample": "balanced"}, {"class_weight": "per_tree"}], ids=str)
+def test_forests_learn_the_signal(train, unseen, settings, max_rows):
+    assert_learned_the_ring(Forest(trees=24, max_rows=max_rows, **settings).fit(train), unseen)
+
+
+def test_a_shallow_forest_is_always_grown_by_mllib(train, unseen):
+    model = ShallowForest(40, max_depth=6, min_leaf_rows=5).fit(train)
+    assert isinstance(model, MllibModel) and model.fitted.getNumTrees == 40
+    assert_learned_the_ring(model, unseen)
 
 
-def test_waves_change_no_score_and_can_be_stored(spark, train, unseen, tmp_path):
-    forest = Forest(trees=10, task_rows=1_400)
-    in_waves = replace(forest, wave_draws=1).fit(train)
-    assert len(in_waves.waves) == 2
-    in_waves.save(str(tmp_path), NAMES)
-    assert scores(StoredForest.load(spark, str(tmp_path)).model, unseen) == scores(forest.fit(train), unseen)
+@pytest.mark.parametrize("sample", ["bootstrap", "balanced"])
+def test_no_grove_gets_more_rows_than_the_bound_and_together_they_use_all(train, sample):
+    rows = Forest(trees=80, sample=sample, max_rows=380).assign_to_groves(train, count_classes(train))
+    assert {size for _, size in rows.groupBy("grove").count().collect()} == {380}
+    assert rows.select("features").distinct().count() == 1_500
 
 
-def test_a_shallow_forest_agrees_with_the_one_that_mllib_grows_on_large_inputs(train, unseen):
-    forest = ShallowForest(40, max_depth=6, min_leaf_rows=5)
-    own, from_mllib = forest.fit(train), replace(forest, task_rows=1).fit(train)
-    assert isinstance(from_mllib, MllibModel) and not isinstance(own, MllibModel)
-    assert np.corrcoef(scores(own, unseen), scores(from_mllib, unseen))[0, 1] > 0.97
-    assert own.importances(NAMES) == approx(from_mllib.importances(NAMES), abs=0.06)
+def test_no_group_of_a_tree_gets_more_than_its_share(train):
+    for tree, bound in ((DecisionTree(), 750), (DecisionTree(group_rows=100), 100)):
+        _, rows = tree.grow_crown(train, count_classes(train), len(NAMES))
+        assert max(size for _, size in rows.groupBy("node").count().collect()) <= bound
+
+
+def test_cuts_from_counts_equal_those_found_in_a_task(train):
+    crown = np.frombuffer(DecisionTree().fit(train).levels[0].first().nodes, NODE)
+    rows = train.selectExpr("0 AS node", "0 AS depth", "label", "CAST(features AS array<float>)").toArrow()
+    whole = Grower(1, 1, False, (1, 1), Limits(4, 3, 1), 0).grow_subtree(rows)
+    whole = np.frombuffer(whole["nodes"][0].as_py(), NODE)
+    assert set(whole[whole["feature"] >= 0][["feature", "threshold", "depth"]].tolist()) >= {
+        split for split in crown[["feature", "threshold", "depth"]].tolist() if split[0] >= 0 and split[2] < 3
+    }
+
+
+def test_a_tree_grown_in_parts_still_fits_every_training_row(spark):
+    random = np.random.default_rng(3)
+    points = np.vstack([np.zeros((600, 3)), random.uniform(1, 5, size=(1_200, 3))])
+    labels = np.concatenate([np.arange(600) < 150, random.random(1_200) < 0.2 + 0.6 * (points[600:, 0] % 2 >= 1)])
+    rows = materialize(training_rows(spark, labels, points))
+    assert scores(DecisionTree(group_rows=500).fit(rows), rows) == approx([0.25] * 600 + list(labels[600:] * 1.0))
 
 
 def test_a_misspelt_setting_is_refused():
@@ -83,10 +100,9 @@ def test_a_misspelt_setting_is_refused():
         Forest(sample="balance")
 
 
-def test_depth_is_limited_across_parts(train):
-    model = Forest(trees=3, max_depth=4, task_rows=1_000).fit(train)
-    parts = [row.nodes for level in model.waves[0] for row in level.collect()]
-    assert max(np.frombuffer(nodes, NODE)["depth"].max() for nodes in parts) == 4
+def test_depth_can_be_limited(train):
+    parts = Forest(trees=3, max_depth=4).fit(train).levels[0].collect()
+    assert max(np.frombuffer(part.nodes, NODE)["depth"].max() for part in parts) == 4
 
 
 def test_a_balanced_tree_trains_on_its_published_sample(spark):
@@ -98,16 +114,18 @@ def test_a_balanced_tree_trains_on_its_published_sample(spark):
 
 
 @pytest.mark.parametrize(
-    "settings, expected",
+    "classifier, expected",
     [
-        ({"sample": "all"}, 0.1),
-        ({"sample": "all", "class_weight": "overall"}, 0.5),
-        ({"class_weight": "per_tree"}, 0.5),
+        (DecisionTree(), approx(0.1)),
+        (Forest(200), approx(0.1, abs=0.01)),
+        (Forest(200, max_rows=40), approx(0.1, abs=0.01)),
+        (Forest(9, class_weight="per_tree"), approx(0.5)),
     ],
+    ids=["tree", "forest", "bounded forest", "weighted forest"],
 )
-def test_class_weights_decide_the_score_of_inseparable_rows(spark, settings, expected):
+def test_class_weights_decide_the_score_of_inseparable_rows(spark, classifier, expected):
     rows = training_rows(spark, [1] * 20 + [0] * 180, np.zeros((200, 2)))
-    assert scores(Forest(trees=9, **settings).fit(rows), rows) == approx([expected] * 200)
+    assert scores(classifier.fit(rows), rows) == [expected] * 200
 
 
 def test_scores_follow_the_seed_and_nothing_else(train, unseen):
@@ -135,7 +153,7 @@ def test_one_class_gives_a_constant_score(train, unseen, label):
 
 
 def test_an_ensemble_averages_its_members(train, unseen):
-    members = {"tree": ONE_TREE, "linear": MllibClassifier(LogisticRegression(maxIter=3, weightCol="weight"))}
+    members = {"tree": Forest(1), "linear": MllibClassifier(LogisticRegression(maxIter=3, weightCol="weight"))}
     rows = Ensemble(members).fit(train).score(unseen).collect()
     assert len(rows) == 500
     assert all(row.score == (row.tree_score + row.linear_score) / 2 and 0 < row.linear_score < 1 for row in rows)

@@ -49,6 +49,21 @@ def test_approximate_neighbours_are_nearly_all_true_ones(spark):
     assert np.mean([row.distance <= fifth[row.acct] + 1e-9 for row in rows]) >= 0.95
 
 
+def compared_pairs(spark, points: np.ndarray, exact: bool) -> int:
+    compared = spark.sparkContext.accumulator(0)
+    rows = training_rows(spark, np.ones(len(points)), points)
+    assert len(nearest_neighbours(rows, exact=exact, compared=compared).collect()) == 5 * len(points)
+    return compared.value
+
+
+def test_approximate_work_grows_linearly_and_exact_work_stays_a_small_share(spark):
+    statement = f"SELECT features FROM ({training.STANDARDIZED_FEATURES_SQL}) ORDER BY acct"
+    points = np.array(sql_rows(statement, data_folder("sf0.1")))[:, 0]
+    few, many = (compared_pairs(spark, points[:count], exact=False) for count in (1_000, 8_000))
+    assert many / few < 1.3 * 8
+    assert compared_pairs(spark, points[:8_000], exact=True) < 0.12 * 8_000**2
+
+
 def test_synthetic_rows_lie_between_true_neighbours(spark, folders):
     folder = folders["generated"]
     scaled = {acct: np.array(features) for acct, _, features in sql_rows(training.STANDARDIZED_FEATURES_SQL, folder)}

@@ -1,58 +1,56 @@
 """How far downstream of an alerted account each account lies."""
 
-from collections import defaultdict
+from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.operators.accounts import distinct_accounts
-from ledgerhound.operators.joins import SkewedRows, lookup, union_all
+from ledgerhound.operators.joins import SkewedRows, lookup
 from ledgerhound.workspace import materialize
 
+# Each shortening makes the links along a chain this many times twice as long.
+_DOUBLINGS = 3
+_MAX_LENGTH = 1 << 29
 
-def hops_from_alerts(
-    ledger: DataFrame, alerts: DataFrame, prune_every: int = 10, task_links: int = 200_000
-) -> DataFrame:
+
+def hops_from_alerts(ledger: DataFrame, alerts: DataFrame, shorten_every: int = 10) -> DataFrame:
     """The fewest ``hops`` from an alerted account, and the lowest ``source_acct`` at that distance.
 
-    A breadth-first search from all alerted accounts at once, with no limit on its depth. After each
-    ``prune_every`` hops the links into reached accounts are dropped. A long, thin tail would still
-    cost a job per hop, so once at most ``task_links`` remain, one task follows them to the end.
+    A search from all alerted accounts at once, with no limit on its depth: in each step the accounts
+    whose distance improved pass it on along their links. A long chain would cost a step per hop, so
+    after each ``shorten_every`` steps the links into settled accounts go and chains are bridged.
     """
-    links = materialize(ledger.selectExpr("from_acct AS acct", "to_acct AS peer").where("acct <> peer").distinct())
+    links = ledger.selectExpr("from_acct AS acct", "to_acct AS peer", "1 AS length").where("acct <> peer")
+    links = materialize(links.distinct())
     reached = frontier = materialize(distinct_accounts(alerts).selectExpr("acct", "0 AS hops", "acct AS source_acct"))
-    while True:
+    for steps in count(shorten_every, shorten_every):
         with SkewedRows(links, "acct") as by_sender:
-            for _ in range(prune_every):
-                paid = (
-                    by_sender.join(frontier)
-                    .groupBy(F.col("peer").alias("acct"))
-                    .agg((F.min("hops") + 1).alias("hops"), F.min("source_acct").alias("source_acct"))
-                )
-                frontier = materialize(paid.join(reached, "acct", "left_anti"))
+            for _ in range(shorten_every):
+                offers = _best(by_sender.join(frontier).selectExpr("peer AS acct", "hops + length AS hops", "source_acct"))
+                is_known = F.expr("acct = known_acct AND struct(known_hops, known_source) <= struct(hops, source_acct)")
+                known = reached.toDF("known_acct", "known_hops", "known_source")
+                frontier = materialize(offers.join(known, is_known, "left_anti"))
                 if frontier.isEmpty():
-                    return reached
+                    return _best(reached)
                 reached = reached.union(frontier)
-        reached = materialize(reached)
-        links = materialize(lookup(links, reached.selectExpr("acct AS peer"), "peer", "left_anti"))
-        if links.count() <= task_links:
-            rest = links.join(frontier, "acct", "left").groupBy().applyInArrow(_search_rest, reached.schema)
-            return union_all([reached, rest])
-
-
-def _search_rest(links: pa.Table) -> pa.Table:
-    """Finish the search over links into unreached accounts; those from the frontier have ``hops``."""
-    payees, frontier, hops = defaultdict(list), {}, 0
-    for link in links.to_pylist():
-        payees[link["acct"]].append(link["peer"])
-        if link["hops"] is not None:
-            frontier[link["acct"]], hops = link["source_acct"], link["hops"]
-    found = {}
-    while frontier:
-        hops += 1
-        offers = [(source, peer) for acct, source in frontier.items() for peer in payees[acct] if peer not in found]
-        # The lowest source comes last, and so stays.
-        frontier = {peer: source for source, peer in sorted(offers, reverse=True)}
-        found |= {acct: {"acct": acct, "hops": hops, "source_acct": source} for acct, source in frontier.items()}
-    return pa.Table.from_pylist(list(found.values()), links.select(["acct", "hops", "source_acct"]).schema)
+        reached = materialize(_best(reached))
+        settled = reached.where(F.col("hops") <= steps).selectExpr("acct AS peer")
+        links = materialize(lookup(links, settled, "peer", "left_anti"))
+        for _ in range(_DOUBLINGS):
+            links = materialize(_bridge(links, reached))
+
+
+def _best(paths: DataFrame) -> DataFrame:
+    best = F.min(F.struct("hops", "source_acct")).alias("best")
+    return paths.groupBy("acct").agg(best).select("acct", "best.*")
+
+
+def _bridge(links: DataFrame, reached: DataFrame) -> DataFrame:
+    """Let the links of an unreached account with only one payer start from that payer. No distance changes."""
+    payers = links.groupBy("peer").agg(F.count("*").alias("payers"), F.min("acct").alias("payer"), F.min("length"))
+    only = payers.where("payers = 1").drop("payers").toDF("acct", "payer", "before").join(reached, "acct", "left_anti")
+    bridged = lookup(links, only, "acct", "left")
+    bridged = bridged.selectExpr("coalesce(payer, acct) AS acct", "peer", "length + coalesce(before, 0) AS length")
+    # Around a ring that nothing leads into, links would double for ever.
+    return bridged.where(f"acct <> peer AND length < {_MAX_LENGTH}")

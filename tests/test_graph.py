@@ -19,6 +19,8 @@ LINKS = [
     *pairwise(["é", *CHAIN]),
     *pairwise(["a", *(f"rival-{number}" for number in range(14)), CHAIN[14]]),
     *(("hub", f"spoke-{number}") for number in range(150)),
+    *((f"{a}{step}", f"{b}{step + 1}") for step in range(6) for a in ("left", "right") for b in ("left", "right")),
+    *(("a", "left0"), ("left6", "detour-9"), *pairwise(["a", *(f"detour-{number}" for number in range(14))])),
     *[("～", "hub")] * 3,
     *(("～", "a"), ("\U0001f600", "hub"), ("spoke-1", "～"), ("upstream", "é"), ("a", "a"), ("ring-1", "ring-2")),
     *(("ring-2", "ring-1"), ("alone", "alone"), ("orphan", None), (None, "hub"), (None, None), ("", "ring-1")),
@@ -78,9 +80,14 @@ def test_distances(spark, tangle):
     assert sorted(network.alert_hop_distance(spark, tangle).collect()) == plain_distances(tangle)
 
 
-def test_distances_when_nothing_fits_one_task(spark, folders, without_broadcast):
+def test_bridged_chains_are_overtaken_by_shorter_paths(spark, tangle):
+    ledger, alerts, _ = read_inputs(spark, tangle)
+    assert sorted(hops_from_alerts(ledger, alerts, shorten_every=2).collect()) == plain_distances(tangle)
+
+
+def test_distances_through_salted_joins(spark, folders, without_broadcast):
     ledger, alerts, _ = read_inputs(spark, folders["generated"])
-    result = hops_from_alerts(ledger, alerts, prune_every=3, task_links=0)
+    result = hops_from_alerts(ledger, alerts, shorten_every=3)
     assert sorted(result.collect()) == plain_distances(folders["generated"])
 
 

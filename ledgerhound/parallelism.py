@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +40,8 @@ def concurrently(spark: SparkSession, actions: Sequence[Callable[[], object]]) -
     """Run independent Spark actions side by side and return their results in order.
 
     One action's stages then fill the executors that another leaves idle. All stay in the caller's
-    job group, so they can be cancelled together.
+    job group, so they can be cancelled together, and in its scratch scope.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -1,8 +1,20 @@
-"""Headed CSV files: reading them as text without changing a value, and in their row order."""
+"""Headed CSV files: reading them as text, in parallel, and either completely or not at all.
+
+Spark's CSV reader skips blank records, guesses its way past an unclosed quote, and reads a file in
+one task if values may span lines. So the files are read as lines, which any number of tasks can
+share, and split by column expressions. Only where a line ends inside quotes are they read again, to
+put the lines of such records back together.
+
+LF, CRLF and CR all end a record. A quote opens quoting only at the start of a field, quoting lasts
+until an undoubled quote, and any other quote is an ordinary character.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerhound.sources.files import Location
@@ -14,6 +26,11 @@ MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 # RFC 4180: an inner quote is doubled, and spaces belong to the value.
 DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+_QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"'
+_FIELD = rf'(?:{_QUOTED}|(?!"))([^,]*+)'
+# A file split: the lines that one task reads in order, and whose ``_id`` values are consecutive.
+_SPLIT = ("_file", "_start")
+
 
 class InputError(ValueError):
     """A mistake in what a job was given, such as an absent file or column."""
@@ -24,6 +41,13 @@ def unless_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Co
     return F.when(~text.isin(*markers), text)
 
 
+def split_record(text: Column) -> Column:
+    """The unquoted fields of a record whose quotes are all closed."""
+    inside, after = (F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G{_FIELD},"), part) for part in (1, 2))
+    unquoted = F.zip_with(inside, after, lambda quoted, rest: F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest))
+    return F.when(text.contains('"'), unquoted).otherwise(F.split(text, ","))
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -31,40 +55,162 @@ def read_csv(
     row_number: str | None = None,
     markers: Sequence[str] = MISSING_MARKERS,
 ) -> DataFrame:
-    """Read ``columns`` by name from a CSV file, or from a folder of files that share one header.
+    """A stored table of ``columns``, by name, from a CSV file or a folder of files that share one header.
 
+    Short records are padded with nulls. A blank line is a record only in a file of one column. An
+    unclosed quote or a record with too many fields raises :class:`InputError` with its file and line.
     ``row_number`` names a further column for each record's place, from 1, in file name order.
     """
     if not Location(spark, path).exists():
         raise InputError(f"The input file {path} does not exist")
-    records = spark.read.options(**DIALECT, **_line_options(spark, path)).csv(path, header=True, enforceSchema=False)
-    absent = [name for name in columns if name not in records.columns]
-    if absent:
-        raise InputError(f"{path} lacks the column(s) {', '.join(absent)}; its header is {records.columns}")
-    values = [unless_missing(F.col(name), markers).alias(name) for name in columns]
-    return records.select(*values) if row_number is None else _numbered(records, values, row_number)
-
-
-def _line_options(spark: SparkSession, path: str) -> dict:
-    """Read files whole only if a value spans lines or is a blank line; otherwise tasks share a file."""
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    if spark.read.text(path).where((quotes % 2 == 1) | line.rlike(r"\A[\x00-\x20]+\z")).isEmpty():
-        return {}
-    # Naming the line end stops the parser from rewriting the line breaks inside values.
-    header = spark.read.text(path, lineSep="\n").first().value
-    return {"multiLine": True, "lineSep": "\r\n" if header.endswith("\r") else "\n"}
-
-
-def _numbered(records: DataFrame, values: list[Column], name: str) -> DataFrame:
-    """Number records without sorting them: within a file split, their scan ids are consecutive."""
-    split = ["file_path", "file_block_start"]
-    place = [*(f"_metadata.{field}" for field in split), F.monotonically_increasing_id().alias(name)]
-    scanned = materialize(records.select(*place, *values))
-    # One row for each file split, which is no more than planning the scan took.
-    splits = scanned.groupBy(*split).agg(F.count("*").alias("rows"), F.max(name).alias("last_id")).toArrow()
-    splits = splits.sort_by([(field, "ascending") for field in split])
-    shift = splits["rows"].to_numpy().cumsum() - splits["last_id"].to_numpy()
-    shifts = records.sparkSession.createDataFrame(splits.select(split).append_column("_shift", [shift]))
-    shifted = scanned.join(F.broadcast(shifts), split).withColumn(name, F.col(name) + F.col("_shift"))
-    return shifted.drop(*split, "_shift")
+    lines = _read_lines(spark, path)
+    first = lines.where(~_is_blank()).select(split_record(F.col("_text"))).first()
+    layout = _Layout(first[0] if first else [], columns, markers)
+    if absent := [name for name in columns if name not in layout.header]:
+        raise InputError(f"{path} lacks the column(s) {', '.join(absent)}; its header is {layout.header}")
+
+    records = materialize(layout.parse(lines, "_opens", "_stays_open"))
+    splits = counted = _describe_splits(records)
+    if any(split.opens for split in splits):
+        records = _join_lines(lines, records, splits, layout)
+        counted = _describe_splits(records)
+    headers = _check(counted, splits)
+    records = records.where(F.col("_is_record") & ~F.col("_id").isin(list(headers.values())))
+    return records.select(*columns) if row_number is None else _numbered(records, counted, headers, row_number, columns)
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """The files' header, and what to take from their records."""
+
+    header: list[str]
+    columns: Sequence[str]
+    markers: Sequence[str]
+
+    def parse(self, records: DataFrame, *carried: Column | str) -> DataFrame:
+        fields = F.col("_fields")
+        values = (unless_missing(F.get(fields, self.header.index(name)), self.markers) for name in self.columns)
+        return records.withColumn("_fields", split_record(F.col("_text"))).select(
+            *(*_SPLIT, "_id", *carried),
+            (F.lit(len(self.header) == 1) | ~_is_blank()).alias("_is_record"),
+            (fields == F.lit(self.header)).alias("_is_header"),
+            (F.size(fields) > len(self.header)).alias("_is_long"),
+            *(value.alias(name) for name, value in zip(self.columns, values)),
+        )
+
+
+def _is_blank() -> Column:
+    return F.btrim("_text", F.lit(" \t")) == ""
+
+
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line, its ending, and whether it ends inside quotes if it starts outside them or inside them."""
+    line, text = F.col("_line"), F.col("_text")
+    ended = F.concat("value", F.lit("\n"))
+    pieces = F.when(ended.contains("\r"), F.regexp_extract_all(ended, F.lit(r"[^\r\n]*+(?:\r\n|\r|\n)"), 0))
+    ending = F.when(line.endswith("\r\n"), "\r\n").when(line.endswith("\r"), "\r").otherwise("\n")
+    is_closed = rf"\A(?:{_FIELD},)*+{_FIELD}\z"
+    return (
+        spark.read.text(path, lineSep="\n")
+        .select("_metadata.file_path", "_metadata.file_block_start", F.explode(pieces.otherwise(F.array(ended))))
+        .toDF(*_SPLIT, "_line")
+        .withColumns({"_id": F.monotonically_increasing_id(), "_ending": ending, "_text": F.replace(line, ending)})
+        .withColumn("_opens", text.contains('"') & ~text.rlike(is_closed))
+        .withColumn("_stays_open", ~text.contains('"') | ~F.concat(F.lit('"'), text).rlike(is_closed))
+    )
+
+
+def _describe_splits(records: DataFrame) -> list[Row]:
+    """One row for each file split in order, which is no more than planning the scan took."""
+    return sorted(
+        records.groupBy(F.col("_file").alias("file"), F.col("_start").alias("start"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("_id").alias("first_id"),
+            F.bool_or("_opens").alias("opens"),
+            F.count_if("_is_record").alias("records"),
+            *(F.min(F.when(F.col(f"_is_{kind}"), F.col("_id"))).alias(kind) for kind in ("record", "header", "long")),
+        )
+        .collect()
+    )
+
+
+def _check(splits: list[Row], splits_of_lines: list[Row]) -> dict[tuple, int]:
+    """Raise the first fault, if there is one, and give the ``_id`` of each file's header by its split."""
+    headers = {}
+    for _, own in groupby((split for split in splits if split.records), lambda split: split.file):
+        first, *later = own
+        if first.record != first.header:
+            raise _fault(splits_of_lines, first, first.record, "the header differs from that of the other files")
+        headers[first.file, first.start] = first.header
+        for split in (first, *later):
+            if split.long is not None:
+                raise _fault(splits_of_lines, split, split.long, "the record has more fields than the header")
+    return headers
+
+
+def _fault(splits: list[Row], at: Row, line_id: int, what: str) -> InputError:
+    *earlier, own = (split for split in splits if split.file == at.file and split.start <= at.start)
+    return InputError(f"{at.file}, line {sum(split.lines for split in earlier) + line_id - own.first_id + 1}: {what}")
+
+
+def _join_lines(lines: DataFrame, scanned: DataFrame, splits: list[Row], layout: _Layout) -> DataFrame:
+    """The records of files in which some span several lines."""
+    followed = _follow_quotes(_with_each_split(lines, _find_states(scanned, splits)))
+    is_piece = F.col("_starts_inside") | F.col("_ends_inside")
+    piece = F.concat("_text", F.when(F.col("_ends_inside"), F.col("_ending")).otherwise(""))
+    span = F.col("_earlier_spans") + F.col("_spans")
+    stored = materialize(layout.parse(followed, F.when(is_piece, piece).alias("_piece"), span.alias("_span")))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("_start", "_id", "_piece")))["_piece"], "")
+    spans = stored.where("_piece IS NOT NULL").groupBy("_span")
+    joined = spans.agg(F.min(F.struct(*_SPLIT, "_id")).alias("first"), text.alias("_text")).select("first.*", "_text")
+    single = stored.where("_piece IS NULL").drop("_piece", "_span")
+    return single.union(materialize(layout.parse(joined))).withColumn("_opens", F.lit(False))
+
+
+def _follow_quotes(lines: DataFrame) -> DataFrame:
+    """Mark the lines that start and end inside quotes, given whether their split is ``_entered_inside``.
+
+    A line either settles the state, or keeps or flips whatever it was. ``_spans`` counts the records
+    of several lines that have begun in the split.
+    """
+    in_order = Window.partitionBy(*_SPLIT, "_entered_inside").orderBy("_id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    settled = F.last(F.expr("CASE WHEN _opens = _stays_open THEN _opens <> _flipped END"), ignorenulls=True)
+    return (
+        lines.withColumn("_flipped", F.count_if(F.expr("_opens AND NOT _stays_open")).over(so_far) % 2 == 1)
+        .withColumn("_ends_inside", F.coalesce(settled.over(so_far), "_entered_inside") != F.col("_flipped"))
+        .withColumn("_starts_inside", F.coalesce(F.lag("_ends_inside").over(in_order), "_entered_inside"))
+        .withColumn("_spans", F.count_if(F.expr("_ends_inside AND NOT _starts_inside")).over(so_far))
+    )
+
+
+def _find_states(scanned: DataFrame, splits: list[Row]) -> list[dict]:
+    """Whether each split is entered inside quotes. Tasks follow both cases, and the outcomes are chained."""
+    either = scanned.where("_opens OR NOT _stays_open").withColumn("_entered_inside", F.explode(F.lit([False, True])))
+    last_opening = F.max(F.expr("CASE WHEN _ends_inside AND NOT _starts_inside THEN _id END"))
+    ends = _follow_quotes(either).groupBy(*_SPLIT, "_entered_inside")
+    ends = {row[:3]: row[3:] for row in ends.agg(F.max_by("_ends_inside", "_id"), F.max("_spans"), last_opening).collect()}
+    states, earlier_spans = [], 0
+    for file, own in groupby(splits, lambda split: split.file):
+        inside, opening = False, None
+        for split in own:
+            states.append({"_file": file, "_start": split.start, "_entered_inside": inside, "_earlier_spans": earlier_spans})
+            inside, spans, opened_at = ends.get((file, split.start, inside), (inside, 0, None))
+            earlier_spans, opening = earlier_spans + spans, (split, opened_at) if spans else opening
+        if inside:
+            raise _fault(splits, *opening, "a quote is never closed")
+    return states
+
+
+def _numbered(records: DataFrame, splits: list[Row], headers: dict, name: str, columns: Sequence[str]) -> DataFrame:
+    offsets, earlier = [], 0
+    for split in splits:
+        offsets.append({"_file": split.file, "_start": split.start, "_earlier": earlier})
+        earlier += split.records - ((split.file, split.start) in headers)
+    place = F.col("_earlier") + F.row_number().over(Window.partitionBy(*_SPLIT).orderBy("_id"))
+    return materialize(_with_each_split(records, offsets).select(place.alias(name), *columns))
+
+
+def _with_each_split(rows: DataFrame, facts: list[dict]) -> DataFrame:
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(pa.Table.from_pylist(facts))), list(_SPLIT))

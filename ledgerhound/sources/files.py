@@ -1,7 +1,6 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
 import uuid
-from collections.abc import Iterable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -38,14 +37,17 @@ class Location:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes())
 
-    def write(self, content: bytes, followed_by: Iterable["Location"] = ()) -> None:
-        """Set the file's content to ``content`` and then the bytes of the files ``followed_by``."""
-        copy = getattr(self._spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
-        with closing(self._system.create(self._path, True)) as target:
+    def write(self, content: bytes) -> None:
+        """Create a file with this content."""
+        with closing(self._system.create(self._path, False)) as target:
             target.write(content)
-            for part in followed_by:
-                with closing(part._system.open(part._path)) as source:
-                    copy(source, target, 1 << 20, False)
+
+    def move_to(self, path: str) -> None:
+        """Rename a file or folder to a path on the same file system that does not exist yet."""
+        target = Location(self._spark, path)
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"Cannot move {self.path} to {path}")
 
 
 class TemporaryFolder(Location):

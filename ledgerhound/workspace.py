@@ -47,9 +47,12 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, now, and return a frame that reads the stored result."""
-    return _store(rows, scratch_path(rows.sparkSession, "step"))
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once, now, and return a frame that reads the stored result.
+
+    A result that has to outlive the current scope can go to an empty ``folder`` made before it.
+    """
+    return _store(rows, folder or scratch_path(rows.sparkSession, "step"))
 
 
 @contextmanager

@@ -1,9 +1,10 @@
 """Reading CSV inputs and writing results. The odd values are made up for the tests."""
 
 import csv
+import random
+from itertools import batched
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerhound.sources.csv_files import InputError, read_csv
 from ledgerhound.sources.csv_inputs import describe_inputs, load_csv_inputs
@@ -23,7 +24,8 @@ MULTILINE_VALUES = ["two\nlines", "windows\r\nbreak", "lone\rreturn", "\n", 'quo
 def test_values_survive_unchanged(spark, tmp_path, values, line_end):
     rows = [("b", "extra", "a"), *((value, "x", value) for value in values), ("", "", ""), ("N/A", "", "None")]
     path = write_csv(tmp_path / "values.csv", rows, line_end, encoding="utf-8-sig")
-    assert read_csv(spark, path, ["a", "b"]).collect() == [(value, value) for value in values] + [(None, None)] * 2
+    in_order = read_csv(spark, path, ["a", "b"], row_number="ord").orderBy("ord").drop("ord")
+    assert in_order.collect() == [(value, value) for value in values] + [(None, None)] * 2
 
 
 def test_a_single_column_keeps_its_blank_and_missing_values(spark, tmp_path):
@@ -32,15 +34,67 @@ def test_a_single_column_keeps_its_blank_and_missing_values(spark, tmp_path):
     assert rows == [(1, "b"), (2, None), (3, " "), (4, "acct"), (5, "a")]
 
 
-def test_a_large_file_is_read_by_many_tasks_and_keeps_its_order(spark, tmp_path):
-    ids = [str(number * 7_919 % 3_001) for number in range(3_000)]
-    path = write_csv(tmp_path / "list.csv", [["acct"], *zip(ids)])
+@pytest.mark.parametrize(
+    "content, expected",
+    [
+        ("a\nb\n\nc\n", [("b",), (None,), ("c",)]),
+        ('a,b\r\n1,"x\ny"\r\n2,p\n3,q\n4,r\r\n', [("1", "x\ny"), ("2", "p"), ("3", "q"), ("4", "r")]),
+        ("\n \na,b,a\r1\r\r \t\n,\n2,3,4", [("1", None), (None, None), ("2", "3")]),
+        ('a,b\n5" disk,"x"y"z\n"",""""\n', [('5" disk', 'xy"z'), (None, '"')]),
+    ],
+    ids=["blank record", "mixed line ends", "blank lines and short records", "ordinary quotes"],
+)
+def test_no_record_is_lost_or_invented(spark, tmp_path, content, expected):
+    (tmp_path / "file.csv").write_bytes(content.encode())
+    rows = read_csv(spark, str(tmp_path / "file.csv"), ["a", "b"][: len(expected[0])], row_number="ord").collect()
+    assert sorted(rows) == [(place, *values) for place, values in enumerate(expected, 1)]
+
+
+@pytest.fixture
+def small_splits(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
-    try:
-        assert read_csv(spark, path, ["acct"]).select(F.spark_partition_id()).distinct().count() > 5
-        assert sorted(read_csv(spark, path, ["acct"], row_number="ord").collect()) == list(enumerate(ids, 1))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("odd_value", ["plain", '5" disk'])
+def test_a_large_file_is_read_by_many_tasks_and_keeps_its_order(spark, tmp_path, small_splits, odd_value):
+    ids = [odd_value, *(str(number * 7_919 % 3_001) for number in range(3_000))]
+    path = tmp_path / "list.csv"
+    path.write_text("\n".join(["acct", *ids]))
+    assert len(read_csv(spark, str(path), ["acct"]).inputFiles()) == -(-path.stat().st_size // 1_500)
+    assert sorted(read_csv(spark, str(path), ["acct"], row_number="ord").collect()) == list(enumerate(ids, 1))
+
+
+def test_values_may_span_lines_and_tasks(spark, tmp_path, small_splits, uncoalesced):
+    chance = random.Random(1)
+    values = ["x" + "".join(chance.choices('ab,""\n\n\r ', k=chance.randint(0, 12))) for _ in range(1_500)]
+    values[700] = "a long value\n" * 600
+    rows = list(batched(values, 2))
+    for name, own in (("1.csv", rows[:500]), ("2.csv", []), ("3.csv", rows[500:])):
+        write_csv(tmp_path / name, [("a", "b"), *own], "\r\n")
+    assert len(read_csv(spark, str(tmp_path), ["a", "b"]).inputFiles()) > 8
+    numbered = read_csv(spark, str(tmp_path), ["a", "b"], row_number="ord")
+    assert sorted(numbered.collect()) == [(place, *row) for place, row in enumerate(rows, 1)]
+
+
+@pytest.mark.parametrize(
+    "place, line, fault",
+    [(8, '1,"open', "a quote is never closed"), (900, "1,2,3", "the record has more fields than the header")],
+)
+def test_a_malformed_file_is_refused_with_its_line(spark, tmp_path, small_splits, place, line, fault):
+    lines = ["a,b", '1,"two', 'lines"', *["1,2"] * 1_000]
+    lines[place - 1] = line
+    (tmp_path / "bad.csv").write_text("\n".join(lines))
+    with pytest.raises(InputError, match=f"bad.csv, line {place}: {fault}"):
+        read_csv(spark, str(tmp_path / "bad.csv"), ["a"])
+
+
+def test_the_files_of_a_folder_must_share_their_header(spark, tmp_path):
+    for name, header in (("1.csv", "ab"), ("2.csv", "ba")):
+        write_csv(tmp_path / name, [header, "12"])
+    with pytest.raises(InputError, match="line 1: the header differs"):
+        read_csv(spark, str(tmp_path), ["a"])
 
 
 def test_an_absent_file_or_column_is_named(spark, tmp_path):
@@ -66,21 +120,37 @@ def test_loading_stores_and_describes_three_tables(spark, tmp_path):
         load_csv_inputs(spark, str(tmp_path), str(tmp_path / "tables"))
 
 
-@pytest.mark.parametrize("name", ["result.csv", "result"])
-def test_a_result_keeps_its_order_and_replaces_the_last(spark, tmp_path, uncoalesced, name):
-    path = str(tmp_path / name)
-    write_result(spark.range(500).selectExpr("id AS ord", "'earlier' AS acct", "1 AS label"), path)
+@pytest.mark.parametrize("single_file", [True, False])
+def test_a_result_keeps_its_order_and_replaces_the_last(spark, tmp_path, uncoalesced, single_file):
+    (tmp_path / "notes.txt").write_text("not ours")
+    write_result(spark.range(500).selectExpr("id AS ord", "'earlier' AS acct", "1 AS label"), str(tmp_path))
     ids = [*ONE_LINE_VALUES, *MULTILINE_VALUES, None, "NA", "acct", *map(str, range(40))]
     rows = [(place * 2**33, acct, place % 2) for place, acct in enumerate(ids)]
-    written = write_result(spark.createDataFrame(rows[::-1], "ord long, acct string, label int"), path)
-    assert (written.rows, written.alerts) == (len(ids), len(ids) // 2)
-    assert sorted(read_result(spark, path).collect()) == [(place, *row[1:]) for place, row in enumerate(rows, 1)]
-    if name.endswith(".csv"):
-        with open(path, newline="", encoding="utf-8") as file:
-            assert list(csv.reader(file)) == [["acct", "label"], *([acct or "", str(label)] for _, acct, label in rows)]
-
-
-@pytest.mark.parametrize("name", ["result.csv", "result"])
-def test_an_empty_result_has_its_header(spark, tmp_path, name):
-    write_result(spark.range(0).selectExpr("id AS ord", "'a' AS acct", "1 AS label"), str(tmp_path / name))
-    assert read_result(spark, str(tmp_path / name)).collect() == []
+    table = spark.createDataFrame(rows[::-1], "ord long, acct string, label int")
+    written = write_result(table, str(tmp_path), single_file)
+    assert written == (str(tmp_path / "result.csv"), len(ids), len(ids) // 2)
+    numbered = [(place, *row[1:]) for place, row in enumerate(rows, 1)]
+    assert sorted(read_result(spark, str(tmp_path)).collect()) == numbered
+
+    records = []
+    for part in [tmp_path / "result.csv"] if single_file else sorted(tmp_path.glob("result.csv/part-*")):
+        with open(part, newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    assert records == [{"acct": acct or "", "label": str(label)} for _, acct, label in rows]
+    assert sorted(path.name for path in tmp_path.glob("[!.]*")) == ["_replaced", "notes.txt", "result.csv"]
+
+
+def test_a_failed_write_leaves_the_earlier_result(spark, tmp_path):
+    for count in (5, 3):
+        write_result(spark.range(count).selectExpr("id AS ord", "string(id) AS acct", "1 AS label"), str(tmp_path))
+    failing = spark.range(9).selectExpr("id AS ord", "string(raise_error('made up')) AS acct", "1 AS label")
+    with pytest.raises(Exception, match="made up"):
+        write_result(failing, str(tmp_path), single_file=True)
+    plainly_read = spark.read.csv(str(tmp_path / "result.csv"), header=True).orderBy("_metadata.file_name", "acct")
+    assert plainly_read.collect() == [(acct, "1") for acct in "012"]
+
+
+@pytest.mark.parametrize("single_file", [True, False])
+def test_an_empty_result_has_its_header(spark, tmp_path, single_file):
+    write_result(spark.range(0).selectExpr("id AS ord", "'a' AS acct", "1 AS label"), str(tmp_path), single_file)
+    assert read_result(spark, str(tmp_path)).collect() == []

@@ -6,17 +6,21 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound import queries
 from ledgerhound.models.forest import Forest
 from ledgerhound.models.forest_model import StoredForest
+from ledgerhound.models.tree import DecisionTree
 from ledgerhound.plans.alert_register import AlertRegister
 from ledgerhound.plans.feature_store import FeatureStore, store_features
 from ledgerhound.plans.prediction import predict_from_csv
 from ledgerhound.plans.presets import PRESETS, Preset
 from ledgerhound.plans.training import train_and_store
+from ledgerhound.rules import LedgerRules
 from ledgerhound.session import build_session
 from ledgerhound.sources.csv_files import InputError
 from ledgerhound.sources.csv_inputs import describe_inputs, load_csv_inputs
@@ -26,9 +30,16 @@ from ledgerhound.streaming import jobs
 from ledgerhound.streaming.io import Sink, read_ledger_stream
 
 
-def predict(spark: SparkSession, csv_folder: str, result: str, preset: str = "balanced") -> None:
-    """Label the watchlist from three CSV inputs. A result path ending in .csv gets a single file."""
-    predict_from_csv(spark, csv_folder, result, find_preset(preset))
+def predict(
+    spark: SparkSession,
+    csv_folder: str,
+    result_folder: str,
+    preset: str = "balanced",
+    single_file: bool = False,
+    times_with_colons: bool = False,
+) -> None:
+    """Label the watchlist from three CSV inputs, into result.csv: a folder of ordered parts, or a single file."""
+    predict_from_csv(spark, csv_folder, result_folder, find_preset(preset, times_with_colons), single_file)
 
 
 def load(spark: SparkSession, csv_folder: str, tables: str) -> None:
@@ -45,22 +56,28 @@ def query(spark: SparkSession, name: str, tables: str, output: str = "") -> None
         result.show()
 
 
-def features(spark: SparkSession, tables: str, store: str, preset: str = "balanced") -> None:
+def features(
+    spark: SparkSession, tables: str, store: str, preset: str = "balanced", times_with_colons: bool = False
+) -> None:
     """Build a preset's feature table and store it in place of the earlier one."""
-    store_features(find_preset(preset).features(read_inputs(spark, tables)), store)
+    store_features(find_preset(preset, times_with_colons).features(read_inputs(spark, tables)), store)
 
 
-def train(spark: SparkSession, tables: str, model: str, preset: str = "balanced") -> None:
+def train(
+    spark: SparkSession, tables: str, model: str, preset: str = "balanced", times_with_colons: bool = False
+) -> None:
     """Fit a preset's forest and store it."""
-    chosen = find_preset(preset)
-    if not isinstance(chosen.classifier, Forest):
-        raise InputError(f"Only a plain forest can be stored, and the classifier of {preset} is not one")
+    chosen = find_preset(preset, times_with_colons)
+    if not isinstance(chosen.classifier, Forest | DecisionTree):
+        raise InputError(f"Only a plain forest or tree can be stored, and the classifier of {preset} is not one")
     train_and_store(read_inputs(spark, tables), chosen, model)
 
 
-def score(spark: SparkSession, tables: str, model: str, output: str, preset: str = "balanced") -> None:
+def score(
+    spark: SparkSession, tables: str, model: str, output: str, preset: str = "balanced", times_with_colons: bool = False
+) -> None:
     """Score all accounts of a preset's feature table with a stored forest, into a new Parquet table."""
-    table = find_preset(preset).features(read_inputs(spark, tables))
+    table = find_preset(preset, times_with_colons).features(read_inputs(spark, tables))
     StoredForest.load(spark, model).score_table(table).write.parquet(output)
 
 
@@ -69,9 +86,10 @@ def ingest_exports(spark: SparkSession, tables: str, store: str) -> None:
     ExportLedger(spark, store).ingest(read_table(spark, tables, EXPORTS))
 
 
-def merge_exports(spark: SparkSession, tables: str, store: str) -> None:
+def merge_exports(spark: SparkSession, tables: str, store: str, times_with_colons: bool = False) -> None:
     """Bring a stored feature table up to date with new deliveries of ledger files."""
-    FeatureStore(spark, store, read_inputs(spark, tables)).merge(read_table(spark, tables, EXPORTS))
+    rules = LedgerRules(times_with_colons=times_with_colons)
+    FeatureStore(spark, store, read_inputs(spark, tables), rules).merge(read_table(spark, tables, EXPORTS))
 
 
 def register_alerts(spark: SparkSession, tables: str, store: str) -> None:
@@ -80,15 +98,23 @@ def register_alerts(spark: SparkSession, tables: str, store: str) -> None:
 
 
 def stream(
-    spark: SparkSession, job: str, arrivals: str, store: str, tables: str = ".", model: str = "", interval: str = ""
+    spark: SparkSession,
+    job: str,
+    arrivals: str,
+    store: str,
+    tables: str = ".",
+    model: str = "",
+    interval: str = "",
+    times_with_colons: bool = False,
 ) -> None:
     """Run or resume a streaming job: ingest, features, contacts, watchlist or scores."""
     ledger, sink = read_ledger_stream(spark, arrivals), Sink(store, interval)
+    rules = LedgerRules(times_with_colons=times_with_colons)
     starters = {
-        "ingest": lambda: jobs.ingest_ledger(ledger, sink),
+        "ingest": lambda: jobs.ingest_ledger(ledger, sink, rules),
         "features": lambda: jobs.track_account_features(ledger, sink),
         "contacts": lambda: jobs.notify_alert_contacts(ledger, read_table(spark, tables, ALERTS), sink),
-        "watchlist": lambda: jobs.monitor_watchlist(ledger, read_table(spark, tables, WATCHLIST), sink),
+        "watchlist": lambda: jobs.monitor_watchlist(ledger, read_table(spark, tables, WATCHLIST), sink, rules),
         "scores": lambda: jobs.rescore_watchlist(ledger, read_table(spark, tables, WATCHLIST), model, sink),
     }
     _choose("job", job, starters)().finish()
@@ -97,9 +123,12 @@ def stream(
 COMMANDS = (predict, load, query, features, train, score, ingest_exports, merge_exports, register_alerts, stream)
 
 
-def find_preset(name: str) -> Preset:
+def find_preset(name: str, times_with_colons: bool = False) -> Preset:
     """A built-in preset by name, or your own as ``module:function``, a function that returns one."""
-    return pkgutil.resolve_name(name)() if ":" in name else _choose("preset", name, PRESETS)
+    preset = pkgutil.resolve_name(name)() if ":" in name else _choose("preset", name, PRESETS)
+    if not times_with_colons:
+        return preset
+    return replace(preset, features=partial(preset.features, rules=LedgerRules(times_with_colons=True)))
 
 
 def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -134,7 +163,8 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.default is parameter.empty:
                 options.add_argument(parameter.name)
             else:
-                options.add_argument(f"--{parameter.name}", default=parameter.default)
+                action = "store_true" if parameter.default is False else "store"
+                options.add_argument(f"--{parameter.name.replace('_', '-')}", action=action, default=parameter.default)
     return parser
 
 

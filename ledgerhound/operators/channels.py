@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhound.functions.numbers import or_zero
 from ledgerhound.functions.sides import SIDES, on_side
 from ledgerhound.operators.joins import with_group_aggregates
 from ledgerhound.rules import DEFAULT_RULES, LedgerRules
@@ -23,10 +22,9 @@ def channel_bit(rules: LedgerRules = DEFAULT_RULES) -> Column:
     return F.shiftright(F.call_function("shiftleft", F.lit(1).cast("long"), place), 1)
 
 
-def usual_channel_counts() -> list[Column]:
-    """How many usual channels each side uses, from the legs' ``channel_bit``, with no distinct step."""
-    bits = {side: F.bit_or(on_side(side, "channel_bit")) for side in SIDES}
-    return [or_zero(F.bit_count(bits[side])).alias(f"usual_channels_{side}") for side in SIDES]
+def usual_channels() -> list[Column]:
+    """The usual channels that each side uses, as the union of the legs' ``channel_bit``, with no distinct step."""
+    return [F.bit_or(on_side(side, "channel_bit")).alias(f"usual_channels_{side}") for side in SIDES]
 
 
 def break_down_channels(legs: DataFrame) -> DataFrame:

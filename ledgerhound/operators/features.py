@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerhound.functions.numbers import finite_or_zero, or_zero, ratio
 from ledgerhound.functions.sides import RECV, SEND, SIDES
 from ledgerhound.operators import measures
-from ledgerhound.operators.channels import channel_bit, count_channels, usual_channel_counts
+from ledgerhound.operators.channels import channel_bit, count_channels, usual_channels
 from ledgerhound.operators.counterparties import between_accounts, summarize_counterparties, total_pairs
 from ledgerhound.operators.joins import union_all
 from ledgerhound.operators.ledger import flag_transfers, to_legs, type_transfers
@@ -80,14 +81,8 @@ BEHAVIOUR_FEATURES = (
 def basic_features(inputs: Inputs, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """The eight amount features of every ledger account, from one scan and one shuffle."""
     legs = to_legs(type_transfers(inputs.ledger, rules, skip_unreadable_amounts=True))
-    return amount_features(legs, acct_type=measures.lowest_type(rules))
-
-
-def amount_features(legs: DataFrame, **further: Column) -> DataFrame:
-    """The eight amount features per account, 0 where undefined, and any ``further`` aggregates."""
-    named = [column.alias(name) for name, column in further.items()]
-    stats = legs.groupBy("acct").agg(*measures.amount_stats(SEND), *measures.amount_stats(RECV), *named)
-    return stats.select("acct", *(or_zero(name).alias(name) for name in AMOUNT_FEATURES), *further)
+    stats = [*measures.amount_stats(SEND), *measures.amount_stats(RECV), measures.lowest_type(rules)]
+    return legs.groupBy("acct").agg(*stats).select("acct", *AMOUNT_FEATURES, "acct_type").fillna(0)
 
 
 def balanced_features(inputs: Inputs, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
@@ -106,13 +101,10 @@ def behaviour_features(
 ) -> DataFrame:
     """The table of :func:`balanced_features` from typed transfers, separately for each value of ``by``.
 
-    Accounts in ``listed`` get a row even without transfers. Gaps are filled after the ratios are
-    derived, so an account that never receives has flow ratios of 0. To compute some accounts only,
-    pass their transfers with the whole ledger's ``ledger_mean`` and the ``side`` that they are on.
+    Accounts in ``listed`` get a row even without transfers, and one that never receives has flow
+    ratios of 0.
     """
-    profile = profile_accounts(transfers, listed, rules, by)
-    derived = profile.withColumns(flow_ratios() | sending_rhythm() | sending_shares())
-    return _in_feature_order(derived, by).fillna({"acct_type": rules.home_bank})
+    return LedgerSummary.of(transfers, listed, rules, by).features(rules, by)
 
 
 def smote_features(inputs: Inputs, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
@@ -122,44 +114,58 @@ def smote_features(inputs: Inputs, rules: LedgerRules = DEFAULT_RULES) -> DataFr
     days, and gaps are filled with 0 before the ratios are derived.
     """
     transfers = type_transfers(inputs.ledger, rules, skip_unreadable_amounts=True)
-    profile = profile_accounts(transfers, rules=replace(rules, small_floor=None))
+    profile = LedgerSummary.of(transfers, rules=replace(rules, small_floor=None)).profile()
     filled = profile.fillna(0, ["total_send_amt", "total_recv_amt", "first_send_date", "last_send_date"])
     return _in_feature_order(filled.withColumns(flow_ratios() | sending_rhythm(extra_days=1) | sending_shares()))
 
 
-def profile_accounts(
-    transfers: DataFrame,
-    listed: DataFrame | None = None,
-    rules: LedgerRules = DEFAULT_RULES,
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """The 36 directly aggregated features and the type of each account; null where undefined.
-
-    Everything that adds up shares one aggregation. Counterparties and the few unusual channels need a
-    distinct step of their own, and arrive partitioned by account, so the joins add no shuffle.
-    """
-    key = [*by, "acct"]
-    legs = to_legs(flag_transfers(transfers, rules).withColumn("channel_bit", channel_bit(rules)))
-    mentions = legs if listed is None else union_all([legs, listed])
-    activity = mentions.groupBy(*key).agg(
-        *measures.amount_stats(SEND),
-        *measures.amount_stats(RECV),
-        *measures.timing_counts(),
-        *measures.category_counts(),
-        *measures.activity_dates(),
-        *measures.size_counts(),
-        *usual_channel_counts(),
-        measures.lowest_type(rules),
-    )
-    pairs = total_pairs(between_accounts(transfers), [*by, "side"] if "side" in transfers.columns else by)
-    counterparties = summarize_counterparties(pairs, by=by)
-    unusual_channels = count_channels(legs.where(~F.col("channel_type").isin(*rules.channel_codes)), by)
-    channels = {
-        f"channel_diversity_{side}": or_zero(f"channel_diversity_{side}") + F.col(f"usual_channels_{side}")
-        for side in SIDES
-    }
-    profile = activity.join(counterparties, key, "left").join(unusual_channels, key, "left").withColumns(channels)
-    return profile.drop(*(f"usual_channels_{side}" for side in SIDES))
+class LedgerSummary(NamedTuple):
+    """All that the features need of some transfers: totals per account and pair, and unusual channels."""
+
+    activity: DataFrame
+    pairs: DataFrame
+    channels: DataFrame
+
+    @classmethod
+    def of(
+        cls,
+        transfers: DataFrame,
+        listed: DataFrame | None = None,
+        rules: LedgerRules = DEFAULT_RULES,
+        by: Sequence[str] = (),
+    ) -> "LedgerSummary":
+        """Summarise typed transfers. Everything that adds up shares one aggregation."""
+        legs = to_legs(flag_transfers(transfers, rules).withColumn("channel_bit", channel_bit(rules)))
+        mentions = legs if listed is None else union_all([legs, listed])
+        activity = mentions.groupBy(*by, "acct").agg(
+            *measures.amount_stats(SEND),
+            *measures.amount_stats(RECV),
+            *measures.timing_counts(),
+            *measures.category_counts(),
+            *measures.activity_dates(),
+            *measures.size_counts(),
+            *usual_channels(),
+            measures.lowest_type(rules),
+        )
+        unusual = legs.where(~F.col("channel_type").isin(*rules.channel_codes))
+        channels = unusual.select(*by, "acct", "side", "channel_type").distinct()
+        return cls(activity, total_pairs(between_accounts(transfers), by), channels)
+
+    def profile(self, by: Sequence[str] = ()) -> DataFrame:
+        """The 36 directly aggregated features and the type of each account; null where undefined.
+
+        Counterparties and channels arrive partitioned by account, so the joins add no shuffle.
+        """
+        key = [*by, "acct"]
+        joined = self.activity.join(summarize_counterparties(self.pairs, by=by), key, "left")
+        usual = {side: or_zero(F.bit_count(f"usual_channels_{side}")) for side in SIDES}
+        channels = {f"channel_diversity_{side}": or_zero(f"channel_diversity_{side}") + usual[side] for side in SIDES}
+        return joined.join(count_channels(self.channels, by), key, "left").withColumns(channels)
+
+    def features(self, rules: LedgerRules = DEFAULT_RULES, by: Sequence[str] = ()) -> DataFrame:
+        """The main feature table. Gaps are filled after the ratios are derived."""
+        derived = self.profile(by).withColumns(flow_ratios() | sending_rhythm() | sending_shares())
+        return _in_feature_order(derived, by).fillna({"acct_type": rules.home_bank})
 
 
 def flow_ratios() -> dict[str, Column]:

@@ -32,6 +32,25 @@ def amount_stats(side: str) -> list[Column]:
     ]
 
 
+def merged_amount_stats(side: str) -> list[Column]:
+    """:func:`amount_stats` of two sets of legs together, from a row with those of each set."""
+    count = F.col(f"{side}_count")
+    total, mean, spread, most, least = (
+        F.when(count > 0, F.col(f"{stat}_{side}_amt")) for stat in ("total", "avg", "std", "max", "min")
+    )
+    both, larger = F.sum(count), F.max(count)
+    between_sets = (F.max(mean) - F.min(mean)) ** 2 * larger * F.try_divide(both - larger, both)
+    variance = F.try_divide(F.sum(or_zero(spread) ** 2 * (count - 1)) + between_sets, both - 1)
+    return [
+        money_sum(total).alias(f"total_{side}_amt"),
+        F.try_divide(money_sum(total), both).alias(f"avg_{side}_amt"),
+        (F.sqrt(variance) * (F.max(most) > F.min(least)).cast("double")).alias(f"std_{side}_amt"),
+        F.max(most).alias(f"max_{side}_amt"),
+        F.min(least).alias(f"min_{side}_amt"),
+        both.alias(f"{side}_count"),
+    ]
+
+
 def volume(side: str) -> list[Column]:
     """The number of one side's legs and their total amount, both 0 if there are none."""
     total = or_zero(money_sum(on_side(side, "txn_amt")))

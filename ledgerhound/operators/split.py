@@ -101,7 +101,7 @@ def snapshot_accounts(
     """
     cutoffs = F.lit(sorted(set(cutoff_days))).cast("array<bigint>")
     histories = (
-        parse_transfers(ledger)
+        parse_transfers(ledger, rules)
         .fillna(0, ["txn_amt", "txn_time"])
         .withColumn("cutoff_day", F.explode(cutoffs))
         .where("txn_date <= cutoff_day")

@@ -5,6 +5,7 @@ A job that dies half-way therefore leaves the earlier state readable, and nothin
 """
 
 import json
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -19,6 +20,15 @@ from ledgerhound.sources.files import Location
 FULL = "full"
 CHANGES = "changes"
 
+_MERGED = "after"
+# Markers are kept in folders of this many numbers, so that finding the newest never lists them all.
+_MARKERS_PER_FOLDER = 256
+
+
+def merged_after(number: int) -> str:
+    """The kind of a version that takes the place of all those after ``number``."""
+    return f"{_MERGED}{number}"
+
 
 class Version(NamedTuple):
     """A ``FULL`` version supersedes all up to its number; a ``CHANGES`` version adds to them."""
@@ -27,6 +37,13 @@ class Version(NamedTuple):
     kind: str
     path: str
 
+    @property
+    def builds_on(self) -> int:
+        """The highest number that this version does not supersede."""
+        if self.kind == CHANGES:
+            return self.number - 1
+        return 0 if self.kind == FULL else int(self.kind.removeprefix(_MERGED))
+
 
 class VersionedFolder:
     """Numbered, immutable versions below one path, for one writer at a time."""
@@ -37,17 +54,11 @@ class VersionedFolder:
 
     def current(self) -> list[Version]:
         """The versions that make up the present state, oldest first. All others can be deleted."""
-        versions = []
-        for name in Location(self.spark, f"{self.path}/_committed").names():
-            number, kind, _ = name.split("-")
-            if kind == FULL:
-                versions.clear()
-            versions.append(Version(int(number), kind, f"{self.path}/{name}"))
-        return versions
+        return list(self._newest_first())[::-1]
 
     def last_number(self) -> int:
         """The number of the newest version; 0 if there is none."""
-        return max((version.number for version in self.current()), default=0)
+        return next((version.number for version in self._newest_first()), 0)
 
     def newest(self) -> Version:
         versions = self.current()
@@ -58,9 +69,22 @@ class VersionedFolder:
     @contextmanager
     def new_version(self, kind: str = FULL, number: int | None = None) -> Iterator[str]:
         """Yield a fresh path to write to, and commit it if the block succeeds."""
-        name = f"{number or self.last_number() + 1:012d}-{kind}-{uuid.uuid4().hex[:12]}"
+        number = number or self.last_number() + 1
+        name = f"{number:012d}-{kind}-{uuid.uuid4().hex[:12]}"
         yield f"{self.path}/{name}"
-        Location(self.spark, f"{self.path}/_committed/{name}").touch()
+        Location(self.spark, f"{self.path}/_committed/{number - number % _MARKERS_PER_FOLDER:012d}/{name}").touch()
+
+    def _newest_first(self) -> Iterator[Version]:
+        wanted = math.inf
+        for folder in reversed(Location(self.spark, f"{self.path}/_committed").names()):
+            if wanted and int(folder) <= wanted:
+                # Of two versions with one number, the full one sorts last.
+                for name in reversed(Location(self.spark, f"{self.path}/_committed/{folder}").names()):
+                    number, kind, _ = name.split("-")
+                    if int(number) <= wanted:
+                        version = Version(int(number), kind, f"{self.path}/{name}")
+                        wanted = version.builds_on
+                        yield version
 
 
 class KeyedTable:

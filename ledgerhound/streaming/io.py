@@ -3,13 +3,14 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerhound.session import default_settings
+from ledgerhound.sources.csv_files import InputError
 from ledgerhound.sources.tables import LEDGER, SCHEMAS
-from ledgerhound.sources.versioned import CHANGES, KeyedTable, VersionedFolder
-from ledgerhound.workspace import scratch_scope
+from ledgerhound.sources.versioned import KeyedTable, VersionedFolder, merged_after
+from ledgerhound.workspace import materialize, scratch_scope
 
 BatchStep = Callable[[DataFrame], DataFrame]
 
@@ -60,16 +61,27 @@ class Sink:
         query = self._writer(rows).format("parquet").start(path)
         return StreamJob(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
-    def append_each(self, rows: DataFrame, step: BatchStep) -> StreamJob:
-        """Append what ``step`` makes of each micro-batch, as one version of a table per batch."""
+    def append_each(self, rows: DataFrame, step: BatchStep, merge_every: int = 16) -> StreamJob:
+        """Append what ``step`` makes of each micro-batch, as a new version of a table.
+
+        Every ``merge_every`` versions of one size become a single one, so their number grows only
+        with the logarithm of the batches.
+        """
         spark = rows.sparkSession
         table = VersionedFolder(spark, f"{self.folder}/table")
 
         @scratch_scope()
         def store(batch: DataFrame, batch_id: int) -> None:
-            if not _is_replayed(table, batch_id):
-                with table.new_version(CHANGES, batch_id + 1) as path:
-                    step(batch).write.parquet(path)
+            if _is_replayed(table, batch_id):
+                return
+            number, span, appended = batch_id + 1, 1, step(batch)
+            while number % (span * merge_every) == 0:
+                span *= merge_every
+            if span > 1:
+                merged = (version.path for version in table.current() if version.number > number - span)
+                appended = appended.union(batch.sparkSession.read.parquet(*merged))
+            with table.new_version(merged_after(number - span), number) as path:
+                appended.write.parquet(path)
 
         def read() -> DataFrame:
             paths = [version.path for version in table.current()]
@@ -77,8 +89,47 @@ class Sink:
 
         return StreamJob(self._writer(rows).foreachBatch(store).start(), read)
 
-    def upsert(self, aggregates: DataFrame, key: Sequence[str], finish: BatchStep = lambda rows: rows) -> StreamJob:
-        """Keep one current row per key of a streaming aggregation, passing changed rows through ``finish``."""
+    def accumulate(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        summarize: BatchStep,
+        merge: Sequence[Column],
+        finish: BatchStep = lambda totals: totals,
+    ) -> StreamJob:
+        """Keep one row per key by merging each micro-batch's summary into the table, which is the only state.
+
+        The aggregates ``merge`` combine a stored row with a new one. ``finish`` may add columns to the result.
+        """
+        spark = rows.sparkSession
+        table = KeyedTable(spark, f"{self.folder}/table", key)
+
+        @scratch_scope()
+        def store(batch: DataFrame, batch_id: int) -> None:
+            if _is_replayed(table.folder, batch_id):
+                return
+            totals = materialize(summarize(batch))
+            if table.version:
+                earlier = table.read().join(totals, list(key), "left_semi").select(*totals.columns)
+                totals = materialize(totals.union(earlier).groupBy(*key).agg(*merge))
+            table.upsert(finish(totals), version=batch_id + 1)
+
+        def read() -> DataFrame:
+            return table.read() if table.version else finish(summarize(spark.createDataFrame([], rows.schema)))
+
+        return StreamJob(self._writer(rows).foreachBatch(store).start(), read)
+
+    def pin(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store distinct rows that the job's table depends on, and refuse to resume with different ones."""
+        table = KeyedTable(rows.sparkSession, f"{self.folder}/{name}", rows.columns)
+        if not table.version:
+            table.replace(rows)
+        elif not rows.union(table.read()).groupBy(*rows.columns).count().where("count = 1").isEmpty():
+            raise InputError(f"The {name} has changed since the job in {self.folder} began; name a new folder")
+        return table.read()
+
+    def upsert(self, aggregates: DataFrame, key: Sequence[str]) -> StreamJob:
+        """Keep one current row per key of a streaming aggregation."""
         spark = aggregates.sparkSession
         table = KeyedTable(spark, f"{self.folder}/table", key)
 
@@ -88,10 +139,10 @@ class Sink:
                 # The batch must still run, to rebuild its state.
                 changed.write.format("noop").mode("append").save()
             else:
-                table.upsert(finish(changed), version=batch_id + 1)
+                table.upsert(changed, version=batch_id + 1)
 
         def read() -> DataFrame:
-            return table.read() if table.version else finish(spark.createDataFrame([], aggregates.schema))
+            return table.read() if table.version else spark.createDataFrame([], aggregates.schema)
 
         with default_settings(spark, _STATE_ON_DISK):
             return StreamJob(self._writer(aggregates).outputMode("update").foreachBatch(store).start(), read)

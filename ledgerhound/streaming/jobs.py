@@ -7,24 +7,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.clock import is_night
+from ledgerhound.functions.money import money_sum
 from ledgerhound.functions.sides import RECV, SEND, on_side
 from ledgerhound.models.forest_model import StoredForest
 from ledgerhound.operators.accounts import distinct_accounts
 from ledgerhound.operators.alerts import alert_days, alert_notices
 from ledgerhound.operators.counterparties import PAIR, between_accounts, degrees
-from ledgerhound.operators.features import BEHAVIOUR_FEATURES, amount_features
-from ledgerhound.operators.joins import fits_broadcast, union_all
+from ledgerhound.operators.features import AMOUNT_FEATURES, BEHAVIOUR_FEATURES
+from ledgerhound.operators.joins import lookup, union_all
 from ledgerhound.operators.ledger import parse_transfers, to_legs, type_transfers
-from ledgerhound.operators.measures import activity_dates, amount_stats, volume
+from ledgerhound.operators.measures import activity_dates, amount_stats, merged_amount_stats, volume
 from ledgerhound.operators.predictions import MOST_PROBABLE_CLASS, Cut
 from ledgerhound.rules import DEFAULT_RULES, LedgerRules
-from ledgerhound.streaming.io import BatchStep, Sink, StreamJob
+from ledgerhound.streaming.io import Sink, StreamJob
 from ledgerhound.workspace import materialize
 
 
-def ingest_ledger(ledger: DataFrame, sink: Sink) -> StreamJob:
+def ingest_ledger(ledger: DataFrame, sink: Sink, rules: LedgerRules = DEFAULT_RULES) -> StreamJob:
     """Append every transfer, typed, to a stored ledger."""
-    return sink.append(type_transfers(ledger))
+    return sink.append(type_transfers(ledger, rules))
 
 
 def notify_alert_contacts(ledger: DataFrame, alerts: DataFrame, sink: Sink) -> StreamJob:
@@ -63,34 +64,38 @@ def _drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 def monitor_watchlist(
     ledger: DataFrame, watchlist: DataFrame, sink: Sink, rules: LedgerRules = DEFAULT_RULES
 ) -> StreamJob:
-    """Keep each watched account's volume and night sends per day, corrected as late rows arrive."""
+    """Keep each watched account's volume and night sends per day, corrected as late rows arrive.
+
+    Nothing is kept about other accounts, so the job can resume only with the same watchlist.
+    """
+    watched, key = sink.pin("watchlist", distinct_accounts(watchlist)), ["acct", "txn_date"]
     night_sends = F.count_if(on_side(SEND, is_night(F.col("txn_time"), rules))).alias("night_send_count")
-    legs, keep_watched = _narrow_to_watchlist(to_legs(type_transfers(ledger, rules)), watchlist)
-    key = ["acct", "txn_date"]
-    return sink.upsert(legs.groupBy(*key).agg(*volume(SEND), *volume(RECV), night_sends), key, keep_watched)
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        legs = lookup(to_legs(type_transfers(batch, rules)), watched, "acct", "left_semi")
+        return legs.groupBy(*key).agg(*volume(SEND), *volume(RECV), night_sends)
+
+    names = ["send_count", "total_send_amt", "recv_count", "total_recv_amt", "night_send_count"]
+    sums = [(money_sum if name.endswith("_amt") else F.sum)(F.col(name)).alias(name) for name in names]
+    return sink.accumulate(ledger, key, summarize, sums)
 
 
 def rescore_watchlist(
     ledger: DataFrame, watchlist: DataFrame, model_path: str, sink: Sink, cut: Cut = MOST_PROBABLE_CLASS
 ) -> StreamJob:
-    """Score a watched account again, with a stored model of the amount features, whenever it is active."""
-    model = StoredForest.load(ledger.sparkSession, model_path)
-    legs, keep_watched = _narrow_to_watchlist(to_legs(type_transfers(ledger, skip_unreadable_amounts=True)), watchlist)
+    """Score a watched account again, with a stored model of the amount features, whenever it is active.
 
-    def rescore(changed: DataFrame) -> DataFrame:
-        scored = model.score_table(materialize(keep_watched(changed)), keep=changed.columns)
-        return scored.withColumn("label", cut.decide())
-
-    return sink.upsert(amount_features(legs), ["acct"], rescore)
+    Nothing is kept about other accounts, so the job can resume only with the same watchlist.
+    """
+    model = StoredForest.load(ledger.sparkSession, model_path)
+    watched = sink.pin("watchlist", distinct_accounts(watchlist))
 
+    def summarize(batch: DataFrame) -> DataFrame:
+        legs = lookup(to_legs(type_transfers(batch, skip_unreadable_amounts=True)), watched, "acct", "left_semi")
+        return legs.groupBy("acct").agg(*amount_stats(SEND), *amount_stats(RECV))
 
-def _narrow_to_watchlist(legs: DataFrame, watchlist: DataFrame) -> tuple[DataFrame, BatchStep]:
-    """The legs to aggregate, and the step that leaves only watched accounts among the aggregates.
+    def rescore(totals: DataFrame) -> DataFrame:
+        return model.score_table(totals.fillna(0), keep=totals.columns).withColumn("label", cut.decide())
 
-    A small watchlist filters the legs. A large one needs a shuffle, in which a hub's legs would fill
-    one task, so it is joined after the aggregation instead.
-    """
-    watched = materialize(distinct_accounts(watchlist))
-    if fits_broadcast(watched):
-        return legs.join(F.broadcast(watched), "acct", "left_semi"), lambda changed: changed
-    return legs, lambda changed: changed.join(watched, "acct", "left_semi")
+    job = sink.accumulate(ledger, ["acct"], summarize, merged_amount_stats(SEND) + merged_amount_stats(RECV), rescore)
+    return StreamJob(job.query, lambda: job.read().select("acct", *AMOUNT_FEATURES, "score", "label"))

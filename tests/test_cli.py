@@ -4,6 +4,7 @@ from ledgerhound.cli import find_preset, main
 from ledgerhound.plans.custom import relay_features
 from ledgerhound.sources.exports import ExportLedger
 from ledgerhound.sources.versioned import KeyedTable
+from tests.support import by_account, transfer, write_tables
 
 
 def test_a_query_is_written_to_its_output(spark, folders, tmp_path):
@@ -31,8 +32,15 @@ def test_a_preset_can_be_your_own_function(spark):
     assert find_preset("ledgerhound.plans.custom:relay_preset").features is relay_features
 
 
+def test_times_with_colons_are_read_on_request(spark, tmp_path):
+    tables = write_tables(tmp_path / "tables", acct_transaction=[transfer("a", "b", time="09:30:00")])
+    for options, night_sends in (([], 1), (["--times-with-colons"], 0)):
+        main(["features", tables, f"{tmp_path}/store", *options])
+        assert by_account(KeyedTable(spark, f"{tmp_path}/store", ["acct"]).read())["a"].night_send_count == night_sends
+
+
 def test_mistakes_end_with_a_plain_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="acct_transaction.csv does not exist"):
-        main(["predict", str(tmp_path), f"{tmp_path}/result.csv"])
+        main(["predict", str(tmp_path), f"{tmp_path}/results"])
     with pytest.raises(SystemExit, match="no query 'nothing'; choose from account_legs"):
         main(["query", "nothing", str(tmp_path)])

@@ -119,3 +119,10 @@ def test_later_transfers_do_not_change_a_snapshot(table):
     before, after = (by_account(snapshot_accounts(table(rows), alerts, [12])) for rows in (ROWS, ROWS + later))
     assert before == after
     assert {acct: row.label for acct, row in before.items()} == {"A": 1, "D": 0}
+
+
+@pytest.mark.parametrize("with_colons, night_sends", [(False, 1), (True, 0)])
+def test_snapshots_read_times_by_the_given_rules(table, with_colons, night_sends):
+    ledger, rules = table([transfer("a", None, time="09:30:00")]), LedgerRules(times_with_colons=with_colons)
+    snapshot = snapshot_accounts(ledger, table([], ALERTS), [30], rules=rules).first()
+    assert snapshot.features[BEHAVIOUR_FEATURES.index("night_send_count")] == night_sends

@@ -9,11 +9,13 @@ from ledgerhound.plans.presets import BASIC
 from ledgerhound.plans.training import train_and_store
 from ledgerhound.queries import streams
 from ledgerhound.queries.ledger import TYPED_LEDGER_SQL
-from ledgerhound.sources.tables import LEDGER, read_inputs
+from ledgerhound.sources.csv_files import InputError
+from ledgerhound.sources.tables import LEDGER, WATCHLIST, read_inputs
+from ledgerhound.sources.versioned import VersionedFolder
 from ledgerhound.streaming import jobs
 from ledgerhound.streaming.io import Sink, read_ledger_stream
 from tests.awkward import TABLES
-from tests.support import arrow_table, assert_matches_sql, assert_same_table
+from tests.support import arrow_table, assert_matches_sql, assert_same_table, transfer
 
 
 @pytest.fixture
@@ -47,13 +49,30 @@ def test_account_features(run_with_a_stop, folders):
     assert_matches_sql(run_with_a_stop(jobs.track_account_features), streams.RUNNING_FEATURES_SQL, folders["awkward"])
 
 
-def test_daily_activity(run_with_a_stop, inputs, folders):
+def test_daily_activity(run_with_a_stop, inputs, folders, tmp_path):
     result = run_with_a_stop(lambda ledger, sink: jobs.monitor_watchlist(ledger, inputs.watchlist, sink))
     assert_matches_sql(result, streams.WATCHLIST_DAILY_ACTIVITY_SQL, folders["awkward"])
+    assert not (tmp_path / "store/progress/state").exists()
 
 
-def test_daily_activity_of_a_watchlist_too_large_to_broadcast(run_with_a_stop, inputs, folders, without_broadcast):
-    test_daily_activity(run_with_a_stop, inputs, folders)
+def test_a_watchlist_too_large_to_broadcast(run_with_a_stop, inputs, folders, tmp_path, without_broadcast):
+    test_daily_activity(run_with_a_stop, inputs, folders, tmp_path)
+
+
+def test_a_changed_watchlist_is_refused_on_resuming(spark, run_with_a_stop, inputs, table, tmp_path):
+    run_with_a_stop(lambda ledger, sink: jobs.monitor_watchlist(ledger, inputs.watchlist, sink))
+    longer = inputs.watchlist.union(table([(99, "added")], WATCHLIST))
+    with pytest.raises(InputError, match="watchlist has changed"):
+        jobs.monitor_watchlist(read_ledger_stream(spark, f"{tmp_path}/arrivals"), longer, Sink(f"{tmp_path}/store"))
+
+
+def test_appended_batches_are_merged_as_they_pile_up(spark, tmp_path):
+    for number in range(7):
+        pq.write_table(arrow_table(LEDGER, [transfer(str(number), None)]), tmp_path / f"{number}.parquet")
+    ledger, store = read_ledger_stream(spark, f"{tmp_path}/*.parquet", files_per_batch=1), f"{tmp_path}/store"
+    stored = Sink(store).append_each(ledger, lambda batch: batch.select("from_acct"), merge_every=2).finish()
+    assert sorted(acct for (acct,) in stored.collect()) == list("0123456")
+    assert [version.number for version in VersionedFolder(spark, f"{store}/table").current()] == [4, 6, 7]
 
 
 def test_alert_contacts(run_with_a_stop, inputs, folders):

@@ -186,7 +186,7 @@ def _settle_regions(elements: list[_Element], runs: list[tuple[str, float, _Elem
 
     density = Counter()
     for text, link_share, element in runs:
-        holder = element if element.tag in ARTICLE_TAGS else element.parent
+        holder = element if element.tag in ARTICLE_TAGS else element.parent or element
         for weight in (1, 0.6, 0.3):
             if holder is not None and not element.in_margin:
                 density[holder] += weight * len(text) * (1 - link_share) * (1 + holder.in_article + holder.holds_title)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.chance import uniform
-from ledgerhound.functions.vectors import as_matrix
+from ledgerhound.functions.vectors import as_matrix, k_means, nearest_centres
 from ledgerhound.operators.joins import cogroup_in_tiles
 from ledgerhound.rules import DEFAULT_SEED
 from ledgerhound.workspace import materialize
@@ -53,12 +53,12 @@ class Codebooks:
 
     @classmethod
     def fit(cls, sample: np.ndarray, centroids: int) -> "Codebooks":
-        return cls(*(_k_means(half, centroids) for half in np.hsplit(sample, 2)))
+        return cls(*(k_means(half, centroids, _LLOYD_ROUNDS) for half in np.hsplit(sample, 2)))
 
     def quantize(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The two coordinates of each vector's cell."""
         front, back = np.hsplit(vectors, 2)
-        return _nearest_centroids(front, self.first), _nearest_centroids(back, self.second)
+        return nearest_centres(front, self.first), nearest_centres(back, self.second)
 
     def distances(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From each half of a query to its centroids: the negated inner product."""
@@ -178,21 +178,6 @@ def _declared(rows: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
 
 
-def _nearest_centroids(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
-
-
-def _k_means(points: np.ndarray, count: int) -> np.ndarray:
-    """Lloyd's algorithm, started from the first of the points, which are in random order."""
-    centres = points[:count].copy()
-    for _ in range(_LLOYD_ROUNDS):
-        cell = _nearest_centroids(points, centres)
-        members = np.bincount(cell, minlength=len(centres))
-        sums = np.column_stack([np.bincount(cell, column, len(centres)) for column in points.T])
-        centres[members > 0] = sums[members > 0] / members[members > 0, None]
-    return centres
-
-
 def _rerank(probes: pa.Table, entries: pa.Table, neighbours: int) -> pa.Table:
     """The best entries of a tile for each of its queries, among the cells that the query visits."""
     if not (len(probes) and len(entries)):

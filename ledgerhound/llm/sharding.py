@@ -100,7 +100,8 @@ class _Line:
             capacities = range(self._length + 1)
             capacity = bisect_left(capacities, True, key=lambda size: self._walk(size, shards)[-1] == self._length)
             guessed = {self._floor(cut) for cut in self._walk(capacity, shards) if cut not in self._rows_up_to}
-            cells = {self._unopened.pop(first) for first in guessed}
+            has_too_few_ends = len(self._known) <= shards
+            cells = {self._unopened.pop(first) for first in (list(self._unopened) if has_too_few_ends else guessed)}
         return [self._rows_up_to[start] for start in self._even_starts(capacity, shards)]
 
     def _floor(self, offset: int) -> int:

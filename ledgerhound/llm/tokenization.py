@@ -20,7 +20,8 @@ _SEQUENCE = (
     r"|(?:\xE0[\xA0-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]|\xED[\x80-\x9F])[\x80-\xBF]"
     r"|(?:\xF0[\x90-\xBF]|[\xF1-\xF3][\x80-\xBF]|\xF4[\x80-\x8F])[\x80-\xBF]{2}"
 )
-_NOT_A_BYTE = "Ā"
+# Two characters that stand for no byte: a list separator, and a control id, which ends a run of bytes.
+_SEPARATOR, _BREAK = "Ā", "ā"
 
 
 def load_model(spark: SparkSession, path: str | None = None) -> PieceModel:
@@ -57,7 +58,8 @@ def decode(ids: Column, model: PieceModel) -> Column:
     Control ids give nothing, and each byte that is not part of a UTF-8 character gives U+FFFD. A null
     array gives null, and an id outside the vocabulary is an error.
     """
-    spelled = F.split(F.lit(_NOT_A_BYTE.join(surface.decode("latin-1") for surface in model.surfaces())), _NOT_A_BYTE)
+    spellings = (surface.decode("latin-1") or _BREAK for surface in model.surfaces())
+    spelled = F.split(F.lit(_SEPARATOR.join(spellings)), _SEPARATOR)
 
     def spell(number: Column) -> Column:
         return F.coalesce(F.get(spelled, number), F.raise_error(F.format_string("%s is not a piece id", number)))
@@ -66,10 +68,11 @@ def decode(ids: Column, model: PieceModel) -> Column:
         return F.encode(spelling, "ISO-8859-1").cast("string")
 
     def as_valid_text(spelling: Column) -> Column:
-        repaired = F.regexp_replace(spelling, rf"(?s)\G((?:{_SEQUENCE})*+).", "$1\xef\xbf\xbd")
-        return F.coalesce(F.try_validate_utf8(as_text(spelling)), as_text(repaired))
+        intact = F.when(~spelling.contains(_BREAK), F.try_validate_utf8(as_text(spelling)))
+        repaired = F.regexp_replace(spelling, rf"(?s)\G((?:{_SEQUENCE}|{_BREAK})*+).", "$1\xef\xbf\xbd")
+        return F.coalesce(intact, as_text(F.replace(repaired, F.lit(_BREAK))))
 
-    text = bind(F.array_join(F.transform(ids, spell), ""), as_valid_text)
+    text = bind(F.btrim(F.array_join(F.transform(ids, spell), ""), F.lit(_BREAK)), as_valid_text)
     return F.substr(text, 1 + _starts_with_dummy_prefix(ids, model).cast("int"))
 
 

@@ -56,6 +56,8 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, date:
     if location.names():
         raise FileExistsError(f"{folder} is not empty")
     uri = location.uri()
+    system, path = FileSystem.from_uri(uri)
+    system.create_dir(path)
     target = F.coalesce(F.regexp_replace("url", r"[\x00-\x20]", "%20"), F.lit("about:blank"))
     pages = pages.select(
         F.col("page_id").cast("long"),
@@ -150,7 +152,6 @@ def _write_part(folder_uri: str, members: Iterator[bytes]) -> int:
     if first is None:
         return 0
     system, folder = FileSystem.from_uri(folder_uri)
-    system.create_dir(folder)
     draft, count = posixpath.join(folder, f".{uuid.uuid4().hex}.draft"), 0
     with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
         for member in chain([first], members):

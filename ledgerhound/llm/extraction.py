@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from ledgerhound.llm.columns import bind, unpack, whole_text
+from ledgerhound.llm.columns import unpack, whole_text
 from ledgerhound.llm.html_blocks import split_blocks
 from ledgerhound.llm.min_cut import source_side
 
@@ -37,7 +37,7 @@ _BLOCKS = pa.list_(
             "link_share": pa.float64(),
             "in_margin": pa.bool_(),
             "in_article": pa.bool_(),
-            "in_densest": pa.bool_(),
+            "in_core": pa.bool_(),
             "distance": pa.int32(),
             "twin": pa.int32(),
         }
@@ -48,27 +48,25 @@ _CAPACITY_SCALE = 100
 _MAX_NOTICE_CHARS = 300
 
 
-def content_odds(block: Column, page_marks_article: Column) -> Column:
+def content_odds(block: Column) -> Column:
     """The log-odds that a block is content: a linear classifier with weights set by hand."""
     chars = F.length(block["text"])
     evidence = (
-        (-1.5, F.lit(1)),
+        (-4.0, F.lit(1)),
         (0.8, F.least(F.log(chars / 60 + 0.2), F.lit(2.0))),
         (0.5, F.right(block["text"], F.lit(1)).isin(*".!?:。")),
         (0.7, block["tag"].isin(*PROSE_TAGS)),
         (1.5, block["tag"] == "h1"),
         (-8.0, block["link_share"] ** 2),
         (-12.0, block["in_margin"]),
-        (2.0, block["in_article"]),
-        (-1.5, page_marks_article & ~block["in_article"]),
-        (2.0, block["in_densest"]),
-        (-1.0, ~block["in_densest"] & ~block["in_article"]),
+        (1.0, block["in_article"]),
+        (5.2, block["in_core"]),
         (-5.0, (chars <= _MAX_NOTICE_CHARS) & block["text"].rlike(NOTICE_PATTERN)),
     )
     return sum(weight * value.cast("double") for weight, value in evidence)
 
 
-def label_blocks(pages: DataFrame, odds: Callable[[Column, Column], Column] = content_odds) -> DataFrame:
+def label_blocks(pages: DataFrame, odds: Callable[[Column], Column] = content_odds) -> DataFrame:
     """Add ``blocks``: the page's blocks in order, each with its features and ``is_content``.
 
     ``odds`` is the classifier. A tie between two labellings goes to boilerplate.
@@ -87,8 +85,7 @@ def label_blocks(pages: DataFrame, odds: Callable[[Column, Column], Column] = co
         return F.transform("blocks", lambda block: F.round(_CAPACITY_SCALE * cost(block)).cast("int"))
 
     parsed = pages.select(F.struct("*").alias("row"), parse(whole_text("html")).alias("blocks"))
-    marks_article = F.exists("blocks", lambda block: block["in_article"] & ~block["in_margin"])
-    terminals = bind(marks_article, lambda is_marked: capacities(lambda block: odds(block, is_marked)))
+    terminals = capacities(odds)
     adjacency = capacities(lambda block: ADJACENCY * (2 / F.greatest(block["distance"], F.lit(2))) ** 2)
     graphs = parsed.select("*", F.inline(F.array(F.struct(terminals.alias("terminals"), adjacency.alias("adjacency")))))
     labelled = graphs.withColumn("labels", cut("terminals", "adjacency", "blocks.twin"))
@@ -96,7 +93,7 @@ def label_blocks(pages: DataFrame, odds: Callable[[Column, Column], Column] = co
     return unpack(labelled.select("row", blocks.alias("blocks")))
 
 
-def extract_main_text(pages: DataFrame, odds: Callable[[Column, Column], Column] = content_odds) -> DataFrame:
+def extract_main_text(pages: DataFrame, odds: Callable[[Column], Column] = content_odds) -> DataFrame:
     """Add ``text``, the content blocks of the whole ``html`` joined by line feeds, and its ``n_chars``.
 
     A null or empty page, or one without content, has the empty text. Each row, repeated or not, is

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import dropwhile, takewhile
 from typing import NamedTuple
 
 # Elements that begin and end a block of text.
@@ -33,7 +34,12 @@ MARGIN_WORDS = frozenset(
 # The same for the article itself.
 ARTICLE_TAGS = frozenset({"article", "main"})
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
+# A heading after which its siblings are no longer part of the article.
+CLOSING_HEADING = re.compile(
+    r"(?i)(\d+ |reader )?(comments|replies|responses)( \(\d+\))?:?|leave a (comment|reply)|related (articles|posts|stories)"
+)
 
+_TITLE_STEPS = 4
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -48,8 +54,8 @@ class Block(NamedTuple):
     # Whether the markup puts it in a menu, advert, comment or the like, or in the article.
     in_margin: bool
     in_article: bool
-    # Whether it is below the element that gathers the most running text.
-    in_densest: bool
+    # Whether it is in the part of the tree that gathers the most running text.
+    in_core: bool
     # The steps through the tree from the previous block, and the last block with the same parent and tag.
     distance: int
     twin: int | None
@@ -60,11 +66,12 @@ def split_blocks(html: str) -> list[Block]:
     parser = _BlockParser()
     parser.feed(html.removeprefix("﻿"))
     parser.close()
-    _settle_regions(parser.elements, parser.runs)
+    _mark_margins(parser.elements, parser.runs)
+    _mark_core(parser.elements, parser.runs)
     blocks, last_alike, previous = [], {}, parser.elements[0]
     for text, link_share, element in parser.runs:
         kind = element.parent, element.tag
-        regions = element.in_margin, element.in_article, element.in_densest
+        regions = element.in_margin, element.in_article, element.in_core
         blocks.append(Block(text, element.tag, link_share, *regions, _steps(previous, element), last_alike.get(kind)))
         last_alike[kind], previous = len(blocks) - 1, element
     return blocks
@@ -75,20 +82,32 @@ class _Element:
     tag: str
     parent: "_Element | None" = None
     depth: int = 0
+    # Equal for elements that are reached through the same tags and classes, as an article's sections are.
+    style: int = 0
     # The innermost enclosing element, itself included, that makes blocks.
     block: "_Element | None" = None
     is_unread: bool = False
     in_link: bool = False
     in_margin: bool = False
     in_article: bool = False
-    in_densest: bool = False
+    in_core: bool = False
     seems_margin: bool = False
     holds_title: bool = False
     chars: int = 0
 
 
+class _Run(NamedTuple):
+    text: str
+    link_share: float
+    element: _Element
+
+    @property
+    def prose_chars(self) -> int:
+        return round(len(self.text) * (1 - self.link_share))
+
+
 class _BlockParser(HTMLParser):
-    """Collects the ``elements`` in page order, and ``runs`` of text with their link share and element."""
+    """Collects the ``elements`` and the ``runs`` of text, both in page order."""
 
     def __init__(self) -> None:
         super().__init__()
@@ -147,13 +166,15 @@ class _BlockParser(HTMLParser):
         if self._parts and not self._top.is_unread:
             if words := "".join(self._parts).split():
                 linked = sum(map(len, "".join(self._link_parts).split()))
-                self.runs.append((" ".join(words), linked and linked / sum(map(len, words)), self._top.block))
+                self.runs.append(_Run(" ".join(words), linked and linked / sum(map(len, words)), self._top.block))
             self._parts, self._link_parts = [], []
 
 
 def _open_element(tag: str, attrs: dict[str, str], parent: _Element) -> _Element:
     element = _Element(tag, parent, parent.depth + 1)
     element.block = element if tag in BLOCK_TAGS else parent.block
+    is_repeatable = tag == "section" or (tag != "article" and attrs.get("class"))
+    element.style = hash((parent.style, tag, attrs.get("class"))) if is_repeatable else id(element)
     role, words, is_hidden = attrs.get("role"), set(), False
     if attrs and tag not in ("html", "body"):
         names = " ".join(attrs.get(name, "") for name in ("class", "id", "itemprop"))
@@ -170,31 +191,45 @@ def _open_element(tag: str, attrs: dict[str, str], parent: _Element) -> _Element
     return element
 
 
-def _settle_regions(elements: list[_Element], runs: list[tuple[str, float, _Element]]) -> None:
-    """Decide what only the whole page shows: which margin marks hold, and where the text is densest."""
-    for text, link_share, element in runs:
-        element.chars += round(len(text) * (1 - link_share))
+def _mark_margins(elements: list[_Element], runs: list[_Run]) -> None:
+    """Decide which marks of a margin hold, which only the whole page shows, and pass them down the tree."""
+    closing_headings = set()
+    for run in runs:
+        run.element.chars += run.prose_chars
+        if run.element.tag in ("h2", "h3", "h4", "h5") and not run.link_share and CLOSING_HEADING.fullmatch(run.text):
+            closing_headings.add(run.element)
     for element in reversed(elements[1:]):
         element.holds_title |= element.tag in ("h1", "main")
-        element.parent.holds_title |= element.holds_title
+        element.parent.holds_title |= element.holds_title and not element.in_margin
         element.parent.chars += element.chars
-    page_chars = elements[0].chars
+    page_chars, closed = elements[0].chars, set()
     for element in elements[1:]:
+        if element in closing_headings:
+            closed.add(element.parent)
         has_article = element.holds_title and (element.in_article or 2 * element.chars > page_chars)
         wraps_page = element.chars == page_chars and element.tag == "form"
-        element.in_margin |= element.parent.in_margin or (element.seems_margin and not (has_article or wraps_page))
-
-    density = Counter()
-    for text, link_share, element in runs:
-        holder = element if element.tag in ARTICLE_TAGS else element.parent or element
-        for weight in (1, 0.6, 0.3):
-            if holder is not None and not element.in_margin:
-                density[holder] += weight * len(text) * (1 - link_share) * (1 + holder.in_article + holder.holds_title)
-                holder = holder.parent
-    if density:
-        max(density, key=density.get).in_densest = True
-    for element in elements[1:]:
-        element.in_densest |= element.parent.in_densest
+        seems_margin = element.seems_margin or element.parent in closed
+        element.in_margin |= element.parent.in_margin or (seems_margin and not (has_article or wraps_page))
+
+
+def _mark_core(elements: list[_Element], runs: list[_Run]) -> None:
+    """Mark the element that gathers the most running text, those styled like it, and its title and lead."""
+    runs, density = [run for run in runs if not run.element.in_margin], Counter()
+    for run in runs:
+        holder = run.element if run.element.tag in ARTICLE_TAGS else run.element.parent or run.element
+        for element, weight in ((holder, 1), (holder.parent or holder, 0.5)):
+            density[element] += weight * run.prose_chars * 3 ** (element.in_article + element.holds_title)
+    if not density:
+        return
+    core = element = max(density, key=density.get)
+    while element and element.tag != "article":
+        element = element.parent
+    core = element or core
+    for element in elements:
+        element.in_core = element.style == core.style or bool(element.parent and element.parent.in_core)
+    before = list(takewhile(lambda run: not run.element.in_core, runs))
+    for run in dropwhile(lambda run: run.element.tag != "h1" or _steps(run.element, core) > _TITLE_STEPS, before):
+        run.element.in_core = not core.holds_title
 
 
 def _steps(one: _Element, other: _Element) -> int:

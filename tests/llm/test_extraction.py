@@ -46,6 +46,21 @@ PAGES = {
         "<div>&copy; Example. All of it is ours.</div>",
         ARTICLE,
     ),
+    "unnamed comments longer than the article": (
+        f"<main><div class='a1'>{TITLE}{BODY}</div><div class='b2'>{f'<div class=c3><p>{CHATTER}</p></div>' * 8}</div>"
+        f"<div class='d4'><h3>About</h3><p>{CHATTER}</p></div></main>",
+        ARTICLE,
+    ),
+    "comments under a heading": (f"<body>{LINKS}{TITLE}{BODY}<h3>Comments (2)</h3>{f'<p>{CHATTER}</p>' * 2}", ARTICLE),
+    "title and lead apart from sections": (
+        f"<div><p>{CHATTER}</p></div><div><div>{TITLE}<p>A lead.</p></div>"
+        f"<section>{f'<p>{FIRST}</p>' * 9}</section><section><p>{THIRD}</p></section></div><div><p>{CHATTER}</p></div>",
+        "\n".join(["A title", "A lead.", *[FIRST] * 9, THIRD]),
+    ),
+    "a table of figures": (
+        f"<div>{LINKS}</div><div>{TITLE}<p>{FIRST}</p><table>{'<tr><td>Year</td><td>1999</td></tr>' * 6}</table></div>",
+        "\n".join(["A title", FIRST, *["Year", "1999"] * 6]),
+    ),
     "table in a form": (
         f"<form><table><tr><td>{LINKS}<td>{TITLE}{BODY}<tr><td>Powered by an example</table></form>",
         ARTICLE,

@@ -8,8 +8,7 @@ left neighbour, and steps back when none does, remembering the positions that le
 
 import re
 import struct
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
@@ -27,8 +26,9 @@ _MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _BOS_ID, _EOS_ID, _UNKNOWN_SURFAC
 _CHARACTER_MAP, _DUMMY_PREFIX, _REMOVE_EXTRA_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 _MERGE_TYPE = 2
 
+_CLOSING_MARKS = ".,;:!?"
 _NO_MERGE = float("-inf")
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 400_000
 _CACHED_PAIRS = 200_000
 
 
@@ -84,20 +84,17 @@ class BacktrackingEncoder:
 
     def __init__(self, model: PieceModel):
         self._prefix = " " * model.dummy_prefix
-        self._byte_ids, self._ids = {}, {}
-        for number, (surface, kind) in enumerate(zip(model.surfaces(), model.kinds)):
+        self._byte_ids, self._ids, self._scores = {}, {}, {}
+        for number, (surface, kind, score) in enumerate(zip(model.surfaces(), model.kinds, model.scores)):
             if kind == BYTE:
-                self._byte_ids[surface[0]] = number
+                self._byte_ids[surface[0]] = struct.pack("i", number)
             elif kind == NORMAL:
-                self._ids[surface.decode()] = number
-        self._scores = {piece: model.scores[number] for piece, number in self._ids.items()}
+                self._ids[surface.decode()], self._scores[surface.decode()] = struct.pack("i", number), score
         self._matcher = ahocorasick.Automaton()
         for piece in self._ids:
             self._matcher.add_word(piece, piece)
         self._matcher.make_automaton()
-        # Words are independent unless some piece reaches across the start of a run of spaces or a line end.
-        spans_words = any(re.search(r"[^ ] |.\n|\n.", piece, re.DOTALL) for piece in self._ids)
-        self._words = re.compile(r"(?s).+" if spans_words else r" *[^ \n]+| +|\n").findall
+        self._words = _word_pattern(self._ids).findall
         self._packed_word = lru_cache(_CACHED_WORDS)(self._pack)
         self._fits = lru_cache(_CACHED_PAIRS)(self._survive_merging)
 
@@ -106,14 +103,16 @@ class BacktrackingEncoder:
         words = self._words(self._prefix + text.replace(SPACE_MARK, " ")) if text else []
         return b"".join(map(self._packed_word, words))
 
+    def close(self) -> None:
+        """Free the caches now. They refer back to the encoder, so they would outlive it in a reused worker."""
+        self._packed_word.cache_clear()
+        self._fits.cache_clear()
+
     def _pack(self, word: str) -> bytes:
-        ids = array("i")
-        for piece in self._segment(word):
-            if piece in self._ids:
-                ids.append(self._ids[piece])
-            else:
-                ids.extend(self._byte_ids[byte] for byte in piece.encode())
-        return ids.tobytes()
+        return b"".join([self._ids.get(piece) or self._as_bytes(piece) for piece in self._segment(word)])
+
+    def _as_bytes(self, character: str) -> bytes:
+        return b"".join(self._byte_ids[byte] for byte in character.encode())
 
     def _segment(self, word: str) -> list[str]:
         """The pieces of a word. A character outside the vocabulary is a piece of its own."""
@@ -151,6 +150,15 @@ class BacktrackingEncoder:
         return parts == ([left, right] if left else [right])
 
 
+def _word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Cuts a text only where no piece reaches across: before spaces, around line ends and before closing marks."""
+    joined = {pair for piece in pieces for pair in pairwise(piece)}
+    if any("\n" in pair or pair[0] != " " == pair[1] for pair in joined):
+        return re.compile(".+", re.DOTALL)
+    before_marks = re.escape("".join(first for first, second in joined if second in _CLOSING_MARKS))
+    return re.compile(rf" *+(?:[^ \n{_CLOSING_MARKS}]++(?<![\n{before_marks}])|[^ \n]++)| +|\n")
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbered fields of a Protocol Buffers message."""
     position = 0

@@ -1,9 +1,12 @@
 """Texts to SentencePiece ids and back, with the same results as the SentencePiece library."""
 
 import os
+import struct
 from array import array
 from collections.abc import Iterator
+from contextlib import closing
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -34,20 +37,17 @@ def encode(text: Column, model: PieceModel, add_bos: bool = False, add_eos: bool
     """The ids of a whole text of any length. A null or empty text has only the requested start and end ids."""
     if (add_bos and model.bos_id < 0) or (add_eos and model.eos_id < 0):
         raise ValueError("The model has no such start or end id.")
-    start, end = array("i", [model.bos_id] * add_bos), array("i", [model.eos_id] * add_eos)
+    start, end = struct.pack("i", model.bos_id) * add_bos, struct.pack("i", model.eos_id) * add_eos
 
     @F.arrow_udf("array<int>")
     def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = BacktrackingEncoder(model)
-        for texts in batches:
-            ids, offsets = array("i"), [0]
-            for one in texts:
-                ids.extend(start)
-                ids.frombytes(encoder.encode(one.as_py() or ""))
-                ids.extend(end)
-                offsets.append(len(ids))
-            values = pa.Array.from_buffers(pa.int32(), len(ids), [None, pa.py_buffer(ids)])
-            yield pa.ListArray.from_arrays(offsets, values)
+        with closing(BacktrackingEncoder(model)) as encoder:
+            for texts in batches:
+                ids, offsets = array("i"), [0]
+                for one in texts:
+                    ids.frombytes(start + encoder.encode(one.as_py() or "") + end)
+                    offsets.append(len(ids))
+                yield pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32))
 
     return piece_ids(F.make_valid_utf8(text))
 

@@ -6,11 +6,12 @@ The references are learned from the corpus itself, on the assumption that most o
 """
 
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerhound.llm.columns import SPACE, WORD, annotate, bind, split_words, total, unpack, whole_text
+from ledgerhound.llm.columns import WORD, annotate, bind, split_words, total, unpack, whole_text
 from ledgerhound.operators.joins import lookup
 from ledgerhound.workspace import materialize
 
@@ -20,7 +21,7 @@ MARKED_CLASSES = (r"\p{Lu}", r"\p{N}", r"""\p{Pd}\p{Pi}\p{Pf}.,;:?¿'"()。、
 
 _PLAIN = r"\p{Ll}\p{Lo}\p{Lm}\p{Lt}\p{M}\x20\x09-\x0D"
 _CLASS_COUNT = len(MARKED_CLASSES) + 3
-_NOT_A_LETTER = r"[^a-z\p{L}\p{M}]+"
+_NOT_A_LETTER = r"[^\p{L}\p{M}]+"
 
 
 @dataclass(frozen=True)
@@ -166,13 +167,23 @@ def _count_repeated_words(words: Column, width: int) -> Column:
     def covered(starts: Column) -> Column:
         return total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(width))))
 
-    def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda one, at: F.struct(one.alias("words"), at.alias("start"))))
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, bind(bind(ordered, repeated_starts), covered)).otherwise(0)
+    starts = F.sequence(F.lit(0), F.size(words) - width)
+    ordered = F.sort_array(F.transform(starts, lambda at: F.struct(window(at).alias("words"), at.alias("start"))))
+    # Most texts repeat nothing, which hashes show at a third of the cost of comparing the words.
+    may_repeat = (F.size(words) > width) & (F.size(F.array_distinct(_run_hashes(words, width))) < F.size(words))
+    return F.when(may_repeat, bind(bind(ordered, repeated_starts), covered)).otherwise(0)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - width), window)
-    return F.when(F.size(words) > width, bind(windows, count)).otherwise(0)
+
+def _run_hashes(words: Column, width: int) -> Column:
+    """For each word, a hash of the run from there whose length is the largest power of two within ``width``."""
+    if width < 2:
+        return words
+    half = 1 << width.bit_length() - 2
+
+    def paired(halves: Column) -> Column:
+        return F.zip_with(halves, F.slice(halves, half + 1, F.size(halves)), lambda one, other: F.xxhash64(one, other))
+
+    return bind(_run_hashes(words, half), paired)
 
 
 def _count_characters(text: Column, members: str) -> Column:
@@ -184,14 +195,20 @@ def _count_classes(text: Column) -> Column:
 
     Only a number's first digit is marked, so that a few long numbers do not make prose look like a table.
     """
-    spaces = F.size(F.split(text, SPACE)) - 1
 
-    def counts(marked: Column) -> Column:
-        plain = _with_rest(F.array(spaces), F.length(text) - F.length(marked))
-        named = F.array(*(_count_characters(marked, members) for members in MARKED_CLASSES))
-        return F.concat(plain, _with_rest(named, F.length(marked)))
+    def of_shortened(shortened: Column) -> Column:
+        blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+        spaces = blanks + _count_characters(shortened, r"\x09-\x0D")
+
+        def counts(marked: Column) -> Column:
+            plain = _with_rest(F.array(spaces), F.length(text) - F.length(marked))
+            named = F.array(*(_count_characters(marked, members) for members in MARKED_CLASSES))
+            return F.concat(plain, _with_rest(named, F.length(marked)))
+
+        return bind(F.regexp_replace(shortened, rf"[{_PLAIN}]+|(?<=\d)\d+", ""), counts)
 
-    return bind(F.regexp_replace(text, rf"[a-z {_PLAIN}]+|(?<=\d)\d+", ""), counts)
+    # A listed set of ASCII characters is matched by table, several times faster than Unicode classes.
+    return bind(F.regexp_replace(text, f"[{ascii_lowercase} ]+", " "), of_shortened)
 
 
 def _tokens(text: Column) -> Column:

@@ -28,6 +28,8 @@ MAX_LANGUAGES = 1_000
 _GRAM_LETTERS = 3
 _LETTER_BITS = 21
 _BUNDLED_AT_ONCE = 128
+# Only distinct trigrams are bundled, so a fixed number of tasks, and of partial profiles, serves any corpus.
+_BUNDLING_TASKS = 16
 _COUNTED_AT_ONCE = 2_000_000
 
 
@@ -54,10 +56,10 @@ class LanguageModel:
             for lang, profile in sums.items():
                 yield pa.record_batch({"lang": [lang], "profile": [profile]})
 
-        partial = weights.mapInArrow(bundle_batches, "lang string, profile array<double>").groupBy("lang")
+        partial = weights.repartition(_BUNDLING_TASKS).mapInArrow(bundle_batches, "lang string, profile array<double>")
         zeros = F.array_repeat(F.lit(0.0), dimensions)
         bundled = F.aggregate(F.collect_list("profile"), zeros, lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
-        profiles = partial.agg(bundled).orderBy("lang").take(MAX_LANGUAGES + 1)
+        profiles = partial.groupBy("lang").agg(bundled).orderBy("lang").take(MAX_LANGUAGES + 1)
         if len(profiles) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} different values.")
         prototypes = np.array([profile for _, profile in profiles]).reshape(-1, dimensions)

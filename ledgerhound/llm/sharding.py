@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhound.llm.columns import whole_text
+from ledgerhound.llm.columns import unpack, whole_text
 from ledgerhound.operators.ranking import running_totals
 from ledgerhound.workspace import materialize
 
@@ -31,46 +31,54 @@ def assign_shards(documents: DataFrame, shards: int, cells_per_look: int = CELLS
     A text takes its UTF-8 bytes plus one, and a null text counts as the empty one. Rows with a null
     or repeated id get a slot like any other. A shard stays empty only if there are too few groups.
     """
-    return _place(documents, shards, cells_per_look, F.crc32(_bytes()).alias("text_crc32"))
+    return _place(documents, shards, cells_per_look).drop("group")
 
 
 def write_shards(documents: DataFrame, folder: str, shards: int) -> None:
-    """Write the documents, in slot order, to the new Parquet folders ``<folder>/shard=<n>``.
+    """Write the documents, in the manifest's slot order, to the new Parquet folders ``<folder>/shard=<n>``.
 
-    A large shard is written by several tasks. Input columns named ``shard`` or ``slot`` are replaced.
+    The texts are shuffled once, and a large shard is written by several tasks. An input column named
+    ``shard`` is replaced.
     """
-    carried = documents.drop("shard", "slot")
-    placed = _place(carried, shards, CELLS_PER_LOOK, F.struct("*").alias("row"))
-    ordered = placed.select("row.*", "shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(folder)
+    openers = _place(documents, shards, CELLS_PER_LOOK).where("slot = 0").select(F.hex("group")).collect()
+    shard = _last_at_most(_literal_list(sorted(group for (group,) in openers)), F.hex("group"), shards)
+    ordered = documents.select(F.struct("*").alias("row"), _group().alias("group"), "doc_id").orderBy("group", "doc_id")
+    placed = ordered.withColumn("shard", shard).sortWithinPartitions("shard", "group", "doc_id")
+    unpack(placed.select("row", "shard")).write.partitionBy("shard").parquet(folder)
 
 
 def _bytes() -> Column:
     return whole_text().cast("binary")
 
 
-def _place(documents: DataFrame, shards: int, cells_per_look: int, carried: Column) -> DataFrame:
+def _group() -> Column:
+    return F.unhex(F.sha2(_bytes(), 256))
+
+
+def _place(documents: DataFrame, shards: int, cells_per_look: int) -> DataFrame:
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    size, group = F.length(_bytes()).cast("long") + 1, F.unhex(F.sha2(_bytes(), 256))
-    rows = materialize(documents.select("doc_id", size.alias("size"), carried, group.alias("group")))
+    described = {"size": F.length(_bytes()).cast("long") + 1, "text_crc32": F.crc32(_bytes()), "group": _group()}
+    rows = materialize(documents.select("doc_id", *(column.alias(name) for name, column in described.items())))
     lined_up = materialize(running_totals(rows, ["group", "doc_id"], {"size": F.col("size"), "rows": F.lit(1)}))
     ends = lined_up.groupBy("group").agg(F.max("running_size").alias("end"), F.max("running_rows").alias("rows"))
     first_rows = _Line(materialize(ends.drop("group")), cells_per_look).first_rows(shards)
-    placed = lined_up.withColumn("place", _find_place(F.col("running_rows") - 1, first_rows))
-    return placed.select(*rows.drop("group").columns, "place.*")
-
-
-def _find_place(row: Column, first_rows: Sequence[int]) -> Column:
-    """The ``shard`` and ``slot`` of a row number, by binary search among the shards' first rows."""
-    firsts = F.split(F.lit(",".join(map(str, first_rows))), ",").cast("array<long>")
-    steps = F.lit([1 << power for power in reversed(range(len(first_rows).bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda shard, step: F.when(F.get(firsts, shard + step) <= row, shard + step).otherwise(shard),
-        lambda shard: F.struct(shard.alias("shard"), (row - F.get(firsts, shard)).alias("slot")),
-    )
+    firsts, row = _literal_list(first_rows).cast("array<long>"), F.col("running_rows") - 1
+    placed = lined_up.withColumn("shard", _last_at_most(firsts, row, shards))
+    return placed.select(*rows.columns, "shard", (row - F.get(firsts, "shard")).alias("slot"))
+
+
+def _literal_list(values: Sequence) -> Column:
+    return F.split(F.lit(",".join(map(str, values))), ",")
+
+
+def _last_at_most(ascending: Column, value: Column, length: int) -> Column:
+    """The place of the last element that is no greater than ``value``, by binary search."""
+
+    def advance(place: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, place + step) <= value, place + step).otherwise(place)
+
+    return F.aggregate(F.lit([1 << power for power in reversed(range(length.bit_length()))]), F.lit(0), advance)
 
 
 class _Cell(NamedTuple):

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerhound.llm.queries import shard_manifest
@@ -53,12 +54,20 @@ def test_the_sample_corpus_is_cut_evenly(spark):
     assert sorted(sizes) == list(range(16)) and max(sizes.values()) < 1.02 * min(sizes.values())
 
 
-def test_written_shards_keep_every_row_and_column(spark, tmp_path):
-    documents = with_clashes(documents_of(spark, ["a", "a", "bb", "c"], [1, 1, None, 2]), "size", "slot")
+def test_written_shards_follow_the_manifest_and_keep_every_column(spark, tmp_path, uncoalesced):
+    documents = documents_of(spark, ["a", "a", None, *VARIED], [1, 1, None, *range(2, 402)])
+    documents = with_clashes(documents, "size", "shard")
     write_shards(documents, f"{tmp_path}/shards", 3)
-    written = spark.read.parquet(f"{tmp_path}/shards")
-    assert Counter(written.drop("shard", "slot").collect()) == Counter(documents.drop("slot").collect())
-    assert written.select("shard", "slot").distinct().count() == 4
+    assert Counter(spark.read.parquet(f"{tmp_path}/shards").drop("shard").collect()) == Counter(
+        documents.drop("shard").collect()
+    )
+    written = [
+        (shard, doc_id)
+        for shard in range(3)
+        for part in sorted(tmp_path.glob(f"shards/shard={shard}/part-*"))
+        for doc_id in pq.ParquetFile(part).read()["doc_id"].to_pylist()
+    ]
+    assert written == assign_shards(documents, 3).orderBy("shard", "slot").select("shard", "doc_id").collect()
 
 
 def test_an_empty_table_has_no_shards(spark):

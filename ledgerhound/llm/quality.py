@@ -37,7 +37,7 @@ class QualityRules:
     repeat_window: int = 8
     max_repeat_percent: int = 30
     max_class_distance: float = 0.17
-    max_word_distance: float = 0.26
+    max_word_distance: float = 0.3
     min_chars: int = 80
     min_tokens: int = 40
     chance: float = 0.25

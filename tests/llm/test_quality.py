@@ -43,7 +43,8 @@ def prose():
 def test_counts_equal_plain_ones(spark, references):
     coin_flips = [" ".join(random.Random(size).choices("ab", k=size)) for size in range(5, 80)]
     borderline = [" ".join(invented_words(1, 15) + invented_words(2, own) + invented_words(1, 15)) for own in (69, 70)]
-    texts = [*ODD_TEXTS, *coin_flips, *borderline, "a " * 8, "a " * 9, "#*$%&|<>^[]\\-", " ".join(invented_words(3, 10**5))]
+    texts = [*ODD_TEXTS, *coin_flips, *borderline, "a " * 8, "a " * 9, "#*$%&|<>^[]\\-"]
+    texts.append(" ".join(invented_words(3, 100_000)))
     documents = with_clashes(documents_of(spark, texts, lang=["en"] * len(texts)), "KEPT", "words", "n_words")
     judged = judge_quality(documents, references)
     assert judged.orderBy("doc_id").select(*BASICS).collect() == list(map(plain_basics, texts))
@@ -70,6 +71,13 @@ def test_each_histogram_catches_its_own_kind_of_junk(spark, references, prose):
     assert sorted(row.doc_id for row in kept.collect()) == [0, 4, 5, 7]
 
 
+def test_prose_that_mostly_quotes_another_language_is_kept(spark, references, prose):
+    good = {row["doc_id"] for row in sample_rows("labels") if row["quality"]}
+    french = " ".join(row["text"] for row in sample_rows("documents") if row["lang"] == "fr" and row["doc_id"] in good)
+    mixed = " ".join(words_of(french)[:60] + words_of(prose)[:240])
+    assert keep_good(documents_of(spark, [mixed], lang=["fr"]), references).count() == 1
+
+
 def test_the_distance(spark):
     pairs = [([0.5, 0.5], [0.5, 0.5]), ([1.0, 0.0], [0.0, 1.0]), ([1.0, 0.0], [0.5, 0.5])]
     distances = spark.range(1).select(*(jensen_shannon_distance(F.lit(p), F.lit(q)) for p, q in pairs)).first()

@@ -36,7 +36,8 @@ ARTICLE_TAGS = frozenset({"article", "main"})
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # A heading after which its siblings are no longer part of the article.
 CLOSING_HEADING = re.compile(
-    r"(?i)(\d+ |reader )?(comments|replies|responses)( \(\d+\))?:?|leave a (comment|reply)|related (articles|posts|stories)"
+    r"(?i)(\d+ |reader )?(comments|replies|responses)( \(\d+\))?:?"
+    r"|leave a (comment|reply)|related (articles|posts|stories)"
 )
 
 _TITLE_STEPS = 4
@@ -64,7 +65,7 @@ class Block(NamedTuple):
 def split_blocks(html: str) -> list[Block]:
     """The blocks of a page in order. Broken markup is repaired much as a browser would."""
     parser = _BlockParser()
-    parser.feed(html.removeprefix("﻿"))
+    parser.feed(html.removeprefix("\ufeff"))
     parser.close()
     _mark_margins(parser.elements, parser.runs)
     _mark_core(parser.elements, parser.runs)

@@ -30,7 +30,7 @@ MAX_CENTROIDS = 1_024
 TILE_QUERIES = 4_096
 TILE_ENTRIES = 8_192
 
-_LLOYD_ROUNDS = 10
+_LLOYD_STEPS = 10
 _TRIAL_QUERIES = 200
 _SCORED_AT_ONCE = 256
 _ROUNDING_MARGIN = 1e-12
@@ -53,7 +53,7 @@ class Codebooks:
 
     @classmethod
     def fit(cls, sample: np.ndarray, centroids: int) -> "Codebooks":
-        return cls(*(k_means(half, centroids, _LLOYD_ROUNDS) for half in np.hsplit(sample, 2)))
+        return cls(*(k_means(half, centroids, _LLOYD_STEPS) for half in np.hsplit(sample, 2)))
 
     def quantize(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The two coordinates of each vector's cell."""
@@ -194,7 +194,7 @@ def _rerank(probes: pa.Table, entries: pa.Table, neighbours: int) -> pa.Table:
         for cell, start, end in zip(cells, starts, [*starts[1:], None]):
             rough[is_visited[:, cell], start:end] = queries[is_visited[:, cell]] @ vectors[start:end].T
         rough[query_ids[:, None] == ids] = -np.inf
-        # A matrix product rounds equal vectors differently, so near ties stay and are summed in a fixed order.
+        # A matrix product may score equal vectors unequally, so near ties stay and are summed in a fixed order.
         place = -min(neighbours, len(vectors))
         floor = np.partition(rough, place)[:, place] - _ROUNDING_MARGIN * longest * np.linalg.norm(queries, axis=1)
         query, entry = np.nonzero((rough >= floor[:, None]) & (rough > -np.inf))

@@ -1,8 +1,15 @@
-"""The corpus operators applied to a folder of tables, each as a function of ``(spark, folder)``."""
+"""The corpus operators applied to a folder of tables, each as a function of ``(spark, folder)``.
+
+Where SQL can state a result, a ``*_SQL`` constant beside the function states it for DuckDB, with no
+regard for scale. The tests compare the two.
+"""
+
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerhound.llm.columns import WORD
 from ledgerhound.llm.corpus import read_documents, read_embeddings, read_pages
 from ledgerhound.llm.extraction import extract_main_text
 from ledgerhound.llm.language import LanguageModel
@@ -36,6 +43,19 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+ARCHIVED_RECORDS_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, min(page_id) OVER (PARTITION BY coalesce(html, '')) AS original,
+           unhex(sha1(coalesce(html, '')))::BIT::VARCHAR AS bits
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes,
+       array_to_string(['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[i:i + 4])::INT + 1] FOR i IN range(1, 160, 5)],
+                       '') AS payload_digest,
+       if(page_id = original, 'response', 'revisit') AS record_type, nullif(original, page_id) AS refers_to
+FROM payloads"""
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with an end id and decode it again, giving the token count and digests of both."""
     model = load_model(spark)
@@ -53,6 +73,27 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return group_near_duplicates(read_documents(spark, folder), Similarity(shingle_words=4))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = rf"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{WORD}') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
+    FROM worded WHERE len(words) > 0
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY one, other, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS one FROM documents UNION SELECT doc_id, other FROM reached JOIN links USING (one)
+)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE shingles.doc_id = reached.doc_id) AS n_shingles,
+       min(one) AS component_id, doc_id = component_id AS kept
+FROM reached GROUP BY doc_id"""
+
+
 def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Place the documents in 16 shards of near equal bytes, keeping equal texts together."""
     return assign_shards(read_documents(spark, folder), 16).selectExpr(

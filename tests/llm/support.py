@@ -4,6 +4,7 @@ import random
 import re
 from collections.abc import Sequence
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,9 @@ ODD_TEXTS = [
     "one",
     "one",
     "  Two\tWORDS \r\n",
-    "non\xa0breaking spaces\x1cand\x85separators stay inside words",
+    "non\xa0breaking\u2003spaces\x1cand\x85separators\u2028stay inside words",
     "12 345 -- !!",
-    "\x00nul\x00 and ﻿ mark �",
+    "\x00nul\x00 and \ufeff mark \ufffd",
     "İstanbul ÀÉÎ straße ǅ 重送 😀 \U0010ffff",
     "a line\n\n \na line\na line \n \nend",
 ]
@@ -52,5 +53,12 @@ def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumns(dict.fromkeys(["row", "findings", "count", "group", "odd.name", *names], F.lit("extra")))
 
 
+def corpus_sql(statement: str, folder: str) -> pa.Table:
+    with duckdb.connect() as database:
+        for name in ("documents", "pages"):
+            database.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        return pa.table(database.sql(statement).arrow())
+
+
 def sample_rows(table: str, scale: str = "sf0.01") -> list[dict]:
     return pq.read_table(f"{data_folder(scale)}/{table}.parquet").to_pylist()

@@ -20,7 +20,10 @@ def sentence(seed: int, words: int) -> str:
 
 FIRST, SECOND, THIRD, CHATTER = sentence(1, 60), sentence(2, 45), sentence(3, 30), sentence(4, 50)
 TITLE = "<h1>A title</h1>"
-BODY = f"<p>{FIRST}</p><p>Short.</p><h2>More</h2><p>{SECOND} <a href='/x'>Link</a></p><ul><li>One<li>Two</ul><p>{THIRD}</p>"
+BODY = (
+    f"<p>{FIRST}</p><p>Short.</p><h2>More</h2><p>{SECOND} <a href='/x'>Link</a></p>"
+    f"<ul><li>One<li>Two</ul><p>{THIRD}</p>"
+)
 ARTICLE = f"A title\n{FIRST}\nShort.\nMore\n{SECOND} Link\nOne\nTwo\n{THIRD}"
 LINKS = "<ul>" + "".join(f"<li><a href='/{word}'>{word} news</a></li>" for word in invented_words(5, 6)) + "</ul>"
 HEAD = "<!DOCTYPE html><html><head><title>Site</title><style>p{}</style><script>var t='</p><p>x';</script></head>"
@@ -74,9 +77,12 @@ PAGES = {
         "<p hidden>no</p><div style='display: none'><p>no</div><p>last<noscript>no</noscript> words",
         "Fish & chips é中 bold next <p>\nlast words",
     ),
-    "broken markup": (f"</div><![if x]><![odd[x]]><article><p><b>{FIRST}<p>1 < 2</i></article><script>x", f"{FIRST}\n1 < 2"),
+    "broken markup": (
+        f"</div><![if x]><![odd[x]]><article><p><b>{FIRST}<p>1 < 2</i></article><script>x",
+        f"{FIRST}\n1 < 2",
+    ),
     "deep": ("<div>" * 5_000 + FIRST, FIRST),
-    "long": (f"<nav>{LINKS}</nav><div>{f'<p>{THIRD}</p><p>Yes</p>' * 10_000}</div>", "\n".join([THIRD, "Yes"] * 10_000)),
+    "long": (f"{LINKS}<div>{f'<p>{THIRD}</p><p>Yes</p>' * 10_000}</div>", "\n".join([THIRD, "Yes"] * 10_000)),
     "bare text": (FIRST, FIRST),
     "only a menu": (f"<body>{LINKS}</body>", ""),
     "empty": ("", ""),

@@ -73,7 +73,7 @@ def test_named_weights_repeated_rows_and_a_budget_beyond_reach(spark):
         (Mixture({"x": 3, None: 1}, scale=0.5), [3, 3, 2, 0]),
         (Mixture({"x": 3, None: 1}, scale=9, max_epochs=3), [12, 12, 12, 0]),
     ]:
-        assert [row.taken for row in plan_mix(documents, mixture).orderBy("taken", ascending=False).collect()] == expected
+        assert sorted((row.taken for row in plan_mix(documents, mixture).collect()), reverse=True) == expected
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):

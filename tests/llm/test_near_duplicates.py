@@ -8,10 +8,10 @@ import pytest
 from pytest import approx
 
 from ledgerhound.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
-from ledgerhound.llm.queries import near_duplicate_groups
+from ledgerhound.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
 from ledgerhound.llm.set_sketch import Comparison, SetSketch
-from tests.llm.support import ODD_TEXTS, documents_of, invented_words, sample_rows, with_clashes, words_of
-from tests.support import data_folder
+from tests.llm.support import ODD_TEXTS, corpus_sql, documents_of, invented_words, with_clashes, words_of
+from tests.support import assert_same_table, data_folder
 
 SKETCH = SetSketch()
 
@@ -58,9 +58,9 @@ def test_groups_equal_those_from_all_pairs(spark, request, tile_shingles, settin
     assert sorted(found.collect()) == groups_from_all_pairs(texts, 4)
 
 
-def test_the_sample_corpus(spark):
-    expected = groups_from_all_pairs([row["text"] for row in sample_rows("documents")], 4)
-    assert sorted(near_duplicate_groups(spark, data_folder("sf0.01")).collect()) == expected
+def test_the_sample_corpus_matches_its_sql(spark):
+    folder = data_folder("sf0.01")
+    assert_same_table(near_duplicate_groups(spark, folder).toArrow(), corpus_sql(NEAR_DUPLICATE_GROUPS_SQL, folder))
 
 
 def test_one_of_each_group_stays_with_its_columns(spark):

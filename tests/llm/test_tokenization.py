@@ -79,7 +79,8 @@ def test_any_ids_decode_as_in_the_library(spark):
     pools = range(3), range(3, 259), range(3 + 0x80, 3 + 0xF5), range(len(MODEL.pieces)), [LIBRARY.piece_to_id("▁"), 35]
     lists = [[chance.choice(chance.choice(pools)) for _ in range(chance.randint(0, 9))] for _ in range(3_000)]
     rows = spark.createDataFrame([(ids,) for ids in [*lists, None]], "ids array<int>")
-    assert [text for (text,) in rows.select(decode(F.col("ids"), MODEL)).collect()] == [*map(LIBRARY.decode, lists), None]
+    decoded = rows.select(decode(F.col("ids"), MODEL)).collect()
+    assert [text for (text,) in decoded] == [*map(LIBRARY.decode, lists), None]
     with pytest.raises(Exception, match="32000 is not a piece id"):
         spark.range(1).select(decode(F.array((F.col("id") + 32_000).cast("int")), MODEL)).collect()
 

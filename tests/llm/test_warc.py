@@ -8,10 +8,11 @@ import random
 import pyarrow as pa
 import pytest
 
-from ledgerhound.llm.queries import archive_round_trip
+from ledgerhound.llm.queries import ARCHIVED_RECORDS_SQL, archive_round_trip
 from ledgerhound.llm.warc import read_warc, write_warc
 from ledgerhound.llm.warc_members import GZIP_MAGIC, DamagedArchive, compress_record, read_range
-from tests.llm.support import ODD_TEXTS, invented_words, pages_of, with_clashes
+from tests.llm.support import ODD_TEXTS, corpus_sql, invented_words, pages_of, with_clashes
+from tests.support import assert_same_table, data_folder
 
 LONG_PAGE = " ".join(invented_words(1, 300_000))
 HTMLS = [*ODD_TEXTS, LONG_PAGE, "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n", LONG_PAGE, *["<p>hot</p>"] * 40]
@@ -40,6 +41,11 @@ def test_every_page_comes_back_as_a_response_or_a_revisit(spark, tmp_path, reque
     assert sorted(archive_round_trip(spark, str(tmp_path)).collect()) == expected
 
 
+def test_the_sample_pages_match_their_sql(spark):
+    folder = data_folder("sf0.01")
+    assert_same_table(archive_round_trip(spark, folder).toArrow(), corpus_sql(ARCHIVED_RECORDS_SQL, folder))
+
+
 def test_archives_are_plain_gzip_and_small_payloads_can_stay_responses(spark, tmp_path):
     htmls, urls = ["ab", "ab", "long one", "long one", "long one", "ab"], [None, "a\r\nWARC-Type: x", *"cde", None]
     folder = tmp_path / "with space"

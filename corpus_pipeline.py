@@ -1,9 +1,11 @@
-"""From raw documents to the token ids of a training mix.
+"""From raw documents to the token ids of a training mix: ``python corpus_pipeline.py TABLES OUTPUT``.
 
 Each stage gets all that the one before it kept, read back from Parquet. All but the last return the
 columns of the documents table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from ledgerhound.llm.near_duplicates import drop_near_duplicates
 from ledgerhound.llm.quality import References, keep_good
 from ledgerhound.llm.queries import TRAINING_MIXTURE
 from ledgerhound.llm.tokenization import encode, load_model
+from ledgerhound.session import build_session
 from ledgerhound.workspace import run_in_steps
 
 
@@ -58,3 +61,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents table in the folder ``sf_dir``."""
     steps = [lambda docs, stage=stage: stage(spark, docs, sf_dir) for _, stage in STAGES]
     return run_in_steps(read_documents(spark, sf_dir), steps)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new Parquet table for the result")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -18,10 +18,10 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([(norms - 2 * chunk @ centres.T).argmin(axis=1) for chunk in np.array_split(points, chunks)])
 
 
-def k_means(points: np.ndarray, count: int, rounds: int) -> np.ndarray:
+def k_means(points: np.ndarray, count: int, steps: int) -> np.ndarray:
     """At most ``count`` centres by Lloyd's algorithm, started from the first of the points."""
     centres = points[:count].copy()
-    for _ in range(rounds):
+    for _ in range(steps):
         cell = nearest_centres(points, centres)
         members = np.bincount(cell, minlength=len(centres))
         sums = np.column_stack([np.bincount(cell, column, len(centres)) for column in points.T])

@@ -9,7 +9,7 @@ from ledgerhound.operators.accounts import distinct_accounts
 from ledgerhound.operators.joins import SkewedRows, lookup
 from ledgerhound.workspace import materialize
 
-# Each shortening makes the links along a chain this many times twice as long.
+# How often one shortening doubles the length of the links along a chain.
 _DOUBLINGS = 3
 _MAX_LENGTH = 1 << 29
 
@@ -27,10 +27,7 @@ def hops_from_alerts(ledger: DataFrame, alerts: DataFrame, shorten_every: int =
     for steps in count(shorten_every, shorten_every):
         with SkewedRows(links, "acct") as by_sender:
             for _ in range(shorten_every):
-                offers = _best(by_sender.join(frontier).selectExpr("peer AS acct", "hops + length AS hops", "source_acct"))
-                is_known = F.expr("acct = known_acct AND struct(known_hops, known_source) <= struct(hops, source_acct)")
-                known = reached.toDF("known_acct", "known_hops", "known_source")
-                frontier = materialize(offers.join(known, is_known, "left_anti"))
+                frontier = materialize(_improvements(by_sender.join(frontier), reached))
                 if frontier.isEmpty():
                     return _best(reached)
                 reached = reached.union(frontier)
@@ -46,6 +43,13 @@ def _best(paths: DataFrame) -> DataFrame:
     return paths.groupBy("acct").agg(best).select("acct", "best.*")
 
 
+def _improvements(followed_links: DataFrame, reached: DataFrame) -> DataFrame:
+    """The payees that these links reach for the first time, sooner, or as soon from a lower source."""
+    offers = _best(followed_links.selectExpr("peer AS acct", "hops + length AS hops", "source_acct"))
+    is_no_better = F.expr("acct = known_acct AND struct(known_hops, known_source) <= struct(hops, source_acct)")
+    return offers.join(reached.toDF("known_acct", "known_hops", "known_source"), is_no_better, "left_anti")
+
+
 def _bridge(links: DataFrame, reached: DataFrame) -> DataFrame:
     """Let the links of an unreached account with only one payer start from that payer. No distance changes."""
     payers = links.groupBy("peer").agg(F.count("*").alias("payers"), F.min("acct").alias("payer"), F.min("length"))

@@ -86,8 +86,9 @@ class Forest:
             return drawn.join(ranked, ["label", "rank"]).drop("rank", "acct")
         # The groves take their quotas one after another from laps around each class's shuffled ranks.
         size, quota = per_label(*counts).cast("long"), per_label(*quotas).cast("long")
-        ranked = shuffled_ranks(train, "acct", f"groves {self.seed}", by=["label"]).where(F.col("rank") < groves * quota)
-        laps = ranked.withColumn("place", F.explode(F.sequence("rank", groves * quota - 1, size)))
+        ranked = shuffled_ranks(train, "acct", f"groves {self.seed}", by=["label"])
+        taken = ranked.where(F.col("rank") < groves * quota)
+        laps = taken.withColumn("place", F.explode(F.sequence("rank", groves * quota - 1, size)))
         grove, key = F.floor(F.col("place") / quota).cast("int"), F.xxhash64(F.lit(self.seed), "acct")
         return laps.select(grove.alias("grove"), key.alias("key"), "label", "features")
 

@@ -36,7 +36,7 @@ def bootstrap_copies(keys: np.ndarray, tree: int) -> np.ndarray:
 
 def as_part(name: int, trees: list[int], roots: list[int], nodes: np.ndarray, gains: np.ndarray) -> pa.Table:
     """A part as a table of one row."""
-    return pa.Table.from_pylist([{"part": name, "trees": trees, "roots": roots, "nodes": nodes.tobytes(), "gains": gains}])
+    return pa.table({"part": [name], "trees": [trees], "roots": [roots], "nodes": [nodes.tobytes()], "gains": [gains]})
 
 
 @dataclass(frozen=True)

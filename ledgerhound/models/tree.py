@@ -55,9 +55,9 @@ class DecisionTree:
             rows = rows.where(F.col("node").isin(crown.waiting))
             if splits := crown.split(_best_cuts(rows)):
                 # A level has fewer splits than there will be groups.
-                routed = rows.join(F.broadcast(train.sparkSession.createDataFrame(pa.Table.from_pylist(splits))), "node")
-                child = "left + int(features[feature] > threshold) AS node"
-                rows = materialize(routed.selectExpr(child, "depth + 1 AS depth", "label", "features"))
+                routes = F.broadcast(train.sparkSession.createDataFrame(pa.Table.from_pylist(splits)))
+                child = "left + int(features[feature] > threshold) AS node", "depth + 1 AS depth"
+                rows = materialize(rows.join(routes, "node").selectExpr(*child, "label", "features"))
                 levels.append(rows)
         nodes = np.array(crown.nodes, NODE)
         is_open = F.col("node").isin(np.flatnonzero(nodes["feature"] == OPEN).tolist())
@@ -77,7 +77,7 @@ class _Crown:
         self.waiting, splits = [], []
         for cut in sorted(cuts):
             *_, depth, share = self.nodes[cut.node]
-            left, threshold = len(self.nodes), float(threshold_between(np.float32(cut.value), np.float32(cut.next_value)))
+            left, threshold = len(self.nodes), float(threshold_between(*np.float32([cut.value, cut.next_value])))
             self.nodes[cut.node] = (cut.feature, threshold, left, depth, share)
             self.gains[cut.feature] += max(cut.gain, 0)
             splits.append({"node": cut.node, "feature": cut.feature, "threshold": threshold, "left": left})
@@ -102,7 +102,8 @@ def _best_cuts(rows: DataFrame) -> list[Row]:
     whole, below = ([F.col(f"{kind}_{name}") for name in classes] for kind in ("total", "running"))
     above = [total - part for total, part in zip(whole, below)]
     gain = _impurity(*whole) - _impurity(*below) - _impurity(*above)
-    cut = F.struct(gain.alias("gain"), "feature", "value", F.array(*below).alias("below"), F.array(*above).alias("above"))
+    sides = F.array(*below).alias("below"), F.array(*above).alias("above")
+    cut = F.struct(gain.alias("gain"), "feature", "value", *sides)
     best = summed.where(sum(above) > 0).groupBy("node").agg(F.max(cut).alias("cut")).select("node", "cut.*")
     higher = rows.join(F.broadcast(best), "node").where("features[feature] > value")
     return higher.groupBy(*best.columns).agg(F.expr("min(features[feature]) AS next_value")).collect()

@@ -44,7 +44,7 @@ def unless_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Co
 def split_record(text: Column) -> Column:
     """The unquoted fields of a record whose quotes are all closed."""
     inside, after = (F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G{_FIELD},"), part) for part in (1, 2))
-    unquoted = F.zip_with(inside, after, lambda quoted, rest: F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest))
+    unquoted = F.zip_with(inside, after, lambda head, rest: F.concat(F.replace(head, F.lit('""'), F.lit('"')), rest))
     return F.when(text.contains('"'), unquoted).otherwise(F.split(text, ","))
 
 
@@ -190,14 +190,15 @@ def _find_states(scanned: DataFrame, splits: list[Row]) -> list[dict]:
     either = scanned.where("_opens OR NOT _stays_open").withColumn("_entered_inside", F.explode(F.lit([False, True])))
     last_opening = F.max(F.expr("CASE WHEN _ends_inside AND NOT _starts_inside THEN _id END"))
     ends = _follow_quotes(either).groupBy(*_SPLIT, "_entered_inside")
-    ends = {row[:3]: row[3:] for row in ends.agg(F.max_by("_ends_inside", "_id"), F.max("_spans"), last_opening).collect()}
-    states, earlier_spans = [], 0
+    ends = ends.agg(F.max_by("_ends_inside", "_id"), F.max("_spans"), last_opening)
+    outcomes = {row[:3]: row[3:] for row in ends.collect()}
+    states, earlier = [], 0
     for file, own in groupby(splits, lambda split: split.file):
         inside, opening = False, None
         for split in own:
-            states.append({"_file": file, "_start": split.start, "_entered_inside": inside, "_earlier_spans": earlier_spans})
-            inside, spans, opened_at = ends.get((file, split.start, inside), (inside, 0, None))
-            earlier_spans, opening = earlier_spans + spans, (split, opened_at) if spans else opening
+            states.append({"_file": file, "_start": split.start, "_entered_inside": inside, "_earlier_spans": earlier})
+            inside, spans, opened_at = outcomes.get((file, split.start, inside), (inside, 0, None))
+            earlier, opening = earlier + spans, (split, opened_at) if spans else opening
         if inside:
             raise _fault(splits, *opening, "a quote is never closed")
     return states

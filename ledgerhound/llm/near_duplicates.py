@@ -32,7 +32,7 @@ from ledgerhound.operators.joins import lookup, with_group_aggregates
 from ledgerhound.workspace import materialize
 
 # Each side of a tile holds about this many shingles. A document counts for some more than it has.
-TILE_SHINGLES = 200_000
+TILE_SHINGLES = 100_000
 _SHINGLES_PER_ROW = 100
 _HASH_BATCH_ROWS = 256
 

@@ -40,7 +40,10 @@ CLOSING_HEADING = re.compile(
     r"|leave a (comment|reply)|related (articles|posts|stories)"
 )
 
+# How far from the core, in steps through the tree, its title may stand.
 _TITLE_STEPS = 4
+# Python refuses to convert a number of thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -65,7 +68,7 @@ class Block(NamedTuple):
 def split_blocks(html: str) -> list[Block]:
     """The blocks of a page in order. Broken markup is repaired much as a browser would."""
     parser = _BlockParser()
-    parser.feed(html.removeprefix("\ufeff"))
+    parser.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     parser.close()
     _mark_margins(parser.elements, parser.runs)
     _mark_core(parser.elements, parser.runs)

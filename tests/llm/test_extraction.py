@@ -6,8 +6,11 @@ import re
 from itertools import product
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ledgerhound.llm.extraction import extract_main_text
+from ledgerhound.llm.html_blocks import split_blocks
 from ledgerhound.llm.min_cut import source_side
 from ledgerhound.llm.queries import main_texts
 from tests.llm.support import invented_words, pages_of, sample_rows, with_clashes
@@ -117,6 +120,20 @@ def test_each_row_gives_one_row(spark, copies):
     assert extract_main_text(pages).where("n_chars > 0").count() == copies
 
 
+FRAGMENTS = [
+    *(f"<{end}{tag}>" for tag in "p div a b li td tr h1 article nav form button script".split() for end in ("", "/")),
+    *("<", ">", "<!", "<![", "<?", "<!--", "-->", "<a href", "<p hidden>", "<div class=ad>", "<br/>", "<h2>Comments"),
+    *("&", "&#xD800;", "&#" + "9" * 5_000, "\x00", " ", "words"),
+]
+
+
+@settings(max_examples=1_000, deadline=None)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=40))
+def test_any_markup_gives_clean_blocks(fragments):
+    for block in split_blocks("".join(fragments)):
+        assert block.text.encode() and block.text == " ".join(block.text.split()) and 0 <= block.link_share <= 1
+
+
 @pytest.mark.parametrize("seed", range(60))
 def test_the_cut_is_the_cheapest_labelling(seed):
     chance = random.Random(seed)

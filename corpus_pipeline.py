@@ -9,6 +9,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerhound.llm.batches import use_small_batches
 from ledgerhound.llm.corpus import read_documents
 from ledgerhound.llm.language import LanguageModel, keep_identified
 from ledgerhound.llm.mixing import mix_documents
@@ -22,6 +23,7 @@ from ledgerhound.workspace import run_in_steps
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that resemble none of the corpus's languages, and set ``lang`` on the rest."""
+    use_small_batches(spark)
     return keep_identified(docs, LanguageModel.fit(docs))
 
 
@@ -32,6 +34,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of documents that are linked by sharing 80% of their five-word shingles."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -44,6 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each text, with an end id, as ``ids`` and their number ``n_tokens``."""
+    use_small_batches(spark)
     ids = encode(F.col("text"), load_model(spark), add_eos=True)
     return docs.select("doc_id", "lang", "source", ids.alias("ids")).withColumn("n_tokens", F.size("ids").cast("long"))
 

@@ -1,7 +1,8 @@
 """Finding licence texts and notices in documents, in Spark SQL functions only.
 
-A document's passages are its whole text, its paragraphs, its lines and its sentences. Each becomes
-a set of word bigrams, after case, punctuation, spelling variants and copyright statements are
+A document's passages are its whole text, its paragraphs, its lines, its sentences, and its stretches
+of sentences in the templates' wording, which find a licence however it is wrapped. Each becomes a
+set of word bigrams, after case, punctuation, spelling variants and copyright statements are
 normalised away, and is compared with the templates by Dice's coefficient, 2|A∩B| / (|A| + |B|).
 
 Two exact bounds keep that cheap. A passage with too few bigrams of any template can match none. And
@@ -25,6 +26,8 @@ SPELLINGS = {"licence": "license", "non-commercial": "noncommercial", "https:":
 _COPYRIGHT_STATEMENT = r"copyright (?:\(c\) |© )?\d{4}[^\n.]*"
 _PARAGRAPH_END = r"\n[^\n\p{L}\p{N}]*\n"
 _SENTENCE_END = r"\n|[.!?] "
+# A sentence continues a stretch if the templates know this share of its bigrams, which leaves room for names.
+_MIN_KNOWN_SHARE = 0.4
 _TEMPLATES = "array<struct<license: string, category: string, bigrams: array<bigint>>>"
 
 
@@ -77,7 +80,7 @@ def scan_licenses(
             F.sort_array(F.array_distinct(matches["license"])).alias("licenses"),
         )
 
-    nearest = F.transform(bind(_normalize(whole_text()), _passages), best_match)
+    nearest = F.transform(bind(_normalize(whole_text()), lambda text: _passages(text, known)), best_match)
     return annotate(documents, bind(F.filter(nearest, lambda match: -match["minus_dice"] >= min_dice), findings))
 
 
@@ -95,9 +98,19 @@ def _normalize(text: Column) -> Column:
     return text
 
 
-def _passages(text: Column) -> Column:
-    parts = (F.split(text, end) for end in (_PARAGRAPH_END, "\n", _SENTENCE_END))
-    return F.array_distinct(F.concat(F.array(text), *parts))
+def _passages(text: Column, known: list[int]) -> Column:
+    paragraphs, lines, sentences = (F.split(text, end) for end in (_PARAGRAPH_END, "\n", _SENTENCE_END))
+    return F.array_distinct(F.concat(F.array(text), paragraphs, lines, sentences, _stretches(sentences, known)))
+
+
+def _stretches(sentences: Column, known: list[int]) -> Column:
+    """The runs of sentences that have enough ``known`` bigrams. A blank line or a lone word ends no run."""
+
+    def is_familiar(bigrams: Column) -> Column:
+        return F.size(F.filter(bigrams, lambda bigram: bigram.isin(known))) >= _MIN_KNOWN_SHARE * F.size(bigrams)
+
+    marked = F.transform(sentences, lambda one: F.when(bind(_bigrams(one), is_familiar), one).otherwise("\n"))
+    return F.transform(F.split(F.array_join(marked, " "), "\n"), lambda stretch: F.trim(stretch))
 
 
 def _bigrams(passage: Column) -> Column:

@@ -7,7 +7,15 @@ from itertools import pairwise
 
 from pytest import approx
 
-from ledgerhound.llm.license_templates import APACHE, MIT, Template, common_templates
+from ledgerhound.llm.license_templates import (
+    APACHE,
+    BSD_CONDITIONS,
+    BSD_ENDORSEMENT,
+    BSD_WARRANTY,
+    MIT,
+    Template,
+    common_templates,
+)
 from ledgerhound.llm.licenses import scan_licenses
 from ledgerhound.llm.queries import license_matches
 from tests.llm.support import ODD_TEXTS, documents_of, invented_words, sample_rows, with_clashes
@@ -48,6 +56,21 @@ def test_notices_are_found_however_they_are_set(spark):
     assert all((row.license is None) == (row.dice is None) == (not row.licenses) for row in rows)
 
 
+def test_a_wrapped_licence_is_found_with_no_blank_line_around_it(spark):
+    templates = common_templates()
+    wrapped = (textwrap.fill(template.text, 40, break_long_words=False) for template in templates)
+    texts = [f"{FILLER}\n{textwrap.indent(lines, '# ')}\n{FILLER}" for lines in wrapped]
+    found = scan_licenses(documents_of(spark, texts)).orderBy("doc_id")
+    assert found.select("license", "dice").collect() == [(template.license, 1) for template in templates]
+
+
+def test_clauses_in_paragraphs_of_their_own_count_together_despite_a_holders_name(spark):
+    endorsement = BSD_ENDORSEMENT.replace("the copyright holder", "Example Widget Works")
+    clauses = re.sub(r"\n(?=\d)", "\n\n", f"{BSD_CONDITIONS}\n{endorsement}")
+    (row,) = scan_licenses(documents_of(spark, ["\n\n".join([FILLER, clauses, BSD_WARRANTY, FILLER])])).collect()
+    assert row.licenses == ["BSD-3-Clause"] and 0.95 < row.dice < 1
+
+
 def test_pruning_loses_no_match(spark):
     chance, words = random.Random(2), invented_words(3, 60)
     templates = [Template(f"own-{size}", "own", " ".join(words[:size])) for size in (3, 5, 9, 16, 31, 50)]

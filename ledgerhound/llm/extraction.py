@@ -20,14 +20,17 @@ from ledgerhound.llm.min_cut import source_side
 
 # Elements that hold running text.
 PROSE_TAGS = ("p", "blockquote", "pre", "h1", "h2", "h3", "h4", "h5", "h6")
-# Phrases of the notices that sites put around an article.
+# Phrases of the notices that sites put around an article. Those that prose uses too count only as an opening.
 NOTICE_PATTERN = (
-    r"(?i)©|\b(uses? cookies|accept (all )?cookies|privacy policy|terms of (use|service)|our newsletter"
-    r"|advertisement|sponsored|share this|follow us|powered by|leave a (comment|reply))\b"
+    r"(?i)©|\b(uses? cookies|accept (all )?cookies|our (newsletter|privacy policy|terms of))\b"
+    r"|(^|[.!|·•] )(advertisement|sponsored|share this|follow us|(proudly )?powered by|leave a (comment|reply)"
+    r"|privacy policy|terms of (use|service))\b"
 )
 # What it costs to separate adjacent siblings, and like siblings that other blocks stand between.
 ADJACENCY = 1.5
 KINSHIP = 1.0
+# The share of that cost where the markup itself draws a border, as around an advert within the article.
+AT_BORDER = 0.25
 
 _BLOCKS = pa.list_(
     pa.struct(
@@ -58,6 +61,7 @@ def content_odds(block: Column) -> Column:
         (0.7, block["tag"].isin(*PROSE_TAGS)),
         (1.5, block["tag"] == "h1"),
         (-8.0, block["link_share"] ** 2),
+        (5.0, F.when(block["tag"].isin(*PROSE_TAGS), block["link_share"] ** 2).otherwise(0)),
         (-12.0, block["in_margin"]),
         (1.0, block["in_article"]),
         (5.2, block["in_core"]),
@@ -81,12 +85,16 @@ def label_blocks(pages: DataFrame, odds: Callable[[Column], Column] = content_od
         graphs = zip(*(column.to_pylist() for column in (terminals, adjacency, twins)))
         return pa.array([source_side(nodes, _edges(*links)) for nodes, *links in graphs], pa.list_(pa.bool_()))
 
-    def capacities(cost: Callable[[Column], Column]) -> Column:
-        return F.transform("blocks", lambda block: F.round(_CAPACITY_SCALE * cost(block)).cast("int"))
+    def capacities(cost: Callable[..., Column]) -> Column:
+        return F.transform(F.transform("blocks", cost), lambda value: F.round(_CAPACITY_SCALE * value).cast("int"))
+
+    def tie_to_previous(block: Column, place: Column) -> Column:
+        is_at_border = block["in_margin"] != F.get("blocks", place - 1)["in_margin"]
+        closeness = (2 / F.greatest(block["distance"], F.lit(2))) ** 2
+        return ADJACENCY * closeness * F.when(is_at_border, AT_BORDER).otherwise(1)
 
     parsed = pages.select(F.struct("*").alias("row"), parse(whole_text("html")).alias("blocks"))
-    terminals = capacities(odds)
-    adjacency = capacities(lambda block: ADJACENCY * (2 / F.greatest(block["distance"], F.lit(2))) ** 2)
+    terminals, adjacency = capacities(lambda block: odds(block)), capacities(tie_to_previous)
     graphs = parsed.select("*", F.inline(F.array(F.struct(terminals.alias("terminals"), adjacency.alias("adjacency")))))
     labelled = graphs.withColumn("labels", cut("terminals", "adjacency", "blocks.twin"))
     blocks = F.zip_with("blocks", "labels", lambda block, label: block.withField("is_content", label))

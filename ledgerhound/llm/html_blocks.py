@@ -44,6 +44,8 @@ CLOSING_HEADING = re.compile(
 _TITLE_STEPS = 4
 # Python refuses to convert a number of thousands of digits.
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
+# Names such as "has-sidebar" and "tag-social" say what an element holds or is about, not what it is.
+_DESCRIPTION = re.compile(r"(?<![a-z])(has|with|without|no|tag|category)[-_]\S+")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -60,7 +62,7 @@ class Block(NamedTuple):
     in_article: bool
     # Whether it is in the part of the tree that gathers the most running text.
     in_core: bool
-    # The steps through the tree from the previous block, and the last block with the same parent and tag.
+    # The steps through the tree from the previous block, and the last like block with the same parent.
     distance: int
     twin: int | None
 
@@ -74,7 +76,7 @@ def split_blocks(html: str) -> list[Block]:
     _mark_core(parser.elements, parser.runs)
     blocks, last_alike, previous = [], {}, parser.elements[0]
     for text, link_share, element in parser.runs:
-        kind = element.parent, element.tag
+        kind = element.parent, element.tag, element.in_margin
         regions = element.in_margin, element.in_article, element.in_core
         blocks.append(Block(text, element.tag, link_share, *regions, _steps(previous, element), last_alike.get(kind)))
         last_alike[kind], previous = len(blocks) - 1, element
@@ -182,7 +184,7 @@ def _open_element(tag: str, attrs: dict[str, str], parent: _Element) -> _Element
     role, words, is_hidden = attrs.get("role"), set(), False
     if attrs and tag not in ("html", "body"):
         names = " ".join(attrs.get(name, "") for name in ("class", "id", "itemprop"))
-        words = {word.lower() for word in _NAME_WORDS.findall(names)}
+        words = {word.lower() for word in _NAME_WORDS.findall(_DESCRIPTION.sub("", names))}
         style = attrs.get("style", "")
         is_hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or bool(_HIDING_STYLE.search(style))
     element.is_unread = parent.is_unread or tag in UNREAD_TAGS or is_hidden

@@ -75,6 +75,27 @@ PAGES = {
         f"<article>{TITLE}<div><p>{FIRST}</p></div>{LINKS}<div><p>{SECOND}</p><p>End</p></div></article>",
         f"A title\n{FIRST}\n{SECOND}\nEnd",
     ),
+    "a wrapper named for what it holds": (
+        f"<div class='has-sidebar'><div><h2>A title</h2>{BODY}</div><div class='sidebar'><p>{CHATTER}</p></div></div>",
+        ARTICLE,
+    ),
+    "an article named for its topics": (
+        f"<article class='post tag-social category-ads'><h2>A title</h2>{BODY}</article>",
+        ARTICLE,
+    ),
+    "a heading between adverts": (
+        f"<article><p>{FIRST}</p><div class=ad>Buy</div><h2>More</h2><div class=ad>Buy</div><p>{SECOND}</p></article>",
+        f"{FIRST}\nMore\n{SECOND}",
+    ),
+    "a linked title and a linked paragraph": (
+        f"<article><h1><a href=/>A title</a></h1><p>{FIRST}</p><p><a href=/r>The report</a></p><p>{SECOND}</p>",
+        f"A title\n{FIRST}\nThe report\n{SECOND}",
+    ),
+    "prose with the words of a notice": (
+        f"<article><p>{FIRST}</p><p>The race was sponsored by a bank.</p><div>Sponsored by a bank</div></article>",
+        f"{FIRST}\nThe race was sponsored by a bank.",
+    ),
+    "two words between a menu and a footer": (f"<nav>{LINKS}</nav><div><p>Hi there</p></div><footer>x", "Hi there"),
     "references, spaces and hidden text": (
         "<article><p> Fish &amp;\n\tchips&nbsp;&#233;&#x4E2D; <b>bo</b>ld<br>next &lt;p&gt;<!-- no --></p>"
         "<p hidden>no</p><div style='display: none'><p>no</div><p>last<noscript>no</noscript> words",

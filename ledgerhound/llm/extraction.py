@@ -12,74 +12,28 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
+from ledgerhound.llm.block_classifier import BlockClassifier
 from ledgerhound.llm.columns import unpack, whole_text
-from ledgerhound.llm.html_blocks import split_blocks
+from ledgerhound.llm.html_blocks import blocks_of
 from ledgerhound.llm.min_cut import source_side
 
-# Elements that hold running text.
-PROSE_TAGS = ("p", "blockquote", "pre", "h1", "h2", "h3", "h4", "h5", "h6")
-# Phrases of the notices that sites put around an article. Those that prose uses too count only as an opening.
-NOTICE_PATTERN = (
-    r"(?i)©|\b(uses? cookies|accept (all )?cookies|our (newsletter|privacy policy|terms of))\b"
-    r"|(^|[.!|·•] )(advertisement|sponsored|share this|follow us|(proudly )?powered by|leave a (comment|reply)"
-    r"|privacy policy|terms of (use|service))\b"
-)
 # What it costs to separate adjacent siblings, and like siblings that other blocks stand between.
 ADJACENCY = 1.5
 KINSHIP = 1.0
 # The share of that cost where the markup itself draws a border, as around an advert within the article.
 AT_BORDER = 0.25
 
-_BLOCKS = pa.list_(
-    pa.struct(
-        {
-            "text": pa.string(),
-            "tag": pa.string(),
-            "link_share": pa.float64(),
-            "in_margin": pa.bool_(),
-            "in_article": pa.bool_(),
-            "in_core": pa.bool_(),
-            "distance": pa.int32(),
-            "twin": pa.int32(),
-        }
-    )
-)
 # Capacities are whole numbers of this many per unit of log-odds, so that the flow is exact.
 _CAPACITY_SCALE = 100
-_MAX_NOTICE_CHARS = 300
-
-
-def content_odds(block: Column) -> Column:
-    """The log-odds that a block is content: a linear classifier with weights set by hand."""
-    chars = F.length(block["text"])
-    evidence = (
-        (-4.0, F.lit(1)),
-        (0.8, F.least(F.log(chars / 60 + 0.2), F.lit(2.0))),
-        (0.5, F.right(block["text"], F.lit(1)).isin(*".!?:。")),
-        (0.7, block["tag"].isin(*PROSE_TAGS)),
-        (1.5, block["tag"] == "h1"),
-        (-8.0, block["link_share"] ** 2),
-        (5.0, F.when(block["tag"].isin(*PROSE_TAGS), block["link_share"] ** 2).otherwise(0)),
-        (-12.0, block["in_margin"]),
-        (1.0, block["in_article"]),
-        (5.2, block["in_core"]),
-        (-5.0, (chars <= _MAX_NOTICE_CHARS) & block["text"].rlike(NOTICE_PATTERN)),
-    )
-    return sum(weight * value.cast("double") for weight, value in evidence)
-
-
-def label_blocks(pages: DataFrame, odds: Callable[[Column], Column] = content_odds) -> DataFrame:
+
+
+def label_blocks(pages: DataFrame, classifier: BlockClassifier = BlockClassifier()) -> DataFrame:
     """Add ``blocks``: the page's blocks in order, each with its features and ``is_content``.
 
-    ``odds`` is the classifier. A tie between two labellings goes to boilerplate.
+    A tie between two labellings goes to boilerplate.
     """
 
-    @F.arrow_udf(from_arrow_type(_BLOCKS))
-    def parse(htmls: pa.Array) -> pa.Array:
-        return pa.array((split_blocks(html.as_py()) for html in htmls), _BLOCKS, size=len(htmls))
-
     @F.arrow_udf("array<boolean>")
     def cut(terminals: pa.Array, adjacency: pa.Array, twins: pa.Array) -> pa.Array:
         graphs = zip(*(column.to_pylist() for column in (terminals, adjacency, twins)))
@@ -93,21 +47,21 @@ def label_blocks(pages: DataFrame, odds: Callable[[Column], Column] = content_od
         closeness = (2 / F.greatest(block["distance"], F.lit(2))) ** 2
         return ADJACENCY * closeness * F.when(is_at_border, AT_BORDER).otherwise(1)
 
-    parsed = pages.select(F.struct("*").alias("row"), parse(whole_text("html")).alias("blocks"))
-    terminals, adjacency = capacities(lambda block: odds(block)), capacities(tie_to_previous)
+    parsed = pages.select(F.struct("*").alias("row"), blocks_of(whole_text("html")).alias("blocks"))
+    terminals, adjacency = capacities(classifier.odds), capacities(tie_to_previous)
     graphs = parsed.select("*", F.inline(F.array(F.struct(terminals.alias("terminals"), adjacency.alias("adjacency")))))
     labelled = graphs.withColumn("labels", cut("terminals", "adjacency", "blocks.twin"))
     blocks = F.zip_with("blocks", "labels", lambda block, label: block.withField("is_content", label))
     return unpack(labelled.select("row", blocks.alias("blocks")))
 
 
-def extract_main_text(pages: DataFrame, odds: Callable[[Column], Column] = content_odds) -> DataFrame:
+def extract_main_text(pages: DataFrame, classifier: BlockClassifier = BlockClassifier()) -> DataFrame:
     """Add ``text``, the content blocks of the whole ``html`` joined by line feeds, and its ``n_chars``.
 
     A null or empty page, or one without content, has the empty text. Each row, repeated or not, is
-    handled on its own and without a shuffle.
+    handled on its own and without a shuffle. The two columns replace any of the same names.
     """
-    labelled = label_blocks(pages.select(F.struct("*").alias("page"), "html"), odds)
+    labelled = label_blocks(pages.select(F.struct("*").alias("page"), "html"), classifier)
     text = F.array_join(F.filter("blocks", lambda block: block["is_content"])["text"], "\n")
     extracted = labelled.select(F.col("page").alias("row"), text.alias("text"))
     return unpack(extracted.withColumn("n_chars", F.length("text").cast("long")))

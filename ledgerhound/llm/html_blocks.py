@@ -7,6 +7,11 @@ from html.parser import HTMLParser
 from itertools import dropwhile, takewhile
 from typing import NamedTuple
 
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
 # Elements that begin and end a block of text.
 BLOCK_TAGS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
@@ -67,6 +72,32 @@ class Block(NamedTuple):
     twin: int | None
 
 
+_BLOCKS = pa.list_(
+    pa.struct(
+        {
+            "text": pa.string(),
+            "tag": pa.string(),
+            "link_share": pa.float64(),
+            "in_margin": pa.bool_(),
+            "in_article": pa.bool_(),
+            "in_core": pa.bool_(),
+            "distance": pa.int32(),
+            "twin": pa.int32(),
+        }
+    )
+)
+
+
+def blocks_of(html: Column) -> Column:
+    """An array of the :class:`Block` structs of a column of pages without nulls."""
+
+    @F.arrow_udf(from_arrow_type(_BLOCKS))
+    def parse(pages: pa.Array) -> pa.Array:
+        return pa.array((split_blocks(page.as_py()) for page in pages), _BLOCKS, size=len(pages))
+
+    return parse(html)
+
+
 def split_blocks(html: str) -> list[Block]:
     """The blocks of a page in order. Broken markup is repaired much as a browser would."""
     parser = _BlockParser()

@@ -9,6 +9,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerhound.llm.block_classifier import BlockClassifier
 from ledgerhound.llm.columns import WORD
 from ledgerhound.llm.corpus import read_documents, read_embeddings, read_pages
 from ledgerhound.llm.extraction import extract_main_text
@@ -132,5 +133,6 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The article of every page as plain text."""
-    return extract_main_text(read_pages(spark, folder)).select("page_id", "url", "text", "n_chars")
+    """The article of every page as plain text, with a block classifier that is fitted to these pages."""
+    pages = read_pages(spark, folder)
+    return extract_main_text(pages, BlockClassifier.fit(pages)).select("page_id", "url", "text", "n_chars")

@@ -8,9 +8,12 @@ from itertools import product
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from ledgerhound.llm.block_classifier import BlockClassifier
+from ledgerhound.llm.corpus import read_pages
 from ledgerhound.llm.extraction import extract_main_text
-from ledgerhound.llm.html_blocks import split_blocks
+from ledgerhound.llm.html_blocks import blocks_of, split_blocks
 from ledgerhound.llm.min_cut import source_side
 from ledgerhound.llm.queries import main_texts
 from tests.llm.support import invented_words, pages_of, sample_rows, with_clashes
@@ -114,10 +117,14 @@ PAGES = {
 }
 
 
-@pytest.fixture(scope="module")
-def extracted(spark):
+@pytest.fixture(scope="module", params=["nothing", "the same pages", "another layout"])
+def extracted(spark, request):
+    """The results with a classifier that has learned from the pages that the parameter names."""
     pages = pages_of(spark, [page for page, _ in PAGES.values()], urls=list(PAGES))
-    return {row.url: row for row in extract_main_text(with_clashes(pages, "text", "blocks", "page")).collect()}
+    pages = with_clashes(pages, "text", "blocks", "page", "draw")
+    others = read_pages(spark, data_folder("sf0.01"))
+    lessons = {"nothing": pages.limit(0), "the same pages": pages, "another layout": others}
+    return {row.url: row for row in extract_main_text(pages, BlockClassifier.fit(lessons[request.param])).collect()}
 
 
 @pytest.mark.parametrize("name", PAGES)
@@ -135,6 +142,20 @@ def test_the_sample_pages(spark):
     assert {row.page_id: row.text for row in main_texts(spark, data_folder("sf0.01")).collect()} == expected
 
 
+def test_wording_learned_from_marked_pages_ranks_the_blocks_of_unmarked_ones(spark):
+    verse_and_advert = [(sentence(seed, 4)[:-1] + ",", sentence(-seed, 30)) for seed in range(100)]
+    marked = [f"<article><p>{verse}</article><aside><p>{advert}" for verse, advert in verse_and_advert[:80]]
+    held_out = pages_of(spark, [f"<p>{verse}<p>{advert}" for verse, advert in verse_and_advert[80:]])
+
+    def verses_ahead(classifier: BlockClassifier) -> int:
+        odds = held_out.select(F.transform(blocks_of(F.col("html")), classifier.odds)).collect()
+        return sum(verse > advert for ((verse, advert),) in odds)
+
+    fitted = BlockClassifier.fit(pages_of(spark, marked), sample_pages=30)
+    assert (verses_ahead(BlockClassifier()), verses_ahead(fitted)) == (0, 20)
+    assert fitted == BlockClassifier.fit(pages_of(spark, marked).repartition(5), sample_pages=30)
+
+
 @pytest.mark.parametrize("copies", [0, 2])
 def test_each_row_gives_one_row(spark, copies):
     pages = pages_of(spark, [FIRST] * copies, [None] * copies)

@@ -5,12 +5,14 @@ of sentences in the templates' wording, which find a licence however it is wrapp
 set of word bigrams, after case, punctuation, spelling variants and copyright statements are
 normalised away, and is compared with the templates by Dice's coefficient, 2|A∩B| / (|A| + |B|).
 
-Two exact bounds keep that cheap. A passage with too few bigrams of any template can match none. And
-for a coefficient of t, the smaller set must have at least t / (2 - t) of the larger one's size.
+An exact bound keeps that cheap: for a coefficient of t, two sets must share at least t / (2 - t) of
+the larger one. So only templates of about a passage's size are compared with it. And a match can lack
+only so many of its template's bigrams, so a text that lacks one more of each is not cut up at all.
 """
 
 import json
 from collections.abc import Sequence
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,6 +45,7 @@ def scan_licenses(
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1.")
     prepared = _prepare(documents.sparkSession, templates or common_templates())
+    anchors = sorted({bigram for template in prepared for bigram in _anchors(template["bigrams"], min_dice)})
     catalogue = F.from_json(F.lit(json.dumps(prepared)), _TEMPLATES)
     known = sorted({bigram for template in prepared for bigram in template["bigrams"]})
 
@@ -80,15 +83,29 @@ def scan_licenses(
             F.sort_array(F.array_distinct(matches["license"])).alias("licenses"),
         )
 
-    nearest = F.transform(bind(_normalize(whole_text()), lambda text: _passages(text, known)), best_match)
+    def passages_in_question(text: Column) -> Column:
+        may_match = F.exists(_pairs(_words(text)), lambda bigram: bigram.isin(anchors))
+        return F.when(may_match, _passages(text, known)).otherwise(F.array())
+
+    nearest = F.transform(bind(_normalize(whole_text()), passages_in_question), best_match)
     return annotate(documents, bind(F.filter(nearest, lambda match: -match["minus_dice"] >= min_dice), findings))
 
 
 def _prepare(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
-    """The templates with their bigrams, made by the same expressions as the documents'."""
+    """The templates with their bigrams, made as the documents' are. The longest, being rarest, come first."""
     table = spark.createDataFrame(pa.Table.from_pylist([template._asdict() for template in templates]))
-    rows = table.select("license", "category", _bigrams(_normalize(F.col("text"))).alias("bigrams")).collect()
-    return [row.asDict() for row in rows]
+    split, prepared = _words(_normalize(F.col("text"))), []
+    for license, category, words, pairs in table.select("license", "category", split, _pairs(split)).collect():
+        lengths = {bigram: len(first + second) for bigram, (first, second) in zip(pairs, pairwise(words))}
+        bigrams = sorted(lengths, key=lengths.get, reverse=True)
+        prepared.append({"license": license, "category": category, "bigrams": bigrams})
+    return prepared
+
+
+def _anchors(bigrams: list[int], min_dice: float) -> list[int]:
+    """So many of a template's first bigrams that every match has at least one of them."""
+    size = len(bigrams)
+    return [bigram for missed, bigram in enumerate(bigrams) if 2 * (size - missed) / (2 * size - missed) >= min_dice]
 
 
 def _normalize(text: Column) -> Column:
@@ -113,11 +130,18 @@ def _stretches(sentences: Column, known: list[int]) -> Column:
     return F.transform(F.split(F.array_join(marked, " "), "\n"), lambda stretch: F.trim(stretch))
 
 
-def _bigrams(passage: Column) -> Column:
-    """The distinct pairs of neighbouring words, as hashes."""
+def _words(passage: Column) -> Column:
+    return F.array_remove(F.split(passage, r"[^a-z\p{L}\p{N}]+"), "")
+
 
-    def pairs(words: Column) -> Column:
-        hashes = F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at - 1)))
-        return F.array_distinct(F.slice(hashes, 2, F.size(words)))
+def _pairs(words: Column) -> Column:
+    """A hash of each pair of neighbouring words, in order."""
 
-    return bind(F.array_remove(F.split(passage, r"[^a-z\p{L}\p{N}]+"), ""), pairs)
+    def hashes(bound: Column) -> Column:
+        return F.slice(F.transform(bound, lambda word, at: F.xxhash64(word, F.get(bound, at - 1))), 2, F.size(bound))
+
+    return bind(words, hashes)
+
+
+def _bigrams(passage: Column) -> Column:
+    return F.array_distinct(_pairs(_words(passage)))

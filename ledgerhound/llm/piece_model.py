@@ -29,6 +29,8 @@ _MERGE_TYPE = 2
 _CLOSING_MARKS = ".,;:!?"
 _NO_MERGE = float("-inf")
 _CACHED_WORDS = 400_000
+# In scripts without spaces a word is a whole line, which will not come again and would fill the worker.
+_CACHED_WORD_CHARS = 40
 _CACHED_PAIRS = 200_000
 
 
@@ -80,7 +82,7 @@ class PieceModel:
 
 
 class BacktrackingEncoder:
-    """Encodes texts with one model. It remembers a bounded number of recent words and neighbour checks."""
+    """Encodes texts with one model. It remembers a bounded number of short words and neighbour checks."""
 
     def __init__(self, model: PieceModel):
         self._prefix = " " * model.dummy_prefix
@@ -101,7 +103,8 @@ class BacktrackingEncoder:
     def encode(self, text: str) -> bytes:
         """The ids of a text as packed 32-bit integers."""
         words = self._words(self._prefix + text.replace(SPACE_MARK, " ")) if text else []
-        return b"".join(map(self._packed_word, words))
+        cached, fresh = self._packed_word, self._pack
+        return b"".join([cached(word) if len(word) <= _CACHED_WORD_CHARS else fresh(word) for word in words])
 
     def close(self) -> None:
         """Free the caches now. They refer back to the encoder, so they would outlive it in a reused worker."""

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from dataclasses import replace
 from itertools import product
 from pathlib import Path
@@ -94,3 +95,15 @@ def test_start_and_end_ids_and_an_empty_table(spark):
 def test_another_kind_of_model_is_refused():
     with pytest.raises(ValueError, match="must be of the merge"):
         PieceModel.parse(b"")
+
+
+def test_texts_without_spaces_do_not_pile_up_in_the_encoder():
+    encoder, lines = BacktrackingEncoder(MODEL), ["中文" * count for count in range(200, 400)]
+    expected = LIBRARY.encode(lines)
+    tracemalloc.start()
+    try:
+        assert all(ids_of(line, encoder) == ids for line, ids in zip(lines, expected))
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < sum(map(len, lines))

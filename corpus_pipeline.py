@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix: ``python corpus_pipeline.py TABLES OUTPUT``.
 
 Each stage gets all that the one before it kept, read back from Parquet. All but the last return the
-columns of the documents table.
+columns of the documents table, and pass on any further columns unchanged, whatever their names.
+Every stage takes texts of any length whole, and turns an empty table into an empty one.
 """
 
 import argparse
@@ -22,31 +23,51 @@ from ledgerhound.workspace import run_in_steps
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that resemble none of the corpus's languages, and set ``lang`` on the rest."""
+    """Drop the documents that resemble none of the corpus's languages, and set ``lang`` on the rest.
+
+    A null, empty or letterless text goes. A row with a null ``lang`` teaches nothing but is judged;
+    if no row has one, all stay. A tie goes to the first language in sorted order. Repeated rows stay.
+    """
     use_small_batches(spark)
     return keep_identified(docs, LanguageModel.fit(docs))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repeat themselves or stray from their language's prose."""
+    """Drop the documents that are too short, repeat themselves or stray from their language's prose.
+
+    A null or empty text goes. With a null ``lang``, a text is held to the characters of all languages
+    together. A text exactly at a limit stays, and repeated rows share one verdict.
+    """
     return keep_good(docs, References.fit(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents that are linked by sharing 80% of their five-word shingles."""
+    """Keep one of each group of documents that are linked by sharing 80% of their five-word shingles.
+
+    The smallest id stays, and only once if its row is repeated. A row without words or without an id
+    is linked with nothing, and stays.
+    """
     use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source's budget of words. A document comes once for every epoch that takes it."""
+    """Take each source's budget of words. A document comes once for every epoch that takes it.
+
+    A null or empty text goes, and null is a source like any other. Every copy of a repeated row
+    counts. The text in which a budget ends is cut there, and ``n_chars`` is counted anew.
+    """
     mixed = mix_documents(docs.select("doc_id", "source", "text", F.struct("*").alias("row")), TRAINING_MIXTURE)
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
     return mixed.select(row.alias("row")).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text, with an end id, as ``ids`` and their number ``n_tokens``."""
+    """Encode each text, with an end id, as ``ids`` and their number ``n_tokens``.
+
+    Every row, repeated or not, gives one row with its ``doc_id``, ``lang`` and ``source``, null or
+    not. A null or empty text has the end id alone.
+    """
     use_small_batches(spark)
     ids = encode(F.col("text"), load_model(spark), add_eos=True)
     return docs.select("doc_id", "lang", "source", ids.alias("ids")).withColumn("n_tokens", F.size("ids").cast("long"))

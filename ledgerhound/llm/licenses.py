@@ -1,7 +1,8 @@
 """Finding licence texts and notices in documents, in Spark SQL functions only.
 
 A document's passages are its whole text, its paragraphs, its lines, its sentences, and its stretches
-of sentences in the templates' wording, which find a licence however it is wrapped. Each becomes a
+of sentences in the templates' wording, which find a licence however it is wrapped. A stretch is also
+cut wherever a template opens, which parts licences that follow each other. Each passage becomes a
 set of word bigrams, after case, punctuation, spelling variants and copyright statements are
 normalised away, and is compared with the templates by Dice's coefficient, 2|A∩B| / (|A| + |B|).
 
@@ -28,8 +29,10 @@ SPELLINGS = {"licence": "license", "non-commercial": "noncommercial", "https:":
 _COPYRIGHT_STATEMENT = r"copyright (?:\(c\) |© )?\d{4}[^\n.]*"
 _PARAGRAPH_END = r"\n[^\n\p{L}\p{N}]*\n"
 _SENTENCE_END = r"\n|[.!?] "
+_BETWEEN_WORDS = r"[^a-z\p{L}\p{N}]++"
 # A sentence continues a stretch if the templates know this share of its bigrams, which leaves room for names.
 _MIN_KNOWN_SHARE = 0.4
+_OPENING_WORDS = 4
 _TEMPLATES = "array<struct<license: string, category: string, bigrams: array<bigint>>>"
 
 
@@ -48,6 +51,7 @@ def scan_licenses(
     anchors = sorted({bigram for template in prepared for bigram in _anchors(template["bigrams"], min_dice)})
     catalogue = F.from_json(F.lit(json.dumps(prepared)), _TEMPLATES)
     known = sorted({bigram for template in prepared for bigram in template["bigrams"]})
+    openings = sorted({template["opening"] for template in prepared if template["bigrams"]})
 
     def can_reach(smaller: Column, larger: Column) -> Column:
         return 2 * smaller / F.greatest(smaller + larger, F.lit(1)) >= min_dice
@@ -85,20 +89,24 @@ def scan_licenses(
 
     def passages_in_question(text: Column) -> Column:
         may_match = F.exists(_pairs(_words(text)), lambda bigram: bigram.isin(anchors))
-        return F.when(may_match, _passages(text, known)).otherwise(F.array())
+        return F.when(may_match, _passages(text, known, openings)).otherwise(F.array())
 
     nearest = F.transform(bind(_normalize(whole_text()), passages_in_question), best_match)
     return annotate(documents, bind(F.filter(nearest, lambda match: -match["minus_dice"] >= min_dice), findings))
 
 
 def _prepare(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
-    """The templates with their bigrams, made as the documents' are. The longest, being rarest, come first."""
+    """The templates with a pattern for their opening words, and their bigrams, made as the documents' are.
+
+    The longest bigrams, being rarest, come first.
+    """
     table = spark.createDataFrame(pa.Table.from_pylist([template._asdict() for template in templates]))
     split, prepared = _words(_normalize(F.col("text"))), []
     for license, category, words, pairs in table.select("license", "category", split, _pairs(split)).collect():
         lengths = {bigram: len(first + second) for bigram, (first, second) in zip(pairs, pairwise(words))}
         bigrams = sorted(lengths, key=lengths.get, reverse=True)
-        prepared.append({"license": license, "category": category, "bigrams": bigrams})
+        opening = _BETWEEN_WORDS.join(words[:_OPENING_WORDS])
+        prepared.append({"license": license, "category": category, "bigrams": bigrams, "opening": opening})
     return prepared
 
 
@@ -115,23 +123,30 @@ def _normalize(text: Column) -> Column:
     return text
 
 
-def _passages(text: Column, known: list[int]) -> Column:
+def _passages(text: Column, known: list[int], openings: list[str]) -> Column:
     paragraphs, lines, sentences = (F.split(text, end) for end in (_PARAGRAPH_END, "\n", _SENTENCE_END))
-    return F.array_distinct(F.concat(F.array(text), paragraphs, lines, sentences, _stretches(sentences, known)))
+    stretches = _stretches(sentences, known, openings)
+    return F.array_distinct(F.concat(F.array(text), paragraphs, lines, sentences, stretches))
 
 
-def _stretches(sentences: Column, known: list[int]) -> Column:
-    """The runs of sentences that have enough ``known`` bigrams. A blank line or a lone word ends no run."""
+def _stretches(sentences: Column, known: list[int], openings: list[str]) -> Column:
+    """The runs of sentences that have enough ``known`` bigrams, both whole and cut before the ``openings``.
+
+    A blank line or a lone word ends no run.
+    """
 
     def is_familiar(bigrams: Column) -> Column:
         return F.size(F.filter(bigrams, lambda bigram: bigram.isin(known))) >= _MIN_KNOWN_SHARE * F.size(bigrams)
 
+    def whole_and_cut(runs: Column) -> Column:
+        return F.concat(F.split(runs, "\n"), F.split(runs, f"\n| (?={'|'.join(openings)})"))
+
     marked = F.transform(sentences, lambda one: F.when(bind(_bigrams(one), is_familiar), one).otherwise("\n"))
-    return F.transform(F.split(F.array_join(marked, " "), "\n"), lambda stretch: F.trim(stretch))
+    return F.transform(bind(F.array_join(marked, " "), whole_and_cut), lambda stretch: F.trim(stretch))
 
 
 def _words(passage: Column) -> Column:
-    return F.array_remove(F.split(passage, r"[^a-z\p{L}\p{N}]+"), "")
+    return F.array_remove(F.split(passage, _BETWEEN_WORDS), "")
 
 
 def _pairs(words: Column) -> Column:

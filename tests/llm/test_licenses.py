@@ -3,7 +3,7 @@
 import random
 import re
 import textwrap
-from itertools import pairwise
+from itertools import pairwise, permutations
 
 from pytest import approx
 
@@ -12,7 +12,10 @@ from ledgerhound.llm.license_templates import (
     BSD_CONDITIONS,
     BSD_ENDORSEMENT,
     BSD_WARRANTY,
+    ISC,
     MIT,
+    MOZILLA,
+    UNLICENSE,
     Template,
     common_templates,
 )
@@ -64,6 +67,16 @@ def test_a_wrapped_licence_is_found_with_no_blank_line_around_it(spark):
     assert found.select("license", "dice").collect() == [(template.license, 1) for template in templates]
 
 
+def test_licences_that_run_into_each_other_are_both_found(spark):
+    wordings = {"MIT": MIT, "ISC": ISC, "Apache-2.0": APACHE, "MPL-2.0": MOZILLA, "Unlicense": UNLICENSE}
+    wordings["BSD-2-Clause"] = f"{BSD_CONDITIONS} {BSD_WARRANTY}"
+    pairs = list(permutations(wordings, 2))
+    wrapped = (textwrap.fill(" ".join(map(wordings.get, pair)), 40, break_long_words=False) for pair in pairs)
+    texts = [f"{FILLER}\n{textwrap.indent(lines, '# ')}\n{FILLER}" for lines in wrapped]
+    found = scan_licenses(documents_of(spark, texts)).orderBy("doc_id")
+    assert found.select("licenses", "dice").collect() == [(sorted(pair), 1) for pair in pairs]
+
+
 def test_clauses_in_paragraphs_of_their_own_count_together_despite_a_holders_name(spark):
     endorsement = BSD_ENDORSEMENT.replace("the copyright holder", "Example Widget Works")
     clauses = re.sub(r"\n(?=\d)", "\n\n", f"{BSD_CONDITIONS}\n{endorsement}")

@@ -1,5 +1,11 @@
 """The size of the batches in which texts travel to Python workers."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -13,3 +19,10 @@ def use_small_batches(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, "2m")
+
+
+def in_portions(texts: pa.Array, portion_bytes: int) -> Iterator[pa.Array]:
+    """Consecutive slices that each hold one text and less than ``portion_bytes`` besides."""
+    ends = pc.binary_length(texts).fill_null(0).to_numpy().cumsum()
+    cuts = np.flatnonzero(np.diff(ends // portion_bytes)) + 1
+    return (texts[start:end] for start, end in pairwise([0, *cuts, len(texts)]))

@@ -6,7 +6,6 @@ their own, come out as those same two (van Antwerpen and Neubeck, "So many token
 left neighbour, and steps back when none does, remembering the positions that lead nowhere.
 """
 
-import re
 import struct
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -14,6 +13,8 @@ from functools import lru_cache
 from itertools import pairwise
 
 import ahocorasick
+import numpy as np
+import pyarrow as pa
 
 SPACE_MARK = "▁"
 # The kinds of piece in a model file.
@@ -26,10 +27,11 @@ _MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _BOS_ID, _EOS_ID, _UNKNOWN_SURFAC
 _CHARACTER_MAP, _DUMMY_PREFIX, _REMOVE_EXTRA_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 _MERGE_TYPE = 2
 
-_CLOSING_MARKS = ".,;:!?"
+_ID_BYTES = 4
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 _NO_MERGE = float("-inf")
 _CACHED_WORDS = 400_000
-# In scripts without spaces a word is a whole line, which will not come again and would fill the worker.
+# A long unbroken run of letters will not come again, and such words would fill the worker.
 _CACHED_WORD_CHARS = 40
 _CACHED_PAIRS = 200_000
 
@@ -82,35 +84,56 @@ class PieceModel:
 
 
 class BacktrackingEncoder:
-    """Encodes texts with one model. It remembers a bounded number of short words and neighbour checks."""
+    """Encodes texts with one model. It remembers a bounded number of short words and neighbour checks.
+
+    A word here ends wherever no piece has the two bytes on either side together. Nothing can merge
+    across such a place, so a word has the same ids wherever it stands.
+    """
 
     def __init__(self, model: PieceModel):
         self._prefix = " " * model.dummy_prefix
-        self._byte_ids, self._ids, self._scores = {}, {}, {}
+        self._byte_ids, self._ids, self._scores, joined = {}, {}, {}, set()
+        self._matcher = ahocorasick.Automaton()
         for number, (surface, kind, score) in enumerate(zip(model.surfaces(), model.kinds, model.scores)):
             if kind == BYTE:
                 self._byte_ids[surface[0]] = struct.pack("i", number)
             elif kind == NORMAL:
-                self._ids[surface.decode()], self._scores[surface.decode()] = struct.pack("i", number), score
-        self._matcher = ahocorasick.Automaton()
-        for piece in self._ids:
-            self._matcher.add_word(piece, piece)
+                piece = surface.decode()
+                self._ids[piece], self._scores[piece] = struct.pack("i", number), score
+                if len(piece) > 1:
+                    self._matcher.add_word(piece, piece)
+                    joined.update(pairwise(surface))
         self._matcher.make_automaton()
-        self._words = _word_pattern(self._ids).findall
+        self._separable = np.ones((256, 256), bool)
+        self._separable[:, _CONTINUATION_BYTES] = self._separable[tuple(zip(*joined))] = False
         self._packed_word = lru_cache(_CACHED_WORDS)(self._pack)
         self._fits = lru_cache(_CACHED_PAIRS)(self._survive_merging)
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as packed 32-bit integers."""
-        words = self._words(self._prefix + text.replace(SPACE_MARK, " ")) if text else []
-        cached, fresh = self._packed_word, self._pack
-        return b"".join([cached(word) if len(word) <= _CACHED_WORD_CHARS else fresh(word) for word in words])
+    def encode(self, texts: Iterable[str | None]) -> pa.ListArray:
+        """The ids of each text; none for a null or empty one. A word is encoded once for all of them."""
+        spelled = [(self._prefix + text.replace(SPACE_MARK, " ")).encode() if text else b"" for text in texts]
+        words, first_words = self._split(spelled)
+        cached, fresh, distinct = self._packed_word, self._pack, words.dictionary.to_numpy(zero_copy_only=False)
+        packed = [cached(word) if len(word) <= _CACHED_WORD_CHARS else fresh(word) for word in distinct]
+        ids = pa.ListArray.from_arrays(_offsets(packed) // _ID_BYTES, np.frombuffer(b"".join(packed), np.int32))
+        ids = ids.take(words.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
     def close(self) -> None:
         """Free the caches now. They refer back to the encoder, so they would outlive it in a reused worker."""
         self._packed_word.cache_clear()
         self._fits.cache_clear()
 
+    def _split(self, texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of all texts in order, and the offsets of the texts among them."""
+        content, text_starts = np.frombuffer(b"".join(texts), np.uint8), _offsets(texts)
+        is_start = np.zeros(len(content) + 1, bool)
+        is_start[1:-1] = self._separable[content[:-1], content[1:]]
+        is_start[text_starts] = True
+        starts = np.flatnonzero(is_start)
+        words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(content))
+        return words.dictionary_encode(), starts.searchsorted(text_starts)
+
     def _pack(self, word: str) -> bytes:
         return b"".join([self._ids.get(piece) or self._as_bytes(piece) for piece in self._segment(word)])
 
@@ -142,24 +165,25 @@ class BacktrackingEncoder:
 
     def _survive_merging(self, left: str, right: str) -> bool:
         """Whether merging the characters of two pieces, best score and leftmost first, gives the two back."""
-        parts, score = list(left + right), self._scores.get
+        parts, seam, score = list(left + right), len(left) - 1, self._scores.get
         gains = [score(first + second, _NO_MERGE) for first, second in pairwise(parts)]
-        while (best := max(gains, default=_NO_MERGE)) > _NO_MERGE:
+        while gains and (best := max(gains)) > _NO_MERGE:
             at = gains.index(best)
+            if at == seam:
+                return False
+            seam -= at < seam
             parts[at] += parts.pop(at + 1)
             del gains[at]
-            for beside in range(max(at - 1, 0), min(at + 1, len(gains))):
-                gains[beside] = score(parts[beside] + parts[beside + 1], _NO_MERGE)
+            if at > 0:
+                gains[at - 1] = score(parts[at - 1] + parts[at], _NO_MERGE)
+            if at < len(gains):
+                gains[at] = score(parts[at] + parts[at + 1], _NO_MERGE)
         return parts == ([left, right] if left else [right])
 
 
-def _word_pattern(pieces: Iterable[str]) -> re.Pattern:
-    """Cuts a text only where no piece reaches across: before spaces, around line ends and before closing marks."""
-    joined = {pair for piece in pieces for pair in pairwise(piece)}
-    if any("\n" in pair or pair[0] != " " == pair[1] for pair in joined):
-        return re.compile(".+", re.DOTALL)
-    before_marks = re.escape("".join(first for first, second in joined if second in _CLOSING_MARKS))
-    return re.compile(rf" *+(?:[^ \n{_CLOSING_MARKS}]++(?<![\n{before_marks}])|[^ \n]++)| +|\n")
+def _offsets(parts: list[bytes]) -> np.ndarray:
+    """Where each part starts, and the last one ends, if they are joined."""
+    return np.cumsum([0, *map(len, parts)])
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

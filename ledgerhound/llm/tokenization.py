@@ -1,21 +1,21 @@
 """Texts to SentencePiece ids and back, with the same results as the SentencePiece library."""
 
 import os
-import struct
-from array import array
 from collections.abc import Iterator
 from contextlib import closing
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerhound.llm.batches import in_portions
 from ledgerhound.llm.columns import bind
 from ledgerhound.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, BacktrackingEncoder, PieceModel
 from ledgerhound.sources.files import Location
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
+# Texts are encoded together in portions of about this size, whatever the session's batches hold.
+PORTION_BYTES = 2 << 20
 
 # One well-formed UTF-8 sequence, with each byte written as the Latin-1 character of its value.
 _SEQUENCE = (
@@ -37,19 +37,16 @@ def encode(text: Column, model: PieceModel, add_bos: bool = False, add_eos: bool
     """The ids of a whole text of any length. A null or empty text has only the requested start and end ids."""
     if (add_bos and model.bos_id < 0) or (add_eos and model.eos_id < 0):
         raise ValueError("The model has no such start or end id.")
-    start, end = struct.pack("i", model.bos_id) * add_bos, struct.pack("i", model.eos_id) * add_eos
 
     @F.arrow_udf("array<int>")
     def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with closing(BacktrackingEncoder(model)) as encoder:
-            for texts in batches:
-                ids, offsets = array("i"), [0]
-                for one in texts:
-                    ids.frombytes(start + encoder.encode(one.as_py() or "") + end)
-                    offsets.append(len(ids))
-                yield pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32))
-
-    return piece_ids(F.make_valid_utf8(text))
+            for batch in batches:
+                for texts in in_portions(batch, PORTION_BYTES):
+                    yield encoder.encode(texts.to_pylist())
+
+    start, end = [F.lit([model.bos_id])] * add_bos, [F.lit([model.eos_id])] * add_eos
+    return F.concat(*start, piece_ids(F.make_valid_utf8(text)), *end)
 
 
 def decode(ids: Column, model: PieceModel) -> Column:

@@ -8,13 +8,14 @@ from dataclasses import replace
 from itertools import product
 from pathlib import Path
 
-import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ledgerhound.llm.batches import in_portions
 from ledgerhound.llm.piece_model import NORMAL, BacktrackingEncoder, PieceModel
 from ledgerhound.llm.queries import token_round_trip
 from ledgerhound.llm.tokenization import DEFAULT_MODEL, decode, encode
@@ -36,7 +37,7 @@ HARD_TEXTS = [
 
 
 def ids_of(text: str, encoder: BacktrackingEncoder = ENCODER) -> list[int]:
-    return np.frombuffer(encoder.encode(text), np.int32).tolist()
+    return encoder.encode([text])[0].as_py()
 
 
 def digest(text: str) -> str:
@@ -97,8 +98,18 @@ def test_another_kind_of_model_is_refused():
         PieceModel.parse(b"")
 
 
-def test_texts_without_spaces_do_not_pile_up_in_the_encoder():
-    encoder, lines = BacktrackingEncoder(MODEL), ["中文" * count for count in range(200, 400)]
+@pytest.mark.parametrize("portion_bytes", [1, 50, 1 << 20])
+def test_neighbouring_texts_never_merge_however_they_are_portioned(portion_bytes):
+    texts = [None, "", "  ", " ", None, " the", "re ", "", "重", "送", *ODD_TEXTS, None]
+    portions = [portion.to_pylist() for portion in in_portions(pa.array(texts), portion_bytes)]
+    assert all(len("".join(filter(None, portion[1:])).encode()) < portion_bytes for portion in portions)
+    encoded = [ids for portion in portions for ids in ENCODER.encode(portion).to_pylist()]
+    assert encoded == LIBRARY.encode([text or "" for text in texts])
+
+
+@pytest.mark.parametrize("letters", ["中文", "ab"])
+def test_texts_without_spaces_do_not_pile_up_in_the_encoder(letters):
+    encoder, lines = BacktrackingEncoder(MODEL), [letters * count for count in range(200, 400)]
     expected = LIBRARY.encode(lines)
     tracemalloc.start()
     try:

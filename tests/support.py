@@ -3,6 +3,7 @@
 import csv
 import math
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -98,6 +99,19 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The bytes that tasks write to shuffles while ``action`` runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
 def _column_types(table: pa.Table) -> list[tuple]:
     """Names and types, ignoring what a list calls its elements."""
     return [(field.name, [field.type.value_type] if field.type.num_fields else field.type) for field in table.schema]

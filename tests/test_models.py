@@ -16,7 +16,7 @@ from ledgerhound.models.tree import DecisionTree
 from ledgerhound.operators.sampling import undersample
 from ledgerhound.operators.split import count_classes
 from ledgerhound.workspace import materialize
-from tests.support import auc, training_rows
+from tests.support import auc, shuffled_bytes, training_rows
 
 NAMES = ["x", "y", "noise", "constant"]
 
@@ -137,6 +137,18 @@ def test_scores_follow_the_seed_and_nothing_else(train, unseen):
     assert scores(replace(forest, seed=1).fit(train), unseen) != expected
 
 
+def test_a_large_forest_scores_without_copying_rows_to_its_groves(spark, train, unseen):
+    model = replace(Forest(trees=64, sample="balanced", max_rows=300).fit(train), max_broadcast_bytes=0)
+    assert model.levels[0].count() == 64
+    one_copy = shuffled_bytes(spark, unseen.repartition(2).collect)
+    assert shuffled_bytes(spark, lambda: scores(model, unseen)) < 3 * one_copy
+
+
+def test_a_tree_scores_alike_when_its_crown_is_not_broadcast(train, unseen):
+    model = DecisionTree(group_share=1).fit(train)
+    assert scores(replace(model, max_broadcast_bytes=0), unseen) == scores(model, unseen)
+
+
 def test_a_stored_model_finds_its_features_by_name(spark, train, unseen, tmp_path):
     Forest(trees=1).fit(train.where("label = 0")).save(str(tmp_path), NAMES)
     model = Forest(trees=10).fit(train)

@@ -71,6 +71,18 @@ def test_no_grove_gets_more_rows_than_the_bound_and_together_they_use_all(train,
     assert rows.select("features").distinct().count() == 1_500
 
 
+def test_groves_share_their_copies_of_the_training_rows(spark, train):
+    one_copy = shuffled_bytes(spark, train.repartition(2).collect)
+    assert shuffled_bytes(spark, lambda: Forest(trees=200, sample="balanced", max_rows=500).fit(train)) < 5 * one_copy
+
+
+@pytest.mark.parametrize("seed", [42, -7, 2**40])
+def test_each_grove_gets_exactly_the_rows_of_its_published_samples(train, seed):
+    rows = Forest(trees=20, sample="balanced", seed=seed).assign_to_groves(train, count_classes(train))
+    drawn = undersample(train, 20, seed).selectExpr("(bag - 1) % 8", "label", "CAST(features AS array<float>)")
+    assert sorted(rows.select("grove", "label", "features").collect()) == sorted(drawn.distinct().collect())
+
+
 def test_no_group_of_a_tree_gets_more_than_its_share(train):
     for tree, bound in ((DecisionTree(), 750), (DecisionTree(group_rows=100), 100)):
         _, rows = tree.grow_crown(train, count_classes(train), len(NAMES))

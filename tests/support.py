@@ -3,6 +3,7 @@
 import csv
 import math
 import os
+import tracemalloc
 from collections.abc import Callable
 from pathlib import Path
 
@@ -112,6 +113,16 @@ def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     return so_far() - before
 
 
+def peak_bytes(action: Callable[[], object]) -> int:
+    """The most memory that Python and numpy hold for ``action`` at any one time."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def _column_types(table: pa.Table) -> list[tuple]:
     """Names and types, ignoring what a list calls its elements."""
     return [(field.name, [field.type.value_type] if field.type.num_fields else field.type) for field in table.schema]

@@ -12,11 +12,12 @@ from ledgerhound.models.forest import Forest
 from ledgerhound.models.forest_model import StoredForest
 from ledgerhound.models.mllib import MllibClassifier, MllibModel
 from ledgerhound.models.parts import Grower
+from ledgerhound.models.stands import Grove
 from ledgerhound.models.tree import DecisionTree
 from ledgerhound.operators.sampling import undersample
 from ledgerhound.operators.split import count_classes
 from ledgerhound.workspace import materialize
-from tests.support import auc, shuffled_bytes, training_rows
+from tests.support import auc, peak_bytes, shuffled_bytes, training_rows
 
 NAMES = ["x", "y", "noise", "constant"]
 
@@ -83,6 +84,13 @@ def test_each_grove_gets_exactly_the_rows_of_its_published_samples(train, seed):
     assert sorted(rows.select("grove", "label", "features").collect()) == sorted(drawn.distinct().collect())
 
 
+def test_a_grove_needs_no_more_memory_for_more_trees():
+    keys = np.arange(60_000)
+    grove = Grove(0, np.uint32(keys[:, None] % 2), keys % 2 == 1, keys, np.ones((1, len(keys)), bool))
+    few, many = (Grower(trees, 1, True, None, Limits(1, 9, 1), 0) for trees in (3, 60))
+    assert peak_bytes(lambda: many.grow_grove(grove)) < 1.2 * peak_bytes(lambda: few.grow_grove(grove))
+
+
 def test_no_group_of_a_tree_gets_more_than_its_share(train):
     for tree, bound in ((DecisionTree(), 750), (DecisionTree(group_rows=100), 100)):
         _, rows = tree.grow_crown(train, count_classes(train), len(NAMES))

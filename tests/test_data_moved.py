@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,9 +10,10 @@ import pytest
 from ledgerhound.functions.ids import pack_ids, unpack_ids
 from ledgerhound.operators.features import LedgerSummary, behaviour_features
 from ledgerhound.operators.ledger import type_transfers
+from ledgerhound.operators.split import snapshot_accounts
 from ledgerhound.sources.csv_files import read_csv
 from ledgerhound.sources.tables import read_inputs
-from tests.support import assert_same_table, shuffled_bytes, transfer, write_csv, write_tables
+from tests.support import assert_same_table, plan_of, shuffled_bytes, transfer, write_csv, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -40,3 +42,9 @@ def test_features_move_fewer_bytes_than_with_ids_as_text(spark, inputs):
 def test_parsed_csv_records_are_stored_densely(spark, tmp_path):
     (stored,) = read_csv(spark, write_csv(tmp_path / "ids.csv", [["acct"], ["ab"]]), ["acct"]).inputFiles()
     assert pq.read_metadata(stored).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_snapshots_meet_their_alerts_without_another_shuffle_of_the_features(inputs, without_broadcast):
+    plan = plan_of(snapshot_accounts(inputs.ledger, inputs.alerts, (60,))).partition("== Initial Plan ==")[0]
+    below_the_last_join = plan.partition("SortMergeJoin")[2]
+    assert "unhex(from_acct" in below_the_last_join and not re.search(r"\bhex\(", below_the_last_join)

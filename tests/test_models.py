@@ -189,3 +189,12 @@ def test_an_ensemble_averages_its_members(train, unseen):
     rows = Ensemble(members).fit(train).score(unseen).collect()
     assert len(rows) == 500
     assert all(row.score == (row.tree_score + row.linear_score) / 2 and 0 < row.linear_score < 1 for row in rows)
+
+
+def test_no_partition_of_an_mllib_fit_grows_beyond_its_bound(spark):
+    class LargestPartition:
+        def fit(self, rows):
+            return max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+
+    rows = spark.range(2_500_000).selectExpr("id AS acct", "int(id % 2) AS label", "array(0D) AS features")
+    assert MllibClassifier(LargestPartition()).fit(rows).fitted == approx(250_000, rel=0.01)

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhound.functions.ids import pack_ids, unpack_ids
 from ledgerhound.operators.accounts import distinct_accounts, mark_listed
 from ledgerhound.operators.joins import lookup
 from ledgerhound.operators.ledger import to_legs
@@ -25,9 +26,15 @@ _CHUNK_BATCHES = 64
 
 def connected_components(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     """Each ledger account's ``component``, named by its lowest id, with its size and alerted accounts."""
-    linked = connected_groups(ledger.select("from_acct", "to_acct"), "acct")
-    accounts = mark_listed(distinct_accounts(to_legs(ledger)), is_alerted=alerts)
-    members = materialize(accounts.join(linked, "acct", "left").withColumn("group", F.coalesce("group", "acct")))
+    pairs = pack_ids(ledger.select("from_acct", "to_acct"))
+    # Accounts are connected by number, so that a task's memory does not depend on the length of their ids.
+    numbered = materialize(distinct_accounts(to_legs(pairs)).withColumn("number", F.monotonically_increasing_id()))
+    links = materialize(_undirected(pairs.toDF("acct", "peer")))
+    for ends in (("peer AS acct", "number AS peer"), ("number", "peer")):
+        links = materialize(lookup(links, numbered, "acct").selectExpr(*ends))
+    linked = numbered.join(connected_groups(links, "number"), "number", "left")
+    grouped = unpack_ids(linked.select("acct", F.coalesce("group", "number").alias("group")), like=ledger)
+    members = materialize(mark_listed(grouped, is_alerted=alerts))
     groups = members.groupBy("group").agg(
         F.min("acct").alias("component"),
         F.count("*").alias("component_size"),

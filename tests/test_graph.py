@@ -7,7 +7,7 @@ from itertools import pairwise
 import pytest
 from pytest import approx
 
-from ledgerhound.graph.components import connected_components
+from ledgerhound.graph.components import connected_components, connected_groups
 from ledgerhound.graph.distance import hops_from_alerts
 from ledgerhound.graph.risk import propagate_risk
 from ledgerhound.queries import network
@@ -100,6 +100,20 @@ def test_components_when_links_are_spread_over_tasks(spark, tangle, without_broa
     assert sorted(connected_components(ledger, alerts).collect()) == plain_components(tangle)
 
 
+def test_tasks_connect_numbers_however_long_the_ids_are(table, monkeypatch):
+    seen = []
+
+    def recording(links, name):
+        seen.extend(kind for _, kind in links.dtypes)
+        return connected_groups(links, name)
+
+    monkeypatch.setattr("ledgerhound.graph.components.connected_groups", recording)
+    first, second = "x" * 500, "y" * 500
+    result = connected_components(table([transfer(second, first)]), table([(second, "1")], "acct_alert"))
+    assert sorted(result.collect()) == [(first, first, 2, 1), (second, first, 2, 1)]
+    assert seen == ["bigint", "bigint"]
+
+
 def test_risk(spark, tangle):
     risk = dict(network.alert_risk_propagation(spark, tangle).collect())
     assert risk == approx(plain_risk(tangle, 20), rel=1e-9, abs=1e-15)

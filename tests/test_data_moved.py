@@ -11,9 +11,19 @@ from ledgerhound.functions.ids import pack_ids, unpack_ids
 from ledgerhound.operators.features import LedgerSummary, behaviour_features
 from ledgerhound.operators.ledger import type_transfers
 from ledgerhound.operators.split import snapshot_accounts
+from ledgerhound.plans.feature_store import FeatureStore
+from ledgerhound.queries.exports import MERGED_FEATURES_SQL
 from ledgerhound.sources.csv_files import read_csv
-from ledgerhound.sources.tables import read_inputs
-from tests.support import assert_same_table, plan_of, shuffled_bytes, transfer, write_csv, write_tables
+from ledgerhound.sources.tables import EXPORTS, read_inputs, read_table
+from tests.support import (
+    assert_matches_sql,
+    assert_same_table,
+    plan_of,
+    shuffled_bytes,
+    transfer,
+    write_csv,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +58,11 @@ def test_snapshots_meet_their_alerts_without_another_shuffle_of_the_features(inp
     plan = plan_of(snapshot_accounts(inputs.ledger, inputs.alerts, (60,))).partition("== Initial Plan ==")[0]
     below_the_last_join = plan.partition("SortMergeJoin")[2]
     assert "unhex(from_acct" in below_the_last_join and not re.search(r"\bhex\(", below_the_last_join)
+
+
+def test_a_store_with_packed_ids_merges_a_batch_too_large_to_broadcast(spark, folders, tmp_path, without_broadcast):
+    store = FeatureStore(spark, str(tmp_path), read_inputs(spark, folders["awkward"]))
+    store.merge(read_table(spark, folders["awkward"], EXPORTS))
+    assert_matches_sql(store.read(), MERGED_FEATURES_SQL, folders["awkward"])
+    files = tmp_path.glob("base/amounts/*/*.parquet")
+    assert {str(pq.read_schema(file).field("from_acct").type) for file in files} == {"binary"}

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.clock import SECONDS_PER_DAY, is_valid_time, seconds_since_midnight
+from ledgerhound.functions.ids import pack_ids, unpack_ids
 from ledgerhound.functions.money import money_sum
 from ledgerhound.functions.numbers import or_zero
-from ledgerhound.functions.sides import RECV, SEND, count_legs
+from ledgerhound.functions.sides import RECV, SEND, count_legs, on_side
 from ledgerhound.operators.counterparties import between_accounts
 from ledgerhound.operators.joins import union_all
 from ledgerhound.operators.ledger import to_legs
@@ -73,8 +74,11 @@ def count_pass_through(parsed: DataFrame, seconds: int = 3_600) -> DataFrame:
     timed = parsed.where("from_acct <> to_acct").withColumn(
         "moment", F.when((F.col("txn_amt") > 0) & is_valid_time(time), moment)
     )
+    # Few legs share a second, so they are added up after the one shuffle that the window needs anyway.
     moments = (
-        to_legs(_in_blocks(timed, F.col("moment"), seconds))
+        to_legs(_in_blocks(pack_ids(timed), F.col("moment"), seconds))
+        .select("acct", "block", "moment", "side", on_side(SEND, "txn_amt").alias("txn_amt"))
+        .repartition("acct", "block")
         .groupBy("acct", "block", "moment")
         .agg(*volume(SEND), count_legs(RECV).alias("recv_count"))
     )
@@ -84,11 +88,12 @@ def count_pass_through(parsed: DataFrame, seconds: int = 3_600) -> DataFrame:
         (F.col("send_count") > 0) & (F.col("block") == _block_of(F.col("moment"), seconds))
     )
     rapid = F.col("is_rapid")
-    return sends.groupBy("acct").agg(
+    counted = sends.groupBy("acct").agg(
         F.sum("send_count").alias("send_count"),
         or_zero(F.sum(F.when(rapid, F.col("send_count")))).alias("rapid_count"),
         or_zero(money_sum(F.when(rapid, F.col("total_send_amt")))).alias("rapid_amt"),
     )
+    return unpack_ids(counted, like=parsed)
 
 
 def _block_of(time: Column, reach: int) -> Column:

@@ -9,8 +9,9 @@ import pytest
 
 from ledgerhound.functions.ids import pack_ids, unpack_ids
 from ledgerhound.operators.features import LedgerSummary, behaviour_features
-from ledgerhound.operators.ledger import type_transfers
+from ledgerhound.operators.ledger import parse_transfers, to_legs, type_transfers
 from ledgerhound.operators.split import snapshot_accounts
+from ledgerhound.operators.timeline import count_pass_through
 from ledgerhound.plans.feature_store import FeatureStore
 from ledgerhound.queries.exports import MERGED_FEATURES_SQL
 from ledgerhound.sources.csv_files import read_csv
@@ -66,3 +67,9 @@ def test_a_store_with_packed_ids_merges_a_batch_too_large_to_broadcast(spark, fo
     assert_matches_sql(store.read(), MERGED_FEATURES_SQL, folders["awkward"])
     files = tmp_path.glob("base/amounts/*/*.parquet")
     assert {str(pq.read_schema(file).field("from_acct").type) for file in files} == {"binary"}
+
+
+def test_pass_through_moves_less_than_one_copy_of_the_legs(spark, inputs):
+    legs = to_legs(inputs.ledger).select("acct", "txn_date", "txn_amt")
+    one_copy = shuffled_bytes(spark, legs.repartition("acct", "txn_date").collect)
+    assert shuffled_bytes(spark, count_pass_through(parse_transfers(inputs.ledger)).collect) < one_copy

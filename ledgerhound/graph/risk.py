@@ -8,6 +8,7 @@ step. A step is then a single join and aggregation over numeric ids.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhound.functions.ids import pack_ids, unpack_ids
 from ledgerhound.functions.numbers import or_zero
 from ledgerhound.functions.sides import SEND, on_side
 from ledgerhound.operators.accounts import mark_listed
@@ -26,10 +27,10 @@ def propagate_risk(ledger: DataFrame, alerts: DataFrame, steps: int = 20, passed
     The alerted accounts start with equal shares. In each step every account hands the part
     ``passed_on`` of its risk to its payees, by number of transfers, and the rest returns.
     """
-    pairs = materialize(ledger.groupBy(*PAIR).agg(F.count("*").alias("transfers")))
+    pairs = materialize(pack_ids(ledger).groupBy(*PAIR).agg(F.count("*").alias("transfers")))
     to_others = on_side(SEND, F.when(F.col("peer") != F.col("acct"), F.col("transfers")))
     accounts = materialize(
-        mark_listed(to_legs(pairs).groupBy("acct").agg(F.sum(to_others).alias("sent")), is_alerted=alerts)
+        mark_listed(to_legs(pairs).groupBy("acct").agg(F.sum(to_others).alias("sent")), is_alerted=pack_ids(alerts))
         .withColumn("id", F.monotonically_increasing_id())
         .withColumn("returns", F.when(F.col("sent") > 0, 1 - passed_on).otherwise(1.0))
     )
@@ -41,7 +42,7 @@ def propagate_risk(ledger: DataFrame, alerts: DataFrame, steps: int = 20, passed
             held = flows.groupBy(F.col("target").alias("id")).agg(F.expr("sum(risk * share) AS risk"))
             if step % _STEPS_PER_PLAN == 0 or step > steps:
                 held = materialize(held)
-    return accounts.join(held, "id", "left").select("acct", or_zero("risk").alias("risk"))
+    return unpack_ids(accounts.join(held, "id", "left").select("acct", or_zero("risk").alias("risk")), like=ledger)
 
 
 def _weigh_links(pairs: DataFrame, accounts: DataFrame, passed_on: float) -> DataFrame:

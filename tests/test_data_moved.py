@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerhound.functions.ids import pack_ids, unpack_ids
+from ledgerhound.graph.risk import propagate_risk
 from ledgerhound.operators.features import LedgerSummary, behaviour_features
 from ledgerhound.operators.ledger import parse_transfers, to_legs, type_transfers
 from ledgerhound.operators.split import snapshot_accounts
@@ -73,3 +74,12 @@ def test_pass_through_moves_less_than_one_copy_of_the_legs(spark, inputs):
     legs = to_legs(inputs.ledger).select("acct", "txn_date", "txn_amt")
     one_copy = shuffled_bytes(spark, legs.repartition("acct", "txn_date").collect)
     assert shuffled_bytes(spark, count_pass_through(parse_transfers(inputs.ledger)).collect) < one_copy
+
+
+def test_risk_moves_fewer_bytes_than_with_ids_as_text(spark, inputs, monkeypatch):
+    def moved() -> int:
+        return shuffled_bytes(spark, lambda: propagate_risk(inputs.ledger, inputs.alerts, steps=1).collect())
+
+    packed = moved()
+    monkeypatch.setattr("ledgerhound.graph.risk.pack_ids", lambda rows: rows)
+    assert packed < 0.8 * moved()

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,8 @@ from ledgerhound.operators.ledger import parse_transfers, to_legs, type_transfer
 from ledgerhound.operators.split import snapshot_accounts
 from ledgerhound.operators.timeline import count_pass_through
 from ledgerhound.plans.feature_store import FeatureStore
+from ledgerhound.plans.presets import BALANCED
+from ledgerhound.plans.training import prepare_accounts
 from ledgerhound.queries.exports import MERGED_FEATURES_SQL
 from ledgerhound.sources.csv_files import read_csv
 from ledgerhound.sources.tables import EXPORTS, read_inputs, read_table
@@ -83,3 +86,10 @@ def test_risk_moves_fewer_bytes_than_with_ids_as_text(spark, inputs, monkeypatch
     packed = moved()
     monkeypatch.setattr("ledgerhound.graph.risk.pack_ids", lambda rows: rows)
     assert packed < 0.8 * moved()
+
+
+def test_accounts_are_prepared_alike_but_with_less_shuffling_while_ids_stay_packed(spark, inputs, without_broadcast):
+    own, prepared = replace(BALANCED, features=lambda given: BALANCED.features(given)), []
+    as_text = shuffled_bytes(spark, lambda: prepared.append(prepare_accounts(inputs, own)))
+    assert shuffled_bytes(spark, lambda: prepared.append(prepare_accounts(inputs, BALANCED))) < 0.9 * as_text
+    assert_same_table(*(each.accounts.toArrow() for each in prepared))

@@ -16,6 +16,7 @@ from ledgerhound.models.stands import Grove
 from ledgerhound.models.tree import DecisionTree
 from ledgerhound.operators.sampling import undersample
 from ledgerhound.operators.split import count_classes
+from ledgerhound.plans.validation import validate
 from ledgerhound.workspace import materialize
 from tests.support import auc, peak_bytes, shuffled_bytes, training_rows
 
@@ -91,6 +92,12 @@ def test_a_grove_needs_no_more_memory_for_more_trees():
     assert peak_bytes(lambda: many.grow_grove(grove)) < 1.2 * peak_bytes(lambda: few.grow_grove(grove))
 
 
+def test_validating_a_balanced_forest_moves_only_a_few_copies_of_the_rows(spark, train):
+    forest = Forest(trees=200, sample="balanced", max_rows=500)
+    one_copy = shuffled_bytes(spark, train.repartition(2).collect)
+    assert shuffled_bytes(spark, lambda: validate(train, forest)) < 7 * one_copy
+
+
 def test_no_group_of_a_tree_gets_more_than_its_share(train):
     for tree, bound in ((DecisionTree(), 750), (DecisionTree(group_rows=100), 100)):
         _, rows = tree.grow_crown(train, count_classes(train), len(NAMES))

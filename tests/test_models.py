@@ -1,6 +1,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from ledgerhound.models.composite import Ensemble, ShallowForest
 from ledgerhound.models.forest import Forest
 from ledgerhound.models.forest_model import StoredForest
 from ledgerhound.models.mllib import MllibClassifier, MllibModel
-from ledgerhound.models.parts import Grower
+from ledgerhound.models.parts import Grower, vote
 from ledgerhound.models.stands import Grove
 from ledgerhound.models.tree import DecisionTree
 from ledgerhound.operators.sampling import undersample
@@ -98,6 +99,13 @@ def test_validating_a_balanced_forest_moves_only_a_few_copies_of_the_rows(spark,
     assert shuffled_bytes(spark, lambda: validate(train, forest)) < 7 * one_copy
 
 
+def test_voting_needs_no_more_memory_for_more_trees():
+    rows = pa.table({"id": np.arange(40_000), "features": pa.array([[0]] * 40_000, pa.list_(pa.float32()))})
+    nodes = np.array([(0, 0.5, 1, 0, 0.5), (-1, 0, 0, 1, 0), (-1, 0, 0, 1, 1)], NODE).tobytes()
+    few, many = ([{"nodes": nodes, "trees": list(range(trees)), "roots": [0] * trees}] for trees in (2, 40))
+    assert peak_bytes(lambda: vote(rows, many)) < 1.2 * peak_bytes(lambda: vote(rows, few))
+
+
 def test_no_group_of_a_tree_gets_more_than_its_share(train):
     for tree, bound in ((DecisionTree(), 750), (DecisionTree(group_rows=100), 100)):
         _, rows = tree.grow_crown(train, count_classes(train), len(NAMES))

@@ -7,12 +7,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 from pytest import approx
 
-from ledgerhound.models.cart import NODE, Limits
+from ledgerhound.models.cart import LEAF, NODE, Limits
 from ledgerhound.models.composite import Ensemble, ShallowForest
 from ledgerhound.models.forest import Forest
-from ledgerhound.models.forest_model import StoredForest
+from ledgerhound.models.forest_model import ForestModel, StoredForest
 from ledgerhound.models.mllib import MllibClassifier, MllibModel
-from ledgerhound.models.parts import Grower, vote
+from ledgerhound.models.parts import PART_SCHEMA, Grower, as_part, vote, vote_on_pairs
 from ledgerhound.models.stands import Grove
 from ledgerhound.models.tree import DecisionTree
 from ledgerhound.operators.sampling import undersample
@@ -106,6 +106,36 @@ def test_voting_needs_no_more_memory_for_more_trees():
     assert peak_bytes(lambda: vote(rows, many)) < 1.2 * peak_bytes(lambda: vote(rows, few))
 
 
+def test_large_groves_reach_a_voting_task_one_at_a_time(spark, unseen, monkeypatch):
+    nodes = np.array([(LEAF, 0, 0, 0, 0.25)], NODE).repeat(100_000)
+    groves = pa.concat_tables(as_part(grove, [grove], [0], nodes, np.zeros(4)) for grove in range(6))
+    model = ForestModel(spark, 6, [materialize(spark.createDataFrame(groves, PART_SCHEMA))], max_broadcast_bytes=0)
+    batch_count, pair_count = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def counted(batches):
+        for batch in batches:
+            batch_count.add(1)
+            pair_count.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr("ledgerhound.models.forest_model.vote_on_pairs", lambda pairs: vote_on_pairs(counted(pairs)))
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert scores(model, unseen) == [0.25] * 500
+    assert batch_count.value == pair_count.value >= 6
+
+
+def test_a_large_tree_needs_no_more_memory_for_more_candidates_and_grows_alike(monkeypatch):
+    keys, random = np.arange(250_000), np.random.default_rng(5)
+    codes = np.tile(random.integers(0, 9, (len(keys), 3), np.uint32), 2) | np.float32(-1).view(np.uint32)
+    grove = Grove(0, codes, random.random(len(keys)) < 0.3, keys, np.ones((1, len(keys)), bool))
+    few, many = (Grower(1, 1, True, None, Limits(candidates, 4, 1), 0) for candidates in (1, 6))
+    few.grow_grove(grove)
+    assert peak_bytes(lambda: many.grow_grove(grove)) < 1.2 * peak_bytes(lambda: few.grow_grove(grove))
+    one_by_one = many.grow_grove(grove)
+    monkeypatch.setattr("ledgerhound.models.cart._VALUES_AT_ONCE", 10**9)
+    assert many.grow_grove(grove) == one_by_one
+
+
 def test_no_group_of_a_tree_gets_more_than_its_share(train):
     for tree, bound in ((DecisionTree(), 750), (DecisionTree(group_rows=100), 100)):
         _, rows = tree.grow_crown(train, count_classes(train), len(NAMES))

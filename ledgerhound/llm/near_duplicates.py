Search overlapping near-duplicate buckets once

Symptom: The shuffle of near_duplicate_groups grew as the input to the power 1.19, and clusters of near copies were costly.
Evidence: At 0.51 GB the second bucket search took 68 task seconds over 99,949 rows, one copy of a text per shared band, and all candidate texts were shuffled again for each step.
Fix: Send that search only what it needs: drop members that cannot match even their bucket's smallest set, merge buckets around one group where that means no more pairs, and select texts and sketches before joining them.
Effect: at 0.6 GB of input CPU 609 -> 490 s, shuffle 0.94 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.15 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 10603 -> 4214 s, shuffle 17.97 -> 11.56 GB, spill 2.18 -> 2.18 GB, read 23.09 -> 23.11 GB, longest task 138 -> 124 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 0.6 GB of input CPU 6782 -> 1364 s, shuffle 1.36 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 546 -> 86 s, peak JVM execution memory of a task 239 -> 102 MB.

@@ -6,8 +6,9 @@ registers share a bucket. Buckets are then searched twice, and never turned into
 1. Every member is compared with its bucket's most central member. This is linear, and it connects
    most of any group of near copies, however large.
 2. Where a bucket still spans several components, the members outside its largest component are
-   compared with all others. Members with too many shingles of their own to match anyone leave
-   first, which empties the buckets that a widely quoted passage fills.
+   compared with all others. Members with too many shingles of their own to match anyone in the bucket
+   leave first, which empties the buckets that a widely quoted passage or a form letter fills. Near
+   copies meet in most of their bands, so the buckets that they fill are searched as one.
 
 A comparison estimates the similarity from the sketches by likelihood, and confirms every pair that
 this does not rule out on the full sets. It runs in tiles of bounded size and returns only the links
@@ -28,7 +29,7 @@ from ledgerhound.graph.components import connected_groups
 from ledgerhound.llm.columns import whole_text
 from ledgerhound.llm.set_sketch import REGISTER, Comparison, SetSketch
 from ledgerhound.llm.shingles import shingle_hashes, shingle_set
-from ledgerhound.operators.joins import lookup, with_group_aggregates
+from ledgerhound.operators.joins import lookup, union_all, with_group_aggregates
 from ledgerhound.workspace import materialize
 
 # Each side of a tile holds about this many shingles. A document counts for some more than it has.
@@ -113,33 +114,43 @@ def _connect(sets: DataFrame, texts: DataFrame, similarity: Similarity, tile_shi
     members = lookup(bands, shared, "bucket").select("bucket", "doc_id", "n_shingles", centrality.alias("centrality"))
     centre = F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("centre")
     members = materialize(with_group_aggregates(members, ["bucket"], centre))
-    candidates = lookup(texts, members.select("doc_id").distinct(), "doc_id", "left_semi")
-    candidates = materialize(candidates.join(sets.drop("n_shingles"), "doc_id"))
+    candidates = materialize(members.select("doc_id").distinct())
+    texts = materialize(lookup(texts, candidates, "doc_id", "left_semi"))
+    registers = materialize(lookup(sets.drop("n_shingles"), candidates, "doc_id", "left_semi"))
 
     stars = members.selectExpr(
         "centre AS bucket", "doc_id", "n_shingles", "doc_id AS group", "doc_id = centre AS is_probe"
     ).distinct()
-    groups = materialize(connected_groups(_links_within(stars, candidates, similarity, tile_shingles), "doc_id"))
+    links = _links_within(stars, texts.join(registers, "doc_id"), similarity, tile_shingles)
+    groups = materialize(connected_groups(links, "doc_id"))
 
     others = members.where("doc_id <> centre").join(groups, "doc_id", "left")
     unsettled = _unsettled(others.selectExpr("bucket", "doc_id", "n_shingles", "coalesce(group, doc_id) AS group"))
-    rest = _links_within(_able_to_match(unsettled, candidates, similarity), candidates, similarity, tile_shingles)
+    searched = _merge_overlapping(_able_to_match(unsettled, texts, similarity))
+    rest = _links_within(searched, _texts_of(searched, texts).join(registers, "doc_id"), similarity, tile_shingles)
     rest = materialize(rest)
     return groups if rest.isEmpty() else connected_groups(groups.union(rest), "doc_id")
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return lookup(texts, members.select("doc_id").distinct(), "doc_id", "left_semi")
+
+
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets that span several groups. Those outside the largest are the probes."""
+    """The members of buckets that span several groups, with their bucket's ``largest`` group and ``min_shingles``.
+
+    Those outside the largest group are the probes.
+    """
     members = materialize(members)
-    sizes = members.groupBy("bucket", "group").count()
+    sizes = members.groupBy("bucket", "group").agg(F.count("*").alias("count"), F.min("n_shingles").alias("fewest"))
     largest = F.max_by("group", F.struct("count", "group")).alias("largest")
-    mixed = sizes.groupBy("bucket").agg(largest, F.count("*").alias("groups")).where("groups > 1").drop("groups")
-    marked = lookup(members, mixed, "bucket").withColumn("is_probe", F.col("group") != F.col("largest"))
-    return materialize(marked.drop("largest"))
+    buckets = sizes.groupBy("bucket").agg(largest, F.min("fewest").alias("min_shingles"), F.count("*").alias("groups"))
+    mixed = buckets.where("groups > 1").drop("groups")
+    return materialize(lookup(members, mixed, "bucket").withColumn("is_probe", F.col("group") != F.col("largest")))
 
 
-def _able_to_match(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out members with so many shingles that no other member has that they cannot be linked to one."""
+def _able_to_match(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Leave out members with so many shingles that no other member has that they cannot be linked in their bucket."""
 
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,18 +159,47 @@ def _able_to_match(members: DataFrame, candidates: DataFrame, similarity: Simila
                 owners = rows["doc_id"].to_numpy().repeat(list(map(len, hashes)))
                 yield pa.record_batch({"doc_id": owners, "shingle": np.concatenate(hashes).view(np.int64)})
 
-    texts = candidates.join(members.select("doc_id").distinct(), "doc_id").select("doc_id", "text")
+    texts = _texts_of(members, texts)
     holders = texts.mapInArrow(hash_batches, "doc_id long, shingle long").groupBy("shingle")
     unshared = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")).where("holders = 1")
-    counted = members.join(unshared.groupBy("doc_id").agg(F.count("*").alias("own")), "doc_id", "left")
-    return counted.where(f"100 * coalesce(own, 0) <= {100 - similarity.min_percent} * n_shingles").drop("own")
+    per_id = union_all([unshared, texts.selectExpr("doc_id", "true AS is_text")]).groupBy("doc_id")
+    counted = members.join(per_id.agg(F.count("holders").alias("own"), F.count("is_text").alias("texts")), "doc_id")
+    # The best possible partner has every shared shingle, and only as many more as the bucket's smallest set demands.
+    # A repeated id has the own shingles of all its texts counted together, so it is not held to that size.
+    shared = F.col("n_shingles") - F.col("own")
+    partner = F.greatest(shared, F.when(F.col("texts") == 1, F.col("min_shingles")))
+    able = counted.where(100 * shared >= similarity.min_percent * (F.col("n_shingles") + partner - shared))
+    return materialize(able.drop("own", "texts", "min_shingles"))
+
+
+def _merge_overlapping(members: DataFrame) -> DataFrame:
+    """Make one bucket of those with the same ``largest`` group, unless that gives more to compare.
+
+    Merged, a text travels and a pair is compared once for all of them. The buckets along a chain of
+    gradual edits overlap too little and stay apart. Members whose largest group faces no probe leave.
+    """
+
+    def work(buckets: DataFrame, name: str) -> DataFrame:
+        pairs = _weight(F.col("is_probe")).cast("double") * _weight(F.lit(True))
+        per_bucket = buckets.groupBy("largest", "bucket").agg(pairs.alias("pairs"))
+        return per_bucket.groupBy("largest").agg(F.sum("pairs").alias(name))
+
+    merged = members.withColumn("bucket", F.col("largest")).distinct()
+    costs = work(members, "apart").join(work(merged, "merged"), "largest").where("apart > 0")
+    chosen = lookup(members, costs, "largest").withColumn("bucket", F.expr("if(merged <= apart, largest, bucket)"))
+    return materialize(chosen.drop("largest", "apart", "merged").distinct())
+
+
+def _weight(counted: Column) -> Column:
+    """The shingles that the ``counted`` members of a bucket count for; null if there are none."""
+    return F.sum(F.when(counted, F.col("n_shingles") + _SHINGLES_PER_ROW))
 
 
 def _links_within(members: DataFrame, candidates: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """Links that connect the same groups as all links between a bucket's probes and its members would."""
 
     def blocks(counted: Column) -> Column:
-        return F.ceil(F.sum(F.when(counted, F.col("n_shingles") + _SHINGLES_PER_ROW)) / tile_shingles)
+        return F.ceil(_weight(counted) / tile_shingles)
 
     grid = blocks(F.col("is_probe")).alias("rows"), blocks(F.lit(True)).alias("columns")
     placed = with_group_aggregates(members, ["bucket"], *grid).join(candidates, "doc_id")
@@ -177,7 +217,7 @@ def _links_within(members: DataFrame, candidates: DataFrame, similarity: Similar
 
 
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Compare a tile's probes with its targets, except where the two are connected already."""
+    """Compare a tile's probes with the targets that share a band, except where the two are connected already."""
     ids, sizes, groups = tile["doc_id"].to_numpy(), tile["n_shingles"].to_numpy(), tile["group"].to_numpy().copy()
     is_probe, is_target = tile["is_probe"].to_numpy(), tile["is_target"].to_numpy()
     registers = np.frombuffer(b"".join(tile["registers"].to_pylist()), REGISTER).reshape(len(tile), -1)
@@ -186,6 +226,7 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     for probe in np.flatnonzero(is_probe).tolist():
         met_in_reverse = has_both_roles[probe] & has_both_roles & (ids < ids[probe])
         targets = np.flatnonzero(is_target & ~met_in_reverse & (groups != groups[probe]))
+        targets = targets[similarity.sketch.share_band(registers[probe], registers[targets])]
         comparison = Comparison(registers[probe], sizes[probe], registers[targets], sizes[targets])
         for target in targets[similarity.sketch.may_reach(similarity.min_percent / 100, comparison)].tolist():
             if groups[target] != groups[probe] and similarity.holds(full_set(probe), full_set(target)):

@@ -65,6 +65,10 @@ class SetSketch:
         keys = (f"xxhash64({band}, substring({registers}, {1 + band * width}, {width}))" for band in range(self.bands))
         return F.expr(f"array({', '.join(keys)})")
 
+    def share_band(self, own: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Which of the sketches in the rows of ``others`` agree with ``own`` on a whole band."""
+        return (others == own).reshape(-1, self.bands, self.band_registers).all(axis=2).any(axis=1)
+
     def may_reach(self, similarity: float, comparison: "Comparison") -> np.ndarray:
         """Which pairs may have at least this similarity, by a likelihood-ratio test against their estimates."""
         estimate = comparison.estimate()

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from ledgerhound.llm import near_duplicates
 from ledgerhound.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from ledgerhound.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
 from ledgerhound.llm.set_sketch import Comparison, SetSketch
@@ -58,6 +59,66 @@ def test_groups_equal_those_from_all_pairs(spark, request, tile_shingles, settin
     assert sorted(found.collect()) == groups_from_all_pairs(texts, 4)
 
 
+@pytest.fixture
+def searches(monkeypatch):
+    """The bucket members that each search is given."""
+    given, search = [], near_duplicates._links_within
+
+    def recording(members, *arguments):
+        given.append(members.collect())
+        return search(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_links_within", recording)
+    return given
+
+
+def test_a_text_is_not_searched_again_for_every_band_that_it_shares(spark, searches):
+    chance = random.Random(3)
+    texts = [edited(invented_words(2, 90), chance.randint(1, 3), chance) for _ in range(200)]
+    found = group_near_duplicates(documents_of(spark, texts), Similarity(shingle_words=4))
+    assert sorted(found.collect()) == groups_from_all_pairs(texts, 4)
+    assert 0 < len(searches[1]) < 3 * len(texts)
+
+
+def test_form_letters_that_all_fall_short_are_not_compared_in_pairs(spark, searches):
+    texts = [" ".join(invented_words(6, 88) + invented_words(200 + own, 15)) for own in range(100)]
+    found = group_near_duplicates(documents_of(spark, texts), Similarity(shingle_words=4))
+    assert sorted(found.collect()) == groups_from_all_pairs(texts, 4)
+    assert searches[0] and not searches[1]
+
+
+def test_buckets_are_merged_only_if_they_overlap(spark):
+    alike = [(bucket, doc_id, 50, doc_id, 1, doc_id != 1) for bucket in (101, 102) for doc_id in (1, 2)]
+    chain = [(103, 3, 50, 3, 3, False), (103, 4, 50, 4, 3, True), (104, 5, 50, 3, 3, False), (104, 6, 50, 6, 3, True)]
+    columns = "bucket long, doc_id long, n_shingles long, group long, largest long, is_probe boolean"
+    merged = near_duplicates._merge_overlapping(spark.createDataFrame(alike + chain, columns))
+    placed = sorted(merged.select("bucket", "doc_id").collect())
+    assert placed == [(1, 1), (1, 2), (103, 3), (103, 4), (104, 5), (104, 6)]
+
+
+def test_odd_rows_and_a_pair_at_the_threshold_keep_their_links_among_near_misses(spark):
+    form = invented_words(6, 150)
+    misses = [" ".join(form + invented_words(300 + own, 1)) for own in range(9)]
+    # Each pair shares 184 of 230 shingles: exactly 80%, and too few to be linked with the bare form.
+    one, two, three, four = (
+        " ".join(form + invented_words(7 + own // 2, 37) + invented_words(400 + own, 23)) for own in range(4)
+    )
+    rows = [(1, one), (2, two), (3, three), (4, four), (4, "another text under the same id")]
+    rows += [(5, None), (6, ""), (None, one), (10, misses[0]), *enumerate(misses, 10)]
+    ids, texts = zip(*rows)
+    one_bucket = Similarity(shingle_words=4, sketch=SetSketch(bands=1, band_registers=1))
+    found = group_near_duplicates(documents_of(spark, texts, ids), one_bucket).collect()
+    assert len(found) == len(rows)
+    expected = {1: 1, 2: 1, 3: 3, 4: 3, 5: 5, 6: 6, None: None} | dict.fromkeys(range(10, 19), 10)
+    assert {(row.doc_id, row.component_id) for row in found} == set(expected.items())
+
+
+def test_sketches_share_a_band_only_if_all_its_registers_agree():
+    others = np.array([[1, 2, 0, 0], [0, 2, 3, 0], [0, 0, 3, 4]])
+    sketch = SetSketch(bands=2, band_registers=2)
+    assert sketch.share_band(np.array([1, 2, 3, 4]), others).tolist() == [True, False, True]
+
+
 def test_the_sample_corpus_matches_its_sql(spark):
     folder = data_folder("sf0.01")
     assert_same_table(near_duplicate_groups(spark, folder).toArrow(), corpus_sql(NEAR_DUPLICATE_GROUPS_SQL, folder))

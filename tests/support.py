@@ -4,6 +4,7 @@ import csv
 import math
 import os
 import tracemalloc
+import uuid
 from collections.abc import Callable
 from pathlib import Path
 
@@ -113,6 +114,20 @@ def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     return so_far() - before
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that tasks read from their sources while ``action`` runs."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def peak_bytes(action: Callable[[], object]) -> int:
     """The most memory that Python and numpy hold for ``action`` at any one time."""
     tracemalloc.start()

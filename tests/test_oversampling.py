@@ -8,7 +8,8 @@ from ledgerhound.operators.neighbours import nearest_neighbours
 from ledgerhound.operators.oversampling import oversample
 from ledgerhound.operators.scaling import Scaler
 from ledgerhound.queries import training
-from tests.support import data_folder, sql_rows, training_rows
+from ledgerhound.workspace import materialize
+from tests.support import data_folder, rows_read, sql_rows, training_rows
 
 
 def all_pairs_neighbours(points: np.ndarray, k: int) -> list[tuple]:
@@ -40,6 +41,20 @@ def test_neighbours_equal_a_search_of_all_pairs(spark, name):
     assert list(map(tuple, sorted(result.collect()))) == all_pairs_neighbours(points, 5)
 
 
+def test_the_table_that_the_points_are_selected_from_is_read_once(spark):
+    features = np.random.default_rng(6).normal(size=(5_000, 3))
+    positives = materialize(training_rows(spark, np.arange(5_000) % 100 == 0, features)).where("label = 1")
+    assert 5_000 <= rows_read(spark, lambda: nearest_neighbours(positives).collect()) < 2 * 5_000
+
+
+def test_a_repeated_point_counts_twice_and_one_without_an_id_is_in_no_pair(spark):
+    rows = [("a", [0.0]), ("a", [0.0]), ("b", [3.0]), (None, [1.0])]
+    points = spark.createDataFrame(rows, "acct string, features array<double>")
+    expected = [("a", 1, "b", 3.0), ("a", 2, "b", 3.0), ("b", 1, "a", 3.0), ("b", 2, "a", 3.0)]
+    assert sorted(nearest_neighbours(points).collect()) == expected
+    assert nearest_neighbours(points.limit(0)).collect() == []
+
+
 def test_approximate_neighbours_are_nearly_all_true_ones(spark):
     folder = data_folder("sf0.1")
     exact = sql_rows(training.MINORITY_NEIGHBOURS_SQL, folder)
